@@ -1,0 +1,207 @@
+"""What people usually do, learned from their swipes: shift patterns, likely exit times and unusual days."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
+from pyspark.sql import functions as F
+
+from gatehouse.concurrency import together
+from gatehouse.functions.clock import DAY, HOUR, MINUTE, day_of, elapsed, floor_time, shifted, slot_of_day
+from gatehouse.functions.columns import is_true, or_zero, sums
+from gatehouse.operators.access import headcount_change, is_violation
+from gatehouse.operators.skew import attach
+from gatehouse.operators.swipes import badge_timeline, is_entry
+from gatehouse.operators.timeline import Following
+from gatehouse.sources.scratch import materialize
+
+_HOURS = range(24)
+_PROFILES_PER_TASK = 50_000
+
+_DOUBLE_TAP = 15 * MINUTE
+_SAME_SHIFT = 12 * HOUR
+_PART_OF_DAY = 3 * HOUR
+_MIN_STAYS = 2
+
+_TEAM_WEIGHT_DAYS = 3
+
+
+def shift_patterns(valid: DataFrame, clusters: int = 4, min_entries: int = 5, restarts: int = 4) -> DataFrame:
+    """Cluster employees by the shares of their entries in each UTC hour: `entries`, `cluster_no` and `distance`.
+
+    K-means runs from several seeds and the tightest result is kept. Profiles are laid out by employee first, so the
+    grouping does not depend on row order. `distance` is Euclidean, to the mean profile of the cluster.
+    """
+    hour = slot_of_day("ts", HOUR)
+    shares = F.array(*[F.count_if(hour == number) / F.count("*") for number in _HOURS])
+    people = valid.where(is_entry()).groupBy("employee_id").agg(F.count("*").alias("entries"), shares.alias("profile"))
+    profiles = materialize(people.where(F.col("entries") >= min_entries), "profiles")
+    population = profiles.count()
+    if not population:
+        return profiles.select("employee_id", "entries", F.lit(0).alias("cluster_no"), F.lit(0.0).alias("distance"))
+
+    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
+    laid_out = points.repartition(population // _PROFILES_PER_TASK + 1, "employee_id").sortWithinPartitions("employee_id")
+    attempts = [KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster_no") for seed in range(restarts)]
+    models = together(valid.sparkSession, *[partial(attempt.fit, laid_out) for attempt in attempts])
+    assigned = min(models, key=lambda model: round(model.summary.trainingCost / population, 9)).transform(points)
+
+    mean_profile = F.array(*[F.avg(F.col("profile")[number]) for number in _HOURS]).alias("centre")
+    centres = F.broadcast(assigned.groupBy("cluster_no").agg(mean_profile))  # one row per cluster
+    squares = sum(F.pow(F.col("profile")[number] - F.col("centre")[number], 2) for number in _HOURS)
+    return assigned.join(centres, "cluster_no").select(
+        "employee_id", "entries", "cluster_no", F.sqrt(squares).alias("distance")
+    )
+
+
+def missed_exit_estimates(swipes: DataFrame, employees: DataFrame, longest_stay: int = 16 * HOUR) -> DataFrame:
+    """For every entry whose exit swipe is missing, when the person probably left.
+
+    An exit is missing if the next swipe is another entry that is no double tap, or if no swipe follows and the log
+    goes on for more than `longest_stay`. Someone back within the shift is taken to have left a usual break before
+    `next_entry_ts`; otherwise they stayed their usual time. "Usual" is the median of comparable complete stays, and
+    `basis` tells whose: `OWN_TIME_OF_DAY`, `OWN`, `EVERYONE`, or `NONE` when there are none and no time is credited.
+    `excess_us` is what attendance counts too much, as it takes the person to be on site until the next entry.
+    """
+    ordered = badge_timeline(swipes, employees).scan(
+        next_is_entry=Following(is_entry()),
+        next_entry_ts=Following(F.when(is_entry(), F.col("ts"))),
+        next_exit_ts=Following(F.when(~is_entry(), F.col("ts"))),
+    )
+    until_next_entry, stay = elapsed("ts", "next_entry_ts"), elapsed("ts", "next_exit_ts")
+    entries = materialize(
+        ordered.where(is_entry()).select(
+            "event_id",
+            "employee_id",
+            "ts",
+            "next_is_entry",
+            "next_entry_ts",
+            "next_exit_ts",
+            is_true(until_next_entry <= _SAME_SHIFT).alias("came_back"),
+            slot_of_day("ts", _PART_OF_DAY).alias("part_of_day"),
+        ),
+        "entries",
+    )
+    log_end = entries.agg(F.max(F.greatest("ts", "next_exit_ts"))).scalar()
+    gone_quiet = F.col("next_is_entry").isNull() & (elapsed("ts", log_end) > longest_stay)
+    missed = entries.where((F.col("next_is_entry") & (until_next_entry > _DOUBLE_TAP)) | gone_quiet)
+
+    complete = entries.where(~F.col("next_is_entry") & (stay <= longest_stay))
+    habit = F.when(F.col("came_back"), elapsed("next_exit_ts", "next_entry_ts")).otherwise(stay)
+    bases = {
+        "OWN_TIME_OF_DAY": ["employee_id", "came_back", "part_of_day"],
+        "OWN": ["employee_id", "came_back"],
+        "EVERYONE": ["came_back", "part_of_day"],
+    }
+    for basis, keys in bases.items():
+        median = F.when(F.count("*") >= _MIN_STAYS, F.percentile_approx(habit, 0.5)).alias(basis)
+        missed = missed.join(complete.groupBy(*keys).agg(median), keys, "left")
+
+    usual = F.coalesce(*bases)
+    guess = F.when(F.col("came_back"), until_next_entry - usual).otherwise(usual)
+    estimate = F.least(F.greatest(guess, F.lit(0)), until_next_entry)
+    return missed.select(
+        F.col("event_id").alias("in_event_id"),
+        "employee_id",
+        F.col("ts").alias("in_ts"),
+        "next_entry_ts",
+        shifted("ts", estimate).alias("estimated_out_ts"),
+        estimate.alias("estimated_us"),
+        or_zero(F.when(F.col("next_exit_ts").isNotNull(), until_next_entry - estimate)).alias("excess_us"),
+        F.coalesce(*[F.when(F.col(basis).isNotNull(), basis) for basis in bases], F.lit("NONE")).alias("basis"),
+    )
+
+
+def anomaly_scores(decisions: DataFrame) -> DataFrame:
+    """Per employee and UTC day with swipes, how far it departs from the habits of the person and of their unit.
+
+    `hour_score` and `gate_score` are the surprise, in nats, of the least usual hour and gate of the day.
+    `length_score` and `violation_score` are standard scores of the time on site (either way) and of the violations
+    (upwards only). `score` is their sum and `main_reason` the largest. A day is compared with the person's *other*
+    days, so it cannot mask itself, and the unit counts as a few more of those, so newcomers are judged fairly.
+    """
+    person_day = ["employee_id", "unit_id", "work_date"]
+    rest_of_day = DAY - elapsed(floor_time("ts", DAY), "ts")
+    uses = materialize(
+        decisions.groupBy(
+            "employee_id", "unit_id", day_of("ts").alias("work_date"), slot_of_day("ts", HOUR).alias("hour"), "gate_id"
+        ).agg(
+            F.count("*").alias("swipe_count"),
+            F.count_if(is_violation()).alias("violations"),
+            F.sum(headcount_change()).alias("change"),
+            F.sum(headcount_change() * rest_of_day).alias("gained_us"),
+        ),
+        "badge-uses",
+    )
+    person = W.partitionBy("employee_id")
+    inside_at_midnight = F.sum("change").over(person.orderBy("work_date")) - F.col("change")
+    days = materialize(
+        uses.groupBy(*person_day)
+        .agg(*sums("swipe_count", "violations", "change", "gained_us"))
+        .withColumn("onsite_hours", (inside_at_midnight * DAY + F.col("gained_us")) / HOUR)
+        .withColumn("other_days", F.count("*").over(person) - 1),
+        "badge-days",
+    )
+    teams = days.groupBy("unit_id").agg(
+        F.count("*").alias("team_days"),
+        *[
+            F.avg(F.pow(measure, power)).alias(f"team_{measure}_{power}")
+            for measure in ("onsite_hours", "violations")
+            for power in (1, 2)
+        ],
+    )
+    days = attach(days, teams, ["unit_id"])
+
+    scores = {
+        "hour_score": F.col("hour_score"),
+        "gate_score": or_zero("gate_score"),
+        "length_score": F.abs(_standard_score("onsite_hours")),
+        "violation_score": F.greatest(_standard_score("violations"), F.lit(0.0)),
+    }
+    reasons = [F.struct(F.col(name).alias("score"), F.lit(name.removesuffix("_score").upper()).alias("reason")) for name in scores]
+    return (
+        days.join(_surprises(uses, days), ["employee_id", "work_date"])
+        .select(*person_day, "swipe_count", "violations", "onsite_hours", *[value.alias(name) for name, value in scores.items()])
+        .withColumns({"score": sum(map(F.col, scores)), "main_reason": F.greatest(*reasons)["reason"]})
+    )
+
+
+def _expected(own_other_days: Column, team_mean: Column) -> Column:
+    """The mean over a person's other days, with the team's mean counted as a few more of them."""
+    return (own_other_days + _TEAM_WEIGHT_DAYS * team_mean) / (F.col("other_days") + _TEAM_WEIGHT_DAYS)
+
+
+def _standard_score(measure: str) -> Column:
+    """How many deviations a day lies above expectation. One unit is added to the variance, for very regular people."""
+    mean, mean_square = (
+        _expected(F.sum(value).over(W.partitionBy("employee_id")) - value, F.col(f"team_{measure}_{power}"))
+        for power, value in ((1, F.col(measure)), (2, F.pow(measure, 2)))
+    )
+    return (F.col(measure) - mean) / F.sqrt(F.greatest(mean_square - mean * mean, F.lit(0.0)) + 1)
+
+
+def _surprises(uses: DataFrame, days: DataFrame) -> DataFrame:
+    """Per employee-day, minus the log of the chance of using its least usual hour, and gate, on a day of theirs."""
+    trait = ["trait", "value"]
+    used = (
+        uses.withColumn("hour", F.col("hour").cast("string"))
+        .unpivot(["employee_id", "unit_id", "work_date"], ["hour", "gate_id"], *trait)
+        .where(F.col("value").isNotNull())
+        .distinct()
+    )
+    in_team = used.groupBy("unit_id", *trait).agg(F.count("*").alias("team_uses"))
+    own = used.withColumn("own_uses", F.count("*").over(W.partitionBy("employee_id", *trait)))
+    surprise = F.log(1 / _expected(F.col("own_uses") - 1, F.col("team_uses") / F.col("team_days")))
+    return (
+        attach(own, in_team, ["unit_id", *trait])
+        .join(days.select("employee_id", "work_date", "other_days", "team_days"), ["employee_id", "work_date"])
+        .groupBy("employee_id", "work_date")
+        .agg(
+            F.max(F.when(F.col("trait") == "hour", surprise)).alias("hour_score"),
+            F.max(F.when(F.col("trait") == "gate_id", surprise)).alias("gate_score"),
+        )
+    )
