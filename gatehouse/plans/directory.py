@@ -74,7 +74,7 @@ def user_facets(spark: SparkSession, data_dir: str) -> DataFrame:
 USER_FACETS_SQL = f"""WITH
 hits AS (SELECT * FROM auth_users WHERE {_found_sql("works")}),
 readers AS (SELECT * FROM hits WHERE id IN (SELECT user_id FROM user_groups WHERE group_name = 'Report Readers')),
-staff AS (SELECT group_name FROM hits LEFT JOIN user_groups ON user_id = id WHERE is_staff AND is_active),
+staff AS (SELECT DISTINCT id, group_name FROM hits LEFT JOIN user_groups ON user_id = id WHERE is_staff AND is_active),
 answers AS (SELECT unnest([true, false]) AS answer)
 SELECT 'all' AS facet, 'total' AS choice, count(*) AS user_count FROM auth_users
 UNION ALL SELECT 'all', 'matching', count(*) FROM readers WHERE is_staff AND is_active
@@ -111,8 +111,8 @@ def directory_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NESTED_DIRECTORY_SQL = """
-SELECT *, ARRAY(SELECT group_name FROM user_groups WHERE user_id = id ORDER BY 1) AS group_names,
-    ARRAY(SELECT codename FROM user_permissions WHERE user_id = id ORDER BY 1) AS codenames
+SELECT *, ARRAY(SELECT DISTINCT group_name FROM user_groups WHERE user_id = id ORDER BY 1) AS group_names,
+    ARRAY(SELECT DISTINCT codename FROM user_permissions WHERE user_id = id ORDER BY 1) AS codenames
 FROM auth_users"""
 
 
@@ -157,7 +157,7 @@ def frequent_group_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 FREQUENT_GROUP_SETS_SQL = """WITH RECURSIVE
 held AS (
     SELECT user_id, [group_name] AS group_names FROM user_groups
-    UNION ALL
+    UNION
     SELECT user_id, list_append(group_names, group_name) FROM held JOIN user_groups USING (user_id)
     WHERE group_name > group_names[-1] AND len(group_names) < 4),
 members AS (SELECT count(DISTINCT user_id) AS total FROM user_groups)
