@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatehouse.functions.columns import ColumnOrName
+from gatehouse.functions.columns import ColumnOrName, or_zero
 
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
@@ -15,10 +16,41 @@ QUARTER_HOUR = 15 * MINUTE
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+_END_OF_TIME = 1 << 62
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 _MINUTES_THEN_ZONE = r"(T\d\d:\d\d)(?=[Z+-])"
 
 
+@dataclass(frozen=True)
+class Span:
+    """The instants from `first` to `last` inclusive, in microseconds since the epoch."""
+
+    first: int
+    last: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, first: ColumnOrName, last: ColumnOrName | None = None) -> Span:
+        """From the earliest `first` to the latest `last` (by default the same column) of `rows`; any span if empty."""
+        earliest, latest = F.min(first), F.max(first if last is None else last)
+        return cls(*rows.agg(or_zero(F.unix_micros(earliest)), or_zero(F.unix_micros(latest))).first())
+
+    def widened(self, margin: int) -> Span:
+        """This span with `margin` microseconds more at either end."""
+        return Span(self.first - margin, self.last + margin)
+
+    def onwards(self) -> Span:
+        """All time from the start of this span."""
+        return Span(self.first, _END_OF_TIME)
+
+    def overlaps(self, other: Span) -> bool:
+        """Whether the two share an instant."""
+        return self.first <= other.last and other.first <= self.last
+
+    def holds(self, name: str) -> Column:
+        """Whether a timestamp column lies in the span. The bounds are constants, so a scan can use them."""
+        return F.col(name).between(at_micros(self.first), at_micros(self.last))
+
+
 def instant(moment: datetime) -> Column:
     """A timestamp literal. A `moment` without a zone is read as UTC."""
     return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=UTC))

@@ -4,7 +4,7 @@ Login bodies, broker payloads and set-up documents need three things at once: tr
 repeated keys wins, and `"1"`, `1`, `null` and an absent key stay apart. `try_parse_json` refuses repeated keys,
 `from_json` turns every value into a string, and both ignore trailing text. So the text is prepared for `from_json`:
 
-* every string gets a leading mark, and a `null` member becomes the unmarked string `null`;
+* every string gets a quote in front as its mark, and a `null` member becomes the unmarked string `null`;
 * the document is put in an array, followed by an unmarked end token. The input cannot forge that token, and the
   parser finds it in second place only if exactly one value came before.
 
@@ -14,6 +14,7 @@ functions turn tokens into typed columns.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 
 from gatehouse.functions.columns import evaluated_once, is_true
 
-_MARK = "~"
+_MARK = '"'
+_PLAIN_VALUE = r'(?:("[^"\\\x00-\x1f]*+)"|(0|[1-9]\d{0,17}))'
 _STRING_LITERAL = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _NULL_MEMBER = r'(?<!\\)("\s*+:\s*+)null'
 _OBJECT_START = r"\A\s*\{"
@@ -31,13 +33,29 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 
 
 def with_object(rows: DataFrame, name: str, text: Column, fields: Sequence[str]) -> DataFrame:
-    """Add the struct `name` with one token per field; it is null unless `text` is a strict JSON object."""
-    parsed = F.col(name)
-    element_type = f"struct<{_token_fields(fields)}, end: string>"
+    """Add the struct `name` with one token per field; it is null unless `text` is a strict JSON object.
+
+    Senders nearly always write exactly `fields`, in order and with plain values. Such a text is taken apart by a single
+    pattern, at a fraction of the parser's cost.
+    """
+    members = ",".join(f'"{re.escape(field)}":{_PLAIN_VALUE}' for field in fields)
+    usual_form, is_usual = rf"\A\{{{members}\}}\z", F.col("_is_usual")
+    groups = "\n".join(f"${2 * index + 1}${2 * index + 2}" for index in range(len(fields)))
+    general = _parse(text, '{"end":"end"}', f"struct<{_token_fields(fields)}, end: string>")
+    readings = F.struct(
+        F.when(is_usual, F.split(F.regexp_replace(text, usual_form, groups), "\n")).alias("tokens"),
+        F.when(~is_usual, general).alias("parsed"),
+    )
+
+    tokens, parsed = F.col(name)["tokens"], F.col(name)["parsed"]
     document, end = F.get(parsed["items"], 0), F.get(parsed["items"], 1)["end"]
     whole = parsed["damage"].isNull() & document.isNotNull() & end.isNotNull()
-    return rows.withColumn(name, evaluated_once(_parse(text, '{"end":"end"}', element_type))).withColumn(
-        name, F.when(whole, _unmark_fields(document, fields))
+    value = F.when(is_usual, F.struct(*[tokens[index].alias(field) for index, field in enumerate(fields)]))
+    return (
+        rows.withColumn("_is_usual", text.rlike(usual_form))
+        .withColumn(name, evaluated_once(readings))
+        .withColumn(name, evaluated_once(value.when(whole, _unmark_fields(document, fields))))
+        .drop("_is_usual")
     )
 
 
@@ -90,7 +108,7 @@ def as_object(token: Column, fields: Sequence[str]) -> Column:
 
 
 def _parse(text: Column, end_token: str, element_type: str) -> Column:
-    marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_MARK}$1')
+    marked = F.regexp_replace(text, _STRING_LITERAL, rf'"\\{_MARK}$1')
     marked = F.when(text.contains("null"), F.regexp_replace(marked, _NULL_MEMBER, '$1"null"')).otherwise(marked)
     wrapped = F.concat(F.lit('{"items":['), marked, F.lit(f",{end_token}]}}"))
     return F.from_json(wrapped, f"items array<{element_type}>, damage string", _STRICT)

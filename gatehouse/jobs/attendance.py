@@ -12,6 +12,7 @@ from gatehouse.operators.backlog import missing_events
 from gatehouse.operators.corrections import day_corrections, merge_corrections
 from gatehouse.operators.hierarchy import resolve_tree, scope_to_managers
 from gatehouse.operators.period import Period
+from gatehouse.operators.skew import narrow
 from gatehouse.operators.swipes import is_well_formed, rejected_swipes, swipe_period
 from gatehouse.sources.scratch import materialize
 from gatehouse.sources.snapshots import read_snapshot, snapshot_path, write_snapshot
@@ -83,7 +84,8 @@ def correct_attendance(tables: Tables, target: str, zone: str = "UTC") -> DataFr
     def recomputed_days() -> tuple[DataFrame, DataFrame]:
         recovered = materialize(missing_events(swipes, tables.swipe_backlog).where(is_well_formed()), "recovered")
         affected = materialize(employees.join(recovered.select("employee_id").distinct(), "employee_id"), "affected")
-        return affected, daily_attendance(pair_visits(swipes.unionByName(recovered), affected), zone)
+        replayed = narrow(swipes, affected.select("employee_id")).unionByName(recovered)
+        return affected, daily_attendance(pair_visits(replayed, affected), zone)
 
     stored, (affected, recomputed) = together(spark, stored_days, recomputed_days)
     corrections = materialize(day_corrections(stored.join(affected, "employee_id", "left_semi"), recomputed), "corrections")

@@ -60,7 +60,7 @@ class ScheduledDecisions:
 
         Runs count from 1, and each must begin where the one before ended.
         """
-        if next(self.states.numbers(before=run_no), 0) != run_no - 1:
+        if (self.states.last_number(before=run_no) or 0) != run_no - 1:
             raise ValueError(f"Run {run_no} needs the state of run {run_no - 1}")
         swipes = tables.swipes
         swipes = swipes if start is None else swipes.where(F.col("ts") >= instant(start))

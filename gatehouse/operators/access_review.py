@@ -11,6 +11,7 @@ from gatehouse.functions.clock import MINUTE, cell_of, instant, shifted
 from gatehouse.functions.columns import is_true
 from gatehouse.operators.changes import account_changes
 from gatehouse.operators.directory import accounts_by_badge
+from gatehouse.operators.skew import narrow
 from gatehouse.operators.swipes import is_entry, is_well_formed
 from gatehouse.operators.timeline import Previous, RunningMax, Timeline
 from gatehouse.sources.scratch import materialize
@@ -40,7 +41,7 @@ def offsite_logins(attempts: DataFrame, swipes: DataFrame, employees: DataFrame)
     """Successful logins by employees whose last swipe up to then was an exit (`last_exit_ts`), or who had none."""
     logins = materialize(attempts.where("succeeded").drop("succeeded"), "logins")
     moves = swipes.where(is_well_formed()).select("employee_id", "ts", "event_id", is_entry().alias("entered"))
-    timeline = _as_of_timeline(logins, "request_id", moves, "event_id").join(employees.select("employee_id"), "left_semi")
+    timeline = _as_of_timeline(logins, "request_id", moves, "event_id").join(employees.select("employee_id"))
     matched = timeline.scan(
         inside=Previous(F.col("entered")), last_exit_ts=Previous(F.when(~F.col("entered"), F.col("ts")))
     )
@@ -69,17 +70,21 @@ def disabled_account_entries(
         .select("employee_id", "user_id", F.when(switched_off, "INACTIVE").alias("stored_state")),
         "suspects",
     )
+    new_state = F.when(F.col("deleted"), "DELETED").when(switched_off, "INACTIVE").alias("state")
     edits = changes.join(suspects, "user_id").select(
-        "employee_id",
-        F.col("changed_at").alias("ts"),
-        "change_id",
-        F.struct("change_id", F.when(F.col("deleted"), "DELETED").when(switched_off, "INACTIVE").alias("state")).alias("edit"),
+        "employee_id", F.col("changed_at").alias("ts"), "change_id", F.struct("change_id", new_state).alias("edit")
     )
-    entries = swipes.where(is_well_formed() & is_entry()).select("employee_id", "ts", "event_id")
-    matched = _as_of_timeline(entries, "event_id", edits, "change_id").join(suspects).scan(latest=RunningMax(F.col("edit")))
+    entries = narrow(swipes.where(is_well_formed() & is_entry()), suspects.select("employee_id"))
+    timeline = _as_of_timeline(entries.select("employee_id", "ts", "event_id"), "event_id", edits, "change_id")
+    matched = timeline.join(suspects).scan(latest=RunningMax(F.col("edit")))
     state = F.when(F.col("latest").isNull(), F.col("stored_state")).otherwise(F.col("latest.state"))
     return matched.where(F.col("is_question") & state.isNotNull()).select(
-        F.col("row_id").alias("event_id"), "employee_id", "ts", "user_id", state.alias("account_state"), "latest.change_id"
+        F.col("row_id").alias("event_id"),
+        "employee_id",
+        "ts",
+        "user_id",
+        state.alias("account_state"),
+        "latest.change_id",
     )
 
 

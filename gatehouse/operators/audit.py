@@ -16,6 +16,7 @@ from gatehouse.operators.ranking import top
 from gatehouse.operators.skew import attach
 from gatehouse.operators.swipes import badge_timeline, is_entry
 from gatehouse.operators.timeline import Previous, RunningSum
+from gatehouse.sources.scratch import materialize
 
 _COUNTS = ("swipe_count", "denied", "unmatched_exits")
 
@@ -78,6 +79,7 @@ def sample_decisions(decisions: DataFrame, size: int, seed: int = 0) -> DataFram
     every task's rows to `size` per stratum before the shuffle, which keeps a busy gate cheap.
     """
     stratum = ["gate_id", "decision"]
+    decisions = materialize(decisions.select(*stratum, "event_id"), "strata")
     lottery = W.partitionBy(*stratum).orderBy(F.xxhash64(F.lit(seed), "event_id"), "event_id")
     drawn = decisions.select(*stratum, F.row_number().over(lottery).alias("pick_no"), "event_id")
     sizes = decisions.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))

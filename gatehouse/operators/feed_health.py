@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from gatehouse.functions.clock import HOUR, MINUTE, QUARTER_HOUR, cell_of, day_of, elapsed, floor_time
 from gatehouse.functions.columns import sums
+from gatehouse.operators.skew import lookup
 from gatehouse.operators.swipes import count_copies, validate_swipes
+from gatehouse.sources.scratch import materialize
 
 
 def feed_quality(swipes: DataFrame, employees: DataFrame, late_after: int = 10 * MINUTE) -> DataFrame:
@@ -52,15 +54,16 @@ def gate_silences(swipes: DataFrame, longer_than: int = 3 * HOUR) -> DataFrame:
         F.min("queued_at").alias("silent_to"), F.max("queued_at").alias("last_heard")
     )
     heard_before = F.lag("last_heard").over(W.partitionBy("gate_id").orderBy("cell"))
-    silences = (
+    silences = materialize(
         cells.select("gate_id", heard_before.alias("silent_from"), "silent_to")
         .withColumn("silence_us", elapsed("silent_from", "silent_to"))
-        .where(F.col("silence_us") > longer_than)
+        .where(F.col("silence_us") > longer_than),
+        "silences",
     )
     covered = F.explode(F.sequence(cell_of("silent_from", longer_than), cell_of("silent_to", longer_than)))
+    timed = at_gates.where(F.col("ts").isNotNull()).withColumn("cell", cell_of("ts", longer_than))
     held_back = (
-        at_gates.withColumn("cell", cell_of("ts", longer_than))
-        .join(silences.withColumn("cell", covered), ["gate_id", "cell"])
+        lookup(timed, silences.withColumn("cell", covered), ["gate_id", "cell"], "inner", spread_by="event_id")
         .where((F.col("silent_from") < F.col("ts")) & (F.col("ts") < F.col("silent_to")))
         .where(F.col("queued_at") >= F.col("silent_to"))
         .groupBy("gate_id", "silent_from")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gatehouse.functions.clock import HOUR, day_of, midnight, shifted, slot_of_day
 from gatehouse.functions.columns import or_zero
 from gatehouse.operators.period import Period
+from gatehouse.operators.skew import shuffle_width
 from gatehouse.sources.scratch import materialize
 
 _SATURDAY = 5
@@ -82,16 +83,8 @@ def attendance_forecast(entry_days: DataFrame, employees: DataFrame, training: P
     before the day alone: how often they come, whether they seem to be on leave, and what a rota of each likely length
     would say, weighted by how well that rota has fitted them.
     """
-    calendar = Period(training.first, target.last)
-    bit = F.datediff("work_date", calendar.first_day)
-    days = (
-        employees.select("employee_id", F.explode(calendar.days()).alias("work_date"))
-        .join(entry_days.select("employee_id", "work_date", F.lit(True).alias("came")), ["employee_id", "work_date"], "left")
-        .fillna(False, ["came"])
-        .withColumns({"history": _recent_days(), "known": _lowest_bits(F.least(bit, F.lit(_HISTORY_DAYS)))})
-    )
-    examples = materialize(days, "attendance-history").withColumn("features", array_to_vector(F.array(*_habits())))
-
+    days = _with_history(entry_days, employees, Period(training.first, target.last))
+    examples = days.withColumn("features", array_to_vector(F.array(*_habits())))
     lessons = examples.where(training.holds(F.col("work_date"))).select("features", F.col("came").cast("double").alias("label"))
     questions = examples.where(target.holds(F.col("work_date")))
     if lessons.isEmpty():
@@ -101,10 +94,33 @@ def attendance_forecast(entry_days: DataFrame, employees: DataFrame, training: P
     return model.transform(questions).select("employee_id", "work_date", "came", probability)
 
 
-def _recent_days() -> Column:
-    """A bit mask of the days before this row's: bit 0 is set if the person came yesterday, bit 1 the day before."""
-    earlier = W.partitionBy("employee_id").orderBy("work_date")
-    return sum(F.lag(F.col("came").cast("long"), back + 1, 0).over(earlier) * (1 << back) for back in range(_HISTORY_DAYS))
+def _with_history(entry_days: DataFrame, employees: DataFrame, calendar: Period) -> DataFrame:
+    """Per employee and day: `came`, and the bit masks `history` and `known`, in which bit 0 stands for yesterday.
+
+    Attendance is packed into one word per employee and block of days, together with the block before it.
+    """
+    day_no = F.datediff("work_date", calendar.first_day)
+    own_block = F.floor(day_no / _HISTORY_DAYS)
+    bit = ((F.col("block") + 1) * _HISTORY_DAYS - 1 - day_no).cast("int")
+    packed = (
+        entry_days.where(calendar.holds(F.col("work_date")))
+        .withColumn("block", F.explode(F.array(own_block, own_block + 1)))
+        .groupBy("employee_id", "block")
+        .agg(F.bit_or(_power_of_two(bit)).alias("word"))
+    )
+    blocks = F.sequence(F.lit(0), F.floor(F.size(calendar.days()) / _HISTORY_DAYS))
+    words = employees.select("employee_id", F.explode(blocks).alias("block")).join(packed, ["employee_id", "block"], "left")
+    # The words are few and grow thirty-fold from here, so they are spread over all tasks first.
+    words = materialize(words.fillna(0, ["word"]), "attendance-words")
+    words = words.repartition(shuffle_width(words.sparkSession), "employee_id")
+    block_days = F.slice(calendar.days(), (F.col("block") * _HISTORY_DAYS + 1).cast("int"), _HISTORY_DAYS)
+    return words.withColumn("work_date", F.explode(block_days)).select(
+        "employee_id",
+        "work_date",
+        (F.getbit("word", bit) == 1).alias("came"),
+        F.call_function("shiftright", F.col("word"), bit + 1).alias("history"),
+        (_power_of_two(F.least(day_no, F.lit(_HISTORY_DAYS))) - 1).alias("known"),
+    )
 
 
 def _habits() -> list[Column]:
@@ -137,5 +153,5 @@ def _habits() -> list[Column]:
     return features
 
 
-def _lowest_bits(count: Column) -> Column:
-    return F.pow(2, count).cast("long") - 1
+def _power_of_two(exponent: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), exponent)

@@ -143,18 +143,10 @@ def anomaly_scores(decisions: DataFrame) -> DataFrame:
         uses.groupBy(*person_day)
         .agg(*sums("swipe_count", "violations", "change", "gained_us"))
         .withColumn("onsite_hours", (inside_at_midnight * DAY + F.col("gained_us")) / HOUR)
-        .withColumn("other_days", F.count("*").over(person) - 1),
+        .drop("change", "gained_us"),
         "badge-days",
     )
-    teams = days.groupBy("unit_id").agg(
-        F.count("*").alias("team_days"),
-        *[
-            F.avg(F.pow(measure, power)).alias(f"team_{measure}_{power}")
-            for measure in ("onsite_hours", "violations")
-            for power in (1, 2)
-        ],
-    )
-    days = attach(days, teams, ["unit_id"])
+    people = materialize(_baselines(days), "badge-habits")
 
     scores = {
         "hour_score": F.col("hour_score"),
@@ -162,46 +154,63 @@ def anomaly_scores(decisions: DataFrame) -> DataFrame:
         "length_score": F.abs(_standard_score("onsite_hours")),
         "violation_score": F.greatest(_standard_score("violations"), F.lit(0.0)),
     }
-    reasons = [F.struct(F.col(name).alias("score"), F.lit(name.removesuffix("_score").upper()).alias("reason")) for name in scores]
+    reasons = [
+        F.struct(F.col(name).alias("score"), F.lit(name.removesuffix("_score").upper()).alias("reason"))
+        for name in scores
+    ]
     return (
-        days.join(_surprises(uses, days), ["employee_id", "work_date"])
-        .select(*person_day, "swipe_count", "violations", "onsite_hours", *[value.alias(name) for name, value in scores.items()])
+        days.join(_surprises(uses, people), ["employee_id", "work_date"])
+        .join(people.drop("unit_id"), "employee_id")
+        .select(*days.columns, *[value.alias(name) for name, value in scores.items()])
         .withColumns({"score": sum(map(F.col, scores)), "main_reason": F.greatest(*reasons)["reason"]})
     )
 
 
-def _expected(own_other_days: Column, team_mean: Column) -> Column:
+def _baselines(days: DataFrame) -> DataFrame:
+    """Per employee, structs `own` and `team` with the number of days, and sums and sums of squares over them."""
+    moments = {"days": F.lit(1)}
+    for measure in ("onsite_hours", "violations"):
+        moments |= {measure: F.col(measure), f"{measure}_squared": F.pow(measure, 2)}
+    own = F.struct(*[F.sum(value).alias(name) for name, value in moments.items()])
+    people = days.groupBy("employee_id", "unit_id").agg(own.alias("own"))
+    team = F.struct(*[F.sum(F.col("own")[name]).alias(name) for name in moments])
+    return attach(people, people.groupBy("unit_id").agg(team.alias("team")), ["unit_id"])
+
+
+def _expected(own_other_days: Column, team_total: Column) -> Column:
     """The mean over a person's other days, with the team's mean counted as a few more of them."""
-    return (own_other_days + _TEAM_WEIGHT_DAYS * team_mean) / (F.col("other_days") + _TEAM_WEIGHT_DAYS)
+    team_mean = team_total / F.col("team.days")
+    return (own_other_days + _TEAM_WEIGHT_DAYS * team_mean) / (F.col("own.days") - 1 + _TEAM_WEIGHT_DAYS)
 
 
 def _standard_score(measure: str) -> Column:
     """How many deviations a day lies above expectation. One unit is added to the variance, for very regular people."""
-    mean, mean_square = (
-        _expected(F.sum(value).over(W.partitionBy("employee_id")) - value, F.col(f"team_{measure}_{power}"))
-        for power, value in ((1, F.col(measure)), (2, F.pow(measure, 2)))
-    )
-    return (F.col(measure) - mean) / F.sqrt(F.greatest(mean_square - mean * mean, F.lit(0.0)) + 1)
+    today, own, team, squared = F.col(measure), F.col("own"), F.col("team"), f"{measure}_squared"
+    mean = _expected(own[measure] - today, team[measure])
+    mean_square = _expected(own[squared] - F.pow(today, 2), team[squared])
+    return (today - mean) / F.sqrt(F.greatest(mean_square - mean * mean, F.lit(0.0)) + 1)
 
 
-def _surprises(uses: DataFrame, days: DataFrame) -> DataFrame:
+def _surprises(uses: DataFrame, people: DataFrame) -> DataFrame:
     """Per employee-day, minus the log of the chance of using its least usual hour, and gate, on a day of theirs."""
     trait = ["trait", "value"]
-    used = (
+    own = materialize(
         uses.withColumn("hour", F.col("hour").cast("string"))
         .unpivot(["employee_id", "unit_id", "work_date"], ["hour", "gate_id"], *trait)
         .where(F.col("value").isNotNull())
-        .distinct()
+        .groupBy("employee_id", "unit_id", *trait)
+        .agg(F.collect_set("work_date").alias("used_on")),
+        "badge-traits",
     )
-    in_team = used.groupBy("unit_id", *trait).agg(F.count("*").alias("team_uses"))
-    own = used.withColumn("own_uses", F.count("*").over(W.partitionBy("employee_id", *trait)))
-    surprise = F.log(1 / _expected(F.col("own_uses") - 1, F.col("team_uses") / F.col("team_days")))
+    in_team = own.groupBy("unit_id", *trait).agg(F.sum(F.size("used_on")).alias("team_uses"))
     return (
         attach(own, in_team, ["unit_id", *trait])
-        .join(days.select("employee_id", "work_date", "other_days", "team_days"), ["employee_id", "work_date"])
+        .join(people.drop("unit_id"), "employee_id")
+        .withColumn("surprise", F.log(1 / _expected(F.size("used_on") - 1, F.col("team_uses"))))
+        .withColumn("work_date", F.explode("used_on"))
         .groupBy("employee_id", "work_date")
         .agg(
-            F.max(F.when(F.col("trait") == "hour", surprise)).alias("hour_score"),
-            F.max(F.when(F.col("trait") == "gate_id", surprise)).alias("gate_score"),
+            F.max(F.when(F.col("trait") == "hour", F.col("surprise"))).alias("hour_score"),
+            F.max(F.when(F.col("trait") == "gate_id", F.col("surprise"))).alias("gate_score"),
         )
     )

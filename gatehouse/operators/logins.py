@@ -6,11 +6,13 @@ shuffle, and a password is never read beyond seeing that it is there.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.functions.clock import HOUR, MINUTE, cell_of, floor_time, shifted
-from gatehouse.functions.columns import is_true, sums
+from gatehouse.functions.columns import evaluated_once, is_true, sums
 from gatehouse.functions.strict_json import as_string, as_text, is_other_json, with_object
 from gatehouse.functions.text import strip
 from gatehouse.operators.directory import accounts_by_badge
@@ -18,8 +20,14 @@ from gatehouse.operators.sessions import sessions
 from gatehouse.operators.skew import lookup
 from gatehouse.sources.scratch import materialize
 
-# The HTTP status that the login route gives for each outcome.
+# The HTTP status and the message that the login route answers each outcome with. A server error has no message.
 STATUS = {"OK": 200, "INVALID_JSON": 400, "MISSING_FIELD": 400, "REJECTED": 401, "NOT_AN_OBJECT": 500}
+MESSAGE = {
+    "OK": "登入成功。",
+    "INVALID_JSON": "Invalid JSON payload.",
+    "MISSING_FIELD": "employeeId and password are required.",
+    "REJECTED": "帳號或密碼錯誤。",
+}
 
 
 def parse_logins(login_log: DataFrame) -> DataFrame:
@@ -36,7 +44,8 @@ def parse_logins(login_log: DataFrame) -> DataFrame:
     both_strings = as_string(claimed_id).isNotNull() & is_true(as_string(password) != "")
     return (
         with_object(login_log, "form", text, ["employeeId", "password"])
-        .withColumn("employee_id", F.nullif(strip(as_text(claimed_id)), F.lit("")))
+        .withColumn("employee_id", evaluated_once(strip(as_text(claimed_id))))
+        .withColumn("employee_id", F.nullif("employee_id", F.lit("")))
         .withColumns({"error": error, "is_attempt": F.col("employee_id").isNotNull() & both_strings})
         .drop("body", "form")
     )
@@ -50,7 +59,6 @@ def classify_logins(parsed: DataFrame, users: DataFrame) -> DataFrame:
     """
     active = accounts_by_badge(users.where("is_active"), "is_staff", "is_active")
     accepted = F.col("error").isNull() & F.col("credential_ok") & F.col("is_active")
-    statuses = F.create_map(*[F.lit(item) for pair in STATUS.items() for item in pair])
     return (
         lookup(parsed, active, ["employee_id"], "left", spread_by="request_id")
         .select(
@@ -63,10 +71,17 @@ def classify_logins(parsed: DataFrame, users: DataFrame) -> DataFrame:
             F.when(accepted, F.col("is_staff")).alias("is_staff"),
         )
         .distinct()
-        .withColumn("status", statuses[F.col("outcome")])
+        .withColumn("status", _by_outcome(STATUS))
     )
 
 
+def login_response() -> Column:
+    """The JSON body that answers a classified request: a `message`, and on success the `user`. Null if it has none."""
+    user = F.struct(F.col("employee_id").alias("username"), F.col("is_staff").alias("isStaff"))
+    body = F.struct(_by_outcome(MESSAGE).alias("message"), F.when(F.col("outcome") == "OK", user).alias("user"))
+    return F.when(F.col("outcome").isin(list(MESSAGE)), F.to_json(body, {"ignoreNullFields": "true"}))
+
+
 def login_attempts(login_log: DataFrame, users: DataFrame) -> DataFrame:
     """Each attempt once: `request_id`, `ts`, `employee_id`, `terminal` and whether it `succeeded`."""
     requests = classify_logins(parse_logins(login_log).where("is_attempt"), users)
@@ -129,3 +144,7 @@ def spraying_terminals(attempts: DataFrame, min_failed_ids: int = 8) -> DataFram
         *sums("attempts", "failures"), F.count_if(F.col("failures") > 0).alias("failed_ids")
     )
     return hours.where((F.col("failed_ids") >= min_failed_ids) & (F.col("failures") * 2 > F.col("attempts")))
+
+
+def _by_outcome(values: Mapping[str, int | str]) -> Column:
+    return F.try_element_at(F.create_map(*[F.lit(item) for pair in values.items() for item in pair]), "outcome")

@@ -7,9 +7,10 @@ together, and nobody leaves without swiping.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from gatehouse.functions.clock import QUARTER_HOUR, cell_of, day_of, midnight, shifted
+from gatehouse.functions.clock import DAY, QUARTER_HOUR, cell_of, day_of, elapsed, midnight, shifted
 from gatehouse.operators.access import headcount_change
 from gatehouse.operators.hierarchy import to_ancestors
 from gatehouse.operators.ranking import scan_in_order
@@ -39,26 +40,28 @@ def occupancy_timeline(decisions: DataFrame, step: int = QUARTER_HOUR) -> DataFr
 def peak_occupancy(decisions: DataFrame, tree: DataFrame) -> DataFrame:
     """Per unit and UTC day with swipes, sub-teams included: `peak_inside` and the first instant of it, `peak_at`.
 
-    Peaks do not add up the tree, so every unit needs the running sum over its whole subtree. The root's holds all
-    swipes and is computed in slices, like that of any other hot key.
+    Peaks do not add up the tree, so every unit needs the running sum over its whole subtree. It is taken day by day
+    from zero, in slices where a day is hot as the root's are, and then lifted by what the days before left inside.
     """
     moves = materialize(decisions.select("unit_id", "ts", "event_id", headcount_change().alias("change")), "moves")
-    levels = Timeline.of(to_ancestors(moves, tree), ["unit_id"], ["ts", "event_id"]).scan(
-        inside=RunningSum(F.col("change")), next_ts=Following(F.col("ts"))
-    )
+    unit_day, change = ["unit_id", "work_date"], F.col("change")
+    # With exits first, the count rises to its true value for an instant and never overshoots it.
+    gains = Timeline.of(
+        to_ancestors(moves.withColumn("work_date", day_of("ts")), tree), unit_day, ["ts", "change", "event_id"]
+    ).scan(gain=RunningSum(change))
 
-    settled = ~F.col("ts").eqNullSafe(F.col("next_ts"))
-    highest_first = F.struct((-F.col("inside")).alias("shortfall"), "ts")
-    days = levels.groupBy("unit_id", day_of("ts").alias("work_date")).agg(
-        F.min(F.when(settled, highest_first)).alias("best"),
-        (F.max_by("inside", F.when(settled, F.col("ts"))) - F.sum("change")).alias("overnight"),
-        F.min("ts").alias("first_ts"),
+    opening = midnight("work_date")
+    # One number orders by gain and then earliness, which keeps this a hash aggregate.
+    highest_then_earliest = F.col("gain").cast("decimal(19, 0)") * DAY - elapsed(opening, "ts")
+    days = gains.groupBy(*unit_day).agg(
+        F.max(F.when(change > 0, F.col("gain"))).alias("best_gain"),
+        F.max_by("ts", F.when(change > 0, highest_then_earliest)).alias("best_at"),
+        F.sum(F.when(F.col("ts") == opening, change).otherwise(0)).alias("opening_gain"),
+        F.sum(change).alias("net"),
     )
-    opening, best = midnight("work_date"), -F.col("best.shortfall")
-    peaks_at_opening = (F.col("first_ts") > opening) & (F.col("overnight") >= best)
+    overnight = F.sum("net").over(W.partitionBy("unit_id").orderBy("work_date")) - F.col("net")
     return days.select(
-        "unit_id",
-        "work_date",
-        F.when(peaks_at_opening, F.col("overnight")).otherwise(best).alias("peak_inside"),
-        F.when(peaks_at_opening, opening).otherwise(F.col("best.ts")).alias("peak_at"),
+        *unit_day,
+        (overnight + F.greatest("opening_gain", "best_gain")).alias("peak_inside"),
+        F.when(F.col("best_gain") > F.col("opening_gain"), F.col("best_at")).otherwise(opening).alias("peak_at"),
     )

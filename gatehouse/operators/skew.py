@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -53,7 +53,7 @@ class Slicing:
         """Count and sample `rows` now. Both passes read only the key and order columns, and shuffle no table."""
         unsplit = cls(tuple(keys), tuple(order))
         spark = rows.sparkSession
-        slices = min(_MAX_SLICES, _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
+        slices = min(_MAX_SLICES, _SLICES_PER_PARTITION * shuffle_width(spark))
         total = rows.count()
         slice_rows = max(_setting(rows, MIN_SLICE_ROWS), math.ceil(total / slices))
         if total <= slice_rows:
@@ -110,23 +110,33 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.join(table.withColumnsRenamed(theirs), same_key, "left").drop(*theirs.values())
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str, spread_by: str, like: DataFrame | None = None
-) -> DataFrame:
-    """Join `rows`, in which a key may be hot, to a `table` with one row per key. `how` keeps or filters `rows`.
+def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str, spread_by: str) -> DataFrame:
+    """Join `rows`, in which a key may be hot, to a `table` with few rows per key. `how` keeps or filters `rows`.
 
-    A table measured to be small is broadcast. Otherwise hot keys are salted with a hash of `spread_by`.
-    They are looked for in `like`, by default `rows` itself; for a stream pass a batch of similar rows.
+    A table measured to be small is broadcast. Otherwise hot keys are salted with a hash of `spread_by`. A stream
+    cannot be measured and gets a plain join then, so live jobs call this on each micro-batch.
     """
     if _fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    like = rows if like is None else like
-    if like.isStreaming:
+    if rows.isStreaming:
         return rows.join(table, keys, how)
-    salt = F.xxhash64(spread_by)
-    slicing = Slicing.measure(like.withColumn("_salt", salt), keys, ["_salt"])
-    salted = slicing.assign(rows.withColumn("_salt", salt))
-    return salted.join(slicing.replicate(table), slicing.partition, how).drop("_salt", SLICE)
+    salted = rows.withColumn("_salt", F.xxhash64(spread_by))
+    slicing = Slicing.measure(salted, keys, ["_salt"])
+    return slicing.assign(salted).join(slicing.replicate(table), slicing.partition, how).drop("_salt", SLICE)
+
+
+def narrow(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop rows whose key is not in `wanted` before any shuffle, if that table is measured to be small.
+
+    This only saves work ahead of a selective join. With a large `wanted`, all rows are returned.
+    """
+    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi") if _fits_broadcast(wanted) else rows
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _fits_broadcast(table: DataFrame) -> bool:

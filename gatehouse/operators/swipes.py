@@ -18,6 +18,7 @@ from gatehouse.operators.timeline import Timeline
 IN, OUT = "IN", "OUT"
 SWIPE_COLUMNS = ("event_id", "employee_id", "ts", "direction", "gate_id")
 SWIPE_DDL = "event_id bigint, employee_id string, ts timestamp, direction string, gate_id string"
+QUEUED_SWIPE_DDL = f"{SWIPE_DDL}, queued_at timestamp"
 
 
 def is_entry() -> Column:
@@ -50,11 +51,10 @@ def count_copies(swipes: DataFrame) -> DataFrame:
     return swipes.groupBy(*swipes.columns).agg(F.count("*").alias("copies"))
 
 
-def validate_swipes(swipes: DataFrame, employees: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def validate_swipes(swipes: DataFrame, employees: DataFrame) -> DataFrame:
     """Every row of a table or stream, with the employee's `unit_id` and a `reject_reason` that is null if valid.
 
     The reason is the first of `NULL_KEY`, `BAD_TIME`, `BAD_DIRECTION` and `UNKNOWN_EMPLOYEE` that applies.
-    For a stream, `like` is a table of past swipes that shows which badges are busy.
     """
     roster = employees.select("employee_id", "unit_id", F.lit(True).alias("on_roster"))
     reason = (
@@ -63,7 +63,7 @@ def validate_swipes(swipes: DataFrame, employees: DataFrame, like: DataFrame | N
         .when(F.col("direction").isNull() | ~F.col("direction").isin(IN, OUT), "BAD_DIRECTION")
         .when(F.col("on_roster").isNull(), "UNKNOWN_EMPLOYEE")
     )
-    checked = lookup(swipes, roster, ["employee_id"], "left", spread_by="event_id", like=like)
+    checked = lookup(swipes, roster, ["employee_id"], "left", spread_by="event_id")
     return checked.select(*swipes.columns, "unit_id", reason.alias("reject_reason"))
 
 
@@ -73,12 +73,10 @@ def rejected_swipes(swipes: DataFrame, employees: DataFrame) -> DataFrame:
     return checked.where(F.col("reject_reason").isNotNull()).distinct()
 
 
-def valid_deliveries(swipes: DataFrame, employees: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """The valid rows of a table or stream with their copies still in, for work that copies cannot disturb."""
-    if like is None and not swipes.isStreaming:
-        like = swipes
-    well_formed = swipes.where(is_well_formed())
-    return lookup(well_formed, employees.select("employee_id"), ["employee_id"], "left_semi", "event_id", like)
+def valid_deliveries(swipes: DataFrame, employees: DataFrame) -> DataFrame:
+    """The valid rows of a table or stream, with their copies still in."""
+    badges = employees.select("employee_id")
+    return lookup(swipes, badges, ["employee_id"], "left_semi", spread_by="event_id").where(is_well_formed())
 
 
 def valid_swipes(swipes: DataFrame, employees: DataFrame, *columns: str) -> DataFrame:

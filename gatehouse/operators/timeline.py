@@ -105,6 +105,7 @@ class Timeline:
     rows: DataFrame
     slicing: Slicing
     has_copies: bool
+    joins: tuple[tuple[DataFrame, str], ...] = ()
 
     @classmethod
     def of(
@@ -128,32 +129,32 @@ class Timeline:
         return replace(self, rows=self.rows.where(condition))
 
     def join(self, table: DataFrame, how: str = "inner") -> Timeline:
-        """Join a table of any size that has one row per key."""
-        return replace(self, rows=self._thinned().join(self.slicing.replicate(table), self.slicing.partition, how))
+        """Join a table of any size that has one row per key. Steps cannot use its columns.
+
+        The join happens after the steps, where the rows are already partitioned and sorted as it needs them.
+        """
+        return replace(self, joins=(*self.joins, (table, how)))
 
     def scan(self, **steps: Step) -> DataFrame:
         """The rows, each once, with a new column per step."""
         partition, order = self.slicing.partition, self.slicing.order
         window = W.partitionBy(*partition).orderBy(*order)
+        # A flood of copies is collapsed on the map side, before it can meet in one task.
+        rows = self.rows.distinct() if self.has_copies and self.slicing.flooded else self.rows
         # Without this, rows already partitioned by the key alone would stay so, and the slices would not spread.
-        rows = self._thinned().repartition(*partition)
+        rows = rows.repartition(*partition)
         if self.has_copies:
             is_first = F.row_number().over(window) == F.rank().over(window)
             rows = rows.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
-        if not steps:
-            return rows.drop(SLICE)
 
         rows = rows.withColumns({name: step.value for name, step in steps.items()})
         rows = rows.withColumns({name: step.within(name, window) for name, step in steps.items()})
-        if self.slicing.cuts is None:
-            return rows
-        rows = attach(rows, F.broadcast(self._carried(steps)), partition)
-        combined = {name: step.combine(F.col(name), F.col("_carried")[name]) for name, step in steps.items()}
-        return rows.withColumns(combined).drop("_carried", SLICE)
-
-    def _thinned(self) -> DataFrame:
-        """The rows, with a flood of copies collapsed on the map side before it can meet in one task."""
-        return self.rows.distinct() if self.has_copies and self.slicing.flooded else self.rows
+        if self.slicing.cuts is not None:
+            combined = {name: step.combine(F.col(name), F.col("_carried")[name]) for name, step in steps.items()}
+            rows = attach(rows, F.broadcast(self._carried(steps)), partition).withColumns(combined).drop("_carried")
+        for table, how in self.joins:
+            rows = rows.join(self.slicing.replicate(table), partition, how)
+        return rows.drop(SLICE)
 
     def _carried(self, steps: Mapping[str, Step]) -> DataFrame:
         """One row per hot slice, with what the other slices of its key contribute to each step."""

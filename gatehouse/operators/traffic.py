@@ -16,20 +16,26 @@ from gatehouse.operators.swipes import is_entry
 from gatehouse.operators.timeline import Following, Previous, Timeline
 
 
-def traffic_windows(
-    valid: DataFrame, by: Sequence[str] = (), width: int = QUARTER_HOUR, slide: int | None = None
-) -> DataFrame:
+def traffic_windows(valid: DataFrame, by: Sequence[str] = (), width: int = QUARTER_HOUR) -> DataFrame:
     """`entries` and `exits` per `by` and `window_start`, for a table or stream of valid swipes without copies.
 
-    Windows are `width` microseconds long and aligned to the UTC clock; with `slide` they overlap.
+    Windows are `width` microseconds long and aligned to the UTC clock.
     """
-    window = F.window("ts", f"{width} microseconds", f"{slide or width} microseconds")
-    counts = valid.groupBy(*by, window).agg(
+    counts = valid.groupBy(*by, F.window("ts", f"{width} microseconds")).agg(
         F.count_if(is_entry()).alias("entries"), F.count_if(~is_entry()).alias("exits")
     )
     return counts.select(*by, F.col("window.start").alias("window_start"), "entries", "exits")
 
 
+def sliding_windows(panes: DataFrame, by: Sequence[str], width: int, slide: int) -> DataFrame:
+    """Add up traffic windows of length `slide` to overlapping ones of length `width`, in every other column."""
+    if width % slide:
+        raise ValueError("A window must be a whole number of slides long")
+    counts = [name for name in panes.columns if name not in (*by, "window_start")]
+    windows = panes.groupBy(*by, F.window("window_start", f"{width} microseconds", f"{slide} microseconds"))
+    return windows.agg(*sums(*counts)).select(*by, F.col("window.start").alias("window_start"), *counts)
+
+
 def passages() -> Column:
     """The entries and exits of a traffic window together."""
     return F.col("entries") + F.col("exits")

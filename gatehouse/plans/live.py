@@ -16,6 +16,7 @@ from gatehouse.sources.scratch import scratch_folder
 from gatehouse.sources.tables import Tables
 from gatehouse.streaming.attendance import LiveAttendance, LivePresence
 from gatehouse.streaming.directory import DirectoryReplica
+from gatehouse.streaming.door_health import SlowDoors
 from gatehouse.streaming.in_order import LiveAccess, OverstayAlerts
 from gatehouse.streaming.ingest import CleanFeed, SwipeIngest
 from gatehouse.streaming.logins import EntryLoginMatches, LoginOutcomes
@@ -23,9 +24,6 @@ from gatehouse.streaming.traffic import GateSurges, RepeatedTaps, ShiftTraffic
 
 INSTALLMENTS = 2
 
-# A backfill keeps to the broker's order exactly, so any horizon for forgetting event ids loses nothing.
-BROKER_HORIZON = "1 hour"
-
 _TIMELY = f"""{VALID},
 timely AS (FROM valid WHERE ts BETWEEN queued_at - INTERVAL 10 MINUTES AND queued_at + INTERVAL 10 MINUTES),
 decided AS (SELECT *, {decision_sql()} AS decision FROM timely)"""
@@ -46,8 +44,8 @@ def clean_swipes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and deduplicate live swipes into a clean feed that carries each employee's unit."""
     tables, job = Tables(spark, data_dir), CleanFeed(spark, scratch_folder(spark, "clean-feed"))
     for swipes in _deliveries(tables.swipes, "queued_at"):
-        job.start(swipes, tables.employees, BROKER_HORIZON, like=tables.swipes).awaitTermination()
-    return job.result()
+        job.start(swipes, tables.employees).awaitTermination()
+    return job.result().drop("queued_at")
 
 
 CLEAN_SWIPES_SQL = f"WITH {VALID} SELECT event_id, employee_id, ts, direction, gate_id, unit_id FROM valid"
@@ -109,7 +107,7 @@ def shift_traffic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the traffic dashboard: live entries and exits per quarter hour, with each day's shift-change peaks."""
     tables, job = Tables(spark, data_dir), ShiftTraffic(spark, scratch_folder(spark, "traffic"))
     for swipes in _deliveries(tables.swipes, "queued_at"):
-        job.start(swipes, tables.employees, BROKER_HORIZON, like=tables.swipes).awaitTermination()
+        job.start(swipes, tables.employees).awaitTermination()
     return job.result()
 
 
@@ -127,7 +125,7 @@ def gate_surge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag crowding at gates with overlapping fifteen-minute counts that advance every five minutes."""
     tables, job = Tables(spark, data_dir), GateSurges(spark, scratch_folder(spark, "surges"))
     for swipes in _deliveries(tables.swipes, "queued_at"):
-        job.start(swipes, tables.employees, BROKER_HORIZON, like=tables.swipes).awaitTermination()
+        job.start(swipes, tables.employees).awaitTermination()
     return job.result()
 
 
@@ -157,6 +155,20 @@ FROM (SELECT *, sum(opens::INT) OVER (PARTITION BY employee_id, gate_id ORDER BY
 GROUP BY employee_id, gate_id, run HAVING taps >= 3"""
 
 
+def slow_doors_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show live which gates miss the 50 ms target in each quarter hour, how often and by how much."""
+    job = SlowDoors(spark, scratch_folder(spark, "slow-doors"))
+    for swipes in _deliveries(Tables(spark, data_dir).swipes, "queued_at"):
+        job.start(swipes).awaitTermination()
+    return job.result()
+
+
+SLOW_DOORS_SQL = """
+SELECT gate_id, time_bucket(INTERVAL 15 MINUTES, queued_at) AS window_start, count(DISTINCT event_id) AS missed,
+    max(latency_ms) AS max_ms
+FROM swipes WHERE latency_ms >= 50 GROUP BY 1, 2"""
+
+
 def login_outcomes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the login route live: successes, failures and malformed requests per hour."""
     tables, job = Tables(spark, data_dir), LoginOutcomes(spark, scratch_folder(spark, "login-outcomes"))

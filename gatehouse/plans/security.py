@@ -34,6 +34,22 @@ SELECT request_id, ts, employee_id,
 FROM claimed LEFT JOIN auth_users ON username = employee_id"""
 
 
+def login_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status and JSON body that the login route answers each request with, to replay a log against a client."""
+    tables = Tables(spark, data_dir)
+    requests = logins.classify_logins(logins.parse_logins(tables.login_log), tables.auth_users)
+    return requests.select("request_id", "status", logins.login_response().alias("response"))
+
+
+_MESSAGES = ", ".join(f"('{outcome}', '{message}')" for outcome, message in logins.MESSAGE.items())
+
+LOGIN_RESPONSES_SQL = f"""
+SELECT request_id, status,
+    CASE WHEN outcome = 'OK' THEN to_json({{message: message, user: {{username: employee_id, isStaff: is_staff}}}})
+        WHEN message IS NOT NULL THEN to_json({{message: message}}) END::TEXT AS response
+FROM ({LOGIN_AUDIT_SQL}) LEFT JOIN (VALUES {_MESSAGES}) AS replies (outcome, message) USING (outcome)"""
+
+
 def login_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Password guessing against single accounts, and whether a success followed."""
     return logins.failure_bursts(_attempts(Tables(spark, data_dir)))

@@ -8,16 +8,16 @@ from pyspark.sql import SparkSession
 
 # Tuning only: every operator gives the same rows on a session with Spark's own defaults.
 SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+_FIXED = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Create or reuse a session. Whatever the cluster or `settings` configure wins over `SQL_DEFAULTS`."""
-    builder = SparkSession.builder.appName("gatehouse").config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.appName("gatehouse").config(map={**_FIXED, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     apply_defaults(spark, SQL_DEFAULTS)
     return spark

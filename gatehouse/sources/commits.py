@@ -1,60 +1,57 @@
 """All-or-nothing writes on plain Parquet.
 
-A stored table is a folder of numbered *commits*. Each attempt writes a folder of its own and then drops a marker file
-in it; readers take only marked folders. An interrupted write is therefore never seen, and nothing is ever overwritten.
+A stored table is a folder of numbered *commits*. Each attempt writes a folder of its own and then leaves an empty
+marker file in `_commits`; readers go by the markers. An interrupted write is therefore never seen, and nothing is
+ever overwritten.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gatehouse.functions.clock import Span
 from gatehouse.sources import files
 
-_MARKER = "_COMMITTED"
-_FOLDER_NAME = re.compile(r"(\d{10})-[0-9a-f]{8}")
+_MARKERS = "_commits"
+_MARKER_NAME = re.compile(r"(?P<folder>(?P<number>\d{10})-[0-9a-f]{8})(?:_(?P<first>-?\d+)_(?P<last>-?\d+))?")
 
 
 class Commit(NamedTuple):
-    """One finished write."""
+    """One finished write, and the times that its rows lie in if the writer told."""
 
     number: int
     path: str
+    span: Span | None
 
 
-def newest_first(spark: SparkSession, table: str) -> Iterator[Commit]:
-    """The commits of `table`, one per number. Markers are looked up only as far as the caller reads."""
-    last_number = None
-    for name in reversed(files.child_names(spark, table)):
-        match = _FOLDER_NAME.fullmatch(name)
-        if match and int(match[1]) != last_number and files.exists(spark, f"{table}/{name}/{_MARKER}"):
-            last_number = int(match[1])
-            yield Commit(last_number, f"{table}/{name}")
-
-
-def find(spark: SparkSession, table: str, number: int) -> Commit | None:
-    """The commit with this number, if it was finished."""
-    nearest = next((commit for commit in newest_first(spark, table) if commit.number <= number), None)
-    return nearest if nearest and nearest.number == number else None
+def finished(spark: SparkSession, table: str) -> dict[int, Commit]:
+    """The commits of `table` by number, in ascending order."""
+    found = {}
+    for marker in filter(None, map(_MARKER_NAME.fullmatch, files.child_names(spark, f"{table}/{_MARKERS}"))):
+        span = Span(int(marker["first"]), int(marker["last"])) if marker["first"] else None
+        found[int(marker["number"])] = Commit(int(marker["number"]), f"{table}/{marker['folder']}", span)
+    return found
 
 
 def write(
     rows: DataFrame,
     table: str,
     number: int,
+    *,
     partition_by: Sequence[str] = (),
     verify: Callable[[DataFrame], None] | None = None,
+    span: Span | None = None,
 ) -> DataFrame:
     """Write `rows` as commit `number` and return them as read back. If `verify` raises on those, nothing counts."""
-    spark = rows.sparkSession
-    path = f"{table}/{number:010d}-{uuid.uuid4().hex[:8]}"
-    rows.write.partitionBy(*partition_by).parquet(path)
-    written = spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    spark, folder = rows.sparkSession, f"{number:010d}-{uuid.uuid4().hex[:8]}"
+    rows.write.partitionBy(*partition_by).parquet(f"{table}/{folder}")
+    written = spark.read.schema(rows.schema).parquet(f"{table}/{folder}").select(*rows.columns)
     if verify:
         verify(written)
-    files.touch(spark, f"{path}/{_MARKER}")
+    files.touch(spark, f"{table}/{_MARKERS}/{folder}" + (f"_{span.first}_{span.last}" if span else ""))
     return written

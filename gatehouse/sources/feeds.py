@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gatehouse.functions.clock import at_micros
+from gatehouse.functions.clock import Span
 from gatehouse.sources import files
 
 
@@ -46,10 +46,8 @@ def backfill(history: DataFrame, clock: str, landing: str, installments: int) ->
     Each step copies the next of `installments` equal stretches of time to the folder `landing` and yields the stream
     over that folder. Run the job until it has caught up before taking the next step.
     """
-    spark, position = history.sparkSession, F.unix_micros(clock)
-    first, last = history.agg(F.min(position), F.max(position)).fillna(0).first()
-    span = (last - first) // installments + 1
-    for start in range(first, first + span * installments, span):
-        stretch = F.col(clock).between(at_micros(start), at_micros(start + span - 1))
-        history.where(stretch).write.mode("append").parquet(landing)
-        yield stream_table(spark, landing, history.schema)
+    whole = Span.of(history, clock)
+    length = (whole.last - whole.first) // installments + 1
+    for start in range(whole.first, whole.first + length * installments, length):
+        history.where(Span(start, start + length - 1).holds(clock)).write.mode("append").parquet(landing)
+        yield stream_table(history.sparkSession, landing, history.schema)

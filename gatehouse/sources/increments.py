@@ -6,90 +6,118 @@ after a crash therefore sees the state it saw the first time, and leaves the sam
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from gatehouse.functions.clock import Span
+from gatehouse.functions.columns import sums
 from gatehouse.sources import commits
 
 _NUMBER, _REMOVED = "_increment", "_removed"
-_FULL_COPY_EVERY = 16
 
 
-@dataclass(frozen=True)
 class IncrementalTable:
     """Numbered sets of rows with one `schema` (as DDL), read as a log of them all or one at a time."""
 
-    spark: SparkSession
-    path: str
-    schema: str
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self.spark = spark
+        self.path = path
+        self.schema = StructType.fromDDL(schema)
 
-    def add(self, rows: DataFrame, number: int) -> DataFrame:
-        """Store `rows` as increment `number` unless there is one, and return that increment as stored."""
-        if done := commits.find(self.spark, self.path, number):
-            return self._scan([done.path])
-        return commits.write(rows.select(*self._scan([]).columns), self.path, number)
+    def add(self, rows: DataFrame, number: int, span: Span | None = None) -> DataFrame:
+        """Store the table's columns of `rows` as increment `number` unless there is one, and return it as stored."""
+        if done := commits.finished(self.spark, self.path).get(number):
+            return self._scan([done])
+        return commits.write(rows.select(*self.schema.names), self.path, number, span=span)
 
-    def numbers(self, before: int | None = None) -> Iterator[int]:
-        """The numbers of the stored increments, highest first."""
-        return (commit.number for commit in self._commits(before))
+    def last_number(self, before: int | None = None) -> int | None:
+        """The number of the last increment; None if there is none."""
+        return max((commit.number for commit in self._commits(before)), default=None)
 
     def read(self, before: int | None = None, since: int = 0) -> DataFrame:
         """The rows of all increments from `since` up to but not including `before`."""
-        paths = []
-        for commit in self._commits(before):
-            if commit.number < since:
-                break
-            paths.append(commit.path)
-        return self._scan(paths)
+        return self._scan([commit for commit in self._commits(before) if commit.number >= since])
 
     def latest(self, before: int | None = None) -> DataFrame:
-        """The rows of the last increment alone; none if there is no increment."""
-        return self.read(before, since=next(self.numbers(before), 0))
+        """The rows of the last increment alone."""
+        return self._scan(self._commits(before)[-1:])
 
-    def _commits(self, before: int | None) -> Iterator[commits.Commit]:
-        stored = commits.newest_first(self.spark, self.path)
-        return (commit for commit in stored if before is None or commit.number < before)
+    def _commits(self, before: int | None) -> list[commits.Commit]:
+        stored = commits.finished(self.spark, self.path).values()
+        return [commit for commit in stored if before is None or commit.number < before]
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        if paths:
-            return self.spark.read.schema(self.schema).parquet(*paths)
-        return self.spark.range(0).select(F.lit(None).cast(f"struct<{self.schema}>").alias("row")).select("row.*").limit(0)
+    def _scan(self, chosen: Sequence[commits.Commit]) -> DataFrame:
+        if chosen:
+            return self.spark.read.schema(self.schema).parquet(*[commit.path for commit in chosen])
+        return self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*").limit(0)
+
+
+class EventLog(IncrementalTable):
+    """A log whose increments are added with the `span` of their `clock` column, so that reads can skip most of them."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, clock: str) -> None:
+        super().__init__(spark, path, schema)
+        self.clock = clock
+
+    def during(self, span: Span, before: int | None = None) -> DataFrame:
+        """The rows whose clock lies in `span`."""
+        chosen = [commit for commit in self._commits(before) if commit.span is None or commit.span.overlaps(span)]
+        return self._scan(chosen).where(span.holds(self.clock))
+
+    def add_unseen(self, rows: DataFrame, number: int, span: Span, *key: str) -> DataFrame:
+        """Add and return each row of `rows` whose `key` is not in the log yet, once.
+
+        A copy has the clock of its original, so only earlier rows within `span` are consulted. This is exact in any
+        arrival order, which a watermark is not, and costs nothing for history that the new rows do not reach.
+        """
+        unique = rows.select(*self.schema.names).distinct()
+        return self.add(unique.join(self.during(span, before=number), list(key), "left_anti"), number, span)
 
 
 class KeyedTable:
     """A table with one row per `keys`, revised by increments.
 
-    An increment holds only the rows that changed, and readers take the newest per key. Every `_FULL_COPY_EVERY`
-    numbers one holds the whole table instead, so a read never merges more increments than that.
+    An increment holds only the rows that changed, and readers take the newest per key. Once in `full_copy_every`
+    numbers an increment holds the whole table instead, so a read never merges more increments than that.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], full_copy_every: int = 32
+    ) -> None:
         self.keys = list(keys)
+        self._full_copy_every = full_copy_every
         self._increments = IncrementalTable(spark, path, f"{schema}, {_REMOVED} boolean, {_NUMBER} bigint")
 
-    def upsert(self, rows: DataFrame, number: int, removed: Column | None = None) -> None:
-        """Insert or replace `rows`, one per key, as increment `number`. Those for which `removed` holds are deleted."""
-        changes = rows.withColumns({_REMOVED: F.lit(False) if removed is None else removed, _NUMBER: F.lit(number).cast("long")})
-        if _generation(number) > _generation(next(self._increments.numbers(number), number)):
-            stored = self._stored(number)
+    def upsert(self, rows: DataFrame, number: int, removed: Column | bool = False) -> None:
+        """Insert or replace `rows`, one per key, as increment `number`; delete those for which `removed` holds."""
+        changes = rows.withColumns({_REMOVED: F.lit(removed), _NUMBER: F.lit(number).cast("long")})
+        previous = self._increments.last_number(before=number)
+        if previous is not None and previous < self._generation_start(number):
+            stored = self._versions(before=number)
             changes = self._merged(stored.unionByName(changes.select(*stored.columns)))
         self._increments.add(changes, number)
 
+    def accumulate(self, counts: DataFrame, number: int) -> None:
+        """Add `counts` to the stored values of their keys, as increment `number`."""
+        values = [name for name in counts.columns if name not in self.keys]
+        both = counts.withColumn("_is_new", F.lit(True)).unionByName(self.read(number), allowMissingColumns=True)
+        totals = both.groupBy(*self.keys).agg(*sums(*values), F.bool_or("_is_new").alias("_is_new"))
+        self.upsert(totals.where("_is_new"), number)
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood `before` an increment. Filters on the keys reach the scan."""
-        return self._merged(self._stored(before)).drop(_REMOVED, _NUMBER)
+        return self._merged(self._versions(before)).drop(_REMOVED, _NUMBER)
 
-    def _stored(self, before: int | None) -> DataFrame:
-        return self._increments.read(before, since=_generation(next(self._increments.numbers(before), 0)))
+    def _versions(self, before: int | None) -> DataFrame:
+        return self._increments.read(before, since=self._generation_start(self._increments.last_number(before) or 0))
 
     def _merged(self, versions: DataFrame) -> DataFrame:
         values = [F.max_by(name, _NUMBER).alias(name) for name in versions.columns if name not in self.keys]
         return versions.groupBy(*self.keys).agg(*values).select(*versions.columns).where(~F.col(_REMOVED))
 
-
-def _generation(number: int) -> int:
-    """The number from which on increments are merged to read the table at `number`."""
-    return number - number % _FULL_COPY_EVERY
+    def _generation_start(self, number: int) -> int:
+        """The first increment from this number on is a full copy, and with those after it makes the table."""
+        return number - number % self._full_copy_every

@@ -22,8 +22,8 @@ def write_snapshot(
     `rows` may be derived from the current version. That one stays current if the write is interrupted, or if
     `verify` raises on what was written.
     """
-    current = next(commits.newest_first(rows.sparkSession, table), None)
-    return commits.write(rows, table, current.number + 1 if current else 1, partition_by, verify)
+    version = max(commits.finished(rows.sparkSession, table), default=0) + 1
+    return commits.write(rows, table, version, partition_by=partition_by, verify=verify)
 
 
 def write_snapshots(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
@@ -35,7 +35,8 @@ def write_snapshots(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
 
 def snapshot_path(spark: SparkSession, table: str, version: int | None = None) -> str | None:
     """The folder of a version of `table`, by default the current one; None if it was never published."""
-    commit = next(commits.newest_first(spark, table), None) if version is None else commits.find(spark, table, version)
+    versions = commits.finished(spark, table)
+    commit = versions.get(max(versions, default=0) if version is None else version)
     return commit.path if commit else None
 
 

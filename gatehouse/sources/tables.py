@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType
 
 from gatehouse.sources import files
+from gatehouse.sources.feeds import stream_table
 from gatehouse.sources.schemas import SCHEMAS
 from gatehouse.sources.snapshots import snapshot_path
 
@@ -53,6 +54,10 @@ class Tables:
                 return published
         raise FileNotFoundError(f"No table {name} in {', '.join(self.folders)}")
 
+    def stream(self, name: str, **options: str) -> DataFrame:
+        """The table as a stream of the files that are in it or arrive later. See `stream_table` for `options`."""
+        return stream_table(self.spark, self.path(name), SCHEMAS[name], **options)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(f"{name} is not a declared table")

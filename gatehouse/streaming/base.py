@@ -7,18 +7,15 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gatehouse.functions.clock import at_micros
-from gatehouse.operators.swipes import valid_deliveries
-from gatehouse.session import apply_defaults
-from gatehouse.sources.increments import IncrementalTable, KeyedTable
+from gatehouse.session import SQL_DEFAULTS, apply_defaults
 from gatehouse.sources.scratch import Materializer, short_lived_scratch
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STREAM_DEFAULTS = {
+    **SQL_DEFAULTS,
     # State lives on disk rather than on the heap, and a commit uploads only what changed.
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
@@ -35,7 +32,7 @@ class LiveJob(ABC):
 
     Subclasses have a `start` that takes their inputs and returns the running query. Progress is kept in `checkpoint`,
     by default inside `target`; a job started again with the same folders resumes where it stopped. With `every`, such
-    as "10 seconds", the query runs until stopped. Without, it works off what has arrived and ends.
+    as "1 minute", the query runs until stopped. Without, it works off what has arrived and ends.
     """
 
     spark: SparkSession
@@ -47,54 +44,34 @@ class LiveJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as it stands."""
 
+    def _own(self, name: str) -> str:
+        """The path of something that only this job reads."""
+        return f"{self.target}/state/{type(self).__name__}/{name}"
+
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        progress = self.checkpoint or f"{self.target}/progress/{type(self).__name__}"
+        writer = writer.option("checkpointLocation", self.checkpoint or self._own("progress")).trigger(**trigger)
         # A query copies the session's settings as it starts, so the defaults need not outlast this call.
         with _STARTING:
             borrowed = apply_defaults(self.spark, _STREAM_DEFAULTS)
             try:
-                return writer.option("checkpointLocation", progress).trigger(**trigger).start()
+                return writer.start()
             finally:
                 for name in borrowed:
                     self.spark.conf.unset(name)
 
-    def _log(self, name: str, schema: str) -> IncrementalTable:
-        return IncrementalTable(self.spark, f"{self.target}/{name}", schema)
-
-    def _state(self, name: str, schema: str) -> IncrementalTable:
-        return self._log(f"state/{type(self).__name__}/{name}", schema)
-
-    def _keyed(self, name: str, schema: str, *keys: str) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.target}/{name}", schema, keys)
-
-
-def each_valid_batch(
-    swipes: DataFrame, employees: DataFrame, handle: Callable[[DataFrame, int, Materializer], None]
-) -> DataStreamWriter:
-    """`foreachBatch` over the valid swipes of each batch, copies still in, with scratch tables that last the batch."""
-
-    def validated(rows: DataFrame, batch: int) -> None:
-        with short_lived_scratch(rows.sparkSession) as keep:
-            handle(valid_deliveries(rows, employees), batch, keep)
-
-    return swipes.writeStream.foreachBatch(validated)
-
-
-def each_stateful_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """`foreachBatch` for a stream with state, which must be computed in full and only once per batch.
-
-    That holds here even if `handle` reads the batch twice, or not at all because it stored it before a crash.
-    """
+    def _each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int, Materializer], None]) -> StreamingQuery:
+        """Call `handle` with every micro-batch, its number, and a way to keep scratch tables while it lasts."""
 
-    def once(rows: DataFrame, batch: int) -> None:
-        with short_lived_scratch(rows.sparkSession) as keep:
-            handle(keep(rows, "batch"), batch)
+        def with_scratch(rows: DataFrame, batch: int) -> None:
+            with short_lived_scratch(self.spark) as keep:
+                handle(rows, batch, keep)
 
-    return stream.writeStream.foreachBatch(once)
+        return self._launch(stream.writeStream.outputMode("update").foreachBatch(with_scratch))
 
+    def _each_update(self, aggregate: DataFrame, store: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        """Call `store` with the rows of a streaming aggregate that each micro-batch changed.
 
-def in_time_range(rows: DataFrame, first: str = "ts", last: str = "ts", margin: int = 0) -> Column:
-    """Whether `ts` lies within `margin` of the times that `rows` span. Constant bounds let a scan skip other files."""
-    low, high = rows.agg(F.unix_micros(F.min(first)) - margin, F.unix_micros(F.max(last)) + margin).first()
-    return F.col("ts").between(at_micros(low), at_micros(high))
+        They are computed first, as Spark must advance its state even if `store` has them from before a crash.
+        """
+        return self._each_batch(aggregate, lambda rows, batch, keep: store(keep(rows, "updates"), batch))

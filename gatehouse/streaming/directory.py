@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gatehouse.operators.changes import FLAGS, account_changes, pick_per_key
 from gatehouse.sources.increments import KeyedTable
-from gatehouse.streaming.base import LiveJob, each_stateful_batch
+from gatehouse.streaming.base import LiveJob
 
 
 class DirectoryReplica(LiveJob):
@@ -25,16 +27,15 @@ class DirectoryReplica(LiveJob):
         edits = account_changes(admin_changes).withColumnRenamed("change_id", "last_change_id")
         status = edits.select("user_id", "last_change_id", "deleted", "username", *FLAGS)
         winners = pick_per_key(status, ["user_id"], F.max_by, "last_change_id")
-        writer = each_stateful_batch(winners, lambda rows, batch: self._replica.upsert(rows, batch + 1))
-        return self._launch(writer.outputMode("update"))
+        return self._each_update(winners, lambda rows, batch: self._replica.upsert(rows, batch + 1))
 
     def result(self) -> DataFrame:
         return self._replica.read()
 
-    @property
+    @cached_property
     def _replica(self) -> KeyedTable:
         columns = (
             "user_id bigint, last_change_id bigint, deleted boolean, username string, "
             "is_staff boolean, is_superuser boolean, is_active boolean"
         )
-        return self._keyed("account_status", columns, "user_id")
+        return KeyedTable(self.spark, f"{self.target}/account_status", columns, ["user_id"])

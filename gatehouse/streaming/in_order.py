@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,17 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gatehouse.concurrency import together
-from gatehouse.functions.clock import HOUR, MINUTE, at_micros, elapsed, shifted
-from gatehouse.functions.columns import is_true
+from gatehouse.functions.clock import HOUR, MINUTE, Span, at_micros, elapsed, shifted
+from gatehouse.functions.columns import is_true, or_zero
 from gatehouse.operators.access import anti_passback, headcount_change, pair_visits
-from gatehouse.operators.swipes import IN, SWIPE_COLUMNS, SWIPE_DDL
-from gatehouse.sources.increments import IncrementalTable
+from gatehouse.operators.swipes import IN, QUEUED_SWIPE_DDL, SWIPE_COLUMNS, valid_deliveries
+from gatehouse.sources.increments import EventLog, IncrementalTable
 from gatehouse.sources.scratch import Materializer
-from gatehouse.streaming.base import LiveJob, each_valid_batch
+from gatehouse.streaming.base import LiveJob
 
 OUT_OF_TIME = "OUT_OF_TIME"
 
-_COLUMNS = (*SWIPE_COLUMNS, "queued_at")
 _CLOSING_BATCH = 9_999_999_999
 
 
@@ -39,8 +39,8 @@ class Release(NamedTuple):
     due: DataFrame  # the timely swipes from the last mark up to the new one
     out_of_time: DataFrame  # arrivals that are not timely, or that came after their turn
     last_mark: Column  # null in the first batch
-    mark: Column
-    first_queued: Column  # no swipe in either table was queued earlier
+    mark: Column  # on closing, the time of the latest swipe
+    queued: Span  # holds the queued_at of every swipe in either table
 
 
 @dataclass
@@ -51,13 +51,13 @@ class InOrderJob(LiveJob):
 
     def start(self, swipes: DataFrame, employees: DataFrame) -> StreamingQuery:
         """Follow raw swipes that arrive in `queued_at` order."""
-        if next(self._held.numbers(), None) == _CLOSING_BATCH:
+        if self._held.last_number() == _CLOSING_BATCH:
             raise RuntimeError(f"The job in {self.target} was closed and cannot take more swipes")
 
-        def advance(arrivals: DataFrame, batch: int, keep: Materializer) -> None:
-            self._advance(keep(arrivals, "arrivals"), batch)
+        def advance(rows: DataFrame, batch: int, keep: Materializer) -> None:
+            self._advance(keep(valid_deliveries(rows, employees), "arrivals"), batch)
 
-        return self._launch(each_valid_batch(swipes.select(*_COLUMNS), employees, advance))
+        return self._each_batch(swipes.select(*SWIPE_COLUMNS, "queued_at"), advance)
 
     def close(self) -> None:
         """Declare the stream ended for good, once the query has stopped, and release what is still held back."""
@@ -68,35 +68,32 @@ class InOrderJob(LiveJob):
         """Store what follows from a release. A batch that is repeated must store the same."""
 
     def _advance(self, arrivals: DataFrame, batch: int) -> None:
-        held = self._held.latest(before=batch)
+        held, closing = self._held.latest(before=batch), batch == _CLOSING_BATCH
         pool = held.withColumn("was_held", F.lit(True)).unionByName(arrivals, allowMissingColumns=True)
         timely = F.abs(elapsed("ts", "queued_at")) <= self.tolerance
         # The swipe that sets a mark is never before it, so the last mark can be read from what was held back.
         sets_mark = F.when(timely, F.unix_micros("queued_at") - self.tolerance)
         clocks = pool.agg(
-            F.max(F.when(F.col("was_held"), sets_mark)),
-            F.max(sets_mark),
-            F.unix_micros(F.max("ts")),
-            F.unix_micros(F.min("queued_at")),
-        )
-        last_mark, mark, latest_ts, first_queued = map(at_micros, clocks.first())
+            F.max(F.when(F.col("was_held"), sets_mark)).alias("last_mark"),
+            F.max(F.unix_micros("ts") if closing else sets_mark).alias("mark"),
+            or_zero(F.unix_micros(F.min("queued_at"))).alias("first_queued"),
+            or_zero(F.unix_micros(F.max("queued_at"))).alias("last_queued"),
+        ).first()
 
-        closing = batch == _CLOSING_BATCH
+        last_mark, mark = at_micros(clocks.last_mark), at_micros(clocks.mark)
         in_turn = timely & ~is_true(F.col("ts") < last_mark)
         is_due = F.lit(closing) | (F.col("ts") < mark)
-        pool = pool.drop("was_held")
-        release = Release(
-            pool.where(in_turn & is_due), pool.where(~in_turn), last_mark, latest_ts if closing else mark, first_queued
-        )
+        pool, queued = pool.drop("was_held"), Span(clocks.first_queued, clocks.last_queued)
+        release = Release(pool.where(in_turn & is_due), pool.where(~in_turn), last_mark, mark, queued)
         together(
             self.spark,
             lambda: self._process(release, batch),
             lambda: self._held.add(pool.where(in_turn & ~is_due), batch),
         )
 
-    @property
+    @cached_property
     def _held(self) -> IncrementalTable:
-        return self._state("held", f"{SWIPE_DDL}, queued_at timestamp")
+        return IncrementalTable(self.spark, self._own("held"), QUEUED_SWIPE_DDL)
 
 
 class LiveAccess(InOrderJob):
@@ -112,22 +109,24 @@ class LiveAccess(InOrderJob):
     def _process(self, release: Release, batch: int) -> None:
         inside = self._inside.latest(before=batch)
         in_turn = anti_passback(release.due, None, initial=inside.withColumn("inside", F.lit(True)))
-        # A copy has the queued_at of its original, so only the newest decisions can be the ones it repeats.
-        recent = self._decisions.read(before=batch).where(F.col("queued_at") >= release.first_queued)
-        unseen = release.out_of_time.distinct().join(recent, "event_id", "left_anti")
-        decided = self._decisions.add(in_turn.unionByName(unseen.withColumn("decision", F.lit(OUT_OF_TIME))), batch)
+        # A copy of a swipe that was released earlier has missed its turn, so it can only be among these.
+        earlier = self._decisions.during(release.queued, before=batch)
+        unseen = release.out_of_time.distinct().join(earlier, "event_id", "left_anti")
+        marked = unseen.withColumn("decision", F.lit(OUT_OF_TIME))
+        decided = self._decisions.add(in_turn.unionByName(marked), batch, release.queued)
 
         moves = decided.select("employee_id", headcount_change().alias("level"))
         levels = moves.unionByName(inside.withColumn("level", F.lit(1))).groupBy("employee_id")
         self._inside.add(levels.agg(F.sum("level").alias("level")).where(F.col("level") > 0), batch)
 
-    @property
-    def _decisions(self) -> IncrementalTable:
-        return self._log("live_decisions", f"{SWIPE_DDL}, queued_at timestamp, decision string")
+    @cached_property
+    def _decisions(self) -> EventLog:
+        columns = f"{QUEUED_SWIPE_DDL}, decision string"
+        return EventLog(self.spark, f"{self.target}/live_decisions", columns, "queued_at")
 
-    @property
+    @cached_property
     def _inside(self) -> IncrementalTable:
-        return self._state("inside", "employee_id string")
+        return IncrementalTable(self.spark, self._own("inside"), "employee_id string")
 
 
 @dataclass
@@ -155,12 +154,13 @@ class OverstayAlerts(InOrderJob):
         overdue = watched.where((F.coalesce("out_ts", release.mark) > due_ts) & ~raised_before)
         self._alerts.add(overdue.withColumn("due_ts", due_ts), batch)
 
-    @property
+    @cached_property
     def _alerts(self) -> IncrementalTable:
-        return self._log("overstay_alerts", "in_event_id bigint, employee_id string, in_ts timestamp, due_ts timestamp")
+        columns = "in_event_id bigint, employee_id string, in_ts timestamp, due_ts timestamp"
+        return IncrementalTable(self.spark, f"{self.target}/overstay_alerts", columns)
 
-    @property
+    @cached_property
     def _watched(self) -> IncrementalTable:
         """The visits that are open after a batch, or that it closed too late."""
         columns = "in_event_id bigint, employee_id string, in_ts timestamp, out_ts timestamp"
-        return self._state("watched", columns)
+        return IncrementalTable(self.spark, self._own("watched"), columns)

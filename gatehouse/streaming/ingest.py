@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gatehouse.concurrency import together
+from gatehouse.functions.clock import Span
 from gatehouse.operators.backlog import parse_messages
-from gatehouse.operators.swipes import SWIPE_COLUMNS, SWIPE_DDL, dedupe_swipes, validate_swipes
-from gatehouse.sources.increments import IncrementalTable
-from gatehouse.streaming.base import LiveJob, each_stateful_batch
+from gatehouse.operators.swipes import QUEUED_SWIPE_DDL, validate_swipes
+from gatehouse.sources.increments import EventLog
+from gatehouse.streaming.base import LiveJob
 
-_MESSAGE = (
+_MESSAGE_DDL = (
     "message_id bigint, event_id bigint, queued_at timestamp, payload string, parsed boolean, "
     "employee_id string, ts timestamp, direction string, gate_id string, latency_ms int"
 )
@@ -25,7 +29,7 @@ class SwipeIngest(LiveJob):
         return self._launch(parse_messages(messages).writeStream.format("parquet").option("path", self._raw_log))
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(_MESSAGE).parquet(self._raw_log)
+        return self.spark.read.schema(_MESSAGE_DDL).parquet(self._raw_log)
 
     @property
     def _raw_log(self) -> str:
@@ -35,12 +39,19 @@ class SwipeIngest(LiveJob):
 class CleanFeed(LiveJob):
     """Appends each valid swipe once to `clean_swipes` with the employee's unit, and each other to a quarantine."""
 
-    def start(
-        self, swipes: DataFrame, employees: DataFrame, horizon: str | None = None, like: DataFrame | None = None
-    ) -> StreamingQuery:
-        """Follow raw swipes. See `dedupe_swipes` for `horizon` and `validate_swipes` for `like`."""
-        checked = dedupe_swipes(validate_swipes(swipes, employees, like), horizon)
-        return self._launch(each_stateful_batch(checked.select(*SWIPE_COLUMNS, "unit_id", "reject_reason"), self._store))
+    def start(self, swipes: DataFrame, employees: DataFrame) -> StreamingQuery:
+        """Follow raw swipes in any order."""
+
+        def sort_out(rows: DataFrame, batch: int) -> None:
+            checked, queued = validate_swipes(rows, employees), Span.of(rows, "queued_at")
+            is_valid = F.col("reject_reason").isNull()
+            together(
+                self.spark,
+                lambda: self._clean.add_unseen(checked.where(is_valid), batch, queued, "event_id"),
+                lambda: self._rejected.add_unseen(checked.where(~is_valid), batch, queued, "event_id"),
+            )
+
+        return self._launch(swipes.writeStream.foreachBatch(sort_out))
 
     def result(self) -> DataFrame:
         return self._clean.read()
@@ -49,15 +60,11 @@ class CleanFeed(LiveJob):
         """The invalid swipes with their `reject_reason`."""
         return self._rejected.read()
 
-    def _store(self, checked: DataFrame, batch: int) -> None:
-        is_valid = F.col("reject_reason").isNull()
-        self._clean.add(checked.where(is_valid), batch)
-        self._rejected.add(checked.where(~is_valid), batch)
+    @cached_property
+    def _clean(self) -> EventLog:
+        return EventLog(self.spark, f"{self.target}/clean_swipes", f"{QUEUED_SWIPE_DDL}, unit_id bigint", "queued_at")
 
-    @property
-    def _clean(self) -> IncrementalTable:
-        return self._log("clean_swipes", f"{SWIPE_DDL}, unit_id bigint")
-
-    @property
-    def _rejected(self) -> IncrementalTable:
-        return self._log("live_quarantine", f"{SWIPE_DDL}, reject_reason string")
+    @cached_property
+    def _rejected(self) -> EventLog:
+        columns = f"{QUEUED_SWIPE_DDL}, reject_reason string"
+        return EventLog(self.spark, f"{self.target}/live_quarantine", columns, "queued_at")

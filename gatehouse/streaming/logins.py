@@ -1,52 +1,53 @@
 """Live views of the login route.
 
 A request carries no time of arrival, so no watermark could drop its copies without also dropping late originals.
-These jobs keep what they have seen in a log instead, without bodies. A copy has the `ts` of its original, so a
-micro-batch reads only the stretch of that log which its own times cover.
+These jobs keep what they have seen in an `EventLog` instead, without the bodies.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gatehouse.functions.columns import sums
+from gatehouse.functions.clock import Span
 from gatehouse.operators.access_review import LOGIN_WINDOW, entry_login_matches
 from gatehouse.operators.logins import classify_logins, hourly_outcomes, parse_logins
 from gatehouse.operators.skew import lookup
 from gatehouse.operators.swipes import is_entry, is_well_formed
-from gatehouse.sources.increments import IncrementalTable
-from gatehouse.streaming.base import LiveJob, in_time_range
-
-_OUTCOMES = ("requests", "succeeded", "failed", "malformed")
+from gatehouse.sources.increments import EventLog, IncrementalTable, KeyedTable
+from gatehouse.sources.scratch import Materializer
+from gatehouse.streaming.base import LiveJob
 
 
 class LoginOutcomes(LiveJob):
-    """Counts requests per UTC hour and outcome. Each micro-batch appends to `login_outcomes` what it adds."""
+    """Keeps `login_outcomes` current: requests per UTC hour, and how many succeeded, failed or were malformed."""
 
     def start(self, login_log: DataFrame, users: DataFrame) -> StreamingQuery:
         """Follow raw requests in any order."""
 
-        def count(parsed: DataFrame, batch: int) -> None:
-            new = self._requests.add(classify_logins(parsed, users), batch)
-            seen = self._requests.read(before=batch).where(in_time_range(new))
-            self._counts.add(hourly_outcomes(new.join(seen, "request_id", "left_anti")), batch)
+        def count(rows: DataFrame, batch: int) -> None:
+            requests = classify_logins(parse_logins(rows), users)
+            new = self._counted.add_unseen(requests, batch, Span.of(rows, "ts"), "request_id")
+            self._hours.accumulate(hourly_outcomes(new), batch)
 
-        return self._launch(parse_logins(login_log).writeStream.foreachBatch(count))
+        return self._launch(login_log.writeStream.foreachBatch(count))
 
     def result(self) -> DataFrame:
-        return self._counts.read().groupBy("hour_start").agg(*sums(*_OUTCOMES))
+        return self._hours.read()
 
-    @property
-    def _counts(self) -> IncrementalTable:
-        return self._log("login_outcomes", ", ".join(["hour_start timestamp", *[f"{name} bigint" for name in _OUTCOMES]]))
+    @cached_property
+    def _hours(self) -> KeyedTable:
+        columns = "hour_start timestamp, requests bigint, succeeded bigint, failed bigint, malformed bigint"
+        return KeyedTable(self.spark, f"{self.target}/login_outcomes", columns, ["hour_start"])
 
-    @property
-    def _requests(self) -> IncrementalTable:
-        return self._state("requests", "request_id bigint, ts timestamp, is_attempt boolean, outcome string")
+    @cached_property
+    def _counted(self) -> EventLog:
+        columns = "request_id bigint, ts timestamp, is_attempt boolean, outcome string"
+        return EventLog(self.spark, self._own("counted"), columns, "ts")
 
 
 @dataclass
@@ -60,43 +61,44 @@ class EntryLoginMatches(LiveJob):
 
     def start(self, swipes: DataFrame, login_log: DataFrame, employees: DataFrame, users: DataFrame) -> StreamingQuery:
         """Follow raw swipes and raw requests, each in any order."""
-        entries = swipes.where(is_well_formed() & is_entry()).select(
-            F.lit(False).alias("is_login"), F.col("event_id").alias("id"), "employee_id", "ts"
-        )
-        logins = parse_logins(login_log.where("credential_ok")).where("is_attempt").select(
-            F.lit(True).alias("is_login"), F.col("request_id").alias("id"), "employee_id", "ts"
-        )
+        entries = swipes.where(is_well_formed() & is_entry())
+        logins = parse_logins(login_log.where("credential_ok")).where("is_attempt")
         # Only someone who is on the roster and has an active account can have both a valid entry and a success.
         active = users.where("is_active").select(F.col("username").alias("employee_id"))
         people = employees.select("employee_id").join(active, "employee_id", "left_semi")
 
-        def match(rows: DataFrame, batch: int) -> None:
-            self._match(lookup(rows, people, ["employee_id"], "left_semi", spread_by="id").distinct(), batch)
+        def match(rows: DataFrame, batch: int, keep: Materializer) -> None:
+            parsed = keep(rows, "parsed")
+            span = Span.of(parsed, "ts")
+            theirs = lookup(parsed, people, ["employee_id"], "left_semi", spread_by="id")
+            new = self._activity.add_unseen(theirs, batch, span, "kind", "id")
+            earlier = self._activity.during(span.widened(self.window), before=batch)
+            self._matches.add(self._pairs(new, new.unionByName(earlier)).unionByName(self._pairs(earlier, new)), batch)
 
-        return self._launch(entries.unionByName(logins).writeStream.foreachBatch(match))
+        activity = _as_activity(entries, "event_id").unionByName(_as_activity(logins, "request_id"))
+        return self._each_batch(activity, match)
 
     def result(self) -> DataFrame:
         return self._matches.read()
 
-    def _match(self, arrivals: DataFrame, batch: int) -> None:
-        arrived = self._activity.add(arrivals, batch)
-        nearby = self._activity.read(before=batch).where(in_time_range(arrived, margin=self.window))
-        activity = (
-            arrived.withColumn("is_new", F.lit(True))
-            .unionByName(nearby.withColumn("is_new", F.lit(False)))
-            .groupBy(*arrived.columns)
-            .agg(F.bool_and("is_new").alias("is_new"))
-        )
-        entries = activity.where(~F.col("is_login")).select(F.col("id").alias("event_id"), "employee_id", "ts", F.col("is_new").alias("new_entry"))
-        logins = activity.where("is_login").select(F.col("id").alias("request_id"), "employee_id", "ts", F.col("is_new").alias("new_login"))
-        pairs = entry_login_matches(entries, logins, self.window)
-        self._matches.add(pairs.where(F.col("new_entry") | F.col("new_login")), batch)
-
-    @property
+    def _pairs(self, entries_from: DataFrame, logins_from: DataFrame) -> DataFrame:
+        return entry_login_matches(_of_kind(entries_from, "event_id"), _of_kind(logins_from, "request_id"), self.window)
+
+    @cached_property
     def _matches(self) -> IncrementalTable:
         columns = "event_id bigint, request_id bigint, employee_id string, entry_ts timestamp, login_ts timestamp"
-        return self._log("entry_login_matches", columns)
+        return IncrementalTable(self.spark, f"{self.target}/entry_login_matches", columns)
+
+    @cached_property
+    def _activity(self) -> EventLog:
+        columns = "kind string, id bigint, employee_id string, ts timestamp"
+        return EventLog(self.spark, self._own("activity"), columns, "ts")
+
+
+def _as_activity(rows: DataFrame, id_column: str) -> DataFrame:
+    """Entries and logins in one shape, told apart by the name of their id column."""
+    return rows.select(F.lit(id_column).alias("kind"), F.col(id_column).alias("id"), "employee_id", "ts")
+
 
-    @property
-    def _activity(self) -> IncrementalTable:
-        return self._state("activity", "is_login boolean, id bigint, employee_id string, ts timestamp")
+def _of_kind(activity: DataFrame, id_column: str) -> DataFrame:
+    return activity.where(F.col("kind") == id_column).select(F.col("id").alias(id_column), "employee_id", "ts")
