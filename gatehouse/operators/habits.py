@@ -40,15 +40,8 @@ def shift_patterns(valid: DataFrame, clusters: int = 4, min_entries: int = 5, re
     shares = F.array(*[F.count_if(hour == number) / F.count("*") for number in _HOURS])
     people = valid.where(is_entry()).groupBy("employee_id").agg(F.count("*").alias("entries"), shares.alias("profile"))
     profiles = materialize(people.where(F.col("entries") >= min_entries), "profiles")
-    population = profiles.count()
-    if not population:
-        return profiles.select("employee_id", "entries", F.lit(0).alias("cluster_no"), F.lit(0.0).alias("distance"))
-
-    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    laid_out = points.repartition(population // _PROFILES_PER_TASK + 1, "employee_id").sortWithinPartitions("employee_id")
-    attempts = [KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster_no") for seed in range(restarts)]
-    models = together(valid.sparkSession, *[partial(attempt.fit, laid_out) for attempt in attempts])
-    assigned = min(models, key=lambda model: round(model.summary.trainingCost / population, 9)).transform(points)
+    clusters = profiles.select("profile").distinct().limit(clusters).count()
+    assigned = _k_means(profiles, clusters, restarts) if clusters > 1 else profiles.withColumn("cluster_no", F.lit(0))
 
     mean_profile = F.array(*[F.avg(F.col("profile")[number]) for number in _HOURS]).alias("centre")
     centres = F.broadcast(assigned.groupBy("cluster_no").agg(mean_profile))  # one row per cluster
@@ -166,6 +159,17 @@ def anomaly_scores(decisions: DataFrame) -> DataFrame:
     )
 
 
+def _k_means(profiles: DataFrame, clusters: int, restarts: int) -> DataFrame:
+    population = profiles.count()
+    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
+    tasks = population // _PROFILES_PER_TASK + 1
+    laid_out = points.repartition(tasks, "employee_id").sortWithinPartitions("employee_id")
+    attempts = [KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster_no") for seed in range(restarts)]
+    models = together(profiles.sparkSession, *[partial(attempt.fit, laid_out) for attempt in attempts])
+    # Rounded, so that the order of floating-point additions cannot choose between equal results.
+    return min(models, key=lambda model: round(model.summary.trainingCost / population, 9)).transform(points)
+
+
 def _baselines(days: DataFrame) -> DataFrame:
     """Per employee, structs `own` and `team` with the number of days, and sums and sums of squares over them."""
     moments = {"days": F.lit(1)}

@@ -75,7 +75,8 @@ def heavy_badges(swipes: DataFrame, share: float = 0.002) -> DataFrame:
             F.call_function("approx_top_k_accumulate", F.col("employee_id"), F.lit(tracked)).alias("sketch"),
         )
     )
-    merged = partial.agg(
+    # Grouped, so that an empty log gives no row: Spark cannot serialise a sketch that has seen nothing.
+    merged = partial.groupBy(F.lit(True)).agg(
         *sums("row_count"), F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch")
     )
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / share)))

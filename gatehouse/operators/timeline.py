@@ -70,7 +70,7 @@ class RunningSum(Step):
     counts_rows = True
 
     def within(self, name: str, window: WindowSpec) -> Column:
-        return F.sum(name).over(window.rowsBetween(W.unboundedPreceding, W.currentRow))
+        return or_zero(F.sum(name).over(window.rowsBetween(W.unboundedPreceding, W.currentRow)))
 
     def summary(self, name: str, position: Column) -> Column:
         return F.sum(name)
@@ -79,7 +79,7 @@ class RunningSum(Step):
         return F.sum(name).over(window.rowsBetween(W.unboundedPreceding, -1))
 
     def combine(self, own: Column, carried: Column) -> Column:
-        return or_zero(own) + or_zero(carried)
+        return own + or_zero(carried)
 
 
 class RunningMax(Step):

@@ -31,7 +31,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     ]
     if faults:
         raise SchemaMismatch(f"{path}: {'; '.join(faults)}")
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 class Tables:
