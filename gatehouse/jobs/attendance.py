@@ -88,7 +88,8 @@ def correct_attendance(tables: Tables, target: str, zone: str = "UTC") -> DataFr
         return affected, daily_attendance(pair_visits(replayed, affected), zone)
 
     stored, (affected, recomputed) = together(spark, stored_days, recomputed_days)
-    corrections = materialize(day_corrections(stored.join(affected, "employee_id", "left_semi"), recomputed), "corrections")
+    outdated = stored.join(affected, "employee_id", "left_semi")
+    corrections = materialize(day_corrections(outdated, recomputed), "corrections")
     changed_time = corrections.where(~F.col("old.onsite_us").eqNullSafe(F.col("new.onsite_us"))).select(
         "employee_id",
         "work_date",

@@ -25,10 +25,13 @@ def decide_access(tables: Tables, target: str) -> DataFrame:
     """Publish the authoritative `decisions` for the whole log, and `swipe_quarantine` with the invalid swipes."""
     swipes, employees = tables.swipes, tables.employees
     decisions = anti_passback(swipes, employees).select(*SWIPE_COLUMNS, "decision")
-    return write_snapshots(target, decisions=decisions, swipe_quarantine=rejected_swipes(swipes, employees))["decisions"]
+    written = write_snapshots(target, decisions=decisions, swipe_quarantine=rejected_swipes(swipes, employees))
+    return written["decisions"]
 
 
-def export_audit_trail(tables: Tables, target: str, period: Period = Period(), employee_id: str | None = None) -> DataFrame:
+def export_audit_trail(
+    tables: Tables, target: str, period: Period = Period(), employee_id: str | None = None
+) -> DataFrame:
     """Publish `audit_trail`, the numbered history of everyone or of one employee, for all time or for a period."""
     trail = audit_trail(tables.swipes, tables.employees, tables.auth_users, period, employee_id)
     return write_snapshot(trail, f"{target}/audit_trail")

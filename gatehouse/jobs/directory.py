@@ -63,4 +63,5 @@ def apply_membership_edits(tables: Tables, target: str) -> DataFrame:
 def publish_user_history(tables: Tables, target: str) -> DataFrame:
     """Publish `user_history`: every version of every account's identity and privileges, with its time of validity."""
     history = changes.user_history(tables.auth_users, tables.admin_changes)
-    return write_snapshot(history.drop("first_name", "last_name", "last_login", "date_joined"), f"{target}/user_history")
+    audited = history.drop("first_name", "last_name", "last_login", "date_joined")
+    return write_snapshot(audited, f"{target}/user_history")

@@ -53,5 +53,7 @@ def replay_outage(tables: Tables, target: str) -> DataFrame:
     A replay that is repeated, interrupted or run on its own output ends in the same events.
     """
     stored, backlog = tables.swipes, tables.swipe_backlog
-    written = write_snapshots(target, swipes=replay_backlog(stored, backlog), backlog_quarantine=unusable_messages(backlog))
+    written = write_snapshots(
+        target, swipes=replay_backlog(stored, backlog), backlog_quarantine=unusable_messages(backlog)
+    )
     return written["swipes"]

@@ -39,7 +39,8 @@ def anti_passback(
 
 def decision(was_inside: Column) -> Column:
     """The door's answer to a swipe. An exit from outside is let through, but marked."""
-    return F.when(is_entry() != is_true(was_inside), GRANTED).when(is_entry(), DENIED_PASSBACK).otherwise(UNMATCHED_EXIT)
+    changes_side = is_entry() != is_true(was_inside)
+    return F.when(changes_side, GRANTED).when(is_entry(), DENIED_PASSBACK).otherwise(UNMATCHED_EXIT)
 
 
 def is_violation() -> Column:

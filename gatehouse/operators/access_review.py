@@ -22,7 +22,7 @@ LOGIN_WINDOW = 30 * MINUTE
 def dormant_accounts(
     users: DataFrame, attempts: DataFrame, swipes: DataFrame, employees: DataFrame, since: datetime
 ) -> DataFrame:
-    """Active accounts whose `last_activity` (joining, a recorded or successful login, a valid swipe) is before `since`."""
+    """Active accounts whose `last_activity` is before `since`. Joining, logging in and a valid swipe all count."""
     swiped = swipes.where(is_well_formed()).groupBy("employee_id").agg(F.max("ts").alias("ts"))
     signs = swiped.join(employees, "employee_id", "left_semi").unionByName(
         attempts.where("succeeded").select("employee_id", "ts")

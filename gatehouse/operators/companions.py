@@ -26,7 +26,8 @@ def close_followers(swipes: DataFrame, employees: DataFrame, within: int = 5 * S
     joint = queues.scan(leader=Previous(F.col("employee_id")), leader_ts=Previous(F.col("ts"))).where(
         (F.col("leader") != F.col("employee_id")) & (elapsed("leader_ts", "ts") <= within)
     )
-    pair = [F.least("leader", "employee_id").alias("employee_a"), F.greatest("leader", "employee_id").alias("employee_b")]
+    both = ("leader", "employee_id")
+    pair = [F.least(*both).alias("employee_a"), F.greatest(*both).alias("employee_b")]
     pairs = joint.groupBy(*pair).agg(
         F.count("*").alias("passages"),
         F.count_distinct(day_of("ts")).alias("day_count"),

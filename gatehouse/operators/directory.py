@@ -130,7 +130,8 @@ def user_facets(users: DataFrame, user_groups: DataFrame, groups: DataFrame, cho
     fixed_choices = kinds.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
     eligible = filter_users(users, user_groups, replace(chosen, groups=())).select(F.col("id").alias("user_id"))
-    group_choices = _with_members(groups.select("group_name"), user_groups.join(eligible, "user_id", "left_semi").distinct())
+    their_links = user_groups.join(eligible, "user_id", "left_semi").distinct()
+    group_choices = _with_members(groups.select("group_name"), their_links)
     return fixed_choices.union(group_choices.select(F.lit("groups"), "group_name", "members"))
 
 

@@ -29,7 +29,8 @@ def effective_permissions(
     holders = user_groups.join(active, "user_id", "left_semi").select("user_id", *group_role)
     holders = holders.unionByName(active.where("is_superuser").select("user_id", *superuser_role))
     grants = groups.select(*group_role, F.explode("codenames").alias("codename"))
-    grants = grants.join(permissions, "codename", "left_semi").unionByName(permissions.select("codename", *superuser_role))
+    grants = grants.join(permissions, "codename", "left_semi")
+    grants = grants.unionByName(permissions.select("codename", *superuser_role))
     direct = user_permissions.join(permissions, "codename", "left_semi").join(active, "user_id", "left_semi")
 
     held = holders.join(grants, ["route", "role"]).drop("role").unionByName(direct.withColumn("route", F.lit("direct")))

@@ -58,7 +58,8 @@ def gate_traffic_forecast(valid: DataFrame, training: Period, target: Period) ->
             "freedom": F.when(days > 0, 1 - F.try_divide(days, F.sum(days).over(like_days))),
         }
     )
-    within = F.try_divide(F.sum(F.col("squares") - total * own).over(gate), F.sum(F.when(days > 0, days - 1)).over(gate))
+    scatter = F.col("squares") - total * own
+    within = F.try_divide(F.sum(scatter).over(gate), F.sum(F.when(days > 0, days - 1)).over(gate))
     between = F.try_divide(F.sum(days * F.pow(own - pooled, 2)).over(gate), F.sum("freedom").over(gate))
     trust = F.least(F.greatest(1 - F.try_divide(within, between), F.lit(0.0)), F.lit(1.0))
     profile = week.select("gate_id", "weekday", "hour", (trust * own + (1 - trust) * pooled).alias("predicted"))
@@ -85,7 +86,7 @@ def attendance_forecast(entry_days: DataFrame, employees: DataFrame, training: P
     """
     days = _with_history(entry_days, employees, Period(training.first, target.last))
     examples = days.withColumn("features", array_to_vector(F.array(*_habits())))
-    lessons = examples.where(training.holds(F.col("work_date"))).select("features", F.col("came").cast("double").alias("label"))
+    lessons = examples.where(training.holds(F.col("work_date"))).withColumn("label", F.col("came").cast("double"))
     questions = examples.where(target.holds(F.col("work_date")))
     if lessons.isEmpty():
         return questions.select("employee_id", "work_date", "came", F.lit(0.5).alias("probability"))
@@ -109,7 +110,8 @@ def _with_history(entry_days: DataFrame, employees: DataFrame, calendar: Period)
         .agg(F.bit_or(_power_of_two(bit)).alias("word"))
     )
     blocks = F.sequence(F.lit(0), F.floor(F.size(calendar.days()) / _HISTORY_DAYS))
-    words = employees.select("employee_id", F.explode(blocks).alias("block")).join(packed, ["employee_id", "block"], "left")
+    everyone = employees.select("employee_id", F.explode(blocks).alias("block"))
+    words = everyone.join(packed, ["employee_id", "block"], "left")
     # The words are few and grow thirty-fold from here, so they are spread over all tasks first.
     words = materialize(words.fillna(0, ["word"]), "attendance-words")
     words = words.repartition(shuffle_width(words.sparkSession), "employee_id")
@@ -136,7 +138,8 @@ def _habits() -> list[Column]:
         return sum(1 << (back - 1) for back in days_back)
 
     past = range(1, _HISTORY_DAYS + 1)
-    same_kind = [mask([back for back in past if ((day - back) % 7 >= _SATURDAY) == (day >= _SATURDAY)]) for day in range(7)]
+    is_weekend = [day >= _SATURDAY for day in range(7)]
+    same_kind = [mask([back for back in past if is_weekend[(day - back) % 7] == is_weekend[day]]) for day in range(7)]
     usual = lean(history, known)
     features = [
         usual,

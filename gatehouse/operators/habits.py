@@ -16,7 +16,7 @@ from gatehouse.functions.columns import is_true, or_zero, sums
 from gatehouse.operators.access import headcount_change, is_violation
 from gatehouse.operators.skew import attach
 from gatehouse.operators.swipes import badge_timeline, is_entry
-from gatehouse.operators.timeline import Following
+from gatehouse.operators.timeline import Following, Previous
 from gatehouse.sources.scratch import materialize
 
 _HOURS = range(24)
@@ -56,16 +56,19 @@ def missed_exit_estimates(swipes: DataFrame, employees: DataFrame, longest_stay:
 
     An exit is missing if the next swipe is another entry that is no double tap, or if no swipe follows and the log
     goes on for more than `longest_stay`. Someone back within the shift is taken to have left a usual break before
-    `next_entry_ts`; otherwise they stayed their usual time. "Usual" is the median of comparable complete stays, and
+    `next_entry_ts`; otherwise they worked a shift of usual length. "Usual" is the median over complete stays, and
     `basis` tells whose: `OWN_TIME_OF_DAY`, `OWN`, `EVERYONE`, or `NONE` when there are none and no time is credited.
     `excess_us` is what attendance counts too much, as it takes the person to be on site until the next entry.
     """
     ordered = badge_timeline(swipes, employees).scan(
+        previous_entry_ts=Previous(F.when(is_entry(), F.col("ts"))),
         next_is_entry=Following(is_entry()),
         next_entry_ts=Following(F.when(is_entry(), F.col("ts"))),
         next_exit_ts=Following(F.when(~is_entry(), F.col("ts"))),
     )
     until_next_entry, stay = elapsed("ts", "next_entry_ts"), elapsed("ts", "next_exit_ts")
+    is_back_from_break = elapsed("previous_entry_ts", "ts") <= _SAME_SHIFT
+    shift_start = F.coalesce(F.when(is_back_from_break, F.col("previous_entry_ts")), "ts")
     entries = materialize(
         ordered.where(is_entry()).select(
             "event_id",
@@ -75,7 +78,8 @@ def missed_exit_estimates(swipes: DataFrame, employees: DataFrame, longest_stay:
             "next_entry_ts",
             "next_exit_ts",
             is_true(until_next_entry <= _SAME_SHIFT).alias("came_back"),
-            slot_of_day("ts", _PART_OF_DAY).alias("part_of_day"),
+            shift_start.alias("shift_start"),
+            slot_of_day(shift_start, _PART_OF_DAY).alias("part_of_day"),
         ),
         "entries",
     )
@@ -84,7 +88,8 @@ def missed_exit_estimates(swipes: DataFrame, employees: DataFrame, longest_stay:
     missed = entries.where((F.col("next_is_entry") & (until_next_entry > _DOUBLE_TAP)) | gone_quiet)
 
     complete = entries.where(~F.col("next_is_entry") & (stay <= longest_stay))
-    habit = F.when(F.col("came_back"), elapsed("next_exit_ts", "next_entry_ts")).otherwise(stay)
+    break_length, shift_length = elapsed("next_exit_ts", "next_entry_ts"), elapsed("shift_start", "next_exit_ts")
+    habit = F.when(F.col("came_back"), break_length).otherwise(shift_length)
     bases = {
         "OWN_TIME_OF_DAY": ["employee_id", "came_back", "part_of_day"],
         "OWN": ["employee_id", "came_back"],
@@ -95,7 +100,7 @@ def missed_exit_estimates(swipes: DataFrame, employees: DataFrame, longest_stay:
         missed = missed.join(complete.groupBy(*keys).agg(median), keys, "left")
 
     usual = F.coalesce(*bases)
-    guess = F.when(F.col("came_back"), until_next_entry - usual).otherwise(usual)
+    guess = F.when(F.col("came_back"), until_next_entry - usual).otherwise(usual - elapsed("shift_start", "ts"))
     estimate = F.least(F.greatest(guess, F.lit(0)), until_next_entry)
     return missed.select(
         F.col("event_id").alias("in_event_id"),

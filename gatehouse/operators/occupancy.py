@@ -21,7 +21,9 @@ from gatehouse.sources.scratch import materialize
 def occupancy_timeline(decisions: DataFrame, step: int = QUARTER_HOUR) -> DataFrame:
     """`inside` and its `net_change` at every multiple of `step` (`at_ts`) from before the first swipe to the last."""
     next_mark = cell_of(shifted("ts", step - 1), step).alias("mark")
-    per_mark = decisions.groupBy(next_mark).agg(F.sum(headcount_change()).alias("change"), F.min("ts").alias("first_ts"))
+    per_mark = decisions.groupBy(next_mark).agg(
+        F.sum(headcount_change()).alias("change"), F.min("ts").alias("first_ts")
+    )
     marks = materialize(per_mark, "occupancy")
     levels = scan_in_order(
         marks, ["mark"], level=RunningSum(F.col("change")), row_no=RunningSum(F.lit(1)), next=Following(F.col("mark"))

@@ -76,7 +76,8 @@ def ensure_groups(groups: DataFrame, seed: DataFrame) -> EnsuredGroups:
 
 def admin_outcomes(users: DataFrame, seed: DataFrame) -> DataFrame:
     """Per accepted administrator record, shaped like the group report: `created` at first, else `updated`."""
-    mentions = seed.where(F.col("status") == "OK").select("file_name", F.lit(0).alias("pos"), F.col("username").alias("name"))
+    records = seed.where(F.col("status") == "OK")
+    mentions = records.select("file_name", F.lit(0).alias("pos"), F.col("username").alias("name"))
     return _outcomes(mentions, users.select(F.col("username").alias("name")), "updated")
 
 

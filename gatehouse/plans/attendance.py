@@ -70,7 +70,9 @@ def absence_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ABSENCE_STREAKS_SQL = f"""WITH {DAILY}, {CALENDAR},
 absences AS (SELECT employee_id, work_date FROM employees, calendar EXCEPT SELECT employee_id, work_date FROM daily),
-streaks AS (SELECT *, work_date - (row_number() OVER (PARTITION BY employee_id ORDER BY work_date))::INT AS streak FROM absences)
+streaks AS (
+    SELECT *, work_date - (row_number() OVER (PARTITION BY employee_id ORDER BY work_date))::INT AS streak
+    FROM absences)
 SELECT employee_id, min(work_date) AS first_date, max(work_date) AS last_date, count(*)::INT AS absent_days,
     max(work_date) = (SELECT max(work_date) FROM calendar) AS ongoing
 FROM streaks GROUP BY employee_id, streak HAVING absent_days >= 5"""
@@ -83,7 +85,8 @@ def work_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WORK_SHIFTS_SQL = f"""WITH {VISITS},
 paused AS (
-    SELECT *, epoch_us(in_ts) - epoch_us(lag(out_ts) OVER (PARTITION BY employee_id ORDER BY in_ts, in_event_id)) AS pause,
+    SELECT *,
+        epoch_us(in_ts) - epoch_us(lag(out_ts) OVER (PARTITION BY employee_id ORDER BY in_ts, in_event_id)) AS pause,
         coalesce(pause > epoch_us(INTERVAL 2 HOURS), true) AS opens
     FROM visits WHERE out_ts IS NOT NULL),
 shifts AS (SELECT *, sum(opens::INT) OVER (PARTITION BY employee_id ORDER BY in_ts, in_event_id) AS shift FROM paused)
@@ -127,5 +130,7 @@ def _visits(tables: Tables) -> DataFrame:
 
 
 def _days_and_period(tables: Tables) -> tuple[DataFrame, Period]:
-    visits, period = together(tables.spark, lambda: _visits(tables), lambda: swipe_period(tables.swipes, tables.employees))
+    visits, period = together(
+        tables.spark, lambda: _visits(tables), lambda: swipe_period(tables.swipes, tables.employees)
+    )
     return attendance.daily_attendance(visits.drop("unit_id")), period

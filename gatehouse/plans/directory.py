@@ -51,7 +51,8 @@ def users_without_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 USERS_WITHOUT_GROUP_SQL = """
-SELECT id, username, is_staff, is_superuser, is_active FROM auth_users WHERE id NOT IN (SELECT user_id FROM user_groups)"""
+SELECT id, username, is_staff, is_superuser, is_active
+FROM auth_users WHERE id NOT IN (SELECT user_id FROM user_groups)"""
 
 
 def search_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +79,10 @@ staff AS (SELECT DISTINCT id, group_name FROM hits LEFT JOIN user_groups ON user
 answers AS (SELECT unnest([true, false]) AS answer)
 SELECT 'all' AS facet, 'total' AS choice, count(*) AS user_count FROM auth_users
 UNION ALL SELECT 'all', 'matching', count(*) FROM readers WHERE is_staff AND is_active
-UNION ALL SELECT 'is_staff', answer::TEXT, (SELECT count(*) FROM readers WHERE is_staff = answer AND is_active) FROM answers
-UNION ALL SELECT 'is_active', answer::TEXT, (SELECT count(*) FROM readers WHERE is_active = answer AND is_staff) FROM answers
+UNION ALL SELECT 'is_staff', answer::TEXT,
+    (SELECT count(*) FROM readers WHERE is_staff = answer AND is_active) FROM answers
+UNION ALL SELECT 'is_active', answer::TEXT,
+    (SELECT count(*) FROM readers WHERE is_active = answer AND is_staff) FROM answers
 UNION ALL SELECT 'is_superuser', answer::TEXT,
     (SELECT count(*) FROM readers WHERE is_superuser = answer AND is_staff AND is_active) FROM answers
 UNION ALL SELECT 'groups', group_name, (SELECT count(*) FROM staff WHERE group_name = g.group_name) FROM auth_groups g
@@ -162,4 +165,5 @@ held AS (
     WHERE group_name > group_names[-1] AND len(group_names) < 4),
 members AS (SELECT count(DISTINCT user_id) AS total FROM user_groups)
 SELECT group_names, count(*) AS user_count, count(*) / total AS support
-FROM held, members WHERE len(group_names) > 1 GROUP BY group_names, total HAVING user_count >= 3 AND user_count * 50 >= total"""
+FROM held, members WHERE len(group_names) > 1
+GROUP BY group_names, total HAVING user_count >= 3 AND user_count * 50 >= total"""

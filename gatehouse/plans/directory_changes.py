@@ -19,13 +19,15 @@ SEEDED_AT = datetime(2025, 3, 31, tzinfo=UTC)
 
 
 def _flag_sql(name: str) -> str:
-    return f"""coalesce({member_sql("admin_record", name)}::TEXT NOT IN ('false', 'null', '0', '0.0', '""', '[]', '{{}}'), true)"""
+    value = member_sql("admin_record", name)
+    return f"""coalesce({value}::TEXT NOT IN ('false', 'null', '0', '0.0', '""', '[]', '{{}}'), true)"""
 
 
 _SEED = f"""
 seed_documents AS (SELECT file_name, {json_sql("content")} AS doc FROM baseline_files),
 seed_members AS (
-    SELECT *, coalesce({member_sql("doc", "groups")}, '[]') AS group_list, {member_sql("doc", "default_superuser")} AS admin_record
+    SELECT *, coalesce({member_sql("doc", "groups")}, '[]') AS group_list,
+        {member_sql("doc", "default_superuser")} AS admin_record
     FROM seed_documents),
 seed AS (
     SELECT file_name, json_extract_string(group_list, '$[*]') AS group_names,
@@ -33,7 +35,8 @@ seed AS (
         coalesce({strip_sql(string_sql(member_sql("admin_record", "email")))}, '') AS email,
         {_flag_sql("is_staff")} AS is_staff, {_flag_sql("is_superuser")} AS is_superuser,
         CASE WHEN doc IS NULL THEN 'INVALID_JSON' WHEN json_type(doc) <> 'OBJECT' THEN 'NOT_AN_OBJECT'
-            WHEN json_type(group_list) <> 'ARRAY' OR NOT list_has_all(['VARCHAR'], json_type(group_list, '$[*]')) THEN 'BAD_GROUPS'
+            WHEN json_type(group_list) <> 'ARRAY'
+                OR NOT list_has_all(['VARCHAR'], json_type(group_list, '$[*]')) THEN 'BAD_GROUPS'
             WHEN coalesce(len(json_keys(admin_record)), 0) = 0 THEN 'NO_ADMIN'
             WHEN coalesce(username, '') = '' THEN 'NO_USERNAME' ELSE 'OK' END AS status,
         status IN ('NO_ADMIN', 'NO_USERNAME', 'OK') AS readable
@@ -64,7 +67,8 @@ def seed_directory_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SEED_ACTIONS_SQL = f"""WITH {_SEED},
 mentions AS (
-    SELECT file_name, 'group' AS kind, (generate_subscripts(group_names, 1) - 1)::INT AS pos, unnest(group_names) AS name
+    SELECT file_name, 'group' AS kind, (generate_subscripts(group_names, 1) - 1)::INT AS pos,
+        unnest(group_names) AS name
     FROM seed WHERE readable
     UNION ALL SELECT file_name, if(readable, 'admin', 'file'), 0, if(status = 'OK', username, NULL) FROM seed),
 known AS (SELECT 'group' AS kind, group_name AS name FROM auth_groups UNION SELECT 'admin', username FROM auth_users)
@@ -81,7 +85,8 @@ def upsert_admin_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UPSERTED_USERS_SQL = f"""WITH {_SEED},
 admins AS (FROM seed WHERE status = 'OK' QUALIFY file_name = max(file_name) OVER (PARTITION BY username))
-SELECT coalesce(id, greatest(max(id) OVER (), 0) + row_number() OVER (PARTITION BY id ORDER BY username)) AS id, username,
+SELECT coalesce(id, greatest(max(id) OVER (), 0) + row_number() OVER (PARTITION BY id ORDER BY username)) AS id,
+    username,
     coalesce(a.email, u.email) AS email, coalesce(first_name, '') AS first_name, coalesce(last_name, '') AS last_name,
     coalesce(a.is_staff, u.is_staff) AS is_staff, coalesce(a.is_superuser, u.is_superuser) AS is_superuser,
     file_name IS NOT NULL OR is_active AS is_active, last_login, coalesce(date_joined, '{SEEDED_AT}') AS date_joined,
@@ -95,10 +100,12 @@ def admin_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EDITED_USERS_SQL = f"""WITH {_ENTRIES}
-SELECT user_id AS id, username, email, first_name, last_name, is_staff, is_superuser, is_active, last_login, date_joined,
+SELECT user_id AS id, username, email, first_name, last_name,
+    is_staff, is_superuser, is_active, last_login, date_joined,
     CASE WHEN op = 'stored' THEN 'unchanged' WHEN user_id IN (SELECT id FROM auth_users) THEN 'updated'
         ELSE 'created' END AS outcome
-FROM entries QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY change_id DESC NULLS LAST) = 1 AND op <> 'delete'"""
+FROM entries
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY change_id DESC NULLS LAST) = 1 AND op <> 'delete'"""
 
 
 def apply_group_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +121,8 @@ fates AS (
     SELECT group_name, codenames, CASE WHEN ops[-1] = 'delete' THEN 'deleted' WHEN codenames IS NULL THEN 'created'
         WHEN list_contains(ops, 'delete') THEN 'recreated' ELSE 'kept' END AS outcome
     FROM auth_groups FULL JOIN edits USING (group_name))
-SELECT group_name, outcome, if(outcome = 'kept', count(user_id), 0) AS members, if(outcome = 'kept', len(codenames), 0) AS grants,
+SELECT group_name, outcome, if(outcome = 'kept', count(user_id), 0) AS members,
+    if(outcome = 'kept', len(codenames), 0) AS grants,
     if(outcome <> 'kept' AND codenames IS NOT NULL, count(user_id), 0) AS links_removed
 FROM fates LEFT JOIN user_groups USING (group_name) GROUP BY group_name, outcome, codenames"""
 
@@ -127,11 +135,13 @@ def set_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
 EDITED_MEMBERSHIPS_SQL = """WITH
 edits AS (
     SELECT user_id, arg_max(group_names, change_id) AS group_names FROM admin_changes
-    WHERE entity = 'user' AND op IN ('add', 'change') AND user_id IS NOT NULL AND group_names IS NOT NULL GROUP BY user_id),
+    WHERE entity = 'user' AND op IN ('add', 'change') AND user_id IS NOT NULL AND group_names IS NOT NULL
+    GROUP BY user_id),
 wanted AS (SELECT user_id, group_name FROM edits JOIN auth_groups ON list_contains(group_names, group_name))
 SELECT *, 'added' AS outcome FROM (FROM wanted EXCEPT FROM user_groups)
 UNION ALL SELECT *, 'kept' FROM (FROM wanted INTERSECT FROM user_groups)
-UNION ALL SELECT *, if(user_id IN (SELECT user_id FROM edits), 'removed', 'untouched') FROM (FROM user_groups EXCEPT FROM wanted)"""
+UNION ALL SELECT *, if(user_id IN (SELECT user_id FROM edits), 'removed', 'untouched')
+FROM (FROM user_groups EXCEPT FROM wanted)"""
 
 
 def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +150,8 @@ def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 USER_HISTORY_SQL = f"""WITH {_ENTRIES},
-spans AS (SELECT *, lead(changed_at) OVER (PARTITION BY user_id ORDER BY change_id NULLS FIRST) AS valid_to FROM entries)
+spans AS (
+    SELECT *, lead(changed_at) OVER (PARTITION BY user_id ORDER BY change_id NULLS FIRST) AS valid_to FROM entries)
 SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY change_id NULLS FIRST) AS version_no, change_id,
     changed_at AS valid_from, valid_to, username, email, is_staff, is_superuser, is_active
 FROM spans WHERE op <> 'delete'"""

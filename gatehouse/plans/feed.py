@@ -69,11 +69,13 @@ def gate_silences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 GATE_SILENCES_SQL = """WITH
 pauses AS (
-    SELECT gate_id, lag(queued_at) OVER (PARTITION BY gate_id ORDER BY queued_at) AS silent_from, queued_at AS silent_to,
+    SELECT gate_id, lag(queued_at) OVER (PARTITION BY gate_id ORDER BY queued_at) AS silent_from,
+        queued_at AS silent_to,
         epoch_us(silent_to) - epoch_us(silent_from) AS silence_us
     FROM swipes WHERE gate_id IS NOT NULL QUALIFY silence_us > epoch_us(INTERVAL 3 HOURS))
 SELECT p.*, count(DISTINCT event_id) AS held_back
-FROM pauses p LEFT JOIN swipes s ON s.gate_id = p.gate_id AND ts > silent_from AND ts < silent_to AND queued_at >= silent_to
+FROM pauses p
+LEFT JOIN swipes s ON s.gate_id = p.gate_id AND ts > silent_from AND ts < silent_to AND queued_at >= silent_to
 GROUP BY ALL"""
 
 
@@ -97,7 +99,8 @@ def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FEED_QUALITY_SQL = f"""WITH {VALID},
 deliveries AS (SELECT *, queued_at::DATE AS log_date, event_id IN (SELECT event_id FROM valid) AS is_valid FROM swipes)
-SELECT CASE grouping(gate_id, log_date) WHEN 0 THEN 'gate_day' WHEN 1 THEN 'gate' WHEN 2 THEN 'day' ELSE 'all' END AS grain,
+SELECT CASE grouping(gate_id, log_date)
+        WHEN 0 THEN 'gate_day' WHEN 1 THEN 'gate' WHEN 2 THEN 'day' ELSE 'all' END AS grain,
     gate_id, log_date, count(DISTINCT event_id) AS event_count, count(*) - event_count AS redelivered,
     count(DISTINCT event_id) FILTER (NOT is_valid) AS invalid,
     count(DISTINCT event_id) FILTER (queued_at > ts + INTERVAL 10 MINUTES) AS late,

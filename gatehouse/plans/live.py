@@ -116,7 +116,8 @@ counts AS (
     SELECT time_bucket(INTERVAL 15 MINUTES, ts) AS window_start,
         count(*) FILTER (direction = 'IN') AS entries, count(*) FILTER (direction = 'OUT') AS exits
     FROM valid GROUP BY 1)
-SELECT *, (row_number() OVER (PARTITION BY window_start::DATE ORDER BY entries + exits DESC, window_start))::INT AS day_rank,
+SELECT *,
+    (row_number() OVER (PARTITION BY window_start::DATE ORDER BY entries + exits DESC, window_start))::INT AS day_rank,
     day_rank <= 3 AS is_peak
 FROM counts"""
 
@@ -133,7 +134,8 @@ GATE_SURGES_SQL = f"""WITH {VALID},
 placed AS (
     SELECT gate_id, direction, time_bucket(INTERVAL 5 MINUTES, ts) - to_minutes(unnest([0, 5, 10])) AS window_start
     FROM valid WHERE gate_id IS NOT NULL)
-SELECT gate_id, window_start, count(*) FILTER (direction = 'IN') AS entries, count(*) FILTER (direction = 'OUT') AS exits
+SELECT gate_id, window_start,
+    count(*) FILTER (direction = 'IN') AS entries, count(*) FILTER (direction = 'OUT') AS exits
 FROM placed GROUP BY 1, 2 HAVING count(*) >= 10"""
 
 
@@ -147,7 +149,8 @@ def repeated_taps_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REPEATED_TAPS_SQL = f"""WITH {VALID},
 marked AS (
-    SELECT *, (ts <= lag(ts) OVER (PARTITION BY employee_id, gate_id ORDER BY ts) + INTERVAL 30 SECONDS) IS NOT TRUE AS opens
+    SELECT *, (ts <= lag(ts) OVER (PARTITION BY employee_id, gate_id ORDER BY ts) + INTERVAL 30 SECONDS)
+        IS NOT TRUE AS opens
     FROM valid WHERE gate_id IS NOT NULL)
 SELECT employee_id, gate_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS taps,
     count(*) FILTER (direction = 'IN') AS entries
@@ -186,7 +189,8 @@ FROM requests r LEFT JOIN attempts a USING (request_id) GROUP BY 1"""
 def entry_login_matches_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corroborate badge entries live by matching them with the same person's logins in the next half hour."""
     tables, job = Tables(spark, data_dir), EntryLoginMatches(spark, scratch_folder(spark, "matches"))
-    for swipes, requests in zip(_deliveries(tables.swipes, "queued_at"), _deliveries(tables.login_log, "ts"), strict=True):
+    arriving = zip(_deliveries(tables.swipes, "queued_at"), _deliveries(tables.login_log, "ts"), strict=True)
+    for swipes, requests in arriving:
         job.start(swipes, requests, tables.employees, tables.auth_users).awaitTermination()
     return job.result()
 

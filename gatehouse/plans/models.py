@@ -22,14 +22,16 @@ def gate_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A week of hourly traffic per gate, to scale the door service ahead of shift changes."""
     tables = Tables(spark, data_dir)
     training, target = swipe_period(tables.swipes, tables.employees).split_off(HELD_OUT_DAYS)
-    return forecasts.gate_traffic_forecast(valid_swipes(tables.swipes, tables.employees, "gate_id", "ts"), training, target)
+    valid = valid_swipes(tables.swipes, tables.employees, "gate_id", "ts")
+    return forecasts.gate_traffic_forecast(valid, training, target)
 
 
 def attendance_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's chance of coming in the next day, for staffing plans."""
     tables = Tables(spark, data_dir)
     training, target = swipe_period(tables.swipes, tables.employees).split_off(HELD_OUT_DAYS)
-    return forecasts.attendance_forecast(entry_days(tables.swipes, tables.employees), tables.employees, training, target)
+    days = entry_days(tables.swipes, tables.employees)
+    return forecasts.attendance_forecast(days, tables.employees, training, target)
 
 
 def missed_exit_estimates(spark: SparkSession, data_dir: str) -> DataFrame:

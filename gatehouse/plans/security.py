@@ -60,7 +60,8 @@ failed AS (
     SELECT *, (ts <= lag(ts) OVER (PARTITION BY employee_id ORDER BY ts) + INTERVAL 5 MINUTES) IS NOT TRUE AS opens
     FROM attempts WHERE NOT succeeded),
 bursts AS (
-    SELECT employee_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS failures, count(DISTINCT terminal) AS terminals
+    SELECT employee_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS failures,
+        count(DISTINCT terminal) AS terminals
     FROM (SELECT *, sum(opens::INT) OVER (PARTITION BY employee_id ORDER BY ts) AS burst FROM failed)
     GROUP BY employee_id, burst HAVING failures >= 5)
 SELECT *, EXISTS (FROM attempts a WHERE succeeded AND a.employee_id = b.employee_id
@@ -74,7 +75,8 @@ def login_spraying_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SPRAYING_TERMINALS_SQL = f"""WITH {ATTEMPTS}
-SELECT terminal, date_trunc('hour', ts) AS hour_start, count(*) AS attempts, count(*) FILTER (NOT succeeded) AS failures,
+SELECT terminal, date_trunc('hour', ts) AS hour_start,
+    count(*) AS attempts, count(*) FILTER (NOT succeeded) AS failures,
     count(DISTINCT employee_id) FILTER (NOT succeeded) AS failed_ids
 FROM attempts WHERE terminal IS NOT NULL GROUP BY 1, 2 HAVING failed_ids >= 8 AND failures > count(*) / 2"""
 
@@ -82,7 +84,9 @@ FROM attempts WHERE terminal IS NOT NULL GROUP BY 1, 2 HAVING failed_ids >= 8 AN
 def dormant_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active accounts with no login or badge activity since `DORMANT_SINCE`, for an access review."""
     tables = Tables(spark, data_dir)
-    return access_review.dormant_accounts(tables.auth_users, _attempts(tables), tables.swipes, tables.employees, DORMANT_SINCE)
+    return access_review.dormant_accounts(
+        tables.auth_users, _attempts(tables), tables.swipes, tables.employees, DORMANT_SINCE
+    )
 
 
 DORMANT_ACCOUNTS_SQL = f"""WITH {VALID}, {ATTEMPTS}
@@ -104,13 +108,16 @@ OFFSITE_LOGINS_SQL = f"""WITH {VALID}, {ATTEMPTS}
 SELECT request_id, a.employee_id, a.ts, terminal, v.ts AS last_exit_ts
 FROM attempts a JOIN employees USING (employee_id) LEFT JOIN valid v ON v.employee_id = a.employee_id AND v.ts <= a.ts
 WHERE succeeded
-QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY v.ts DESC, event_id DESC) = 1 AND direction IS DISTINCT FROM 'IN'"""
+QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY v.ts DESC, event_id DESC) = 1
+    AND direction IS DISTINCT FROM 'IN'"""
 
 
 def disabled_account_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Badge entries made while the person's account was disabled or deleted."""
     tables = Tables(spark, data_dir)
-    return access_review.disabled_account_entries(tables.swipes, tables.employees, tables.auth_users, tables.admin_changes)
+    return access_review.disabled_account_entries(
+        tables.swipes, tables.employees, tables.auth_users, tables.admin_changes
+    )
 
 
 DISABLED_ACCOUNT_ENTRIES_SQL = f"""WITH {VALID}, {CHANGES}

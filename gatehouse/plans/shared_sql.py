@@ -6,12 +6,14 @@ valid AS (
     WHERE s.ts IS NOT NULL AND s.direction IN ('IN', 'OUT'))"""
 
 CALENDAR = """
-calendar AS (SELECT unnest(generate_series(min(ts)::DATE, max(ts)::DATE, INTERVAL 1 DAY))::DATE AS work_date FROM valid)"""
+calendar AS (
+    SELECT unnest(generate_series(min(ts)::DATE, max(ts)::DATE, INTERVAL 1 DAY))::DATE AS work_date FROM valid)"""
 
 
 def decision_sql(clock: str = "ts") -> str:
     """The anti-passback decision of a swipe, with each employee's swipes in the order of `clock`."""
-    return f"""CASE lag(direction, 1, 'OUT') OVER (PARTITION BY employee_id ORDER BY {clock}, event_id) || '>' || direction
+    previous = f"lag(direction, 1, 'OUT') OVER (PARTITION BY employee_id ORDER BY {clock}, event_id)"
+    return f"""CASE {previous} || '>' || direction
         WHEN 'IN>IN' THEN 'DENIED_PASSBACK' WHEN 'OUT>OUT' THEN 'UNMATCHED_EXIT' ELSE 'GRANTED' END"""
 
 
@@ -34,7 +36,8 @@ def daily_sql(zone: str = "UTC") -> str:
     return f"""{VISITS},
 visit_days AS (
     SELECT *, unnest(generate_series(
-        timezone('{zone}', in_ts)::DATE, timezone('{zone}', coalesce(out_ts, in_ts))::DATE, INTERVAL 1 DAY)) AS local_day
+        timezone('{zone}', in_ts)::DATE, timezone('{zone}', coalesce(out_ts, in_ts))::DATE, INTERVAL 1 DAY))
+        AS local_day
     FROM visits),
 visit_parts AS (
     SELECT *, timezone('{zone}', local_day) AS day_start, timezone('{zone}', local_day + INTERVAL 1 DAY) AS day_end,
@@ -77,7 +80,8 @@ def strip_sql(text: str) -> str:
 def json_sql(text: str) -> str:
     """`text` as JSON, or null. DuckDB alone would also let a trailing comma or NaN pass."""
     bare = rf"""regexp_replace({text}, '"([^"\\]|\\.)*"', '""', 'g')"""
-    return rf"CASE WHEN json_valid({text}) AND NOT regexp_matches({bare}, ',\s*[\]}}]|(?i:nan|inf)') THEN ({text})::JSON END"
+    too_lenient = rf"regexp_matches({bare}, ',\s*[\]}}]|(?i:nan|inf)')"
+    return f"CASE WHEN json_valid({text}) AND NOT {too_lenient} THEN ({text})::JSON END"
 
 
 def member_sql(document: str, key: str) -> str:
@@ -93,7 +97,8 @@ def string_sql(value: str) -> str:
 MESSAGES = rf"""
 payloads AS (SELECT *, {json_sql("payload")} AS doc FROM swipe_backlog),
 payload_members AS (
-    SELECT *, {string_sql(member_sql("doc", "ts"))} AS ts_text, {member_sql("doc", "latency_ms")} AS latency FROM payloads),
+    SELECT *, {string_sql(member_sql("doc", "ts"))} AS ts_text, {member_sql("doc", "latency_ms")} AS latency
+    FROM payloads),
 messages AS (
     SELECT message_id, event_id, queued_at, payload, coalesce(json_type(doc) = 'OBJECT', false) AS parsed,
         {string_sql(member_sql("doc", "employee_id"))} AS employee_id,
@@ -121,7 +126,8 @@ requests AS (
 
 ATTEMPTS = f"""{REQUESTS},
 claims AS (
-    SELECT *, {strip_sql(string_sql("id_value"))} AS employee_id FROM requests WHERE {string_sql("password_value")} <> ''),
+    SELECT *, {strip_sql(string_sql("id_value"))} AS employee_id
+    FROM requests WHERE {string_sql("password_value")} <> ''),
 attempts AS (
     SELECT request_id, ts, terminal, employee_id,
         credential_ok IS TRUE AND employee_id IN (SELECT username FROM auth_users WHERE is_active) AS succeeded

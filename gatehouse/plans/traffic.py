@@ -25,7 +25,8 @@ counts AS (
     SELECT gate_id, time_bucket(INTERVAL 15 MINUTES, ts) AS window_start, count(*) AS total,
         count(*) FILTER (direction = 'IN') AS entries, count(*) FILTER (direction = 'OUT') AS exits
     FROM valid GROUP BY 1, 2)
-SELECT gate_id, window_start, (row_number() OVER (d ORDER BY total DESC, window_start))::INT AS day_rank, entries, exits,
+SELECT gate_id, window_start, (row_number() OVER (d ORDER BY total DESC, window_start))::INT AS day_rank,
+    entries, exits,
     total / sum(total) OVER d AS day_share
 FROM counts WINDOW d AS (PARTITION BY gate_id, window_start::DATE) QUALIFY day_rank <= 3"""
 
@@ -40,7 +41,8 @@ def weekly_traffic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 WEEKLY_TRAFFIC_PROFILE_SQL = f"""WITH {VALID}, {CALENDAR},
 slots AS (SELECT work_date, unnest(range(96))::INT AS slot_no FROM calendar),
 counts AS (
-    SELECT work_date, slot_no, count(*) FILTER (direction = 'IN') AS entries, count(*) FILTER (direction = 'OUT') AS exits
+    SELECT work_date, slot_no,
+        count(*) FILTER (direction = 'IN') AS entries, count(*) FILTER (direction = 'OUT') AS exits
     FROM slots LEFT JOIN valid ON ts::DATE = work_date AND hour(ts) * 4 + minute(ts) // 15 = slot_no GROUP BY 1, 2)
 SELECT isodow(work_date)::INT AS weekday_no, slot_no, count(*)::INT AS day_count,
     avg(entries) AS mean_entries, avg(exits) AS mean_exits, max(entries + exits) AS max_swipes

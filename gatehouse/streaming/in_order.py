@@ -145,7 +145,10 @@ class OverstayAlerts(InOrderJob):
     def _process(self, release: Release, batch: int) -> None:
         still_open, due_ts = F.col("out_ts").isNull(), shifted("in_ts", self.longest_stay)
         entries = self._watched.latest(before=batch).where(still_open).select(
-            F.col("in_event_id").alias("event_id"), "employee_id", F.col("in_ts").alias("ts"), F.lit(IN).alias("direction")
+            F.col("in_event_id").alias("event_id"),
+            "employee_id",
+            F.col("in_ts").alias("ts"),
+            F.lit(IN).alias("direction"),
         )
         visits = pair_visits(release.due.unionByName(entries, allowMissingColumns=True), None)
         watched = self._watched.add(visits.where(still_open | (F.col("out_ts") > due_ts)), batch)

@@ -21,6 +21,7 @@ CODENAMES = ["view_report", "export_report", "add_user", "delete_user", "unused"
 _DAYS = [datetime(2025, 2, 27, tzinfo=UTC) + timedelta(days) for days in (0, 1, 2, 9, 10, 11, 19, 24, 25, 27)]
 _TIMES = [timedelta(minutes=minutes) for minutes in (0, 0, 30, 300, 360, 480, 600, 780, 840, 960, 1425)]
 _NUDGES = [timedelta(seconds=seconds) for seconds in (0, 0, 0, 1e-6, -1e-6, 5, 30, 60, 60.000001, 300)]
+_NO_INSTANTS = ["2025-02-30T08:00:00Z", "2025-03-01T08:00:00", "2025-03-01", 1740816000, None]
 _LAGS = [timedelta(seconds=seconds) for seconds in (0, 0, 1, 1, 45, 600, -600, 600.000001, -600.000001, 12e3, 18e5)]
 
 
@@ -62,7 +63,8 @@ def _swipes(random: Random) -> list[Record]:
     rows = []
     for event_id, (badge, ts, direction, gate) in zip(random.sample(range(-50, 2000), len(moves)), moves, strict=True):
         latency = random.choice([None, 3, 20, 49, 50, 51, 900])
-        row = swipe(event_id, badge, ts, direction, gate_id=gate, queued_at=ts + random.choice(_LAGS), latency_ms=latency)
+        queued_at = ts + random.choice(_LAGS)
+        row = swipe(event_id, badge, ts, direction, gate_id=gate, queued_at=queued_at, latency_ms=latency)
         rows.append({**row, "ts": None} if rows and gate != "SIDE" and random.random() < 0.02 else row)
     return _with_copies(random, rows)
 
@@ -74,7 +76,7 @@ def _backlog(random: Random) -> list[Record]:
         times = [_moment(random).astimezone(zone).isoformat().replace("+00:00", "Z")] * 8
         fields = {
             "employee_id": random.choice([*PEOPLE[:8], SHARED_BADGE, 1008, None, {"id": "E01"}]),
-            "ts": random.choice([*times, "2025-02-30T08:00:00Z", "2025-03-01T08:00:00", "2025-03-01", 1740816000, None]),
+            "ts": random.choice([*times, *_NO_INSTANTS]),
             "direction": random.choice(["IN", "OUT"] * 5 + ["in", True]),
             "gate_id": random.choice(["G1", "G2", 'a "quoted": null gate\\', 7, None]),
             "latency_ms": random.choice([12, -1, 2**31 - 1, 2**31, "12", 12.5, None, True]),
@@ -87,7 +89,7 @@ def _backlog(random: Random) -> list[Record]:
 
 
 def _logins(random: Random) -> list[Record]:
-    claimed = [*PEOPLE, *["E01"] * 12, SHARED_BADGE, " E02\t", "　E03\x1c", "e04", " ", None, 1008, True, ["E01"]]
+    claimed = [*PEOPLE, *["E01"] * 12, SHARED_BADGE, " E02\t", "\u3000E03\x1c", "e04", " ", None, 1008, True, ["E01"]]
     broken = [
         None,
         b"",
@@ -115,7 +117,8 @@ def _logins(random: Random) -> list[Record]:
             rows.append(login(len(rows), ts, victim, random.random() < 0.1, terminal=random.choice(["T1", "T2", None])))
     for hour, count in enumerate((7, 8, 12)):
         ts = _DAYS[0] + timedelta(hours=hour)
-        rows += [login(len(rows) + index, ts, name, False, terminal="KIOSK") for index, name in enumerate(PEOPLE[:count])]
+        for name in PEOPLE[:count]:
+            rows.append(login(len(rows), ts, name, False, terminal="KIOSK"))
     return _with_copies(random, rows)
 
 

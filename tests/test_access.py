@@ -94,7 +94,8 @@ def test_a_presence_snapshot_stands_in_for_the_earlier_log(spark):
         ("C", False, None),
     ]
     resumed = anti_passback(swipes.where("event_id > 1"), employees, initial=snapshot)
-    assert tuples(resumed, "event_id", "decision") == tuples(anti_passback(swipes, employees), "event_id", "decision")[1:]
+    whole = anti_passback(swipes, employees)
+    assert tuples(resumed, "event_id", "decision") == tuples(whole, "event_id", "decision")[1:]
 
 
 def test_an_exit_without_a_gate_still_closes_the_visit(spark):

@@ -48,7 +48,9 @@ def test_the_list_is_newest_first_with_ties_to_the_higher_id(spark):
     assert tuples(listed, "row_no", "page_no", "username") == [(1, 1, "new"), (2, 1, "c"), (3, 2, "b")]
 
 
-@pytest.mark.parametrize(("page", "first_row", "rows"), [(1, 1, 100), (101, 10_001, 100), (103, 10_201, 5), (104, 0, 0)])
+@pytest.mark.parametrize(
+    ("page", "first_row", "rows"), [(1, 1, 100), (101, 10_001, 100), (103, 10_201, 5), (104, 0, 0)]
+)
 def test_early_and_deep_pages(strained, page, first_row, rows):
     users = strained.range(10_205).withColumn("date_joined", F.lit(at("1 08:00")))
     expected = {row_no: 10_205 - row_no for row_no in range(first_row, first_row + rows)}
@@ -72,7 +74,8 @@ def test_each_facet_counts_the_list_that_choosing_it_gives(spark, awkward_dir, c
 
 
 def test_a_repeated_link_is_one_membership(spark):
-    users, twice, known = frame(spark, "auth_users", [user(1, "a")]), links(spark, (1, "X"), (1, "X")), groups(spark, X=[])
+    users = frame(spark, "auth_users", [user(1, "a")])
+    twice, known = links(spark, (1, "X"), (1, "X")), groups(spark, X=[])
     assert ("groups", "X", 1) in tuples(user_facets(users, twice, known, UserFilter()))
     assert tuples(set_memberships(twice, frame(spark, "admin_changes", []), known)) == [(1, "X", "untouched")]
 

@@ -108,7 +108,7 @@ def test_the_audit_sample_draws_ten_swipes_of_every_stratum(spark, data_dir):
 
 
 def test_the_audit_sample_is_even_and_independent_of_row_order(spark):
-    decisions = spark.range(40_000).selectExpr("id AS event_id", "string(id DIV 40) AS gate_id", "'GRANTED' AS decision")
+    decisions = spark.range(40_000).selectExpr("id event_id", "string(id DIV 40) gate_id", "'GRANTED' decision")
     sample = tuples(sample_decisions(decisions, 10), "event_id", "pick_no")
     assert sample == tuples(sample_decisions(decisions.orderBy(F.desc("event_id")), 10), "event_id", "pick_no")
     places = Counter(event_id % 40 for event_id, _ in sample)

@@ -99,7 +99,7 @@ def test_json_that_lenient_parsers_get_wrong(spark):
         '{"a":1},{"end":"end"}',
         '{"a":1},{"end":"end"}]}',
         '{"a":1}],"items":[{"a":2}',
-        '﻿{"a":1}',
+        '\ufeff{"a":1}',
         '{"a":1,"b":2}\n',
         '{"a":"first","a":"last"}',
         '{"a":"first","a":null}',
@@ -117,7 +117,7 @@ def test_json_that_lenient_parsers_get_wrong(spark):
 
 def test_strip_removes_exactly_what_python_strips(spark):
     assert WHITE_SPACE == "".join(filter(str.isspace, map(chr, range(sys.maxunicode))))
-    samples = [f"{space}a{space}b{space * 2}" for space in WHITE_SPACE + "​﻿\x00"] + [WHITE_SPACE, ""]
+    samples = [f"{space}a{space}b{space * 2}" for space in WHITE_SPACE + "\u200b\ufeff\x00"] + [WHITE_SPACE, ""]
     stripped = texts(spark, samples).withColumn("stripped", strip("text"))
     assert mapping(stripped, "text", "stripped") == {text: text.strip() for text in samples}
 

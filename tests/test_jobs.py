@@ -150,7 +150,8 @@ def test_user_edits_quarantine_the_unusable_and_drop_the_links_of_anyone_deleted
 def test_group_edits_publish_tables_that_agree_with_the_report(tables, target, published):
     report = directory.apply_group_edits(tables, target)
     remaining = mapping(report.where("outcome <> 'deleted'"), "group_name", "grants")
-    assert mapping(published("auth_groups").withColumn("grants", F.size("codenames")), "group_name", "grants") == remaining
+    groups = mapping(published("auth_groups"), "group_name", "codenames")
+    assert {name: len(codenames) for name, codenames in groups.items()} == remaining
     removed = sum(mapping(report, "group_name", "links_removed").values())
     assert 0 < removed == tables.user_groups.count() - published("user_groups").count()
 
@@ -170,7 +171,8 @@ def test_seeding_again_creates_nothing_and_leaves_the_same_tables(tables, target
     assert published("seed_rejects").count() == first.where("outcome = 'rejected'").count()
     for name in ("auth_groups", "auth_users"):
         assert sorted(map(repr, published(name).collect())) == sorted(map(repr, published(name, 1).collect()))
-    assert tuples(published("auth_users")) == tuples(seeding.seed_admins(tables, target, at("31 00:00")).drop("outcome"))
+    admins_only = seeding.seed_admins(tables, target, at("31 00:00"))
+    assert tuples(admins_only.drop("outcome")) == tuples(published("auth_users", 1))
 
 
 def test_seeding_from_a_folder_of_documents(spark, empty_dir, tmp_path, target, published):

@@ -30,12 +30,14 @@ gates AS (SELECT DISTINCT gate_id FROM valid JOIN days ON ts::DATE = work_date W
 hours AS (SELECT work_date::TIMESTAMPTZ + to_hours(unnest(range(24))) AS hour_start FROM days WHERE held_out)
 SELECT g.gate_id, hour_start,
     (SELECT count(*) FROM valid WHERE gate_id = g.gate_id AND date_trunc('hour', ts) = hour_start) AS actual,
-    (SELECT count(*) FROM valid WHERE gate_id = g.gate_id AND date_trunc('hour', ts) = hour_start - INTERVAL 7 DAYS) AS naive
+    (SELECT count(*) FROM valid WHERE gate_id = g.gate_id AND date_trunc('hour', ts) = hour_start - INTERVAL 7 DAYS)
+        AS naive
 FROM gates g, hours ORDER BY 1, 2"""
 
 EMPLOYEE_DAYS_SQL = f"""{SPLIT}
 SELECT e.employee_id, work_date,
-    EXISTS (FROM valid WHERE employee_id = e.employee_id AND ts::DATE = work_date AND direction = 'IN') AS came, held_out
+    EXISTS (FROM valid WHERE employee_id = e.employee_id AND ts::DATE = work_date AND direction = 'IN') AS came,
+    held_out
 FROM employees e, days"""
 
 PROFILES_SQL = f"""WITH {VALID} SELECT employee_id, list(hour(ts)) AS hours FROM valid WHERE direction = 'IN'

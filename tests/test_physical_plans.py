@@ -56,6 +56,8 @@ def test_login_bodies_are_parsed_in_the_jvm_and_never_shuffled(strained, awkward
     assert not any(re.search("body|form", columns) for columns in shuffled_columns(plan))
 
 
-@pytest.mark.parametrize("query", [directory.effective_permissions, attendance.teammate_overlap, security.offsite_logins])
+@pytest.mark.parametrize(
+    "query", [directory.effective_permissions, attendance.teammate_overlap, security.offsite_logins]
+)
 def test_joins_that_could_pair_everything_are_equi_joins(strained, awkward_dir, explain, query):
     assert not re.search("CartesianProduct|NestedLoop", explain(query(strained, awkward_dir)))

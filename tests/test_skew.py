@@ -67,7 +67,7 @@ def test_a_flood_of_copies_is_noticed_and_counts_once(strained):
 
 def test_lookup_salts_a_hot_key_when_the_table_is_too_large_to_broadcast(strained):
     with settings(strained, MANY_FIXED_PARTITIONS):
-        log, table = skewed_log(strained), strained.range(-1, 4_000).select(F.col("id").alias("key"), F.lit(1).alias("n"))
+        log, table = skewed_log(strained), strained.range(-1, 4_000).selectExpr("id AS key", "1 AS n")
         joined = lookup(log, table, ["key"], "left", spread_by="id")
         assert tuples(joined, "id", "n") == tuples(log.join(table, "key", "left"), "id", "n")
         assert largest_task(joined) < ROWS / 10
@@ -84,7 +84,8 @@ def test_narrowing_is_left_out_when_the_keys_are_too_many(spark):
 def test_every_step_equals_a_plain_loop(spark, min_slice_rows):
     random = Random(min_slice_rows)
     values = [None] * 12 + [-3, 1, 4, 9]
-    rows = [(random.choice(["hot", "hot", None, "", f"k{n % 9}"]), n // 4, n, random.choice(values)) for n in range(400)]
+    keys = ["hot"] * 18 + [None, ""] * 9 + [f"k{number}" for number in range(9)]
+    rows = [(random.choice(keys), number // 4, number, random.choice(values)) for number in range(400)]
     expected = []
     for _, group in groupby(sorted(rows, key=lambda row: (str(row[0]), row[1:3])), key=lambda row: row[0]):
         ids, seen = zip(*[row[2:] for row in group], strict=True)
@@ -108,7 +109,7 @@ def test_every_step_equals_a_plain_loop(spark, min_slice_rows):
 def test_numbering_in_slices_equals_a_full_sort(strained, order):
     random = Random(3)
     columns = {
-        "text": (pa.string(), ["", "a", "ab", "a\x00", "B", "é", "￮", "😀"]),
+        "text": (pa.string(), ["", "a", "ab", "a\x00", "B", "é", "\uffee", "😀"]),
         "flag": (pa.bool_(), [True, False]),
         "ts": (pa.timestamp("us", "UTC"), [-1, 0, 1]),
         "number": (pa.int64(), [-(2**63), 0, 2**63 - 1]),

@@ -22,7 +22,10 @@ from tests.support.rows import frame, mapping, roster, settings, tuples
 
 @pytest.mark.parametrize(
     ("columns", "complaint"),
-    [("'A' AS employee_id", "unit_id should be bigint but is missing"), ("1 AS employee_id, 1L AS unit_id", "but is int")],
+    [
+        ("'A' AS employee_id", "unit_id should be bigint but is missing"),
+        ("1 AS employee_id, 1L AS unit_id", "employee_id should be string but is int"),
+    ],
 )
 def test_a_table_that_differs_from_its_schema_is_refused(spark, target, columns, complaint):
     spark.sql(f"SELECT {columns}").write.parquet(target)
