@@ -28,7 +28,7 @@ def anti_passback(
     `initial` is a presence table (`employee_id`, `inside`) that says who is inside before the first of `swipes`.
     Cut a period from the result, not from `swipes`, unless `initial` stands for what was cut off.
     """
-    timeline = badge_timeline(swipes, employees, clock)
+    timeline = badge_timeline(swipes, employees, clock).distinct()
     was_inside = F.col("was_inside")
     if initial is not None:
         timeline = timeline.join(initial.select("employee_id", F.col("inside").alias("began_inside")), "left")
@@ -60,6 +60,7 @@ def pair_visits(swipes: DataFrame, employees: DataFrame | None) -> DataFrame:
     `duration_us`. A visit that is still open has nulls for the exit; only the last of an employee can be.
     """
     is_exit = ~is_entry()
+    # Copies need no removal: that of an entry finds the person inside, and that of an exit is never the next one.
     ordered = badge_timeline(swipes, employees).scan(
         was_inside=Previous(is_entry()),
         out_event_id=Following(F.when(is_exit, F.col("event_id"))),

@@ -109,4 +109,4 @@ def _as_of_timeline(questions: DataFrame, question_id: str, facts: DataFrame, fa
     asked = questions.withColumnRenamed(question_id, "row_id").withColumn("is_question", F.lit(True))
     known = facts.withColumnRenamed(fact_id, "row_id").withColumn("is_question", F.lit(False))
     rows = asked.unionByName(known, allowMissingColumns=True)
-    return Timeline.of(rows, ["employee_id"], ["ts", "is_question", "row_id"], has_copies=True)
+    return Timeline.of(rows, ["employee_id"], ["ts", "is_question", "row_id"]).distinct()

@@ -36,7 +36,8 @@ def audit_trail(
     if employee_id is not None:
         swipes, roster = (table.where(F.col("employee_id") == employee_id) for table in (swipes, roster))
     named = roster.join(accounts_by_badge(users, "first_name", "last_name"), "employee_id", "left")
-    ordered = badge_timeline(swipes, named).scan(was_inside=Previous(is_entry()), seq_no=RunningSum(F.lit(1)))
+    timeline = badge_timeline(swipes, named).distinct()
+    ordered = timeline.scan(was_inside=Previous(is_entry()), seq_no=RunningSum(F.lit(1)))
     return ordered.where(period.holds(day_of("ts"))).select(
         "employee_id",
         "seq_no",

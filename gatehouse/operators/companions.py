@@ -22,7 +22,7 @@ def close_followers(swipes: DataFrame, employees: DataFrame, within: int = 5 * S
     `employee_a` is the smaller id; `a_first` counts the `passages` that they led.
     """
     at_gates = valid_deliveries(swipes, employees).where(F.col("gate_id").isNotNull())
-    queues = Timeline.of(at_gates, ["gate_id", "direction"], ["ts", "event_id"], has_copies=True, like=swipes)
+    queues = Timeline.of(at_gates, ["gate_id", "direction"], ["ts", "event_id"], like=swipes).distinct()
     joint = queues.scan(leader=Previous(F.col("employee_id")), leader_ts=Previous(F.col("ts"))).where(
         (F.col("leader") != F.col("employee_id")) & (elapsed("leader_ts", "ts") <= within)
     )

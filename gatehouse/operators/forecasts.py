@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from gatehouse.functions.clock import HOUR, day_of, midnight, shifted, slot_of_day
 from gatehouse.functions.columns import or_zero
 from gatehouse.operators.period import Period
-from gatehouse.operators.skew import shuffle_width
 from gatehouse.sources.scratch import materialize
 
 _SATURDAY = 5
 _HISTORY_DAYS = 28
 _ROTA_LENGTHS = range(3, 10)
 _MAX_ITERATIONS = 30
+_WORDS_PER_TASK = 50_000
 
 
 def gate_traffic_forecast(valid: DataFrame, training: Period, target: Period) -> DataFrame:
@@ -114,7 +114,8 @@ def _with_history(entry_days: DataFrame, employees: DataFrame, calendar: Period)
     words = everyone.join(packed, ["employee_id", "block"], "left")
     # The words are few and grow thirty-fold from here, so they are spread over all tasks first.
     words = materialize(words.fillna(0, ["word"]), "attendance-words")
-    words = words.repartition(shuffle_width(words.sparkSession), "employee_id")
+    tasks = max(words.count() // _WORDS_PER_TASK, words.sparkSession.sparkContext.defaultParallelism)
+    words = words.repartition(tasks, "employee_id")
     block_days = F.slice(calendar.days(), (F.col("block") * _HISTORY_DAYS + 1).cast("int"), _HISTORY_DAYS)
     return words.withColumn("work_date", F.explode(block_days)).select(
         "employee_id",

@@ -60,7 +60,8 @@ def missed_exit_estimates(swipes: DataFrame, employees: DataFrame, longest_stay:
     `basis` tells whose: `OWN_TIME_OF_DAY`, `OWN`, `EVERYONE`, or `NONE` when there are none and no time is credited.
     `excess_us` is what attendance counts too much, as it takes the person to be on site until the next entry.
     """
-    ordered = badge_timeline(swipes, employees).scan(
+    timeline = badge_timeline(swipes, employees).distinct()
+    ordered = timeline.scan(
         previous_entry_ts=Previous(F.when(is_entry(), F.col("ts"))),
         next_is_entry=Following(is_entry()),
         next_entry_ts=Following(F.when(is_entry(), F.col("ts"))),

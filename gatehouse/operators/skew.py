@@ -21,12 +21,12 @@ from gatehouse.functions.columns import all_of, evaluated_once, or_zero
 SLICE = "_slice"
 
 # Session settings, with their defaults.
-MIN_SLICE_ROWS = "spark.gatehouse.minSliceRows"
+MIN_HOT_KEY_ROWS = "spark.gatehouse.minHotKeyRows"
 MAX_BROADCAST_BYTES = "spark.gatehouse.maxBroadcastBytes"
-_DEFAULTS = {MIN_SLICE_ROWS: 100_000, MAX_BROADCAST_BYTES: 64 << 20}
+_DEFAULTS = {MIN_HOT_KEY_ROWS: 100_000, MAX_BROADCAST_BYTES: 64 << 20}
 
-_SLICES_PER_PARTITION = 4
-_MAX_SLICES = 200_000
+_MAX_HOT_KEYS = 25_000
+_SLICES_PER_SHARE = 8
 _SAMPLES_PER_SLICE = 32
 _SAMPLE_SEED = 1
 _BYTES_PER_FIELD = 24
@@ -36,9 +36,10 @@ _BYTES_PER_FIELD = 24
 class Slicing:
     """Where the hot keys of a table are cut.
 
-    `cuts` has a row per hot key with its sorted cut points, and is None when no key is hot. Whatever the size of
-    the table, it holds about four cut points per shuffle partition at most, and never more than `_MAX_SLICES`.
-    That is what makes it, and anything else with a row per hot slice, safe to broadcast.
+    A key is hot if it has more rows than one shuffle partition's share of the table. `cuts` has a row per hot key
+    with its sorted cut points, and is None when no key is hot. Slices are a fixed fraction of the table, so however
+    large that is, there are at most about `_SLICES_PER_SHARE` times `_MAX_HOT_KEYS` of them. That bound is what makes
+    `cuts`, and anything else with a row per hot slice, safe to collect and broadcast.
     `flooded` tells that rows equal in key and order fill whole slices, which no cut can separate.
     """
 
@@ -53,12 +54,12 @@ class Slicing:
         """Count and sample `rows` now. Both passes read only the key and order columns, and shuffle no table."""
         unsplit = cls(tuple(keys), tuple(order))
         spark = rows.sparkSession
-        slices = min(_MAX_SLICES, _SLICES_PER_PARTITION * shuffle_width(spark))
         total = rows.count()
-        slice_rows = max(_setting(rows, MIN_SLICE_ROWS), math.ceil(total / slices))
-        if total <= slice_rows:
+        hot_rows = max(_setting(rows, MIN_HOT_KEY_ROWS), total / min(_shuffle_width(spark), _MAX_HOT_KEYS))
+        if total <= hot_rows:
             return unsplit
 
+        slice_rows = math.ceil(hot_rows / _SLICES_PER_SHARE)
         stride = min(_SAMPLES_PER_SLICE, slice_rows)
         found = (
             rows.sample(stride / slice_rows, _SAMPLE_SEED)
@@ -67,6 +68,7 @@ class Slicing:
             .where(F.col("_rank") % stride == 0)
             .groupBy(*keys)
             .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"), F.count("*").alias("_picks"))
+            .where(F.col("_picks") * slice_rows >= hot_rows)
             .toArrow()
         )
         if not found.num_rows:
@@ -86,13 +88,13 @@ class Slicing:
         """Number each row's slice, by binary search in the cuts: 0 for an ordinary key, from 1 for a hot one."""
         if self.cuts is None:
             return rows
-        position, number = F.struct(*self.order), F.col(SLICE)
+        is_hot, position, number = F.col("_cuts").isNotNull(), F.col("_position"), F.col(SLICE)
         rows = attach(rows, F.broadcast(self.cuts), self.keys)
-        rows = rows.withColumn(SLICE, F.col("_cuts").isNotNull().cast("int"))
+        rows = rows.withColumns({SLICE: is_hot.cast("int"), "_position": F.when(is_hot, F.struct(*self.order))})
         for power in reversed(range(self.most_cuts.bit_length())):
             further = number + (1 << power)
             rows = rows.withColumn(SLICE, F.when(F.get("_cuts", further - 2) <= position, further).otherwise(number))
-        return rows.drop("_cuts").withColumn(SLICE, evaluated_once(number))
+        return rows.drop("_cuts", "_position").withColumn(SLICE, evaluated_once(number))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat the rows of hot keys once per slice, so that `table` can be joined on `partition`."""
@@ -113,8 +115,9 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
 def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str, spread_by: str) -> DataFrame:
     """Join `rows`, in which a key may be hot, to a `table` with few rows per key. `how` keeps or filters `rows`.
 
-    A table measured to be small is broadcast. Otherwise hot keys are salted with a hash of `spread_by`. A stream
-    cannot be measured and gets a plain join then, so live jobs call this on each micro-batch.
+    A table measured to be small is broadcast. Otherwise hot keys are salted with a hash of `spread_by`; a flood of
+    copies, which shares one salt, is left to adaptive execution to split. A stream cannot be measured and gets a plain
+    join then, so live jobs call this on each micro-batch.
     """
     if _fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
@@ -133,7 +136,7 @@ def narrow(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(wanted), wanted.columns, "left_semi") if _fits_broadcast(wanted) else rows
 
 
-def shuffle_width(spark: SparkSession) -> int:
+def _shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

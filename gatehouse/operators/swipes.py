@@ -85,11 +85,11 @@ def valid_swipes(swipes: DataFrame, employees: DataFrame, *columns: str) -> Data
 
 
 def badge_timeline(swipes: DataFrame, employees: DataFrame | None, clock: str = "ts") -> Timeline:
-    """The valid swipes of each employee in (`clock`, `event_id`) order, with the roster's columns added.
+    """The valid swipes of each employee in (`clock`, `event_id`) order, copies still in, with the roster's columns.
 
     Pass None for `employees` if the badges have been checked already.
     """
-    timeline = Timeline.of(swipes, ["employee_id"], [clock, "event_id"], has_copies=True).where(is_well_formed())
+    timeline = Timeline.of(swipes, ["employee_id"], [clock, "event_id"]).where(is_well_formed())
     return timeline if employees is None else timeline.join(employees)
 
 

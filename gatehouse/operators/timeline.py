@@ -104,30 +104,26 @@ class Timeline:
 
     rows: DataFrame
     slicing: Slicing
-    has_copies: bool
+    drops_copies: bool = False
     joins: tuple[tuple[DataFrame, str], ...] = ()
 
     @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        has_copies: bool = False,
-        like: DataFrame | None = None,
-    ) -> Timeline:
-        """Arrange `rows` per `keys` by the ascending `order` columns, which must identify a row within its key.
-
-        With `has_copies` a row may occur many times and counts once. Hot keys are looked for right away, in `like`
-        if given: pass the plain table there when `rows` is costly to compute.
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None) -> Timeline:
+        """Arrange `rows` per `keys` by the ascending `order` columns. Rows that are equal in both must be copies.
+
+        Hot keys are looked for right away, in `like` if given: pass the plain table there when `rows` is costly.
         """
         slicing = Slicing.measure(rows if like is None else like, keys, order)
-        return cls(slicing.assign(rows), slicing, has_copies)
+        return cls(slicing.assign(rows), slicing)
 
     def where(self, condition: Column) -> Timeline:
         """Keep the rows that meet `condition`."""
         return replace(self, rows=self.rows.where(condition))
 
+    def distinct(self) -> Timeline:
+        """Count copies once. Without this there must be none, or the steps must not mind how many remain."""
+        return replace(self, drops_copies=True)
+
     def join(self, table: DataFrame, how: str = "inner") -> Timeline:
         """Join a table of any size that has one row per key. Steps cannot use its columns.
 
@@ -136,14 +132,14 @@ class Timeline:
         return replace(self, joins=(*self.joins, (table, how)))
 
     def scan(self, **steps: Step) -> DataFrame:
-        """The rows, each once, with a new column per step."""
+        """The rows with a new column per step."""
         partition, order = self.slicing.partition, self.slicing.order
         window = W.partitionBy(*partition).orderBy(*order)
         # A flood of copies is collapsed on the map side, before it can meet in one task.
-        rows = self.rows.distinct() if self.has_copies and self.slicing.flooded else self.rows
+        rows = self.rows.distinct() if self.slicing.flooded else self.rows
         # Without this, rows already partitioned by the key alone would stay so, and the slices would not spread.
         rows = rows.repartition(*partition)
-        if self.has_copies:
+        if self.drops_copies:
             is_first = F.row_number().over(window) == F.rank().over(window)
             rows = rows.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
 
@@ -161,7 +157,7 @@ class Timeline:
         partition, order = self.slicing.partition, self.slicing.order
         values = [step.value.alias(name) for name, step in steps.items()]
         hot = self.rows.where(F.col(SLICE) > 0).select(*partition, *order, *values)
-        if self.has_copies and any(step.counts_rows for step in steps.values()):
+        if self.drops_copies and any(step.counts_rows for step in steps.values()):
             hot = hot.distinct()
         summaries = [step.summary(name, F.struct(*order)).alias(name) for name, step in steps.items()]
         slices = W.partitionBy(*self.slicing.keys).orderBy(SLICE)

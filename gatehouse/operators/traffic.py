@@ -101,7 +101,7 @@ def repeated_taps(deliveries: DataFrame, gap: int, min_taps: int) -> DataFrame:
     if min_taps < 2:
         raise ValueError("A run has at least two taps")
     place = ["employee_id", "gate_id"]
-    timeline = Timeline.of(deliveries, place, ["ts", "event_id"], has_copies=True).where(F.col("gate_id").isNotNull())
+    timeline = Timeline.of(deliveries, place, ["ts", "event_id"]).distinct().where(F.col("gate_id").isNotNull())
     ordered = timeline.scan(before=Previous(F.col("ts")), after=Following(F.col("ts")))
     in_company = ordered.where((elapsed("before", "ts") <= gap) | (elapsed("ts", "after") <= gap))
     runs = sessions(in_company, place, "ts", "ts", gap, taps=F.lit(1), entries=is_entry().cast("int"))

@@ -81,7 +81,8 @@ FROM visits WHERE coalesce(out_ts, (SELECT max(ts) FROM timely)) > due_ts"""
 
 def presence_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the table of who is inside or outside current from the live stream."""
-    tables, job = Tables(spark, data_dir), LivePresence(spark, scratch_folder(spark, "presence"))
+    tables = Tables(spark, data_dir)
+    job = LivePresence(spark, scratch_folder(spark, "presence"), partitions=_state_partitions(spark))
     for swipes in _deliveries(tables.swipes, "queued_at"):
         job.start(swipes, tables.employees).awaitTermination()
     return job.result()
@@ -160,7 +161,7 @@ GROUP BY employee_id, gate_id, run HAVING taps >= 3"""
 
 def slow_doors_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show live which gates miss the 50 ms target in each quarter hour, how often and by how much."""
-    job = SlowDoors(spark, scratch_folder(spark, "slow-doors"))
+    job = SlowDoors(spark, scratch_folder(spark, "slow-doors"), partitions=_state_partitions(spark))
     for swipes in _deliveries(Tables(spark, data_dir).swipes, "queued_at"):
         job.start(swipes).awaitTermination()
     return job.result()
@@ -203,7 +204,8 @@ WHERE direction = 'IN' AND succeeded AND a.ts BETWEEN v.ts AND v.ts + INTERVAL 3
 
 def directory_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a replica of account status current from the stream of admin edits, despite disorder and redelivery."""
-    tables, job = Tables(spark, data_dir), DirectoryReplica(spark, scratch_folder(spark, "replica"))
+    tables = Tables(spark, data_dir)
+    job = DirectoryReplica(spark, scratch_folder(spark, "replica"), partitions=_state_partitions(spark))
     for edits in _deliveries(tables.admin_changes, "changed_at"):
         job.start(edits, tables.auth_users).awaitTermination()
     return job.result()
@@ -220,5 +222,10 @@ SELECT id, NULL, false, username, is_staff, is_superuser, is_active
 FROM auth_users WHERE id NOT IN (SELECT user_id FROM winners)"""
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """One per core: a state store commits each of its partitions in every micro-batch, however little it holds."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _deliveries(history: DataFrame, clock: str) -> Iterator[DataFrame]:
     return backfill(history, clock, scratch_folder(history.sparkSession, "landing"), INSTALLMENTS)

@@ -1,8 +1,9 @@
-"""The Spark session that the command line and the tests run on."""
+"""The Spark session that the command line and the tests run on, and helpers for its settings."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,20 +13,36 @@ SQL_DEFAULTS = {
     # Unlike the default encoding, this one has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
-_FIXED = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
+_BASE_SETTINGS = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Create or reuse a session. Whatever the cluster or `settings` configure wins over `SQL_DEFAULTS`."""
-    builder = SparkSession.builder.appName("gatehouse").config(map={**_FIXED, **(settings or {})})
+    builder = SparkSession.builder.appName("gatehouse").config(map={**_BASE_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    apply_defaults(spark, SQL_DEFAULTS)
+    _apply(spark, unconfigured(spark, SQL_DEFAULTS))
     return spark
 
 
-def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
-    """Set those of `defaults` that nobody has configured, and return their names."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    return unset
+def unconfigured(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of `defaults` that nobody has set."""
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session, and put them back on leaving."""
+    before = {name: spark.conf.get(name, None) for name in changes}
+    _apply(spark, changes)
+    try:
+        yield
+    finally:
+        _apply(spark, before)
+
+
+def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gatehouse.session import SQL_DEFAULTS, apply_defaults
+from gatehouse.session import SQL_DEFAULTS, temporary_settings, unconfigured
 from gatehouse.sources.scratch import Materializer, short_lived_scratch
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -32,13 +32,15 @@ class LiveJob(ABC):
 
     Subclasses have a `start` that takes their inputs and returns the running query. Progress is kept in `checkpoint`,
     by default inside `target`; a job started again with the same folders resumes where it stopped. With `every`, such
-    as "1 minute", the query runs until stopped. Without, it works off what has arrived and ends.
+    as "1 minute", the query runs until stopped. Without, it works off what has arrived and ends. `partitions`
+    overrides the session's shuffle partitions, whose number a state store keeps for good from its first start.
     """
 
     spark: SparkSession
     target: str
     checkpoint: str | None = None
     every: str | None = None
+    partitions: int | None = None
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -51,14 +53,10 @@ class LiveJob(ABC):
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.checkpoint or self._own("progress")).trigger(**trigger)
-        # A query copies the session's settings as it starts, so the defaults need not outlast this call.
-        with _STARTING:
-            borrowed = apply_defaults(self.spark, _STREAM_DEFAULTS)
-            try:
-                return writer.start()
-            finally:
-                for name in borrowed:
-                    self.spark.conf.unset(name)
+        sized = {"spark.sql.shuffle.partitions": str(self.partitions)} if self.partitions else {}
+        # A query copies the session's settings as it starts, so they need not outlast this call.
+        with _STARTING, temporary_settings(self.spark, unconfigured(self.spark, _STREAM_DEFAULTS) | sized):
+            return writer.start()
 
     def _each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int, Materializer], None]) -> StreamingQuery:
         """Call `handle` with every micro-batch, its number, and a way to keep scratch tables while it lasts."""

@@ -11,15 +11,13 @@ from pyspark.sql import functions as F
 
 from gatehouse.operators.components import connected_components
 from gatehouse.operators.ranking import numbered, top
-from gatehouse.operators.skew import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS, Slicing, lookup, narrow
+from gatehouse.operators.skew import MAX_BROADCAST_BYTES, MIN_HOT_KEY_ROWS, Slicing, lookup, narrow
 from gatehouse.operators.timeline import Following, Previous, RunningMax, RunningSum, Timeline
-from tests.support.rows import mapping, settings, tuples
+from gatehouse.session import temporary_settings
+from tests.support.rows import mapping, tuples
 
 ROWS = 60_000
-MANY_FIXED_PARTITIONS = {
-    "spark.sql.shuffle.partitions": "32",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+MANY_FIXED_PARTITIONS = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def skewed_log(spark):
@@ -38,7 +36,7 @@ def largest_task(rows):
 
 
 def test_an_even_table_is_not_sliced(spark):
-    with settings(spark, {MIN_SLICE_ROWS: "100"}):
+    with temporary_settings(spark, {MIN_HOT_KEY_ROWS: "100"}):
         assert Slicing.measure(skewed_log(spark).where("key >= 0"), ["key"], ["clock", "id"]).cuts is None
 
 
@@ -51,7 +49,7 @@ def test_a_hot_key_is_cut_into_even_slices(strained):
 
 
 def test_no_task_gets_the_whole_hot_key_even_if_the_input_is_partitioned_by_it(strained):
-    with settings(strained, MANY_FIXED_PARTITIONS):
+    with temporary_settings(strained, MANY_FIXED_PARTITIONS):
         log = skewed_log(strained).repartition("key")
         keys = strained.range(-1, 5_000).toDF("key")
         ordered = Timeline.of(log, ["key"], ["clock", "id"]).join(keys).scan(before=Previous(F.col("id")))
@@ -60,13 +58,13 @@ def test_no_task_gets_the_whole_hot_key_even_if_the_input_is_partitioned_by_it(s
 
 def test_a_flood_of_copies_is_noticed_and_counts_once(strained):
     log = skewed_log(strained).withColumn("id", F.when(F.col("key") >= 0, F.col("id")).otherwise(0))
-    timeline = Timeline.of(log, ["key"], ["clock", "id"], has_copies=True)
+    timeline = Timeline.of(log, ["key"], ["clock", "id"]).distinct()
     assert timeline.slicing.flooded
     assert tuples(timeline.scan(number=RunningSum(F.lit(1))).where("key < 0"), "number") == [(1,)]
 
 
 def test_lookup_salts_a_hot_key_when_the_table_is_too_large_to_broadcast(strained):
-    with settings(strained, MANY_FIXED_PARTITIONS):
+    with temporary_settings(strained, MANY_FIXED_PARTITIONS):
         log, table = skewed_log(strained), strained.range(-1, 4_000).selectExpr("id AS key", "1 AS n")
         joined = lookup(log, table, ["key"], "left", spread_by="id")
         assert tuples(joined, "id", "n") == tuples(log.join(table, "key", "left"), "id", "n")
@@ -76,13 +74,13 @@ def test_lookup_salts_a_hot_key_when_the_table_is_too_large_to_broadcast(straine
 def test_narrowing_is_left_out_when_the_keys_are_too_many(spark):
     log, wanted = skewed_log(spark), spark.range(-1, 0).toDF("key")
     assert narrow(log, wanted).count() == ROWS / 3
-    with settings(spark, {MAX_BROADCAST_BYTES: "10"}):
+    with temporary_settings(spark, {MAX_BROADCAST_BYTES: "10"}):
         assert narrow(log, wanted).count() == ROWS
 
 
-@pytest.mark.parametrize("min_slice_rows", [1, 25, 10_000])
-def test_every_step_equals_a_plain_loop(spark, min_slice_rows):
-    random = Random(min_slice_rows)
+@pytest.mark.parametrize("min_hot_key_rows", [1, 25, 10_000])
+def test_every_step_equals_a_plain_loop(spark, min_hot_key_rows):
+    random = Random(min_hot_key_rows)
     values = [None] * 12 + [-3, 1, 4, 9]
     keys = ["hot"] * 18 + [None, ""] * 9 + [f"k{number}" for number in range(9)]
     rows = [(random.choice(keys), number // 4, number, random.choice(values)) for number in range(400)]
@@ -98,8 +96,8 @@ def test_every_step_equals_a_plain_loop(spark, min_slice_rows):
     with_copies = rows + random.choices(rows, k=100)
     table = spark.createDataFrame(pa.table(list(zip(*with_copies, strict=True)), ["key", "clock", "id", "value"]))
     value = F.col("value")
-    with settings(spark, {MIN_SLICE_ROWS: str(min_slice_rows), "spark.sql.shuffle.partitions": "64"}):
-        scanned = Timeline.of(table, ["key"], ["clock", "id"], has_copies=True).scan(
+    with temporary_settings(spark, {MIN_HOT_KEY_ROWS: str(min_hot_key_rows), "spark.sql.shuffle.partitions": "64"}):
+        scanned = Timeline.of(table, ["key"], ["clock", "id"]).distinct().scan(
             before=Previous(value), after=Following(value), total=RunningSum(value), highest=RunningMax(value)
         )
         assert tuples(scanned, "id", "before", "after", "total", "highest") == sorted(expected)

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from gatehouse.concurrency import together
 from gatehouse.functions.clock import Span
+from gatehouse.session import temporary_settings
 from gatehouse.sources.feeds import broker_messages
 from gatehouse.sources.increments import EventLog, IncrementalTable, KeyedTable
 from gatehouse.sources.schemas import SCHEMAS
 from gatehouse.sources.scratch import materialize, short_lived_scratch
 from gatehouse.sources.snapshots import read_snapshot, write_snapshot
 from gatehouse.sources.tables import SchemaMismatch, Tables, read_table
-from tests.support.rows import frame, mapping, roster, settings, tuples
+from tests.support.rows import frame, mapping, roster, tuples
 
 
 @pytest.mark.parametrize(
@@ -97,8 +98,8 @@ def test_a_keyed_table_behaves_like_a_dict_across_full_copies(spark, target):
 
 
 def test_scratch_tables_lie_in_the_configured_folder_and_short_lived_ones_go(spark, tmp_path):
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+    with temporary_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with temporary_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
             lasting = materialize(spark.range(3), "lasting")
             with short_lived_scratch(spark) as keep:
                 assert keep(spark.range(2), "brief").count() == 2
