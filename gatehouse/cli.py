@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import inspect
+import json
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from gatehouse.jobs import attendance, decisions, directory, logins, seeding, swipe_log
+from gatehouse.jobs import attendance, database, decisions, directory, logins, seeding, swipe_log
 from gatehouse.operators.directory import NEWEST_FIRST, PAGE_SIZE, UserFilter
 from gatehouse.operators.period import Period
 from gatehouse.plans.catalog import all_queries
 from gatehouse.session import build_session
+from gatehouse.sources.database import Database
 from gatehouse.sources.snapshots import write_snapshot
 from gatehouse.sources.tables import Tables
 from gatehouse.streaming.attendance import LiveAttendance, LivePresence
@@ -121,10 +124,16 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--create-admins", action="store_true", help="also create or update the administrators")
     sub.add_argument("--as-of", type=datetime.fromisoformat, help="when new accounts join; by default now")
 
+    sub = command("sync-database", _sync_database, database.sync_directory)
+    sub.add_argument("url", help="the JDBC URL of the store")
+    sub.add_argument("--properties", type=Path, help="a JSON file of connection properties, such as the password")
+    sub.add_argument("--read-prefix", default="", help="what the names of the live tables start with")
+    sub.add_argument("--write-prefix", required=True, help="what the names of the new tables will start with")
+
     sub = command("live", _live, _live, {name: job for name, (job, _, _) in _LIVE_JOBS.items()})
     sub.add_argument("--checkpoint", help="where progress is kept; by default in the target")
     sub.add_argument("--every", help='keep running, with a micro-batch every so often, as in "1 minute"')
-    sub.add_argument("--batch-bytes", help='the most input that one micro-batch takes, in bytes')
+    sub.add_argument("--batch-bytes", help="the most input that one micro-batch takes, in bytes")
     sub.add_argument("--close", action="store_true", help="the stream has ended for good: release what is held back")
 
     command("query", _query, _query, all_queries())
@@ -166,6 +175,11 @@ def _seed(tables: Tables, args: Namespace) -> DataFrame:
     return seeding.seed_directory(tables, args.target, as_of, args.create_admins, args.documents)
 
 
+def _sync_database(tables: Tables, args: Namespace) -> DataFrame:
+    store = Database(args.url, json.loads(args.properties.read_text()) if args.properties else {})
+    return database.sync_directory(store, tables.admin_changes, args.target, args.read_prefix, args.write_prefix)
+
+
 def _live(tables: Tables, args: Namespace) -> DataFrame:
     """Run a streaming job on the files that have arrived in the source tables since it last ran."""
     kind, followed, consulted = _LIVE_JOBS[args.name]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.functions.clock import SECOND, cell_of, day_of, elapsed, shifted
 from gatehouse.operators.components import connected_components
+from gatehouse.operators.skew import attach, lookup
 from gatehouse.operators.swipes import valid_deliveries
 from gatehouse.operators.timeline import Previous, Timeline
 from gatehouse.sources.scratch import materialize
@@ -43,7 +44,7 @@ def companion_clusters(pairs: DataFrame) -> DataFrame:
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     ends = pairs.select(F.explode(F.array("employee_a", "employee_b")).alias("employee_id"))
     links = ends.groupBy("employee_id").agg(F.count("*").alias("links"))
-    described = members.join(links, "employee_id").join(sizes, "cluster_id")
+    described = attach(members.join(links, "employee_id"), sizes, ["cluster_id"])
     return described.select("employee_id", "cluster_id", "cluster_size", "links")
 
 
@@ -55,19 +56,16 @@ def teammate_overlap(visits: DataFrame, employees: DataFrame, lane_size: int = 1
     person, whether they last seconds or years, and the candidates stay in proportion to the true overlaps.
     Large units are dealt into lanes of `lane_size` people, which spreads their work over many tasks.
     """
-    stays = materialize(
-        visits.where(F.col("unit_id").isNotNull() & (F.col("duration_us") > 0)).select(
-            "unit_id", "employee_id", "in_ts", "out_ts", _cell_width(F.col("duration_us")).alias("width")
-        ),
-        "stays",
-    )
+    lasting = visits.where(F.col("unit_id").isNotNull() & (F.col("duration_us") > 0))
+    sized = lasting.withColumn("width", _cell_width(F.col("duration_us")))
+    stays = materialize(sized.select("unit_id", "employee_id", "in_event_id", "in_ts", "out_ts", "width"), "stays")
     teams = employees.groupBy("unit_id").count().where(F.col("count") > 1)
     layout = (
         stays.groupBy("unit_id")
         .agg(F.collect_set("width").alias("widths"))
         .join(teams.select("unit_id", F.ceil(F.col("count") / lane_size).alias("lanes")), "unit_id")
     )
-    stays = stays.join(layout, "unit_id")
+    stays = lookup(stays, materialize(layout, "team-layout"), ["unit_id"], "inner")
 
     width = F.col("width")
     filed = stays.select(

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatehouse.operators.skew import attach
 from gatehouse.sources.scratch import materialize
 
 
@@ -25,16 +26,19 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link the larger neighbours of every node to the smallest node that it knows."""
-    smallest = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("smallest"))
-    relinked = links.join(smallest, F.col("low") == F.col("node"), "left")
+    relinked = attach(links, _smallest_neighbours(links).withColumnRenamed("high", "low"), ["low"])
     return relinked.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
-    smallest = links.groupBy("high").agg(F.min("low").alias("smallest"))
+    relinked = attach(links, _smallest_neighbours(links), ["high"])
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return links.join(smallest, "high").select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
+    return relinked.select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
+
+
+def _smallest_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("high").agg(F.min("low").alias("smallest"))
 
 
 def _only_stars(links: DataFrame) -> bool:

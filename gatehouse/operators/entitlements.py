@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatehouse.operators.skew import lookup
 from gatehouse.sources.scratch import materialize
 
 _ROUTES = ("direct", "group", "superuser")
@@ -53,7 +54,7 @@ def frequent_group_sets(
     needed = max(min_users, math.ceil(Fraction(str(min_support)) * members))
     common = user_groups.groupBy("group_name").count().where(F.col("count") >= needed)
     baskets = materialize(
-        user_groups.join(common, "group_name", "left_semi")
+        lookup(user_groups, common.select("group_name"), ["group_name"], "left_semi")
         .groupBy("user_id")
         .agg(F.sort_array(F.collect_set("group_name")).alias("rest"))
         .where(F.size("rest") > 1)

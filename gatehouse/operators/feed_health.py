@@ -63,7 +63,7 @@ def gate_silences(swipes: DataFrame, longer_than: int = 3 * HOUR) -> DataFrame:
     covered = F.explode(F.sequence(cell_of("silent_from", longer_than), cell_of("silent_to", longer_than)))
     timed = at_gates.where(F.col("ts").isNotNull()).withColumn("cell", cell_of("ts", longer_than))
     held_back = (
-        lookup(timed, silences.withColumn("cell", covered), ["gate_id", "cell"], "inner", spread_by="event_id")
+        lookup(timed, silences.withColumn("cell", covered), ["gate_id", "cell"], "inner")
         .where((F.col("silent_from") < F.col("ts")) & (F.col("ts") < F.col("silent_to")))
         .where(F.col("queued_at") >= F.col("silent_to"))
         .groupBy("gate_id", "silent_from")

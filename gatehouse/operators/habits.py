@@ -98,7 +98,7 @@ def missed_exit_estimates(swipes: DataFrame, employees: DataFrame, longest_stay:
     }
     for basis, keys in bases.items():
         median = F.when(F.count("*") >= _MIN_STAYS, F.percentile_approx(habit, 0.5)).alias(basis)
-        missed = missed.join(complete.groupBy(*keys).agg(median), keys, "left")
+        missed = attach(missed, complete.groupBy(*keys).agg(median), keys)
 
     usual = F.coalesce(*bases)
     guess = F.when(F.col("came_back"), until_next_entry - usual).otherwise(usual - elapsed("shift_start", "ts"))

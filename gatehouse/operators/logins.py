@@ -60,7 +60,7 @@ def classify_logins(parsed: DataFrame, users: DataFrame) -> DataFrame:
     active = accounts_by_badge(users.where("is_active"), "is_staff", "is_active")
     accepted = F.col("error").isNull() & F.col("credential_ok") & F.col("is_active")
     return (
-        lookup(parsed, active, ["employee_id"], "left", spread_by="request_id")
+        lookup(parsed, active, ["employee_id"], "left")
         .select(
             "request_id",
             "ts",

@@ -1,4 +1,4 @@
-"""How many people are inside over time, from decided swipes.
+"""How many people are inside over time.
 
 Each granted swipe moves the count by one, so occupancy is a running sum. Swipes with the same time take effect
 together, and nobody leaves without swiping.
@@ -11,8 +11,8 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from gatehouse.functions.clock import DAY, QUARTER_HOUR, cell_of, day_of, elapsed, midnight, shifted
-from gatehouse.operators.access import headcount_change
-from gatehouse.operators.hierarchy import to_ancestors
+from gatehouse.operators.access import anti_passback, headcount_change
+from gatehouse.operators.hierarchy import with_ancestors
 from gatehouse.operators.ranking import scan_in_order
 from gatehouse.operators.timeline import Following, RunningSum, Timeline
 from gatehouse.sources.scratch import materialize
@@ -39,18 +39,19 @@ def occupancy_timeline(decisions: DataFrame, step: int = QUARTER_HOUR) -> DataFr
     )
 
 
-def peak_occupancy(decisions: DataFrame, tree: DataFrame) -> DataFrame:
+def peak_occupancy(swipes: DataFrame, employees: DataFrame, tree: DataFrame) -> DataFrame:
     """Per unit and UTC day with swipes, sub-teams included: `peak_inside` and the first instant of it, `peak_at`.
 
     Peaks do not add up the tree, so every unit needs the running sum over its whole subtree. It is taken day by day
     from zero, in slices where a day is hot as the root's are, and then lifted by what the days before left inside.
     """
-    moves = materialize(decisions.select("unit_id", "ts", "event_id", headcount_change().alias("change")), "moves")
     unit_day, change = ["unit_id", "work_date"], F.col("change")
+    # The ancestors ride on the roster, so the log itself is never joined by unit.
+    decisions = anti_passback(swipes, with_ancestors(employees, tree))
+    moves = materialize(decisions.select("ancestors", "ts", "event_id", headcount_change().alias("change")), "moves")
+    per_unit = moves.withColumn("work_date", day_of("ts")).withColumn("unit_id", F.explode("ancestors"))
     # With exits first, the count rises to its true value for an instant and never overshoots it.
-    gains = Timeline.of(
-        to_ancestors(moves.withColumn("work_date", day_of("ts")), tree), unit_day, ["ts", "change", "event_id"]
-    ).scan(gain=RunningSum(change))
+    gains = Timeline.of(per_unit, unit_day, ["ts", "change", "event_id"]).scan(gain=RunningSum(change))
 
     opening = midnight("work_date")
     # One number orders by gain and then earliness, which keeps this a hash aggregate.

@@ -106,26 +106,31 @@ class Slicing:
 
 
 def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join `table` on `keys`, with null as a key like any other."""
+    """Left-join `table` on `keys`, with null as a key like any other.
+
+    Use this also to join an aggregate back to rows with a hot key. A plain join would reuse the aggregate's
+    partitioning, and adaptive execution splits a skewed join only if both sides come straight from a shuffle.
+    """
     theirs = {key: f"_their_{key}" for key in keys}
     same_key = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items())
     return rows.join(table.withColumnsRenamed(theirs), same_key, "left").drop(*theirs.values())
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str, spread_by: str) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Join `rows`, in which a key may be hot, to a `table` with few rows per key. `how` keeps or filters `rows`.
 
-    A table measured to be small is broadcast. Otherwise hot keys are salted with a hash of `spread_by`; a flood of
-    copies, which shares one salt, is left to adaptive execution to split. A stream cannot be measured and gets a plain
-    join then, so live jobs call this on each micro-batch.
+    A table measured to be small is broadcast. Of a larger one only the rows of hot keys are, and the other keys are
+    shuffled as usual. A stream cannot be measured and gets a plain join then, so live jobs call this per micro-batch.
     """
     if _fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    if rows.isStreaming:
+    cuts = None if rows.isStreaming else Slicing.measure(rows, keys, order=keys).cuts
+    if cuts is None:
         return rows.join(table, keys, how)
-    salted = rows.withColumn("_salt", F.xxhash64(spread_by))
-    slicing = Slicing.measure(salted, keys, ["_salt"])
-    return slicing.assign(salted).join(slicing.replicate(table), slicing.partition, how).drop("_salt", SLICE)
+    hot_keys = F.broadcast(cuts.select(*keys, F.lit(True).alias("_is_hot")))
+    marked = attach(rows, hot_keys, keys)
+    hot = marked.where("_is_hot").join(F.broadcast(table.join(hot_keys, keys, "left_semi")), keys, how)
+    return marked.where(F.col("_is_hot").isNull()).join(table, keys, how).unionByName(hot).drop("_is_hot")
 
 
 def narrow(rows: DataFrame, wanted: DataFrame) -> DataFrame:

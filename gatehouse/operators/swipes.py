@@ -63,7 +63,7 @@ def validate_swipes(swipes: DataFrame, employees: DataFrame) -> DataFrame:
         .when(F.col("direction").isNull() | ~F.col("direction").isin(IN, OUT), "BAD_DIRECTION")
         .when(F.col("on_roster").isNull(), "UNKNOWN_EMPLOYEE")
     )
-    checked = lookup(swipes, roster, ["employee_id"], "left", spread_by="event_id")
+    checked = lookup(swipes, roster, ["employee_id"], "left")
     return checked.select(*swipes.columns, "unit_id", reason.alias("reject_reason"))
 
 
@@ -76,7 +76,7 @@ def rejected_swipes(swipes: DataFrame, employees: DataFrame) -> DataFrame:
 def valid_deliveries(swipes: DataFrame, employees: DataFrame) -> DataFrame:
     """The valid rows of a table or stream, with their copies still in."""
     badges = employees.select("employee_id")
-    return lookup(swipes, badges, ["employee_id"], "left_semi", spread_by="event_id").where(is_well_formed())
+    return lookup(swipes, badges, ["employee_id"], "left_semi").where(is_well_formed())
 
 
 def valid_swipes(swipes: DataFrame, employees: DataFrame, *columns: str) -> DataFrame:

@@ -70,7 +70,7 @@ class EntryLoginMatches(LiveJob):
         def match(rows: DataFrame, batch: int, keep: Materializer) -> None:
             parsed = keep(rows, "parsed")
             span = Span.of(parsed, "ts")
-            theirs = lookup(parsed, people, ["employee_id"], "left_semi", spread_by="id")
+            theirs = lookup(parsed, people, ["employee_id"], "left_semi")
             new = self._activity.add_unseen(theirs, batch, span, "kind", "id")
             earlier = self._activity.during(span.widened(self.window), before=batch)
             self._matches.add(self._pairs(new, new.unionByName(earlier)).unionByName(self._pairs(earlier, new)), batch)

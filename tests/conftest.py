@@ -9,9 +9,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from gatehouse.operators.skew import MAX_BROADCAST_BYTES, MIN_HOT_KEY_ROWS
 from gatehouse.session import build_session, temporary_settings
-from tests.support.awkward import awkward_tables
+from tests.support.awkward import STRAINED, awkward_tables
 from tests.support.rows import write_tables
 
 
@@ -32,15 +31,7 @@ def spark() -> SparkSession:
 
 @pytest.fixture
 def strained(spark: SparkSession) -> Iterator[SparkSession]:
-    """The session as on huge tables, where hot keys are sliced and no table is broadcast, and in an awkward zone."""
-    changes = {
-        MIN_HOT_KEY_ROWS: "4",
-        MAX_BROADCAST_BYTES: "-1",
-        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "32",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.session.timeZone": "Australia/Lord_Howe",
-    }
-    with temporary_settings(spark, changes):
+    with temporary_settings(spark, STRAINED):
         yield spark
 
 

@@ -11,8 +11,18 @@ import json
 from datetime import UTC, datetime, timedelta, timezone
 from random import Random
 
+from gatehouse.operators.skew import MAX_BROADCAST_BYTES, MIN_HOT_KEY_ROWS
 from tests.support.rows import Record, account, login, swipe
 
+# A session that treats small tables like huge ones, slicing hot keys and broadcasting no table, in an odd time zone.
+STRAINED = {
+    MIN_HOT_KEY_ROWS: "4",
+    MAX_BROADCAST_BYTES: "-1",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "32",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "Australia/Lord_Howe",
+}
+
 PEOPLE = [f"E{number:02d}" for number in range(24)] + ["é1", "嵐", "None", "1008"]
 SHARED_BADGE = "SHARED"
 GROUPS = ["All Staff", "Team Leads", "Report Readers", "report readers", " Report Readers", "Crew", "夜班", "Empty"]

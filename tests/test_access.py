@@ -166,5 +166,5 @@ def test_peaks_count_overnight_stays_but_not_a_handover_at_one_instant(spark):
         swipe(6, "C", "3 00:00", "OUT"),
     ]
     tree = resolve_tree(frame(spark, "org_units", [{"unit_id": 1}]))
-    peaks = peak_occupancy(anti_passback(*log(spark, swipes)), tree)
+    peaks = peak_occupancy(*log(spark, swipes), tree)
     assert tuples(peaks, "peak_at", "peak_inside") == [(at("1 08:00"), 1), (at("2 00:00"), 1), (at("3 00:00"), 0)]

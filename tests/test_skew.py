@@ -63,11 +63,14 @@ def test_a_flood_of_copies_is_noticed_and_counts_once(strained):
     assert tuples(timeline.scan(number=RunningSum(F.lit(1))).where("key < 0"), "number") == [(1,)]
 
 
-def test_lookup_salts_a_hot_key_when_the_table_is_too_large_to_broadcast(strained):
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
+@pytest.mark.parametrize("hot_key", [-1, None])
+def test_lookup_does_not_gather_a_hot_key_when_the_table_is_too_large_to_broadcast(strained, how, hot_key):
     with temporary_settings(strained, MANY_FIXED_PARTITIONS):
-        log, table = skewed_log(strained), strained.range(-1, 4_000).selectExpr("id AS key", "1 AS n")
-        joined = lookup(log, table, ["key"], "left", spread_by="id")
-        assert tuples(joined, "id", "n") == tuples(log.join(table, "key", "left"), "id", "n")
+        log = skewed_log(strained).repartition(16, "id").replace(-1, hot_key, "key")
+        table = strained.range(-1, 4_000).selectExpr("id AS key", "id * 2 AS value")
+        joined = lookup(log, table, ["key"], how)
+        assert tuples(joined) == tuples(log.join(table, "key", how))
         assert largest_task(joined) < ROWS / 10
 
 
