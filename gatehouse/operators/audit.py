@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from gatehouse.functions.clock import day_of
+from gatehouse.functions.clock import day_of, midnight
 from gatehouse.functions.columns import or_zero, sums
 from gatehouse.operators.access import DENIED_PASSBACK, GRANTED, UNMATCHED_EXIT, anti_passback, decision, is_violation
 from gatehouse.operators.directory import accounts_by_badge
@@ -30,8 +30,10 @@ def audit_trail(
 ) -> DataFrame:
     """Every valid swipe with its `seq_no` in the employee's history, its decision and the employee's name.
 
-    `period` (UTC days) is cut out after deciding and numbering, so it changes neither.
+    Swipes before `period` (UTC days) are still read, so it changes no decision or number. Later ones are skipped.
     """
+    if period.last:
+        swipes = swipes.where(F.col("ts") < midnight(F.date_add(period.last_day, 1)))
     roster = employees.select("employee_id")
     if employee_id is not None:
         swipes, roster = (table.where(F.col("employee_id") == employee_id) for table in (swipes, roster))

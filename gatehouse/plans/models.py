@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatehouse.operators import forecasts, habits
+from gatehouse.operators import anomalies, forecasts, missed_exits, shift_patterns
 from gatehouse.operators.access import anti_passback
 from gatehouse.operators.swipes import entry_days, swipe_period, valid_swipes
 from gatehouse.sources.tables import Tables
@@ -15,7 +15,8 @@ HELD_OUT_DAYS = 7
 def shift_pattern_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of four shift patterns each employee works, learned from their entry times, as no rota is recorded."""
     tables = Tables(spark, data_dir)
-    return habits.shift_patterns(valid_swipes(tables.swipes, tables.employees, "employee_id", "ts", "direction"))
+    valid = valid_swipes(tables.swipes, tables.employees, "employee_id", "ts", "direction")
+    return shift_patterns.shift_patterns(valid)
 
 
 def gate_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,10 +38,10 @@ def attendance_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def missed_exit_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely exit time of every entry whose exit swipe is missing, to correct inflated hours."""
     tables = Tables(spark, data_dir)
-    return habits.missed_exit_estimates(tables.swipes, tables.employees)
+    return missed_exits.missed_exit_estimates(tables.swipes, tables.employees)
 
 
 def badge_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each employee-day departs from the person's and the team's habits, to surface misused badges."""
     tables = Tables(spark, data_dir)
-    return habits.anomaly_scores(anti_passback(tables.swipes, tables.employees))
+    return anomalies.anomaly_scores(anti_passback(tables.swipes, tables.employees))

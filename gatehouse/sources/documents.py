@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,6 @@ def read_seed(spark: SparkSession, path: str) -> DataFrame:
         F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
     )
     # Spark lists empty files but gives no row for them, so the names are taken from its listing.
-    listed = spark.createDataFrame([(uri,) for uri in documents.inputFiles()], "uri string")
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(documents.inputFiles(), pa.string())}))
     encoded_name = F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B"))
     return listed.select(F.url_decode(encoded_name).alias("file_name")).join(contents, "file_name", "left")

@@ -19,7 +19,8 @@ class SlowDoors(LiveJob):
     """Keeps `slow_doors` current: per gate and quarter hour, the answers that took `target_ms` or longer.
 
     Windows follow the broker's clock, by which nothing is late, so a watermark can bound the state without losing a
-    swipe. The stream must keep to `queued_at` order within the `horizon`; copies may come at any time.
+    swipe. The stream must keep to `queued_at` order within the `horizon`; copies may come at any time. Spark's first
+    watermark is the start of 1970, so the broker's stamps must be later than that.
     """
 
     target_ms: int = 50

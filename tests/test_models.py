@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatehouse.functions.clock import HOUR, MINUTE, day_of
-from gatehouse.operators import forecasts, habits
+from gatehouse.operators import anomalies, forecasts, missed_exits, shift_patterns
 from gatehouse.operators.access import anti_passback
 from gatehouse.operators.period import Period
 from gatehouse.operators.swipes import entry_days, valid_swipes
@@ -115,7 +115,7 @@ def test_shift_patterns_are_tight_settled_clusters(spark, data_dir):
 def test_shift_patterns_do_not_depend_on_row_order(spark, awkward_dir):
     tables = Tables(spark, awkward_dir)
     valid = valid_swipes(tables.swipes, tables.employees, "employee_id", "ts", "direction")
-    one, other = (habits.shift_patterns(rows) for rows in (valid, valid.repartition(5).orderBy(F.desc("ts"))))
+    one, other = map(shift_patterns.shift_patterns, (valid, valid.repartition(5).orderBy(F.desc("ts"))))
     assert mapping(one, "employee_id", "cluster_no") == mapping(other, "employee_id", "cluster_no")
 
 
@@ -123,7 +123,7 @@ def test_shift_patterns_do_not_depend_on_row_order(spark, awkward_dir):
 def test_there_are_as_many_patterns_as_distinct_profiles_up_to_four(spark, sizes):
     crews = [(f"P{crew}-{member}", f"0{crew}:00") for crew, size in enumerate(sizes) for member in range(size)]
     swipes = [row for name, start in crews for row in working_days(name, range(1, 6), start)]
-    patterns = habits.shift_patterns(frame(spark, "swipes", swipes))
+    patterns = shift_patterns.shift_patterns(frame(spark, "swipes", swipes))
     assert tuples(patterns.select("cluster_no", "distance").distinct()) == [(number, 0) for number in range(len(sizes))]
 
 
@@ -138,7 +138,7 @@ def test_hidden_exits_are_estimated_far_better_than_by_one_typical_stay(spark, s
     remaining = tables.swipes.where(~F.col("event_id").isin(hidden["exit_id"]))
 
     truth = dict(zip(hidden["event_id"], hidden["stay"], strict=True))
-    estimates = mapping(habits.missed_exit_estimates(remaining, tables.employees), "in_event_id", "estimated_us")
+    estimates = mapping(missed_exits.missed_exit_estimates(remaining, tables.employees), "in_event_id", "estimated_us")
     errors = [abs(estimates[entry] - stay) for entry, stay in truth.items()]
     typical = median(truth.values())
     assert median(errors) < 15 * MINUTE
@@ -150,7 +150,7 @@ def test_a_missed_exit_is_estimated_from_habit_and_a_double_tap_is_none(strained
     swipes += [swipe(-1, "A", "4 08:00", "IN"), swipe(-2, "A", "5 07:59", "IN"), swipe(-3, "B", "1 23:00", "IN")]
     swipes += [swipe(-4, "C", "2 08:30", "IN"), swipe(-5, "A", "6 08:00", "IN")]
     employees = frame(strained, "employees", roster("A", "B", "C"))
-    estimates = habits.missed_exit_estimates(frame(strained, "swipes", swipes), employees)
+    estimates = missed_exits.missed_exit_estimates(frame(strained, "swipes", swipes), employees)
     assert tuples(estimates, "in_event_id", "estimated_out_ts", "excess_us", "basis") == [
         (-4, at("2 16:30"), 0, "EVERYONE"),
         (-3, at("1 23:00"), 105 * HOUR, "NONE"),
@@ -165,7 +165,7 @@ def test_planted_misuse_gets_the_top_scores_for_the_right_reasons(spark):
     swipes += working_days("HOUR", [20], "03:00") + working_days("GATE", [20], gate_id="VAULT")
     swipes += working_days("LENGTH", [20], hours=0.5) + working_days("VIOLATION", [20] * 4)
     employees = frame(spark, "employees", roster(*people, "NIGHT", unit_id=None))
-    scores = habits.anomaly_scores(anti_passback(frame(spark, "swipes", swipes), employees))
+    scores = anomalies.anomaly_scores(anti_passback(frame(spark, "swipes", swipes), employees))
 
     days = sorted(records(scores), key=lambda day: -day["score"])
     assert {(day["employee_id"], day["work_date"].day, day["main_reason"]) for day in days[:4]} == {
