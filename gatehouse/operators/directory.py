@@ -19,7 +19,7 @@ SEARCH_COLUMNS = ("username", "email", "first_name", "last_name")
 NEWEST_FIRST = ("-date_joined",)
 PAGE_SIZE = 100
 
-_DEEPEST_TOP_K = 10_000
+_DEEPEST_TOP_K = 1_000
 
 
 @dataclass(frozen=True)

@@ -12,8 +12,10 @@ from gatehouse.functions.clock import DAY, QUARTER_HOUR, SECOND, day_of, elapsed
 from gatehouse.functions.columns import or_zero, sums
 from gatehouse.operators.period import Period
 from gatehouse.operators.sessions import sessions
+from gatehouse.operators.skew import attach
 from gatehouse.operators.swipes import is_entry
 from gatehouse.operators.timeline import Following, Previous, Timeline
+from gatehouse.sources.scratch import materialize
 
 
 def traffic_windows(valid: DataFrame, by: Sequence[str] = (), width: int = QUARTER_HOUR) -> DataFrame:
@@ -87,10 +89,12 @@ def gate_flows(visits: DataFrame) -> DataFrame:
     closed = visits.where(F.col("out_ts").isNotNull())
     personal = closed.groupBy("employee_id", *route).agg(F.count("*").alias("visits"), *sums("duration_us"))
     seconds = F.sum(F.col("duration_us").cast("decimal(28, 0)")).cast("double") / SECOND
-    flows = personal.groupBy(*route).agg(
-        *sums("visits"), F.count("*").alias("people"), (seconds / F.sum("visits")).alias("mean_duration_s")
-    )
-    return flows.withColumn("entry_share", F.col("visits") / F.sum("visits").over(W.partitionBy("in_gate_id")))
+    measures = [*sums("visits"), F.count("*").alias("people"), (seconds / F.sum("visits")).alias("mean_duration_s")]
+    flows = materialize(personal.groupBy(*route).agg(*measures), "flows")
+    # Not a window: a main entrance has a flow to every gate there is.
+    entered = flows.groupBy("in_gate_id").agg(F.sum("visits").alias("entered"))
+    share = (F.col("visits") / F.col("entered")).alias("entry_share")
+    return attach(flows, entered, ["in_gate_id"]).select(*flows.columns, share)
 
 
 def repeated_taps(deliveries: DataFrame, gap: int, min_taps: int) -> DataFrame:

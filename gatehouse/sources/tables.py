@@ -35,12 +35,25 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 class Tables:
-    """The input tables of a job as attributes: `tables.swipes`, `tables.employees` and the rest of `SCHEMAS`.
+    """The input tables of a job as attributes, each opened and checked against its schema when first used.
 
     A table comes from the first of `folders` that holds it, either as `<name>.parquet` or as a versioned table
     `<name>` that a job published. `Tables(spark, target, source)` thus runs a job on the output of an earlier one.
     """
 
+    swipes: DataFrame
+    swipe_backlog: DataFrame
+    employees: DataFrame
+    org_units: DataFrame
+    auth_users: DataFrame
+    auth_groups: DataFrame
+    auth_permissions: DataFrame
+    user_groups: DataFrame
+    user_permissions: DataFrame
+    login_log: DataFrame
+    baseline_files: DataFrame
+    admin_changes: DataFrame
+
     def __init__(self, spark: SparkSession, *folders: str) -> None:
         self.spark = spark
         self.folders = [str(folder).rstrip("/") for folder in folders]

@@ -2,7 +2,8 @@
 
 The stream must come in the broker's order (`queued_at`). A swipe is *timely* if its own clock is within the tolerance
 of the broker's. Once the broker's clock has passed `T`, no timely swipe older than `T` minus the tolerance can follow,
-so everything before that *mark* is released and the rest is held back for the next micro-batch.
+so everything before that *mark* is released and the rest is held back for the next micro-batch. Only swipes, of
+anyone, move the mark; the wall clock plays no part, so a replay gives the same result.
 
 State is kept in tables and released swipes go through the batch operators. Keyed state would pass all swipes of a
 shared badge through one task and hold them in one state row; this way they are sliced like any hot key.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 from random import Random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -15,7 +16,7 @@ from gatehouse.session import temporary_settings
 from gatehouse.sources.feeds import broker_messages
 from gatehouse.sources.increments import EventLog, IncrementalTable, KeyedTable
 from gatehouse.sources.schemas import SCHEMAS
-from gatehouse.sources.scratch import materialize, short_lived_scratch
+from gatehouse.sources.scratch import materialize, scratch_folder, short_lived_scratch
 from gatehouse.sources.snapshots import read_snapshot, write_snapshot
 from gatehouse.sources.tables import SchemaMismatch, Tables, read_table
 from tests.support.rows import frame, mapping, roster, tuples
@@ -107,6 +108,12 @@ def test_scratch_tables_lie_in_the_configured_folder_and_short_lived_ones_go(spa
     assert [folder.name.partition("-")[0] for folder in (tmp_path / "gatehouse").iterdir()] == ["lasting"]
 
 
+def test_a_cluster_without_a_shared_folder_is_refused_a_local_one():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "anything")
+
+
 def test_kafka_records_become_backlog_messages(spark):
     records = spark.sql(
         """SELECT binary(key) AS key, binary('{}') AS value, partition, offset, timestamp_micros(1) AS timestamp
