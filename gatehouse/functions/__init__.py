@@ -1 +1 @@
-"""Column expressions shared by the operators. All of them run in the JVM."""
+"""Column expressions and small table helpers shared by the operators. All of them run in the JVM."""

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.functions.columns import all_of, is_true, or_zero
+from gatehouse.functions.rows import pick_per_key
 from gatehouse.functions.text import matches_search
-from gatehouse.operators.changes import FLAGS, pick_per_key
+from gatehouse.operators.changes import FLAGS
 from gatehouse.operators.ranking import numbered, top
 from gatehouse.sources.schemas import ACCOUNT_COLUMNS
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gatehouse.functions.clock import HOUR, MINUTE, QUARTER_HOUR, cell_of, day_of, elapsed, floor_time
 from gatehouse.functions.columns import sums
 from gatehouse.operators.skew import lookup
-from gatehouse.operators.swipes import count_copies, validate_swipes
+from gatehouse.operators.swipes import count_copies, dedupe_swipes, validate_swipes
 from gatehouse.sources.scratch import materialize
 
 
@@ -77,13 +77,10 @@ def door_latency(swipes: DataFrame, target_ms: int = 50, width: int = QUARTER_HO
 
     The percentile is read from a histogram with a row per distinct latency, so the swipes are never sorted.
     """
-    answers = swipes.where(F.col("latency_ms").isNotNull()).select(
-        "event_id", floor_time("queued_at", width).alias("window_start"), "latency_ms"
-    )
     same_window = W.partitionBy("window_start")
     histogram = (
-        answers.distinct()
-        .groupBy("window_start", "latency_ms")
+        dedupe_swipes(swipes.where(F.col("latency_ms").isNotNull()))
+        .groupBy(floor_time("queued_at", width).alias("window_start"), "latency_ms")
         .agg(F.count("*").alias("answers"))
         .withColumn("no_slower", F.sum("answers").over(same_window.orderBy("latency_ms")))
         .withColumn("measured", F.sum("answers").over(same_window))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.functions.clock import HOUR, MINUTE, cell_of, floor_time, shifted
 from gatehouse.functions.columns import evaluated_once, is_true, sums
+from gatehouse.functions.rows import drop_copies
 from gatehouse.functions.strict_json import as_string, as_text, is_other_json, with_object
 from gatehouse.functions.text import strip
 from gatehouse.operators.directory import accounts_by_badge
@@ -59,20 +60,16 @@ def classify_logins(parsed: DataFrame, users: DataFrame) -> DataFrame:
     """
     active = accounts_by_badge(users.where("is_active"), "is_staff", "is_active")
     accepted = F.col("error").isNull() & F.col("credential_ok") & F.col("is_active")
-    return (
-        lookup(parsed, active, ["employee_id"], "left")
-        .select(
-            "request_id",
-            "ts",
-            "employee_id",
-            "terminal",
-            "is_attempt",
-            F.coalesce("error", F.when(accepted, "OK").otherwise("REJECTED")).alias("outcome"),
-            F.when(accepted, F.col("is_staff")).alias("is_staff"),
-        )
-        .distinct()
-        .withColumn("status", _by_outcome(STATUS))
+    answered = lookup(parsed, active, ["employee_id"], "left").select(
+        "request_id",
+        "ts",
+        "employee_id",
+        "terminal",
+        "is_attempt",
+        F.coalesce("error", F.when(accepted, "OK").otherwise("REJECTED")).alias("outcome"),
+        F.when(accepted, F.col("is_staff")).alias("is_staff"),
     )
+    return drop_copies(answered, "request_id").withColumn("status", _by_outcome(STATUS))
 
 
 def login_response() -> Column:

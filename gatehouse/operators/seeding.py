@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from gatehouse.functions.clock import instant
 from gatehouse.functions.columns import is_true
+from gatehouse.functions.rows import pick_per_key
 from gatehouse.functions.strict_json import as_flag, as_object, as_string, as_strings, is_other_json, with_object
 from gatehouse.functions.text import strip
-from gatehouse.operators.changes import pick_per_key
 from gatehouse.operators.ranking import numbered
 
 _ADMIN_FIELDS = ("username", "email", "is_staff", "is_superuser")

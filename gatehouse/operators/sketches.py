@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gatehouse.functions.clock import day_of, elapsed
 from gatehouse.functions.columns import sums
 from gatehouse.operators.hierarchy import roll_up
+from gatehouse.operators.swipes import dedupe_swipes
 
 _HLL_BITS = 14  # standard error 0.8%
 _KLL_SIZE = 800  # rank error about 0.35%
@@ -50,8 +51,7 @@ def visit_quantiles(visits: DataFrame, tree: DataFrame) -> DataFrame:
 
 def delivery_lag(swipes: DataFrame) -> DataFrame:
     """Per gate: timed events, and estimates `p50_us`, `p95_us` and `p99_us` of their delay in reaching the broker."""
-    timed = swipes.where(F.col("ts").isNotNull())
-    events = timed.select("event_id", "gate_id", elapsed("ts", "queued_at").alias("lag")).distinct()
+    events = dedupe_swipes(swipes.where(F.col("ts").isNotNull())).withColumn("lag", elapsed("ts", "queued_at"))
     gates = events.groupBy("gate_id").agg(
         F.count("*").alias("event_count"),
         F.percentile_approx("lag", [0.5, 0.95, 0.99], _PERCENTILE_ACCURACY).alias("lags"),

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.functions.clock import day_of
+from gatehouse.functions.rows import drop_copies
 from gatehouse.operators.period import Period
 from gatehouse.operators.skew import lookup
 from gatehouse.operators.timeline import Timeline
@@ -40,7 +41,7 @@ def dedupe_swipes(swipes: DataFrame, horizon: str | None = None) -> DataFrame:
     old its `ts` is, and a copy is dropped however late it comes. Only a *first* delivery must keep to the horizon.
     """
     if not swipes.isStreaming:
-        return swipes.distinct()
+        return drop_copies(swipes, "event_id")
     if horizon is None:
         return swipes.dropDuplicates(["event_id"])
     return swipes.withWatermark("queued_at", horizon).dropDuplicates(["event_id", "queued_at"])
@@ -79,9 +80,9 @@ def valid_deliveries(swipes: DataFrame, employees: DataFrame) -> DataFrame:
     return lookup(swipes, badges, ["employee_id"], "left_semi").where(is_well_formed())
 
 
-def valid_swipes(swipes: DataFrame, employees: DataFrame, *columns: str) -> DataFrame:
-    """`event_id` and `columns` of every valid swipe, once. Only those columns are shuffled."""
-    return valid_deliveries(swipes, employees).select("event_id", *columns).distinct()
+def valid_swipes(swipes: DataFrame, employees: DataFrame) -> DataFrame:
+    """Every valid swipe once, for work that needs no order."""
+    return dedupe_swipes(valid_deliveries(swipes, employees))
 
 
 def badge_timeline(swipes: DataFrame, employees: DataFrame | None, clock: str = "ts") -> Timeline:
@@ -95,10 +96,7 @@ def badge_timeline(swipes: DataFrame, employees: DataFrame | None, clock: str =
 
 def swipe_period(swipes: DataFrame, employees: DataFrame, zone: str = "UTC") -> Period:
     """The days from the first to the last valid swipe."""
-    badges = swipes.where(is_well_formed()).groupBy("employee_id")
-    spans = badges.agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-    on_roster = spans.join(employees, "employee_id", "left_semi")
-    return Period.spanning(on_roster, day_of("first_ts", zone), day_of("last_ts", zone))
+    return Period.spanning(valid_deliveries(swipes, employees), day_of("ts", zone))
 
 
 def entry_days(swipes: DataFrame, employees: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from gatehouse.functions.columns import or_zero
+from gatehouse.functions.rows import drop_copies
 from gatehouse.operators.skew import SLICE, Slicing, attach
 
 
@@ -136,7 +137,7 @@ class Timeline:
         partition, order = self.slicing.partition, self.slicing.order
         window = W.partitionBy(*partition).orderBy(*order)
         # A flood of copies is collapsed on the map side, before it can meet in one task.
-        rows = self.rows.distinct() if self.slicing.flooded else self.rows
+        rows = drop_copies(self.rows, *partition, *order) if self.slicing.flooded else self.rows
         # Without this, rows already partitioned by the key alone would stay so, and the slices would not spread.
         rows = rows.repartition(*partition)
         if self.drops_copies:
@@ -158,7 +159,7 @@ class Timeline:
         values = [step.value.alias(name) for name, step in steps.items()]
         hot = self.rows.where(F.col(SLICE) > 0).select(*partition, *order, *values)
         if self.drops_copies and any(step.counts_rows for step in steps.values()):
-            hot = hot.distinct()
+            hot = drop_copies(hot, *order, *partition)
         summaries = [step.summary(name, F.struct(*order)).alias(name) for name, step in steps.items()]
         slices = W.partitionBy(*self.slicing.keys).orderBy(SLICE)
         carried = F.struct(*[step.across(name, slices).alias(name) for name, step in steps.items()])

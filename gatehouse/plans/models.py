@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatehouse.operators import anomalies, forecasts, missed_exits, shift_patterns
 from gatehouse.operators.access import anti_passback
-from gatehouse.operators.swipes import entry_days, swipe_period, valid_swipes
+from gatehouse.operators.swipes import entry_days, is_entry, swipe_period, valid_swipes
 from gatehouse.sources.tables import Tables
 
 HELD_OUT_DAYS = 7
@@ -15,15 +15,14 @@ HELD_OUT_DAYS = 7
 def shift_pattern_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of four shift patterns each employee works, learned from their entry times, as no rota is recorded."""
     tables = Tables(spark, data_dir)
-    valid = valid_swipes(tables.swipes, tables.employees, "employee_id", "ts", "direction")
-    return shift_patterns.shift_patterns(valid)
+    return shift_patterns.shift_patterns(valid_swipes(tables.swipes.where(is_entry()), tables.employees))
 
 
 def gate_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A week of hourly traffic per gate, to scale the door service ahead of shift changes."""
     tables = Tables(spark, data_dir)
     training, target = swipe_period(tables.swipes, tables.employees).split_off(HELD_OUT_DAYS)
-    valid = valid_swipes(tables.swipes, tables.employees, "gate_id", "ts")
+    valid = valid_swipes(tables.swipes, tables.employees)
     return forecasts.gate_traffic_forecast(valid, training, target)
 
 

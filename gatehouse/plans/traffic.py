@@ -15,7 +15,7 @@ from gatehouse.sources.tables import Tables
 def gate_traffic_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three busiest quarter hours of each gate on each day, to size doors for shift changes."""
     tables = Tables(spark, data_dir)
-    valid = valid_swipes(tables.swipes, tables.employees, "gate_id", "ts", "direction")
+    valid = valid_swipes(tables.swipes, tables.employees)
     peaks = traffic.traffic_peaks(traffic.traffic_windows(valid, ["gate_id"]), ["gate_id"])
     return peaks.select("gate_id", "window_start", "day_rank", "entries", "exits", "day_share")
 
@@ -34,7 +34,7 @@ FROM counts WINDOW d AS (PARTITION BY gate_id, window_start::DATE) QUALIFY day_r
 def weekly_traffic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heat map of door traffic by weekday and quarter hour, which shows recurring shift changes."""
     tables = Tables(spark, data_dir)
-    windows = traffic.traffic_windows(valid_swipes(tables.swipes, tables.employees, "ts", "direction"))
+    windows = traffic.traffic_windows(valid_swipes(tables.swipes, tables.employees))
     return traffic.weekly_profile(windows, swipe_period(tables.swipes, tables.employees))
 
 
@@ -79,5 +79,5 @@ FROM marks LEFT JOIN visits ON in_ts <= at_ts AND at_ts < coalesce(out_ts, 'infi
 def approx_rolling_gate_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every gate and day, an estimate of how many different people used it in the last seven days."""
     tables = Tables(spark, data_dir)
-    valid = valid_swipes(tables.swipes, tables.employees, "gate_id", "ts", "employee_id")
+    valid = valid_swipes(tables.swipes, tables.employees)
     return rolling_gate_users(valid, days=7).withColumnRenamed("people", "people_7d")

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from gatehouse.functions.clock import Span
 from gatehouse.functions.columns import sums
+from gatehouse.functions.rows import drop_copies
 from gatehouse.sources import commits
 
 _NUMBER, _REMOVED = "_increment", "_removed"
@@ -73,8 +74,8 @@ class EventLog(IncrementalTable):
         A copy has the clock of its original, so only earlier rows within `span` are consulted. This is exact in any
         arrival order, which a watermark is not, and costs nothing for history that the new rows do not reach.
         """
-        unique = rows.select(*self.schema.names).distinct()
-        return self.add(unique.join(self.during(span, before=number), list(key), "left_anti"), number, span)
+        unseen = drop_copies(rows, *key).join(self.during(span, before=number), list(key), "left_anti")
+        return self.add(unseen, number, span)
 
 
 class KeyedTable:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gatehouse.operators.changes import FLAGS, account_changes, pick_per_key
+from gatehouse.functions.rows import pick_per_key
+from gatehouse.operators.changes import FLAGS, account_changes
 from gatehouse.sources.increments import KeyedTable
 from gatehouse.streaming.base import LiveJob
 

@@ -67,7 +67,7 @@ def test_the_gate_forecast_beats_repeating_last_week(spark, data_dir):
 
 def test_the_gate_forecast_does_not_look_at_the_days_it_predicts(spark, awkward_dir):
     tables = Tables(spark, awkward_dir)
-    valid = valid_swipes(tables.swipes, tables.employees, "gate_id", "ts")
+    valid = valid_swipes(tables.swipes, tables.employees)
     seeing, blind = (
         [row[2] for row in tuples(forecasts.gate_traffic_forecast(rows, TRAINING, TARGET).drop("actual"))]
         for rows in (valid, valid.where(TRAINING.holds(day_of("ts"))))
@@ -114,7 +114,7 @@ def test_shift_patterns_are_tight_settled_clusters(spark, data_dir):
 
 def test_shift_patterns_do_not_depend_on_row_order(spark, awkward_dir):
     tables = Tables(spark, awkward_dir)
-    valid = valid_swipes(tables.swipes, tables.employees, "employee_id", "ts", "direction")
+    valid = valid_swipes(tables.swipes, tables.employees)
     one, other = map(shift_patterns.shift_patterns, (valid, valid.repartition(5).orderBy(F.desc("ts"))))
     assert mapping(one, "employee_id", "cluster_no") == mapping(other, "employee_id", "cluster_no")
 

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from gatehouse.plans import access, attendance, directory, security
+from gatehouse.plans import access, attendance, directory, feed, security
 
 
 @pytest.fixture
@@ -36,6 +36,12 @@ def test_with_hot_keys_and_a_huge_roster_the_log_is_still_shuffled_once(strained
     assert ["_slice" in columns for columns in shuffled_columns(plan) if "direction" in columns] == [True]
 
 
+def test_copies_are_dropped_before_the_shuffle_too_and_unused_columns_are_not_read(spark, sample_dir, explain):
+    plan = explain(feed.door_latency_target(spark, sample_dir))
+    assert "row_number(), 1, Partial" in plan
+    assert "ReadSchema: struct<event_id:bigint,queued_at:timestamp,latency_ms:int>" in plan
+
+
 def test_presence_reduces_swipes_before_the_shuffle_and_skips_later_ones(spark, sample_dir, explain):
     plan = explain(access.presence_snapshot(spark, sample_dir))
     assert "partial_max" in plan
