@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from gatehouse.concurrency import together
 from gatehouse.operators.access import pair_visits
 from gatehouse.operators.attendance import attendance_totals, daily_attendance, hierarchy_report
-from gatehouse.operators.backlog import missing_events
+from gatehouse.operators.backlog import missing_events, parse_messages
 from gatehouse.operators.corrections import day_corrections, merge_corrections
 from gatehouse.operators.hierarchy import resolve_tree, scope_to_managers
 from gatehouse.operators.period import Period
 from gatehouse.operators.skew import narrow
-from gatehouse.operators.swipes import is_well_formed, rejected_swipes, swipe_period
+from gatehouse.operators.swipes import rejected_swipes, swipe_period
 from gatehouse.sources.scratch import materialize
 from gatehouse.sources.snapshots import read_snapshot, snapshot_path, write_snapshot
 from gatehouse.sources.tables import Tables
@@ -69,11 +69,12 @@ def manager_view(spark: SparkSession, target: str, manager_id: str) -> DataFrame
 def correct_attendance(tables: Tables, target: str, zone: str = "UTC") -> DataFrame:
     """Bring `daily_attendance` in line with the events that an outage replay recovers, and return what changed.
 
-    If `target` has no such table yet, it is first built from the log as stored. An existing one must cover that whole
-    log in the same `zone`. Only employees with a recovered swipe are recomputed, over all their days, because one swipe
-    can reshape visits far from the outage. The changes are published as `attendance_corrections`.
+    The log may be the one from before the replay or after it. If `target` has no such table yet, it is first built
+    from that log; an existing one must cover all days, in the same `zone`. Only employees named in the broker's buffer
+    are recomputed, but over all their days, because one swipe can reshape visits far from the outage. The changes are
+    published as `attendance_corrections`.
     """
-    spark, swipes, employees = tables.spark, tables.swipes, tables.employees
+    spark, swipes, backlog, employees = tables.spark, tables.swipes, tables.swipe_backlog, tables.employees
     table = f"{target}/daily_attendance"
 
     def stored_days() -> DataFrame:
@@ -82,8 +83,12 @@ def correct_attendance(tables: Tables, target: str, zone: str = "UTC") -> DataFr
         return write_snapshot(daily_attendance(pair_visits(swipes, employees), zone), table)
 
     def recomputed_days() -> tuple[DataFrame, DataFrame]:
-        recovered = materialize(missing_events(swipes, tables.swipe_backlog).where(is_well_formed()), "recovered")
-        affected = materialize(employees.join(recovered.select("employee_id").distinct(), "employee_id"), "affected")
+        named = parse_messages(backlog).select("employee_id").distinct()
+        recovered, affected = together(
+            spark,
+            lambda: materialize(missing_events(swipes, backlog), "recovered"),
+            lambda: materialize(employees.join(named, "employee_id"), "affected"),
+        )
         replayed = narrow(swipes, affected.select("employee_id")).unionByName(recovered)
         return affected, daily_attendance(pair_visits(replayed, affected), zone)
 

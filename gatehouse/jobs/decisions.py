@@ -61,7 +61,8 @@ class ScheduledDecisions:
     def run(self, tables: Tables, run_no: int, start: datetime | None, end: datetime | None) -> DataFrame:
         """Decide the swipes with `ts` in [`start`, `end`) and return the new state. A repeated run changes nothing.
 
-        Runs count from 1, and each must begin where the one before ended.
+        Runs count from 1, and each must begin where the one before ended. Leave time for late swipes before a run:
+        one that arrives after its run is decided only by `decide_access`.
         """
         if (self.states.last_number(before=run_no) or 0) != run_no - 1:
             raise ValueError(f"Run {run_no} needs the state of run {run_no - 1}")

@@ -1,6 +1,7 @@
 """Jobs that list, publish and change the account directory.
 
 Changed tables are published under their input names, so `Tables(spark, target, source)` reads the new directory.
+To apply one batch of edits in full, run the membership edits first, so that deletions also take the new links.
 """
 
 from __future__ import annotations

@@ -14,7 +14,7 @@ from gatehouse.operators.access import anti_passback, pair_visits
 from gatehouse.operators.attendance import daily_attendance
 from gatehouse.operators.period import Period
 from gatehouse.plans.access import AUDIT_TRAIL_SQL
-from gatehouse.plans.attendance import LOCAL_ATTENDANCE_SQL, SITE_ZONE
+from gatehouse.plans.attendance import ATTENDANCE_CORRECTIONS_SQL, LOCAL_ATTENDANCE_SQL, SITE_ZONE
 from gatehouse.plans.feed import REJECTED_SWIPES_SQL
 from gatehouse.plans.organisation import ATTENDANCE_REPORT_SQL, MANAGER_VIEWS_SQL
 from gatehouse.sources.snapshots import read_snapshot, snapshot_path
@@ -96,6 +96,13 @@ def test_corrected_attendance_equals_a_rebuild_and_correcting_again_changes_noth
     assert tuples(published("daily_attendance")) == tuples(published("daily_attendance", 2))
 
 
+def test_attendance_can_also_be_corrected_from_the_replayed_log(tables, awkward_dir, target):
+    attendance.report_attendance(tables, target)
+    swipe_log.replay_outage(tables, target)
+    corrections = attendance.correct_attendance(on_output(tables, target), target)
+    assert assert_matches_sql(corrections, awkward_dir, ATTENDANCE_CORRECTIONS_SQL) > 0
+
+
 def test_replaying_onto_the_replayed_log_adds_nothing(tables, target, published):
     once = swipe_log.replay_outage(tables, target)
     twice = swipe_log.replay_outage(on_output(tables, target), target)

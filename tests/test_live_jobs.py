@@ -28,6 +28,7 @@ from gatehouse.streaming.ingest import CleanFeed, SwipeIngest
 from gatehouse.streaming.logins import EntryLoginMatches, LoginOutcomes
 from gatehouse.streaming.traffic import GateSurges, RepeatedTaps, ShiftTraffic
 from tests.support.compare import assert_matches_sql, run_sql
+from tests.support.parallel import run_selected_cases
 from tests.support.rows import arrow_table, at, frame, mapping, roster, swipe, tuples
 
 PARTS = 4
@@ -93,27 +94,43 @@ def split(folder, name, in_broker_order):
     return [rows[len(rows) * part // PARTS : len(rows) * (part + 1) // PARTS] for part in range(PARTS)]
 
 
-@pytest.mark.parametrize("kind", JOBS, ids=lambda kind: kind.__name__)
-def test_the_result_survives_disorder_restarts_and_a_repeated_batch(spark, awkward_dir, landing, tmp_path, kind):
-    followed, consulted, sql = JOBS[kind]
-    tables, progress = Tables(spark, awkward_dir), tmp_path / "progress"
-    parts = {name: split(awkward_dir, name, kind in NEED_BROKER_ORDER) for name in followed}
+def run_roughly(spark, source, folder, kind):
+    """Run a job over the tables of `source` in two starts of two batches each, and return it."""
+    followed, consulted, _ = JOBS[kind]
+    tables, landing, progress = Tables(spark, source), Landing(spark, folder / "landing"), folder / "progress"
+    parts = {name: split(source, name, kind in NEED_BROKER_ORDER) for name in followed}
 
     def restart(*arrived):
         for name in followed:
             for part in arrived:
                 landing.deliver(name, parts[name][part])
-        job = kind(spark, str(tmp_path / "target"), str(progress))
+        job = kind(spark, str(folder / "target"), str(progress))
         job.start(*map(landing.stream, followed), *[getattr(tables, name) for name in consulted]).awaitTermination()
         return job
 
     restart(0, 1)
     # As after a crash between storing the second batch and recording it as done.
     for record in ("1", ".1.crc"):
-        (progress / "commits" / record).unlink(missing_ok=True)
+        (progress / "commits" / record).unlink(missing_ok=record != "1")
     job = restart(2, 3)
     if isinstance(job, InOrderJob):
         job.close()
+    return job
+
+
+@pytest.fixture(scope="module")
+def roughly_run(request, spark, awkward_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("live")
+
+    def run(kind):
+        return run_roughly(spark, awkward_dir, folder / kind.__name__, kind)
+
+    return run_selected_cases(request, "kind", run)
+
+
+@pytest.mark.parametrize("kind", JOBS, ids=lambda kind: kind.__name__)
+def test_the_result_survives_disorder_restarts_and_a_repeated_batch(roughly_run, awkward_dir, kind):
+    job, sql = roughly_run[kind].result(), JOBS[kind][-1]
     assert assert_matches_sql(job.result().select(*run_sql(awkward_dir, sql).column_names), awkward_dir, sql) > 0
     if isinstance(job, CleanFeed):
         assert_matches_sql(job.quarantine().drop("queued_at"), awkward_dir, REJECTED_SWIPES_SQL)
