@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 from gatehouse.functions.clock import Span
 from gatehouse.sources import files
 
+# By default Spark skips files dated a week before the newest, such as those restored after an outage.
+_ANY_FILE_AGE = "36500d"
+
 
 def stream_table(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """Follow a folder in which Parquet files arrive, or read one such file, with a declared schema.
@@ -23,7 +26,7 @@ def stream_table(spark: SparkSession, path: str, schema: StructType, **options:
         # The file source takes a folder or a pattern, so a single file is given as a pattern that only it matches.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+    return spark.readStream.schema(schema).option("maxFileAge", _ANY_FILE_AGE).options(**options).parquet(path)
 
 
 def broker_messages(records: DataFrame) -> DataFrame:

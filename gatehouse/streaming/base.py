@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gatehouse.session import SQL_DEFAULTS, temporary_settings, unconfigured
+from gatehouse.sources import files
 from gatehouse.sources.scratch import Materializer, short_lived_scratch
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -51,12 +52,20 @@ class LiveJob(ABC):
         return f"{self.target}/state/{type(self).__name__}/{name}"
 
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
+        progress, marker = self.checkpoint or self._own("progress"), self._own("started")
+        ran_before = files.exists(self.spark, marker)
+        # With new progress, batches would count from 0 again and be skipped as already stored.
+        if ran_before and not files.child_names(self.spark, progress):
+            raise RuntimeError(f"The job in {self.target} has run before, but its progress is not in {progress}")
+
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = writer.option("checkpointLocation", self.checkpoint or self._own("progress")).trigger(**trigger)
         sized = {"spark.sql.shuffle.partitions": str(self.partitions)} if self.partitions else {}
         # A query copies the session's settings as it starts, so they need not outlast this call.
         with _STARTING, temporary_settings(self.spark, unconfigured(self.spark, _STREAM_DEFAULTS) | sized):
-            return writer.start()
+            query = writer.option("checkpointLocation", progress).trigger(**trigger).start()
+        if not ran_before:
+            files.touch(self.spark, marker)
+        return query
 
     def _each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int, Materializer], None]) -> StreamingQuery:
         """Call `handle` with every micro-batch, its number, and a way to keep scratch tables while it lasts."""

@@ -58,12 +58,12 @@ class Landing:
     def __init__(self, spark, folder: Path):
         self.tables, self.folder, self.numbers = Tables(spark, str(folder)), folder, count()
 
-    def deliver(self, name, rows):
+    def deliver(self, name, rows, age_days=0):
         number = next(self.numbers)
         file = self.folder / f"{name}.parquet" / f"{number}.parquet"
         file.parent.mkdir(parents=True, exist_ok=True)
         pq.write_table(arrow_table(name, rows), file)
-        os.utime(file, (time.time() + number,) * 2)
+        os.utime(file, (time.time() + number - age_days * 86_400,) * 2)
 
     def stream(self, name):
         return self.tables.stream(name, maxFilesPerTrigger="1")
@@ -196,6 +196,20 @@ def test_a_late_swipe_unites_two_runs_of_taps(spark, feed, target):
     assert mapping(feed(job, *taps("03:30")), "first_ts", "taps") == {at("1 08:00"): 10}
 
 
+def test_a_file_that_arrives_with_an_old_date_is_still_ingested(spark, landing, target):
+    job = SwipeIngest(spark, target)
+    for message_id, age_days in [(1, 0), (2, 30)]:
+        landing.deliver("swipe_backlog", [{"message_id": message_id, "queued_at": at("1 08:00")}], age_days)
+        job.start(landing.stream("swipe_backlog")).awaitTermination()
+    assert tuples(job.result(), "message_id", "parsed") == [(1, False), (2, False)]
+
+
+def test_a_job_refuses_to_go_on_without_its_progress(spark, feed, target, tmp_path):
+    feed(CleanFeed(spark, target), swipe(1, "A", "1 08:00", "IN"))
+    with pytest.raises(RuntimeError, match="has run before"):
+        feed(CleanFeed(spark, target, checkpoint=str(tmp_path / "elsewhere")), swipe(2, "A", "1 09:00", "OUT"))
+
+
 def test_a_job_with_an_interval_keeps_running_until_stopped(spark, landing, target):
     job = LivePresence(spark, target, every="100 milliseconds")
     landing.deliver("swipes", [swipe(1, "A", "1 08:00", "IN")])
