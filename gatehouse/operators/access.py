@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from gatehouse.functions.clock import elapsed, instant
 from gatehouse.functions.columns import is_true
-from gatehouse.operators.swipes import badge_timeline, is_entry, is_well_formed
-from gatehouse.operators.timeline import Following, Previous
+from gatehouse.operators.swipes import badge_timeline, is_entry, is_well_formed, scan_and_validate
+from gatehouse.operators.timeline import Following, Previous, Step
 
 GRANTED, DENIED_PASSBACK, UNMATCHED_EXIT = "GRANTED", "DENIED_PASSBACK", "UNMATCHED_EXIT"
 
@@ -37,6 +37,13 @@ def anti_passback(
     return ordered.withColumn("decision", decision(was_inside)).drop("was_inside", "began_inside")
 
 
+def decide_or_reject(swipes: DataFrame, employees: DataFrame, **steps: Step) -> DataFrame:
+    """Every event once, with either its `decision` or a `reject_reason`. See `scan_and_validate` for `steps`."""
+    checked = scan_and_validate(swipes, employees, was_inside=Previous(F.when(is_well_formed(), is_entry())), **steps)
+    answer = F.when(F.col("reject_reason").isNull(), decision(F.col("was_inside")))
+    return checked.withColumn("decision", answer).drop("was_inside")
+
+
 def decision(was_inside: Column) -> Column:
     """The door's answer to a swipe. An exit from outside is let through, but marked."""
     changes_side = is_entry() != is_true(was_inside)
@@ -61,7 +68,7 @@ def pair_visits(swipes: DataFrame, employees: DataFrame | None) -> DataFrame:
     """
     is_exit = ~is_entry()
     # Copies need no removal: that of an entry finds the person inside, and that of an exit is never the next one.
-    ordered = badge_timeline(swipes, employees).scan(
+    ordered = badge_timeline(swipes, employees).regardless_of_copies().scan(
         was_inside=Previous(is_entry()),
         out_event_id=Following(F.when(is_exit, F.col("event_id"))),
         out_ts=Following(F.when(is_exit, F.col("ts"))),

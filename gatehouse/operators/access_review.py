@@ -11,7 +11,7 @@ from gatehouse.functions.clock import MINUTE, cell_of, instant, shifted
 from gatehouse.functions.columns import is_true
 from gatehouse.operators.changes import account_changes
 from gatehouse.operators.directory import accounts_by_badge
-from gatehouse.operators.skew import narrow
+from gatehouse.operators.skew import attach, lookup
 from gatehouse.operators.swipes import is_entry, is_well_formed
 from gatehouse.operators.timeline import Previous, RunningMax, Timeline
 from gatehouse.sources.scratch import materialize
@@ -74,7 +74,8 @@ def disabled_account_entries(
     edits = changes.join(suspects, "user_id").select(
         "employee_id", F.col("changed_at").alias("ts"), "change_id", F.struct("change_id", new_state).alias("edit")
     )
-    entries = narrow(swipes.where(is_well_formed() & is_entry()), suspects.select("employee_id"))
+    entries = swipes.where(is_well_formed() & is_entry())
+    entries = lookup(entries, suspects.select("employee_id"), ["employee_id"], "left_semi")
     timeline = _as_of_timeline(entries.select("employee_id", "ts", "event_id"), "event_id", edits, "change_id")
     matched = timeline.join(suspects).scan(latest=RunningMax(F.col("edit")))
     state = F.when(F.col("latest").isNull(), F.col("stored_state")).otherwise(F.col("latest.state"))
@@ -88,6 +89,38 @@ def disabled_account_entries(
     )
 
 
+def judge_attempts(attempts: DataFrame, users: DataFrame, edits: DataFrame) -> DataFrame:
+    """Add to each login attempt its `outcome` under the directory as it stood at its `ts`.
+
+    `attempts` has one row per `request_id`, with `ts`, `employee_id` and `credential_ok`; `edits` are account changes
+    made to `users`. An account is that of its highest change so far. `user_id` is the lowest that had the name then,
+    and `change_id` the edit that gave its account. The outcome is `UNKNOWN_USER`, `INACTIVE`, `BAD_CREDENTIAL` or
+    `OK`, and only the last has `is_staff`.
+    """
+    account, asked = ["username", "is_active", "is_staff"], ["request_id", "ts", "employee_id", "credential_ok"]
+    stored = users.select(F.col("id").alias("user_id"), *account)
+    versions = edits.select("user_id", "change_id", F.col("changed_at").alias("ts"), *account)
+    versions = versions.unionByName(stored, allowMissingColumns=True)
+    # An attempt is put to every user who ever had its name, in an as-of join with the versions of each.
+    bearers = versions.select(F.col("username").alias("employee_id"), "user_id").distinct()
+    questions = attach(attempts, bearers, ["employee_id"]).where(F.col("user_id").isNotNull())
+    facts = versions.select("user_id", "ts", "change_id", F.struct("change_id", *account).alias("version"))
+    timeline = _as_of_timeline(questions, "request_id", facts, "change_id", key="user_id")
+    answers = timeline.scan(then=RunningMax(F.col("version"))).withColumnRenamed("row_id", "request_id")
+    matches = answers.where(F.col("then.username") == F.col("employee_id")).select("request_id", "user_id", "then.*")
+    lowest = matches.groupBy("request_id").agg(F.min(F.struct("user_id", "change_id", *account)).alias("user"))
+
+    outcome = (
+        F.when(F.col("user").isNull(), "UNKNOWN_USER")
+        .when(~is_true("user.is_active"), "INACTIVE")
+        .when(~is_true("credential_ok"), "BAD_CREDENTIAL")
+        .otherwise("OK")
+    )
+    is_staff = F.when(outcome == "OK", F.col("user.is_staff")).alias("is_staff")
+    judged = attempts.join(lowest, "request_id", "left")
+    return judged.select(*asked, "user.user_id", "user.change_id", outcome.alias("outcome"), is_staff)
+
+
 def entry_login_matches(entries: DataFrame, logins: DataFrame, window: int = LOGIN_WINDOW) -> DataFrame:
     """Each entry with each login of the same `employee_id` up to `window` microseconds later.
 
@@ -101,12 +134,14 @@ def entry_login_matches(entries: DataFrame, logins: DataFrame, window: int = LOG
     return candidates.where(F.col("login_ts").between(F.col("entry_ts"), shifted("entry_ts", window)))
 
 
-def _as_of_timeline(questions: DataFrame, question_id: str, facts: DataFrame, fact_id: str) -> Timeline:
-    """Both tables in one order per employee, each question after the facts known at its time.
+def _as_of_timeline(
+    questions: DataFrame, question_id: str, facts: DataFrame, fact_id: str, key: str = "employee_id"
+) -> Timeline:
+    """Both tables in one order per `key`, each question after the facts known at its time.
 
     This is an as-of join without pairs: a step carries the facts forward to the rows marked `is_question`.
     """
     asked = questions.withColumnRenamed(question_id, "row_id").withColumn("is_question", F.lit(True))
     known = facts.withColumnRenamed(fact_id, "row_id").withColumn("is_question", F.lit(False))
     rows = asked.unionByName(known, allowMissingColumns=True)
-    return Timeline.of(rows, ["employee_id"], ["ts", "is_question", "row_id"]).distinct()
+    return Timeline.of(rows, [key], ["ts", "is_question", "row_id"]).distinct()

@@ -6,26 +6,42 @@ entry day and adds no time. Durations are elapsed microseconds, so they add up a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from gatehouse.functions.clock import HOUR, day_of, elapsed, midnight, monday_of, shifted
-from gatehouse.functions.columns import or_zero, sums
-from gatehouse.operators.hierarchy import headcounts, roll_up
-from gatehouse.operators.period import Period
+from gatehouse.functions.columns import any_of, is_true, or_zero, sums
+from gatehouse.operators.access import GRANTED, decide_or_reject
+from gatehouse.operators.hierarchy import headcounts, manager_reach, org_closure, roll_up
+from gatehouse.operators.period import Period, start_of
 from gatehouse.operators.sessions import sessions
 from gatehouse.operators.skew import attach
-from gatehouse.operators.timeline import RunningSum, Timeline
+from gatehouse.operators.swipes import SWIPE_COLUMNS, is_entry, is_well_formed
+from gatehouse.operators.timeline import Following, RunningSum, Timeline
 from gatehouse.sources.scratch import materialize
 
+SCOPE_KEY = ["unit_id", "manager_id", "grain", "period_start"]
+
+
+class LogDigest(NamedTuple):
+    """The daily attendance in a log, its invalid events, and the days from its first valid swipe to its last."""
+
+    daily: DataFrame
+    rejected: DataFrame
+    period: Period
+
 
-def daily_attendance(visits: DataFrame, zone: str = "UTC") -> DataFrame:
+def daily_attendance(visits: DataFrame, zone: str = "UTC", by: Sequence[str] = ()) -> DataFrame:
     """One row per employee and `work_date` of `zone` that a visit touches. `unit_id` is kept if `visits` has it.
 
     `first_in` and `last_out` are clipped to the day; `visits`, `open_visits` and `onsite_us` count within it.
+    Visits that differ in any column of `by` are kept apart.
     """
-    person = [name for name in ("employee_id", "unit_id") if name in visits.columns]
+    person = [name for name in ("employee_id", "unit_id") if name in visits.columns] + list(by)
     last_moment = F.greatest("in_ts", shifted("out_ts", -1))
     day_numbers = F.sequence(F.unix_date(day_of("in_ts", zone)), F.unix_date(day_of(last_moment, zone)))
     day = F.date_from_unix_date("day_number")
@@ -44,6 +60,31 @@ def daily_attendance(visits: DataFrame, zone: str = "UTC") -> DataFrame:
     )
 
 
+def digest_log(swipes: DataFrame, employees: DataFrame, zone: str = "UTC") -> LogDigest:
+    """Get all that attendance reports need of the raw log from one shuffle of it.
+
+    The events that open no visit go through the same aggregate as those that do, as instants in groups of their own:
+    each invalid one singly, and per day those that may lie outside every visit's days and so extend the period.
+    """
+    checked = decide_or_reject(swipes, employees, out_ts=Following(F.when(is_well_formed() & ~is_entry(), F.col("ts"))))
+    is_granted, rejected = is_true(F.col("decision") == GRANTED), F.col("rejected")
+    is_visit = is_granted & is_entry()
+    events = checked.where(is_visit | ~is_granted | F.col("out_ts").isNull()).select(
+        "employee_id",
+        "unit_id",
+        F.coalesce("ts", F.timestamp_micros(F.lit(0))).alias("in_ts"),
+        F.when(is_visit, F.col("out_ts")).alias("out_ts"),
+        is_visit.alias("is_visit"),
+        F.when(F.col("decision").isNull(), F.struct(*SWIPE_COLUMNS, "reject_reason")).alias("rejected"),
+    )
+    days = materialize(daily_attendance(events, zone, by=["is_visit", "rejected"]), "digest")
+    return LogDigest(
+        days.where("is_visit").drop("is_visit", "rejected"),
+        days.where(rejected.isNotNull()).select("rejected.*"),
+        Period.spanning(days.where(rejected.isNull()), F.col("work_date")),
+    )
+
+
 def attendance_totals(visits: DataFrame, employees: DataFrame) -> DataFrame:
     """For everyone on the roster: `unit_id`, UTC `days_present`, `visits` and `onsite_us`."""
     first_day, last_day = day_of("in_ts"), day_of(F.greatest("in_ts", shifted("out_ts", -1)))
@@ -78,6 +119,41 @@ def hierarchy_report(daily: DataFrame, employees: DataFrame, tree: DataFrame, pe
     )
 
 
+def scope_report(
+    daily: DataFrame,
+    employees: DataFrame,
+    tree: DataFrame,
+    period: Period,
+    grains: Sequence[str],
+    manager_id: str | None = None,
+) -> DataFrame:
+    """`headcount`, `people` present, `person_days` and `onsite_us` per scope and day, week or month touching `period`.
+
+    A scope is the subtree of a `unit_id`, or all subtrees of a `manager_id`; the other of the two is null. With a
+    `manager_id` given, only that scope is reported. People count by their unit on the present roster, once per scope.
+    """
+    day, figures = F.col("work_date"), ["people", "person_days", "onsite_us"]
+    starts = [F.struct(F.lit(grain).alias("grain"), start_of(day, grain).alias("period_start")) for grain in grains]
+    wanted = daily.where(any_of(period.rounded_out(grain).holds(day) for grain in grains))
+    own_staff = (
+        wanted.select("employee_id", "work_date", "onsite_us")
+        .join(employees, "employee_id")
+        .select("employee_id", "unit_id", "onsite_us", F.inline(F.array(*starts)))
+        .groupBy("unit_id", "grain", "period_start")
+        .agg(F.count_distinct("employee_id").alias("people"), F.count("*").alias("person_days"), *sums("onsite_us"))
+    )
+
+    scopes = manager_reach(tree, manager_id).drop("levels_up").withColumn("ancestor_id", F.lit(None).cast("long"))
+    if manager_id is None:
+        scopes = scopes.unionByName(org_closure(tree).drop("depth"), allowMissingColumns=True)
+    scope = [F.col("ancestor_id").alias("unit_id"), "manager_id"]
+    turnout = scopes.join(own_staff, "unit_id").groupBy(*scope, "grain", "period_start").agg(*sums(*figures))
+    staffed = scopes.join(employees.groupBy("unit_id").count(), "unit_id", "left")
+    heads = staffed.groupBy(*scope).agg(or_zero(F.sum("count")).alias("headcount"))
+    every_period = heads.select("*", F.inline(period.starts(grains)))
+    return attach(every_period, turnout, SCOPE_KEY).fillna(0, figures).select(*SCOPE_KEY, "headcount", *figures)
+
+
 def weekly_ranking(entry_days: DataFrame, employees: DataFrame, tree: DataFrame, period: Period) -> DataFrame:
     """Per staffed unit and week: entry days per head, their change on the week before, and the rank among siblings."""
     own_staff = entry_days.groupBy("unit_id", monday_of("work_date").alias("week_start")).count()

@@ -39,6 +39,15 @@ def effective_permissions(
     return held.groupBy("user_id", "codename").agg(*routes)
 
 
+def permission_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The effective permissions that only one of two tables has, as there, with an `effect` of `lost` or `gained`."""
+    both = before.withColumn("effect", F.lit("lost")).unionByName(after.withColumn("effect", F.lit("gained")))
+    routes = [F.bool_or(f"via_{route}").alias(f"via_{route}") for route in _ROUTES]
+    is_gained = F.col("effect") == "gained"
+    effect = F.when(F.bool_and(is_gained), "gained").when(~F.bool_or(is_gained), "lost")
+    return both.groupBy("user_id", "codename").agg(effect.alias("effect"), *routes).where(F.col("effect").isNotNull())
+
+
 def frequent_group_sets(
     user_groups: DataFrame, min_support: float = 0.02, min_users: int = 3, max_size: int = 4
 ) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatehouse.functions.clock import HOUR, MINUTE, elapsed, shifted, slot_of_day
+from gatehouse.functions.clock import HOUR, MINUTE, day_of, elapsed, shifted, slot_of_day
 from gatehouse.functions.columns import is_true, or_zero
 from gatehouse.operators.skew import attach
 from gatehouse.operators.swipes import badge_timeline, is_entry
-from gatehouse.operators.timeline import Following, Previous
+from gatehouse.operators.timeline import Following, Previous, RunningMax, Timeline
 from gatehouse.sources.scratch import materialize
 
 _DOUBLE_TAP = 15 * MINUTE
@@ -24,61 +24,99 @@ _BASES = {
 }
 _MIN_STAYS = 2
 
+# What one person's badge stays within, and how many entries it takes to tell.
+_MOST_DAILY_ENTRIES = 8
+_MOST_OVERLAPPING = 0.2
+_MIN_ENTRIES = 10
+
 
 def missed_exit_estimates(swipes: DataFrame, employees: DataFrame, longest_stay: int = 16 * HOUR) -> DataFrame:
-    """For every entry whose exit swipe is missing, when the person probably left.
+    """For every exit that a visit is missing, when the person probably left.
+
+    `in_event_id` names the visit as `pair_visits` lists it. A *stay* begins with an entry, `entry_event_id` at
+    `entry_ts`, and takes in the double taps right after it. Its exit is missing if the next swipe is another entry, or
+    if none follows and the log goes on for more than `longest_stay`. One visit can hold several such stays.
 
-    An exit is missing if the next swipe is another entry that is no double tap, or if no swipe follows and the log
-    goes on for more than `longest_stay`. Someone back within the shift is taken to have left a usual break before
-    `next_entry_ts`; otherwise they worked a shift of usual length. "Usual" is the median over complete stays, and
-    `basis` tells whose: `OWN_TIME_OF_DAY`, `OWN`, `EVERYONE`, or `NONE` when there are none and no time is credited.
-    `excess_us` is what attendance counts too much, as it takes the person to be on site until the next entry.
+    Someone back within the shift is taken to have left a usual break before `next_entry_ts`; otherwise they worked a
+    shift of usual length. "Usual" is the median over complete stays, and `basis` tells whose: `OWN_TIME_OF_DAY`, `OWN`,
+    `EVERYONE`, or `NONE` when there are none and no time is credited. A visit's `duration_us` less the sum of its
+    `excess_us` is its corrected length. On a badge that many people use, a second entry is someone else's; its rows
+    have the basis `SHARED_BADGE`, no estimate and no excess.
     """
-    entries = materialize(_entries_in_context(swipes, employees), "entries")
-    until_next_entry = elapsed("ts", "next_entry_ts")
-    log_end = entries.agg(F.max(F.greatest("ts", "next_exit_ts"))).scalar()
+    stays = materialize(_stays(swipes, employees), "stays")
+    until_next_entry, is_shared = elapsed("ts", "next_entry_ts"), F.col("is_shared")
+    log_end = stays.agg(F.max(F.greatest("ts", "next_exit_ts"))).scalar()
     gone_quiet = F.col("next_is_entry").isNull() & (elapsed("ts", log_end) > longest_stay)
-    missed = entries.where((F.col("next_is_entry") & (until_next_entry > _DOUBLE_TAP)) | gone_quiet)
-    complete = entries.where(~F.col("next_is_entry") & (elapsed("ts", "next_exit_ts") <= longest_stay))
+    missed = stays.where(F.col("next_is_entry") | gone_quiet)
+    complete = stays.where(~is_shared & ~F.col("next_is_entry") & (elapsed("ts", "next_exit_ts") <= longest_stay))
 
     usual = F.coalesce(*_BASES)
     guess = F.when(F.col("came_back"), until_next_entry - usual).otherwise(usual - elapsed("shift_start", "ts"))
-    estimate = F.least(F.greatest(guess, F.lit(0)), until_next_entry)
+    estimate = F.when(~is_shared, F.least(F.greatest(guess, F.lit(0)), until_next_entry))
+    bases = [F.when(is_shared, "SHARED_BADGE"), *[F.when(F.col(basis).isNotNull(), basis) for basis in _BASES]]
     return _with_habits(missed, complete).select(
-        F.col("event_id").alias("in_event_id"),
+        "in_event_id",
         "employee_id",
-        F.col("ts").alias("in_ts"),
+        F.col("event_id").alias("entry_event_id"),
+        F.col("ts").alias("entry_ts"),
         "next_entry_ts",
         shifted("ts", estimate).alias("estimated_out_ts"),
         estimate.alias("estimated_us"),
         or_zero(F.when(F.col("next_exit_ts").isNotNull(), until_next_entry - estimate)).alias("excess_us"),
-        F.coalesce(*[F.when(F.col(basis).isNotNull(), basis) for basis in _BASES], F.lit("NONE")).alias("basis"),
+        F.coalesce(*bases, F.lit("NONE")).alias("basis"),
     )
 
 
-def _entries_in_context(swipes: DataFrame, employees: DataFrame) -> DataFrame:
-    """Every valid entry with the swipes that follow it, the start of its shift, and whether the person `came_back`."""
-    entry_ts = F.when(is_entry(), F.col("ts"))
-    timeline = badge_timeline(swipes, employees).distinct()
-    ordered = timeline.scan(
-        previous_entry_ts=Previous(entry_ts),
-        next_is_entry=Following(is_entry()),
-        next_entry_ts=Following(entry_ts),
-        next_exit_ts=Following(F.when(~is_entry(), F.col("ts"))),
+def _stays(swipes: DataFrame, employees: DataFrame) -> DataFrame:
+    """Per stay: its first tap and its visit, the swipes after its last tap, and whether the person `came_back`."""
+    taps = materialize(_entries_in_context(swipes, employees), "entries")
+    opens_visit, tap = ~is_true("previous_is_entry"), F.struct("ts", "event_id", "previous_entry_ts")
+    traced = Timeline.of(taps, ["employee_id"], ["ts", "event_id"]).join(_badge_use(taps)).scan(
+        opening=RunningMax(F.when(opens_visit, tap)),
+        first_tap=RunningMax(F.when(opens_visit | (elapsed("previous_entry_ts", "ts") > _DOUBLE_TAP), tap)),
     )
-    is_back_from_break = elapsed("previous_entry_ts", "ts") <= _SAME_SHIFT
-    shift_start = F.when(is_back_from_break, F.col("previous_entry_ts")).otherwise(F.col("ts"))
-    return ordered.where(is_entry()).select(
-        "event_id",
+    is_tapped_again = is_true(F.col("next_is_entry") & (elapsed("ts", "next_entry_ts") <= _DOUBLE_TAP))
+    stays = traced.where(~is_tapped_again).select(
+        F.col("opening.event_id").alias("in_event_id"),
+        "first_tap.*",
         "employee_id",
-        "ts",
+        "is_shared",
         "next_is_entry",
         "next_entry_ts",
         "next_exit_ts",
-        is_true(elapsed("ts", "next_entry_ts") <= _SAME_SHIFT).alias("came_back"),
-        shift_start.alias("shift_start"),
-        slot_of_day(shift_start, _PART_OF_DAY).alias("part_of_day"),
     )
+    is_back_from_break = elapsed("previous_entry_ts", "ts") <= _SAME_SHIFT
+    shift_start = F.when(is_back_from_break, F.col("previous_entry_ts")).otherwise(F.col("ts"))
+    return stays.withColumns(
+        {
+            "came_back": is_true(elapsed("ts", "next_entry_ts") <= _SAME_SHIFT),
+            "shift_start": shift_start,
+            "part_of_day": slot_of_day(shift_start, _PART_OF_DAY),
+        }
+    )
+
+
+def _entries_in_context(swipes: DataFrame, employees: DataFrame) -> DataFrame:
+    """Every valid entry with the swipes before and after it."""
+    entry_ts = F.when(is_entry(), F.col("ts"))
+    steps = {
+        "previous_is_entry": Previous(is_entry()),
+        "previous_entry_ts": Previous(entry_ts),
+        "next_is_entry": Following(is_entry()),
+        "next_entry_ts": Following(entry_ts),
+        "next_exit_ts": Following(F.when(~is_entry(), F.col("ts"))),
+    }
+    ordered = badge_timeline(swipes, employees).distinct().scan(**steps)
+    return ordered.where(is_entry()).select("event_id", "employee_id", "ts", *steps)
+
+
+def _badge_use(taps: DataFrame) -> DataFrame:
+    """Per badge, whether it `is_shared`: it enters more often than a person does, or often while it is still inside."""
+    entries, pause = F.count("*"), elapsed("previous_entry_ts", "ts")
+    days = F.count_if(~day_of("ts").eqNullSafe(day_of("previous_entry_ts")))
+    overlapping = F.count_if(F.col("previous_is_entry") & (pause > _DOUBLE_TAP) & (pause <= _SAME_SHIFT))
+    is_busy, is_lent = entries > _MOST_DAILY_ENTRIES * days, overlapping > _MOST_OVERLAPPING * entries
+    return taps.groupBy("employee_id").agg(((entries >= _MIN_ENTRIES) & (is_busy | is_lent)).alias("is_shared"))
 
 
 def _with_habits(missed: DataFrame, complete: DataFrame) -> DataFrame:

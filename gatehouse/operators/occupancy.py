@@ -11,12 +11,17 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from gatehouse.functions.clock import DAY, QUARTER_HOUR, cell_of, day_of, elapsed, midnight, shifted
+from gatehouse.functions.columns import or_zero
 from gatehouse.operators.access import anti_passback, headcount_change
 from gatehouse.operators.hierarchy import with_ancestors
 from gatehouse.operators.ranking import scan_in_order
+from gatehouse.operators.skew import Slicing
 from gatehouse.operators.timeline import Following, RunningSum, Timeline
 from gatehouse.sources.scratch import materialize
 
+_UNIT_DAY = ["unit_id", "work_date"]
+_MOVES_PER_PACK = 1024
+
 
 def occupancy_timeline(decisions: DataFrame, step: int = QUARTER_HOUR) -> DataFrame:
     """`inside` and its `net_change` at every multiple of `step` (`at_ts`) from before the first swipe to the last."""
@@ -43,15 +48,23 @@ def peak_occupancy(swipes: DataFrame, employees: DataFrame, tree: DataFrame) ->
     """Per unit and UTC day with swipes, sub-teams included: `peak_inside` and the first instant of it, `peak_at`.
 
     Peaks do not add up the tree, so every unit needs the running sum over its whole subtree. It is taken day by day
-    from zero, in slices where a day is hot as the root's are, and then lifted by what the days before left inside.
+    from zero and then lifted by what the days before left inside. Swipes go up the tree in packs of one number each,
+    not as a row per ancestor. Only the days that are hot, as the root's may be, take them singly, to be sliced.
     """
-    unit_day, change = ["unit_id", "work_date"], F.col("change")
+    unit_day, order, change = _UNIT_DAY, ["ts", "change", "event_id"], F.col("change")
     # The ancestors ride on the roster, so the log itself is never joined by unit.
-    decisions = anti_passback(swipes, with_ancestors(employees, tree))
-    moves = materialize(decisions.select("ancestors", "ts", "event_id", headcount_change().alias("change")), "moves")
-    per_unit = moves.withColumn("work_date", day_of("ts")).withColumn("unit_id", F.explode("ancestors"))
+    decisions = anti_passback(swipes, with_ancestors(employees, tree)).withColumn("change", headcount_change())
+    moves = materialize(decisions.select("unit_id", "ancestors", *order), "moves").withColumn("work_date", day_of("ts"))
+    singly, packed = (rows.withColumn("unit_id", F.explode("ancestors")) for rows in (moves, _packs(moves)))
     # With exits first, the count rises to its true value for an instant and never overshoots it.
-    gains = Timeline.of(per_unit, unit_day, ["ts", "change", "event_id"]).scan(gain=RunningSum(change))
+    slicing = Slicing.measure(singly, unit_day, order)
+    if slicing.cuts is None:
+        gains = _unpacked_gains(packed)
+    else:
+        hot = F.broadcast(slicing.cuts.select(*unit_day))
+        sliced = Timeline(slicing.assign(singly.join(hot, unit_day, "left_semi")), slicing)
+        gains = _unpacked_gains(packed.join(hot, unit_day, "left_anti"))
+        gains = gains.union(sliced.scan(gain=RunningSum(change)).select(*gains.columns))
 
     opening = midnight("work_date")
     # One number orders by gain and then earliness, which keeps this a hash aggregate.
@@ -68,3 +81,21 @@ def peak_occupancy(swipes: DataFrame, employees: DataFrame, tree: DataFrame) ->
         (overnight + F.greatest("opening_gain", "best_gain")).alias("peak_inside"),
         F.when(F.col("best_gain") > F.col("opening_gain"), F.col("best_at")).otherwise(opening).alias("peak_at"),
     )
+
+
+def _packs(moves: DataFrame) -> DataFrame:
+    """The moves of each unit's own staff and day, in arrays: twice the time of day, plus one for an entry."""
+    numbered = Timeline.of(moves, _UNIT_DAY, ["event_id"]).scan(move_no=RunningSum(F.lit(1)))
+    change, pack_no = F.col("change"), F.floor(F.col("move_no") / _MOVES_PER_PACK)
+    code = F.when(change != 0, elapsed(midnight("work_date"), "ts") * 2 + (change > 0).cast("int"))
+    return numbered.groupBy(*_UNIT_DAY, "ancestors", pack_no).agg(F.collect_list(code).alias("codes"))
+
+
+def _unpacked_gains(packs: DataFrame) -> DataFrame:
+    """The `ts` and `change` of every move, and the `gain` of its unit and day so far. An empty pack changes nothing."""
+    code = F.col("code")
+    moves = packs.repartition(*_UNIT_DAY).select(*_UNIT_DAY, F.explode_outer("codes").alias("code"))
+    change = or_zero(code % 2 * 2 - 1)
+    gain = F.sum(change).over(W.partitionBy(*_UNIT_DAY).orderBy(code).rowsBetween(W.unboundedPreceding, W.currentRow))
+    ts = shifted(midnight("work_date"), F.shiftright(code, 1))
+    return moves.select(*_UNIT_DAY, ts.alias("ts"), change.alias("change"), gain.alias("gain"))

@@ -133,14 +133,6 @@ def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> Data
     return marked.where(F.col("_is_hot").isNull()).join(table, keys, how).unionByName(hot).drop("_is_hot")
 
 
-def narrow(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop rows whose key is not in `wanted` before any shuffle, if that table is measured to be small.
-
-    This only saves work ahead of a selective join. With a large `wanted`, all rows are returned.
-    """
-    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi") if _fits_broadcast(wanted) else rows
-
-
 def _shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.functions.clock import day_of
+from gatehouse.functions.columns import is_true
 from gatehouse.functions.rows import drop_copies
 from gatehouse.operators.period import Period
 from gatehouse.operators.skew import lookup
-from gatehouse.operators.timeline import Timeline
+from gatehouse.operators.timeline import Step, Timeline
 
 IN, OUT = "IN", "OUT"
+UNKNOWN_EMPLOYEE = "UNKNOWN_EMPLOYEE"
 SWIPE_COLUMNS = ("event_id", "employee_id", "ts", "direction", "gate_id")
 SWIPE_DDL = "event_id bigint, employee_id string, ts timestamp, direction string, gate_id string"
 QUEUED_SWIPE_DDL = f"{SWIPE_DDL}, queued_at timestamp"
@@ -32,19 +34,13 @@ def is_well_formed() -> Column:
     return F.col("employee_id").isNotNull() & F.col("ts").isNotNull() & F.col("direction").isin(IN, OUT)
 
 
-def dedupe_swipes(swipes: DataFrame, horizon: str | None = None) -> DataFrame:
-    """One row per `event_id`, for a table or a stream.
+def dedupe_swipes(swipes: DataFrame) -> DataFrame:
+    """One row per `event_id` of a table.
 
-    By default a stream remembers every event and is exact in any arrival order. If the source delivers in the
-    broker's order, pass a `horizon` such as "1 day": events are then forgotten once `queued_at` has moved on by that
-    much, which bounds the state. The watermark follows the broker's clock, not the reader's, so a swipe counts however
-    old its `ts` is, and a copy is dropped however late it comes. Only a *first* delivery must keep to the horizon.
+    Spark's own stream operators must either drop late originals or remember every id, so live jobs remove copies with
+    `EventLog.add_unseen`, which does neither. `CleanFeed` publishes such a feed.
     """
-    if not swipes.isStreaming:
-        return drop_copies(swipes, "event_id")
-    if horizon is None:
-        return swipes.dropDuplicates(["event_id"])
-    return swipes.withWatermark("queued_at", horizon).dropDuplicates(["event_id", "queued_at"])
+    return drop_copies(swipes, "event_id")
 
 
 def count_copies(swipes: DataFrame) -> DataFrame:
@@ -52,20 +48,20 @@ def count_copies(swipes: DataFrame) -> DataFrame:
     return swipes.groupBy(*swipes.columns).agg(F.count("*").alias("copies"))
 
 
-def validate_swipes(swipes: DataFrame, employees: DataFrame) -> DataFrame:
-    """Every row of a table or stream, with the employee's `unit_id` and a `reject_reason` that is null if valid.
-
-    The reason is the first of `NULL_KEY`, `BAD_TIME`, `BAD_DIRECTION` and `UNKNOWN_EMPLOYEE` that applies.
-    """
-    roster = employees.select("employee_id", "unit_id", F.lit(True).alias("on_roster"))
-    reason = (
+def reject_reason(on_roster: Column) -> Column:
+    """The first of `NULL_KEY`, `BAD_TIME`, `BAD_DIRECTION` and `UNKNOWN_EMPLOYEE` that applies; null if valid."""
+    return (
         F.when(F.col("employee_id").isNull(), "NULL_KEY")
         .when(F.col("ts").isNull(), "BAD_TIME")
         .when(F.col("direction").isNull() | ~F.col("direction").isin(IN, OUT), "BAD_DIRECTION")
-        .when(F.col("on_roster").isNull(), "UNKNOWN_EMPLOYEE")
+        .when(~is_true(on_roster), UNKNOWN_EMPLOYEE)
     )
-    checked = lookup(swipes, roster, ["employee_id"], "left")
-    return checked.select(*swipes.columns, "unit_id", reason.alias("reject_reason"))
+
+
+def validate_swipes(swipes: DataFrame, employees: DataFrame) -> DataFrame:
+    """Every row of a table or stream, with the employee's `unit_id` and its `reject_reason`."""
+    checked = lookup(swipes, _marked(employees), ["employee_id"], "left")
+    return checked.select(*swipes.columns, "unit_id", reject_reason(F.col("on_roster")).alias("reject_reason"))
 
 
 def rejected_swipes(swipes: DataFrame, employees: DataFrame) -> DataFrame:
@@ -94,6 +90,16 @@ def badge_timeline(swipes: DataFrame, employees: DataFrame | None, clock: str =
     return timeline if employees is None else timeline.join(employees)
 
 
+def scan_and_validate(swipes: DataFrame, employees: DataFrame, **steps: Step) -> DataFrame:
+    """Every event once, valid or not, with `unit_id`, `reject_reason` and a column per step over its badge's swipes.
+
+    A job thus gets its quarantine from the same shuffle as its result. Steps must pass over rows that are not well
+    formed.
+    """
+    timeline = Timeline.of(swipes, ["employee_id"], ["ts", "event_id"]).distinct().join(_marked(employees), "left")
+    return timeline.scan(**steps).withColumn("reject_reason", reject_reason(F.col("on_roster"))).drop("on_roster")
+
+
 def swipe_period(swipes: DataFrame, employees: DataFrame, zone: str = "UTC") -> Period:
     """The days from the first to the last valid swipe."""
     return Period.spanning(valid_deliveries(swipes, employees), day_of("ts", zone))
@@ -104,3 +110,7 @@ def entry_days(swipes: DataFrame, employees: DataFrame) -> DataFrame:
     entries = swipes.where(is_well_formed() & is_entry())
     days = entries.select("employee_id", day_of("ts").alias("work_date")).distinct()
     return days.join(employees.select("employee_id", "unit_id"), "employee_id")
+
+
+def _marked(employees: DataFrame) -> DataFrame:
+    return employees.select("employee_id", "unit_id", F.lit(True).alias("on_roster"))

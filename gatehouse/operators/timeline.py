@@ -106,6 +106,7 @@ class Timeline:
     rows: DataFrame
     slicing: Slicing
     drops_copies: bool = False
+    may_drop_copies: bool = False
     joins: tuple[tuple[DataFrame, str], ...] = ()
 
     @classmethod
@@ -122,8 +123,12 @@ class Timeline:
         return replace(self, rows=self.rows.where(condition))
 
     def distinct(self) -> Timeline:
-        """Count copies once. Without this there must be none, or the steps must not mind how many remain."""
-        return replace(self, drops_copies=True)
+        """Count copies once."""
+        return replace(self, drops_copies=True, may_drop_copies=True)
+
+    def regardless_of_copies(self) -> Timeline:
+        """Declare that the result is the same however many copies of a row remain. Otherwise they all do."""
+        return replace(self, may_drop_copies=True)
 
     def join(self, table: DataFrame, how: str = "inner") -> Timeline:
         """Join a table of any size that has one row per key. Steps cannot use its columns.
@@ -137,7 +142,8 @@ class Timeline:
         partition, order = self.slicing.partition, self.slicing.order
         window = W.partitionBy(*partition).orderBy(*order)
         # A flood of copies is collapsed on the map side, before it can meet in one task.
-        rows = drop_copies(self.rows, *partition, *order) if self.slicing.flooded else self.rows
+        collapses = self.may_drop_copies and self.slicing.flooded
+        rows = drop_copies(self.rows, *partition, *order) if collapses else self.rows
         # Without this, rows already partitioned by the key alone would stay so, and the slices would not spread.
         rows = rows.repartition(*partition)
         if self.drops_copies:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.functions.clock import HOUR, MINUTE, day_of
 from gatehouse.operators import anomalies, forecasts, missed_exits, shift_patterns
-from gatehouse.operators.access import anti_passback
+from gatehouse.operators.access import anti_passback, pair_visits
 from gatehouse.operators.period import Period
 from gatehouse.operators.swipes import entry_days, valid_swipes
 from gatehouse.plans import models
@@ -133,12 +133,14 @@ def test_hidden_exits_are_estimated_far_better_than_by_one_typical_stay(spark, s
         SELECT event_id, lead(event_id) OVER w AS exit_id, epoch_us(lead(ts) OVER w) - epoch_us(ts) AS stay FROM valid
         WINDOW w AS (PARTITION BY employee_id ORDER BY ts, event_id)
         QUALIFY [direction, lead(direction) OVER w, lead(direction, 2) OVER w] = ['IN', 'OUT', 'IN']
-            AND stay BETWEEN {HOUR} AND {16 * HOUR} AND event_id % 20 = 0"""
+            AND lag(direction, 1, 'OUT') OVER w = 'OUT' AND stay BETWEEN {HOUR} AND {16 * HOUR} AND event_id % 20 = 0
+            AND employee_id NOT LIKE 'V%'"""
     hidden = run_sql(sample_dir, sql).to_pydict()
     remaining = tables.swipes.where(~F.col("event_id").isin(hidden["exit_id"]))
 
     truth = dict(zip(hidden["event_id"], hidden["stay"], strict=True))
-    estimates = mapping(missed_exits.missed_exit_estimates(remaining, tables.employees), "in_event_id", "estimated_us")
+    found = missed_exits.missed_exit_estimates(remaining, tables.employees)
+    estimates = mapping(found, "entry_event_id", "estimated_us")
     errors = [abs(estimates[entry] - stay) for entry, stay in truth.items()]
     typical = median(truth.values())
     assert median(errors) < 15 * MINUTE
@@ -158,6 +160,23 @@ def test_a_missed_exit_is_estimated_from_habit_and_a_double_tap_is_none(strained
     ]
 
 
+def test_estimates_name_their_visits_and_correct_their_hours_unless_the_badge_is_shared(strained):
+    # A taps twice on day 4 and then forgets the exit on that day and the next.
+    swipes = working_days("A", [1, 2, 3, 6]) + [swipe(-1, "A", "4 08:00", "IN"), swipe(-2, "A", "4 08:01", "IN")]
+    swipes += [swipe(-3, "A", "5 08:00", "IN"), swipe(-4, "LOBBY", "1 23:00", "OUT")]
+    swipes += [swipe(-hour, "LOBBY", f"1 {hour}:00", "IN") for hour in range(10, 22)]
+    log = frame(strained, "swipes", swipes), frame(strained, "employees", roster("A", "LOBBY"))
+    estimates = missed_exits.missed_exit_estimates(*log)
+
+    personal, shared = estimates.where("employee_id = 'A'"), estimates.where("employee_id = 'LOBBY'")
+    assert tuples(personal, "in_event_id", "entry_event_id", "estimated_us") == [(-1, -3, 8 * HOUR), (-1, -1, 8 * HOUR)]
+    assert tuples(shared, "in_event_id", "basis", "estimated_us") == [(-10, "SHARED_BADGE", None)] * 11
+    excess = estimates.groupBy("in_event_id").agg(F.sum("excess_us").alias("excess_us"))
+    visits = excess.join(pair_visits(*log), "in_event_id", "left")
+    corrected = visits.withColumn("hours", (F.col("duration_us") - F.col("excess_us")) / HOUR)
+    assert mapping(corrected, "in_event_id", "hours") == {-1: 24, -10: 13}
+
+
 def test_planted_misuse_gets_the_top_scores_for_the_right_reasons(spark):
     people = ["HOUR", "GATE", "LENGTH", "VIOLATION", "STEADY"]
     swipes = [row for name in people for row in working_days(name, range(1, 20))]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.operators.components import connected_components
 from gatehouse.operators.ranking import numbered, top
-from gatehouse.operators.skew import MAX_BROADCAST_BYTES, MIN_HOT_KEY_ROWS, Slicing, lookup, narrow
+from gatehouse.operators.skew import MIN_HOT_KEY_ROWS, Slicing, lookup
 from gatehouse.operators.timeline import Following, Previous, RunningMax, RunningSum, Timeline
 from gatehouse.session import temporary_settings
 from tests.support.rows import mapping, tuples
@@ -74,11 +74,10 @@ def test_lookup_does_not_gather_a_hot_key_when_the_table_is_too_large_to_broadca
         assert largest_task(joined) < ROWS / 10
 
 
-def test_narrowing_is_left_out_when_the_keys_are_too_many(spark):
-    log, wanted = skewed_log(spark), spark.range(-1, 0).toDF("key")
-    assert narrow(log, wanted).count() == ROWS / 3
-    with temporary_settings(spark, {MAX_BROADCAST_BYTES: "10"}):
-        assert narrow(log, wanted).count() == ROWS
+def test_a_flood_of_copies_stays_whole_unless_the_caller_says_otherwise(strained):
+    log = skewed_log(strained).withColumn("id", F.when(F.col("key") >= 0, F.col("id")).otherwise(0))
+    counted = Timeline.of(log, ["key"], ["clock", "id"]).scan(number=RunningSum(F.lit(1)))
+    assert tuples(counted.where("key < 0"), "number") == [(number + 1,) for number in range(ROWS // 3)]
 
 
 @pytest.mark.parametrize("min_hot_key_rows", [1, 25, 10_000])
