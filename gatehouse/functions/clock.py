@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +15,13 @@ MINUTE = 60 * SECOND
 QUARTER_HOUR = 15 * MINUTE
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
+END_OF_TIME = 1 << 62
 
-_END_OF_TIME = 1 << 62
-_ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
-_MINUTES_THEN_ZONE = r"(T\d\d:\d\d)(?=[Z+-])"
+# The parts of an ISO 8601 date and time, in basic or extended format, and the fields that they capture.
+_ISO_DATE = r"(\d{4})(-?)(?:(\d\d)\2(\d\d)|(\d{3})|W(\d\d)\2([1-7]))"
+_ISO_TIME = r"([01]\d|2[0-3])(?:(:?)([0-5]\d)(?:\9([0-5]\d))?)?(?:[.,](\d{1,12})\d*)?"
+_ISO_ZONE = r"(?:Z|([+-])([01]\d|2[0-3])(?::?([0-5]\d))?)"
+_ISO_FIELDS = "year dash month day ordinal week weekday hour colon minute second fraction sign hours minutes".split()
 
 
 @dataclass(frozen=True)
@@ -29,19 +32,14 @@ class Span:
     last: int
 
     @classmethod
-    def of(cls, rows: DataFrame, first: ColumnOrName, last: ColumnOrName | None = None) -> Span:
-        """From the earliest `first` to the latest `last` (by default the same column) of `rows`; any span if empty."""
-        earliest, latest = F.min(first), F.max(first if last is None else last)
-        return cls(*rows.agg(or_zero(F.unix_micros(earliest)), or_zero(F.unix_micros(latest))).first())
+    def of(cls, rows: DataFrame, clock: ColumnOrName) -> Span:
+        """From the earliest to the latest `clock` of `rows`; any span if there are none."""
+        return cls(*rows.agg(or_zero(F.unix_micros(F.min(clock))), or_zero(F.unix_micros(F.max(clock)))).first())
 
     def widened(self, margin: int) -> Span:
         """This span with `margin` microseconds more at either end."""
         return Span(self.first - margin, self.last + margin)
 
-    def onwards(self) -> Span:
-        """All time from the start of this span."""
-        return Span(self.first, _END_OF_TIME)
-
     def overlaps(self, other: Span) -> bool:
         """Whether the two share an instant."""
         return self.first <= other.last and other.first <= self.last
@@ -61,10 +59,22 @@ def at_micros(micros: int | None) -> Column:
     return F.timestamp_micros(F.lit(micros).cast("long"))
 
 
+def micros_of(moment: datetime) -> int:
+    """The microseconds since the epoch. A `moment` without a zone is read as UTC."""
+    aware = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+    return (aware - datetime.fromtimestamp(0, UTC)) // timedelta(microseconds=1)
+
+
 def parse_instant(text: Column) -> Column:
-    """The instant in an extended-format ISO 8601 date and time with `Z` or an offset; null for any other text."""
-    with_seconds = F.regexp_replace(text, _MINUTES_THEN_ZONE, "$1:00")
-    return F.when(text.rlike(_ISO_INSTANT), F.replace(with_seconds, F.lit(","), F.lit(".")).try_cast("timestamp"))
+    """The instant in an ISO 8601 date and time with `Z` or an offset; null for any other text.
+
+    The format may be basic or extended, and the date a calendar, ordinal or week date. The time may end after the hour
+    or the minute, and its last part may have a fraction, which is cut off at the microsecond.
+    """
+    captured = "/".join(f"${number}" for number in range(1, len(_ISO_FIELDS) + 1))
+    fields = F.split(F.regexp_replace(text, rf"(?s)\A(?:{_ISO_DATE}T{_ISO_TIME}{_ISO_ZONE}\z|.*)", captured), "/")
+    # The lambda gives the fields a name, so that the pattern is matched once rather than for each of them.
+    return F.transform(F.array(fields), _instant_of)[0]
 
 
 def elapsed(start: ColumnOrName, end: ColumnOrName) -> Column:
@@ -112,3 +122,28 @@ def monday_of(day: ColumnOrName) -> Column:
 def _floor_micros(ts: ColumnOrName, width: Column | int) -> Column:
     micros = F.unix_micros(ts)
     return micros - F.pmod(micros, F.lit(width))
+
+
+def _instant_of(fields: Column) -> Column:
+    text = {name: fields[index] for index, name in enumerate(_ISO_FIELDS)}
+    part = {name: F.when(value != "", value.cast("int")) for name, value in text.items()}
+
+    def calendar_date(month: Column, day: Column) -> Column:
+        return F.concat_ws("-", text["year"], month, day).try_cast("date")
+
+    new_year = calendar_date(F.lit("01"), F.lit("01"))
+    ordinal_date = F.date_add(new_year, part["ordinal"] - 1)
+    week_date = F.date_add(monday_of(F.date_add(new_year, 3)), (part["week"] - 1) * 7 + part["weekday"] - 1)
+    day = F.coalesce(
+        calendar_date(text["month"], text["day"]),
+        F.when(F.year(ordinal_date) == part["year"], ordinal_date),
+        F.when(F.weekofyear(week_date) == part["week"], week_date),
+    )
+
+    def duration(**units: int) -> Column:
+        return sum(or_zero(part[name]).cast("long") * unit for name, unit in units.items())
+
+    last_unit = F.when(text["second"] != "", SECOND).when(text["minute"] != "", MINUTE).otherwise(HOUR)
+    fraction = F.floor(F.concat(F.lit("0."), text["fraction"], F.lit("0")).cast("decimal(13, 12)") * last_unit)
+    offset = F.when(text["sign"] == "-", -1).otherwise(1) * duration(hours=HOUR, minutes=MINUTE)
+    return shifted(midnight(day), duration(hour=HOUR, minute=MINUTE, second=SECOND) + fraction.cast("long") - offset)

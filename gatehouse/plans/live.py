@@ -7,22 +7,35 @@ its checkpoint for the next, just as a scheduled job is.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatehouse.plans.shared_sql import ATTEMPTS, CHANGES, DAILY, MESSAGES, VALID, VISITS_OF_DECIDED, decision_sql
-from gatehouse.sources.feeds import backfill
+from gatehouse.plans.shared_sql import (
+    ATTEMPTS,
+    CHANGES,
+    DAILY,
+    MESSAGES,
+    REPLAYED,
+    VALID,
+    VISITS_OF_DECIDED,
+    decision_sql,
+)
+from gatehouse.sources.feeds import Landing, backfill
 from gatehouse.sources.scratch import scratch_folder
 from gatehouse.sources.tables import Tables
 from gatehouse.streaming.attendance import LiveAttendance, LivePresence
+from gatehouse.streaming.base import running
 from gatehouse.streaming.directory import DirectoryReplica
 from gatehouse.streaming.door_health import SlowDoors
 from gatehouse.streaming.in_order import LiveAccess, OverstayAlerts
 from gatehouse.streaming.ingest import CleanFeed, SwipeIngest
-from gatehouse.streaming.logins import EntryLoginMatches, LoginOutcomes
+from gatehouse.streaming.logins import EntryLoginMatches, LiveLogins, LoginOutcomes
+from gatehouse.streaming.recovery import LiveRecovery
 from gatehouse.streaming.traffic import GateSurges, RepeatedTaps, ShiftTraffic
 
 INSTALLMENTS = 2
+WITHOUT_PAUSE = "100 milliseconds"
 
 _TIMELY = f"""{VALID},
 timely AS (FROM valid WHERE ts BETWEEN queued_at - INTERVAL 10 MINUTES AND queued_at + INTERVAL 10 MINUTES),
@@ -81,8 +94,7 @@ FROM visits WHERE coalesce(out_ts, (SELECT max(ts) FROM timely)) > due_ts"""
 
 def presence_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the table of who is inside or outside current from the live stream."""
-    tables = Tables(spark, data_dir)
-    job = LivePresence(spark, scratch_folder(spark, "presence"), partitions=_state_partitions(spark))
+    tables, job = Tables(spark, data_dir), LivePresence(spark, scratch_folder(spark, "presence"))
     for swipes in _deliveries(tables.swipes, "queued_at"):
         job.start(swipes, tables.employees).awaitTermination()
     return job.result()
@@ -104,6 +116,30 @@ def daily_attendance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 DAILY_TOTALS_SQL = f"WITH {DAILY} SELECT employee_id, work_date, visits, open_visits, onsite_us FROM daily"
 
 
+def live_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the broker's buffer into a running job, whose attendance, presence and traffic heal without a rebuild."""
+    tables, target = Tables(spark, data_dir), scratch_folder(spark, "recovery")
+    replay = Landing(spark, f"{target}/replay", tables.swipe_backlog.schema)
+    arriving, job = _deliveries(tables.swipes, "queued_at"), LiveRecovery(spark, target)
+    with running(replace(job, every=WITHOUT_PAUSE).start(next(arriving), replay.stream(), tables.employees)):
+        replay.deliver(tables.swipe_backlog)
+    for swipes in arriving:
+        job.start(swipes, replay.stream(), tables.employees).awaitTermination()
+    return job.result().select("employee_id", "work_date", "entries", "exits", "recovered", "onsite_us", "inside_after")
+
+
+HEALED_DAYS_SQL = f"""WITH {REPLAYED}, {DAILY.replace("FROM swipes s", "FROM replayed s")},
+tallies AS (
+    SELECT employee_id, ts::DATE AS work_date, count(*) FILTER (direction = 'IN') AS entries,
+        count(*) FILTER (direction = 'OUT') AS exits, count(*) FILTER (origin = 'replayed') AS recovered,
+        last(direction ORDER BY ts, event_id) = 'IN' AS inside_after
+    FROM valid GROUP BY 1, 2)
+SELECT employee_id, work_date, coalesce(entries, 0) AS entries, coalesce(exits, 0) AS exits,
+    coalesce(recovered, 0) AS recovered, coalesce(onsite_us, 0) AS onsite_us,
+    last_value(inside_after IGNORE NULLS) OVER (PARTITION BY employee_id ORDER BY work_date) AS inside_after
+FROM tallies FULL JOIN daily USING (employee_id, work_date)"""
+
+
 def shift_traffic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the traffic dashboard: live entries and exits per quarter hour, with each day's shift-change peaks."""
     tables, job = Tables(spark, data_dir), ShiftTraffic(spark, scratch_folder(spark, "traffic"))
@@ -161,7 +197,7 @@ GROUP BY employee_id, gate_id, run HAVING taps >= 3"""
 
 def slow_doors_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show live which gates miss the 50 ms target in each quarter hour, how often and by how much."""
-    job = SlowDoors(spark, scratch_folder(spark, "slow-doors"), partitions=_state_partitions(spark))
+    job = SlowDoors(spark, scratch_folder(spark, "slow-doors"))
     for swipes in _deliveries(Tables(spark, data_dir).swipes, "queued_at"):
         job.start(swipes).awaitTermination()
     return job.result()
@@ -187,6 +223,35 @@ SELECT date_trunc('hour', r.ts) AS hour_start, count(*) AS requests, count(*) FI
 FROM requests r LEFT JOIN attempts a USING (request_id) GROUP BY 1"""
 
 
+def live_login_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge live login attempts by the directory as it stood at each, so that account edits take effect at once."""
+    tables, job = Tables(spark, data_dir), LiveLogins(spark, scratch_folder(spark, "live-logins"))
+    arriving = zip(_deliveries(tables.login_log, "ts"), _deliveries(tables.admin_changes, "changed_at"), strict=True)
+    for requests, edits in arriving:
+        job.start(requests, edits, tables.auth_users).awaitTermination()
+    return job.result()
+
+
+LIVE_LOGINS_SQL = f"""WITH {ATTEMPTS}, {CHANGES},
+versions AS (
+    SELECT id AS user_id, NULL AS change_id, NULL AS changed_at, username, is_active, is_staff FROM auth_users
+    UNION ALL
+    SELECT user_id, change_id, changed_at, if(op = 'delete', NULL, account.username), account.is_active,
+        account.is_staff
+    FROM changes),
+holders AS (
+    SELECT request_id, v.* FROM claims c JOIN versions v ON v.username = c.employee_id
+    WHERE (v.changed_at > c.ts) IS NOT TRUE AND NOT EXISTS (
+        FROM changes later WHERE later.user_id = v.user_id AND later.changed_at <= c.ts
+            AND (later.change_id <= v.change_id) IS NOT TRUE)
+    QUALIFY user_id = min(user_id) OVER (PARTITION BY request_id))
+SELECT request_id, ts, employee_id, user_id, change_id,
+    CASE WHEN user_id IS NULL THEN 'UNKNOWN_USER' WHEN is_active IS NOT TRUE THEN 'INACTIVE'
+        WHEN credential_ok IS NOT TRUE THEN 'BAD_CREDENTIAL' ELSE 'OK' END AS outcome,
+    if(outcome = 'OK', is_staff, NULL) AS is_staff
+FROM claims LEFT JOIN holders USING (request_id) WHERE employee_id <> ''"""
+
+
 def entry_login_matches_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corroborate badge entries live by matching them with the same person's logins in the next half hour."""
     tables, job = Tables(spark, data_dir), EntryLoginMatches(spark, scratch_folder(spark, "matches"))
@@ -204,8 +269,7 @@ WHERE direction = 'IN' AND succeeded AND a.ts BETWEEN v.ts AND v.ts + INTERVAL 3
 
 def directory_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a replica of account status current from the stream of admin edits, despite disorder and redelivery."""
-    tables = Tables(spark, data_dir)
-    job = DirectoryReplica(spark, scratch_folder(spark, "replica"), partitions=_state_partitions(spark))
+    tables, job = Tables(spark, data_dir), DirectoryReplica(spark, scratch_folder(spark, "replica"))
     for edits in _deliveries(tables.admin_changes, "changed_at"):
         job.start(edits, tables.auth_users).awaitTermination()
     return job.result()
@@ -222,10 +286,5 @@ SELECT id, NULL, false, username, is_staff, is_superuser, is_active
 FROM auth_users WHERE id NOT IN (SELECT user_id FROM winners)"""
 
 
-def _state_partitions(spark: SparkSession) -> int:
-    """One per core: a state store commits each of its partitions in every micro-batch, however little it holds."""
-    return spark.sparkContext.defaultParallelism
-
-
 def _deliveries(history: DataFrame, clock: str) -> Iterator[DataFrame]:
     return backfill(history, clock, scratch_folder(history.sparkSession, "landing"), INSTALLMENTS)

@@ -1,57 +1,75 @@
 """All-or-nothing writes on plain Parquet.
 
-A stored table is a folder of numbered *commits*. Each attempt writes a folder of its own and then leaves an empty
-marker file in `_commits`; readers go by the markers. An interrupted write is therefore never seen, and nothing is
-ever overwritten.
+A stored table is a folder of numbered *commits*. Each attempt writes a folder of its own and then leaves a small JSON
+marker in `_commits` that names it; readers go by the markers. An interrupted write is therefore never seen, nothing is
+ever overwritten, and of two writers of one number the second fails. Markers are nested by the digits of their numbers,
+so finding the last one lists a few folders of at most a hundred names, however old the table is.
 """
 
 from __future__ import annotations
 
-import re
+import json
+import textwrap
 import uuid
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from gatehouse.functions.clock import Span
 from gatehouse.sources import files
 
+LAST_NUMBER = 9_999_999_999
+
 _MARKERS = "_commits"
-_MARKER_NAME = re.compile(r"(?P<folder>(?P<number>\d{10})-[0-9a-f]{8})(?:_(?P<first>-?\d+)_(?P<last>-?\d+))?")
+
+
+class NumberTaken(RuntimeError):
+    """Another writer has published this commit of the table first."""
 
 
 class Commit(NamedTuple):
-    """One finished write, and the times that its rows lie in if the writer told."""
+    """One finished write, with the `notes` in its marker."""
 
     number: int
-    path: str
-    span: Span | None
-
-
-def finished(spark: SparkSession, table: str) -> dict[int, Commit]:
-    """The commits of `table` by number, in ascending order."""
-    found = {}
-    for marker in filter(None, map(_MARKER_NAME.fullmatch, files.child_names(spark, f"{table}/{_MARKERS}"))):
-        span = Span(int(marker["first"]), int(marker["last"])) if marker["first"] else None
-        found[int(marker["number"])] = Commit(int(marker["number"]), f"{table}/{marker['folder']}", span)
-    return found
-
-
-def write(
-    rows: DataFrame,
-    table: str,
-    number: int,
-    *,
-    partition_by: Sequence[str] = (),
-    verify: Callable[[DataFrame], None] | None = None,
-    span: Span | None = None,
-) -> DataFrame:
-    """Write `rows` as commit `number` and return them as read back. If `verify` raises on those, nothing counts."""
-    spark, folder = rows.sparkSession, f"{number:010d}-{uuid.uuid4().hex[:8]}"
-    rows.write.partitionBy(*partition_by).parquet(f"{table}/{folder}")
-    written = spark.read.schema(rows.schema).parquet(f"{table}/{folder}").select(*rows.columns)
-    if verify:
-        verify(written)
-    files.touch(spark, f"{table}/{_MARKERS}/{folder}" + (f"_{span.first}_{span.last}" if span else ""))
-    return written
+    notes: dict[str, Any]
+
+
+def new_name(number: int) -> str:
+    """A name for something that an attempt at commit `number` writes, which no other attempt has."""
+    return f"{number:010d}-{uuid.uuid4().hex[:8]}"
+
+
+def publish(spark: SparkSession, table: str, number: int, **notes: Any) -> Commit:
+    """Leave the marker of commit `number`, or raise `NumberTaken`."""
+    if not files.create(spark, _marker(table, number), json.dumps(notes)):
+        raise NumberTaken(f"Commit {number} of {table} was published by another writer")
+    return Commit(number, notes)
+
+
+def find(spark: SparkSession, table: str, number: int) -> Commit | None:
+    """Commit `number` of `table`, if there is one."""
+    marker = _marker(table, number)
+    return Commit(number, json.loads(files.read_text(spark, marker))) if files.exists(spark, marker) else None
+
+
+def last(spark: SparkSession, table: str, before: int | None = None) -> Commit | None:
+    """The last commit of `table`, or the last one `before` a number."""
+    limit = LAST_NUMBER if before is None else before - 1
+    if limit < 0:
+        return None
+    if commit := find(spark, table, limit):
+        return commit
+    digits = _greatest(spark, f"{table}/{_MARKERS}", "", f"{limit:010d}")
+    return find(spark, table, int(digits)) if digits else None
+
+
+def _marker(table: str, number: int) -> str:
+    return "/".join([table, _MARKERS, *textwrap.wrap(f"{number:010d}", 2)])
+
+
+def _greatest(spark: SparkSession, folder: str, digits: str, limit: str) -> str | None:
+    """The digits of the greatest marker up to `limit` below `folder`, which stands for the leading `digits`."""
+    if len(digits) == len(limit):
+        return digits
+    names = [name for name in files.child_names(spark, folder) if name.isdigit() and digits + name <= limit]
+    below = (_greatest(spark, f"{folder}/{name}", digits + name, limit) for name in reversed(names))
+    return next(filter(None, below), None)

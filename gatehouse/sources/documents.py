@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +16,10 @@ def read_seed(spark: SparkSession, path: str) -> DataFrame:
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"No baseline documents at {path}")
-    reader = spark.read.format("binaryFile")
-    documents = (reader if files.is_file(spark, path) else reader.option("pathGlobFilter", "*.json")).load(path)
-    contents = documents.select(
+    context, pattern = spark.sparkContext, path if files.is_file(spark, path) else f"{path}/*.json"
+    # The DataFrame readers give no row for an empty file; this one does, and reads names and contents on the executors.
+    found = context.binaryFiles(pattern) if files.any_match(spark, pattern) else context.emptyRDD()
+    return spark.createDataFrame(found, "path string, content binary").select(
         F.substring_index("path", "/", -1).alias("file_name"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
+        F.nullif(F.try_validate_utf8(F.col("content").cast("string")), F.lit("")).alias("content"),
     )
-    # Spark lists empty files but gives no row for them, so the names are taken from its listing.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(documents.inputFiles(), pa.string())}))
-    encoded_name = F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B"))
-    return listed.select(F.url_decode(encoded_name).alias("file_name")).join(contents, "file_name", "left")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +14,13 @@ from gatehouse.sources import files
 
 # By default Spark skips files dated a week before the newest, such as those restored after an outage.
 _ANY_FILE_AGE = "36500d"
+BATCH_BYTES = 4 << 30
 
 
 def stream_table(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """Follow a folder in which Parquet files arrive, or read one such file, with a declared schema.
 
-    `options` go to Spark's file source; `maxBytesPerTrigger` bounds the size of a micro-batch.
+    `options` go to Spark's file source. Unless they bound a micro-batch, it takes files of at most `BATCH_BYTES`.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"Nothing to stream at {path}")
@@ -26,6 +28,8 @@ def stream_table(spark: SparkSession, path: str, schema: StructType, **options:
         # The file source takes a folder or a pattern, so a single file is given as a pattern that only it matches.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
+    if "maxFilesPerTrigger" not in options:
+        options.setdefault("maxBytesPerTrigger", str(BATCH_BYTES))
     return spark.readStream.schema(schema).option("maxFileAge", _ANY_FILE_AGE).options(**options).parquet(path)
 
 
@@ -43,14 +47,32 @@ def broker_messages(records: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class Landing:
+    """A folder through which stored rows reach a live job, whether that is running or started later."""
+
+    spark: SparkSession
+    folder: str
+    schema: StructType
+
+    def deliver(self, rows: DataFrame) -> None:
+        """Add `rows` as new files."""
+        rows.write.mode("append").parquet(self.folder)
+
+    def stream(self) -> DataFrame:
+        """All that has been or will be delivered."""
+        files.make_folder(self.spark, self.folder)
+        return stream_table(self.spark, self.folder, self.schema)
+
+
 def backfill(history: DataFrame, clock: str, landing: str, installments: int) -> Iterator[DataFrame]:
     """Feed a live job with stored rows, unchanged and in the order of their `clock` column.
 
     Each step copies the next of `installments` equal stretches of time to the folder `landing` and yields the stream
     over that folder. Run the job until it has caught up before taking the next step.
     """
-    whole = Span.of(history, clock)
+    whole, folder = Span.of(history, clock), Landing(history.sparkSession, landing, history.schema)
     length = (whole.last - whole.first) // installments + 1
     for start in range(whole.first, whole.first + length * installments, length):
-        history.where(Span(start, start + length - 1).holds(clock)).write.mode("append").parquet(landing)
-        yield stream_table(history.sparkSession, landing, history.schema)
+        folder.deliver(history.where(Span(start, start + length - 1).holds(clock)))
+        yield folder.stream()

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_NAMING = threading.Lock()
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether `path` is a file or a folder."""
@@ -30,15 +33,52 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in store.listStatus(location))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if there is one."""
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches the glob `pattern`."""
+    store, location = _locate(spark, pattern)
+    return bool(store.globStatus(location))
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
     store, location = _locate(spark, path)
-    store.create(location, False).close()
+    return store.getContentSummary(location).getLength()
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create `folder` unless it is there."""
+    store, location = _locate(spark, folder)
+    store.mkdirs(location)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    store, location = _locate(spark, path)
+    with closing(store.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def create(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a file appear with all of `text` at once. Returns False, and changes nothing, if there is one.
+
+    Between processes this is as safe as the store's renaming, which on HDFS is atomic and never replaces a file.
+    """
+    store, location = _locate(spark, path)
+    _, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    with closing(store.create(draft, False)) as stream:
+        stream.write(text.encode())
+    with _NAMING:
+        if not store.exists(location) and store.rename(draft, location):
+            return True
+    store.delete(draft, False)
+    if not store.exists(location):
+        raise OSError(f"Could not create {path}")
+    return False
 
 
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new folder with a random name in `parent`, removed on leaving. This is all that the library ever deletes."""
+    """A new folder with a random name in `parent`, removed on leaving."""
     folder = f"{parent}/temporary-{uuid.uuid4().hex}"
     store, location = _locate(spark, folder)
     store.mkdirs(location)

@@ -2,123 +2,212 @@
 
 Writing an increment that exists already does nothing, and reads can stop `before` a number. A step that is repeated
 after a crash therefore sees the state it saw the first time, and leaves the same tables.
+
+Each commit lists the *segments* that make up its table. Sixteen segments of one level become one of the next, so that
+list stays short and a step costs about the same on the first day as after years.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
-from gatehouse.functions.clock import Span
+from gatehouse.functions.clock import day_of, midnight
 from gatehouse.functions.columns import sums
 from gatehouse.functions.rows import drop_copies
-from gatehouse.sources import commits
+from gatehouse.sources import commits, files
+from gatehouse.sources.covers import BUCKET, Cover, bucket_of
 
 _NUMBER, _REMOVED = "_increment", "_removed"
+_LISTING = ".json"
+
+
+class _Segment(NamedTuple):
+    """A folder of rows, or a file that lists segments too large to be rewritten as one."""
 
+    name: str
+    level: int
+    bounds: list[list[int]] | None
 
-class IncrementalTable:
-    """Numbered sets of rows with one `schema` (as DDL), read as a log of them all or one at a time."""
+
+class StateTable:
+    """Numbered sets of rows with one `schema` (as DDL), each of which replaces the one before."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
 
-    def add(self, rows: DataFrame, number: int, span: Span | None = None) -> DataFrame:
-        """Store the table's columns of `rows` as increment `number` unless there is one, and return it as stored."""
-        if done := commits.finished(self.spark, self.path).get(number):
-            return self._scan([done])
-        return commits.write(rows.select(*self.schema.names), self.path, number, span=span)
+    def add(self, rows: DataFrame, number: int, cover: Cover | None = None) -> DataFrame:
+        """Store the table's columns of `rows` as increment `number` unless there is one, and return it as stored.
+
+        For a table with a clock, a known `cover` of the rows saves reading them again.
+        """
+        commit = commits.find(self.spark, self.path, number)
+        if commit is None:
+            folder = self._write(self._laid_out(rows), number)
+            commit = commits.publish(self.spark, self.path, number, folder=folder, **self._notes(folder, number, cover))
+        return self._scan([commit.notes["folder"]]).drop(BUCKET)
 
     def last_number(self, before: int | None = None) -> int | None:
         """The number of the last increment; None if there is none."""
-        return max((commit.number for commit in self._commits(before)), default=None)
-
-    def read(self, before: int | None = None, since: int = 0) -> DataFrame:
-        """The rows of all increments from `since` up to but not including `before`."""
-        return self._scan([commit for commit in self._commits(before) if commit.number >= since])
+        commit = commits.last(self.spark, self.path, before)
+        return commit and commit.number
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The rows of the last increment alone."""
-        return self._scan(self._commits(before)[-1:])
+        commit = commits.last(self.spark, self.path, before)
+        return self._scan([commit.notes["folder"]] if commit else []).drop(BUCKET)
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names)
+
+    def _notes(self, folder: str, number: int, cover: Cover | None) -> dict:
+        return {}
 
-    def _commits(self, before: int | None) -> list[commits.Commit]:
-        stored = commits.finished(self.spark, self.path).values()
-        return [commit for commit in stored if before is None or commit.number < before]
+    def _write(self, rows: DataFrame, number: int) -> str:
+        folder = commits.new_name(number)
+        rows.write.parquet(f"{self.path}/{folder}")
+        return folder
 
-    def _scan(self, chosen: Sequence[commits.Commit]) -> DataFrame:
-        if chosen:
-            return self.spark.read.schema(self.schema).parquet(*[commit.path for commit in chosen])
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if folders:
+            return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
         return self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*").limit(0)
 
 
-class EventLog(IncrementalTable):
-    """A log whose increments are added with the `span` of their `clock` column, so that reads can skip most of them."""
+class EventLog(StateTable):
+    """Increments that are read together, as one log.
+
+    With a `clock` column, a read for a `Cover` opens only the segments that reach into it. With a `bucket_by` column,
+    rows are also sorted by day and by a hash of it, so that the scan can skip those of other keys.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, clock: str) -> None:
-        super().__init__(spark, path, schema)
+    fan_in = 16
+    most_merged_bytes = 1 << 30
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, clock: str | None = None, bucket_by: str | None = None
+    ) -> None:
+        super().__init__(spark, path, f"{schema}, {BUCKET} int" if bucket_by else schema)
         self.clock = clock
+        self.bucket_by = bucket_by
 
-    def during(self, span: Span, before: int | None = None) -> DataFrame:
-        """The rows whose clock lies in `span`."""
-        chosen = [commit for commit in self._commits(before) if commit.span is None or commit.span.overlaps(span)]
-        return self._scan(chosen).where(span.holds(self.clock))
+    def read(self, before: int | None = None, within: Cover | None = None) -> DataFrame:
+        """The rows of all increments, or of those `before` a number; optionally only the rows `within` a cover."""
+        rows = self._scan(list(self._folders(self._segments(before), within)))
+        return (rows if within is None else rows.where(within.holds(self.clock, self._by_date))).drop(BUCKET)
 
-    def add_unseen(self, rows: DataFrame, number: int, span: Span, *key: str) -> DataFrame:
+    def add_unseen(self, rows: DataFrame, number: int, cover: Cover, *key: str) -> DataFrame:
         """Add and return each row of `rows` whose `key` is not in the log yet, once.
 
-        A copy has the clock of its original, so only earlier rows within `span` are consulted. This is exact in any
+        A copy has the clock of its original, so only earlier rows within `cover` are consulted. This is exact in any
         arrival order, which a watermark is not, and costs nothing for history that the new rows do not reach.
         """
-        unseen = drop_copies(rows, *key).join(self.during(span, before=number), list(key), "left_anti")
-        return self.add(unseen, number, span)
-
-
-class KeyedTable:
-    """A table with one row per `keys`, revised by increments.
-
-    An increment holds only the rows that changed, and readers take the newest per key. Once in `full_copy_every`
-    numbers an increment holds the whole table instead, so a read never merges more increments than that.
+        return self.add(drop_copies(rows, *key).join(self.read(number, cover), list(key), "left_anti"), number, cover)
+
+    @property
+    def _by_date(self) -> bool:
+        return isinstance(self.schema[self.clock].dataType, DateType)
+
+    @property
+    def _instant(self) -> Column:
+        return midnight(self.clock) if self._by_date else F.col(self.clock)
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        if self.bucket_by:
+            rows = rows.withColumn(BUCKET, bucket_of(self.bucket_by))
+            rows = rows.sortWithinPartitions(day_of(self._instant), BUCKET)
+        return super()._laid_out(rows)
+
+    def _notes(self, folder: str, number: int, cover: Cover | None) -> dict:
+        bounds = (cover or Cover.of(self._scan([folder]), self._instant)).bounds if self.clock else None
+        return {"segments": self._compacted([*self._segments(number), _Segment(folder, 0, bounds)], number)}
+
+    def _compacted(self, segments: list[_Segment], number: int) -> list[_Segment]:
+        while len(segments) >= self.fan_in and segments[-self.fan_in].level == segments[-1].level:
+            segments[-self.fan_in :] = [self._merged(segments[-self.fan_in :], number)]
+        return segments
+
+    def _merged(self, segments: list[_Segment], number: int) -> _Segment:
+        names = [segment.name for segment in segments]
+        size = sum(files.size(self.spark, f"{self.path}/{name}") for name in names)
+        if size > self.most_merged_bytes or any(name.endswith(_LISTING) for name in names):
+            name = commits.new_name(number) + _LISTING
+            files.create(self.spark, f"{self.path}/{name}", json.dumps(segments))
+        else:
+            rows = self._condensed(self._scan(names))
+            rows = rows.repartitionByRange(self.clock).sortWithinPartitions(self.clock) if self.clock else rows
+            name = self._write(self._laid_out(rows), number)
+        bounds = Cover.from_bounds(pair for part in segments for pair in part.bounds).bounds if self.clock else None
+        return _Segment(name, segments[0].level + 1, bounds)
+
+    def _condensed(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _segments(self, before: int | None) -> list[_Segment]:
+        commit = commits.last(self.spark, self.path, before)
+        return [_Segment(*entry) for entry in commit.notes["segments"]] if commit else []
+
+    def _folders(self, segments: Sequence[Sequence], within: Cover | None) -> Iterator[str]:
+        for name, _, bounds in segments:
+            if within is not None and not within.overlaps(Cover.from_bounds(bounds)):
+                continue
+            if name.endswith(_LISTING):
+                yield from self._folders(json.loads(files.read_text(self.spark, f"{self.path}/{name}")), within)
+            else:
+                yield name
+
+
+class KeyedTable(EventLog):
+    """A table with one row per `keys`. An increment holds only the rows that changed.
+
+    Readers take the row of each key that is greatest in the `precedence` columns, and then the newest. A table that
+    grows with time needs a `clock`, which no revision of a row may change. One without is taken to be bounded, like the
+    roster, and is now and then rewritten whole.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], full_copy_every: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        clock: str | None = None,
+        bucket_by: str | None = None,
+        precedence: Sequence[str] = (),
     ) -> None:
+        super().__init__(spark, path, f"{schema}, {_REMOVED} boolean, {_NUMBER} bigint", clock, bucket_by)
         self.keys = list(keys)
-        self._full_copy_every = full_copy_every
-        self._increments = IncrementalTable(spark, path, f"{schema}, {_REMOVED} boolean, {_NUMBER} bigint")
+        self.precedence = list(precedence)
 
-    def upsert(self, rows: DataFrame, number: int, removed: Column | bool = False) -> None:
-        """Insert or replace `rows`, one per key, as increment `number`; delete those for which `removed` holds."""
-        changes = rows.withColumns({_REMOVED: F.lit(removed), _NUMBER: F.lit(number).cast("long")})
-        previous = self._increments.last_number(before=number)
-        if previous is not None and previous < self._generation_start(number):
-            stored = self._versions(before=number)
-            changes = self._merged(stored.unionByName(changes.select(*stored.columns)))
-        self._increments.add(changes, number)
-
-    def accumulate(self, counts: DataFrame, number: int) -> None:
-        """Add `counts` to the stored values of their keys, as increment `number`."""
-        values = [name for name in counts.columns if name not in self.keys]
-        both = counts.withColumn("_is_new", F.lit(True)).unionByName(self.read(number), allowMissingColumns=True)
-        totals = both.groupBy(*self.keys).agg(*sums(*values), F.bool_or("_is_new").alias("_is_new"))
-        self.upsert(totals.where("_is_new"), number)
-
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: int | None = None, within: Cover | None = None) -> DataFrame:
         """The table as it stands, or as it stood `before` an increment. Filters on the keys reach the scan."""
-        return self._merged(self._versions(before)).drop(_REMOVED, _NUMBER)
-
-    def _versions(self, before: int | None) -> DataFrame:
-        return self._increments.read(before, since=self._generation_start(self._increments.last_number(before) or 0))
+        return self._condensed(super().read(before, within)).where(~F.col(_REMOVED)).drop(_REMOVED, _NUMBER)
 
-    def _merged(self, versions: DataFrame) -> DataFrame:
-        values = [F.max_by(name, _NUMBER).alias(name) for name in versions.columns if name not in self.keys]
-        return versions.groupBy(*self.keys).agg(*values).select(*versions.columns).where(~F.col(_REMOVED))
-
-    def _generation_start(self, number: int) -> int:
-        """The first increment from this number on is a full copy, and with those after it makes the table."""
-        return number - number % self._full_copy_every
+    def upsert(self, rows: DataFrame, number: int, removed: Column | bool = False, cover: Cover | None = None) -> None:
+        """Insert or replace `rows`, one per key, as increment `number`; delete those for which `removed` holds."""
+        self.add(rows.withColumns({_REMOVED: F.lit(removed), _NUMBER: F.lit(number).cast("long")}), number, cover)
+
+    def accumulate(self, counts: DataFrame, number: int, cover: Cover, maxima: Sequence[str] = ()) -> None:
+        """Add `counts`, which lie within `cover`, to the stored values of their keys; of `maxima` keep the greater."""
+        summed = [name for name in counts.columns if name not in (*self.keys, *maxima)]
+        both = counts.withColumn("_is_new", F.lit(True)).unionByName(self.read(number, cover), allowMissingColumns=True)
+        greatest = [F.max(name).alias(name) for name in (*maxima, "_is_new")]
+        self.upsert(both.groupBy(*self.keys).agg(*sums(*summed), *greatest).where("_is_new"), number, cover=cover)
+
+    def _compacted(self, segments: list[_Segment], number: int) -> list[_Segment]:
+        if self.clock or len(segments) < self.fan_in:
+            return super()._compacted(segments, number)
+        whole = self._condensed(self._scan([segment.name for segment in segments])).where(~F.col(_REMOVED))
+        return [_Segment(self._write(whole, number), 0, None)]
+
+    def _condensed(self, rows: DataFrame) -> DataFrame:
+        rank = F.struct(*self.precedence, _NUMBER) if self.precedence else F.col(_NUMBER)
+        values = [F.max_by(name, rank).alias(name) for name in rows.columns if name not in self.keys]
+        return rows.groupBy(*self.keys).agg(*values).select(*rows.columns)

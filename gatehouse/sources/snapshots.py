@@ -1,14 +1,20 @@
-"""Versioned tables: every write publishes a whole new version, and earlier ones stay readable."""
+"""Versioned tables: every write publishes a whole new version, and earlier ones stay readable.
+
+Of two jobs that set out to write the same version, the one that ends later fails with `commits.NumberTaken`.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from gatehouse.concurrency import together
-from gatehouse.sources import commits
+from gatehouse.sources import commits, files
+
+_SPLIT = "part"
 
 
 def write_snapshot(
@@ -16,14 +22,22 @@ def write_snapshot(
     table: str,
     partition_by: Sequence[str] = (),
     verify: Callable[[DataFrame], None] | None = None,
+    describe: Callable[[DataFrame], dict] | None = None,
 ) -> DataFrame:
     """Publish `rows` as the next version of `table` and return them as read back.
 
     `rows` may be derived from the current version. That one stays current if the write is interrupted, or if
-    `verify` raises on what was written.
+    `verify` raises on what was written. What `describe` says of that is kept in the notes of the version.
     """
-    version = max(commits.finished(rows.sparkSession, table), default=0) + 1
-    return commits.write(rows, table, version, partition_by=partition_by, verify=verify)
+    spark = rows.sparkSession
+    version = _next_version(spark, table)
+    notes = {"folder": commits.new_name(version), "schema": rows.schema.jsonValue()}
+    rows.write.partitionBy(*partition_by).parquet(f"{table}/{notes['folder']}")
+    written = read_version(spark, table, commits.Commit(version, notes))
+    if verify:
+        verify(written)
+    commits.publish(spark, table, version, **notes, **(describe(written) if describe else {}))
+    return written
 
 
 def write_snapshots(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
@@ -33,16 +47,64 @@ def write_snapshots(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
     return dict(zip(tables, together(spark, *writes), strict=True))
 
 
+def write_split(rows: DataFrame, folder: str, choice: Column, **columns: Sequence[str]) -> dict[str, DataFrame]:
+    """Publish several tables in `folder` from one pass over `rows`. `choice` names the table that a row goes to."""
+    spark = rows.sparkSession
+    versions = {name: _next_version(spark, f"{folder}/{name}") for name in columns}
+    first = next(iter(columns))
+    shared = f"{first}/{commits.new_name(versions[first])}"
+    rows.withColumn(_SPLIT, choice).write.partitionBy(_SPLIT).parquet(f"{folder}/{shared}")
+    for name, version in versions.items():
+        files.make_folder(spark, f"{folder}/{shared}/{_SPLIT}={name}")
+        schema = rows.select(*columns[name]).schema.jsonValue()
+        commits.publish(spark, f"{folder}/{name}", version, folder=f"../{shared}/{_SPLIT}={name}", schema=schema)
+    return {name: read_snapshot(spark, f"{folder}/{name}", version) for name, version in versions.items()}
+
+
+def write_bundle(bundle: str, verify: Callable[..., None], **tables: DataFrame) -> dict[str, DataFrame]:
+    """Publish `tables` as one version of `bundle`, all or none, and return each as read back.
+
+    `verify` gets them by name before they count. A bundle serves as a source folder of `Tables`.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    version = _next_version(spark, bundle)
+    folder = commits.new_name(version)
+
+    def write(name: str) -> DataFrame:
+        tables[name].write.parquet(path := f"{bundle}/{folder}/{name}.parquet")
+        return spark.read.schema(tables[name].schema).parquet(path)
+
+    written = dict(zip(tables, together(spark, *[partial(write, name) for name in tables]), strict=True))
+    verify(**written)
+    commits.publish(spark, bundle, version, folder=folder)
+    return written
+
+
+def find_version(spark: SparkSession, table: str, version: int | None = None) -> commits.Commit | None:
+    """A version of `table`, by default the current one; None if it was never published. Versions count from 1."""
+    return commits.last(spark, table) if version is None else commits.find(spark, table, version)
+
+
+def read_version(spark: SparkSession, table: str, version: commits.Commit) -> DataFrame:
+    """The rows of a version that `find_version` gave."""
+    schema = StructType.fromJson(version.notes["schema"])
+    return spark.read.schema(schema).parquet(f"{table}/{version.notes['folder']}").select(*schema.names)
+
+
 def snapshot_path(spark: SparkSession, table: str, version: int | None = None) -> str | None:
     """The folder of a version of `table`, by default the current one; None if it was never published."""
-    versions = commits.finished(spark, table)
-    commit = versions.get(max(versions, default=0) if version is None else version)
-    return commit.path if commit else None
+    found = find_version(spark, table, version)
+    return found and f"{table}/{found.notes['folder']}"
 
 
 def read_snapshot(spark: SparkSession, table: str, version: int | None = None) -> DataFrame:
-    """A version of `table`, by default the current one. Versions count from 1."""
-    path = snapshot_path(spark, table, version)
-    if path is None:
+    """A version of `table`, by default the current one."""
+    found = find_version(spark, table, version)
+    if found is None:
         raise FileNotFoundError(f"{table} has no published version{'' if version is None else f' {version}'}")
-    return spark.read.parquet(path)
+    return read_version(spark, table, found)
+
+
+def _next_version(spark: SparkSession, table: str) -> int:
+    current = commits.last(spark, table)
+    return current.number + 1 if current else 1

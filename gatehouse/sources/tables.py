@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType
@@ -39,6 +41,7 @@ class Tables:
 
     A table comes from the first of `folders` that holds it, either as `<name>.parquet` or as a versioned table
     `<name>` that a job published. `Tables(spark, target, source)` thus runs a job on the output of an earlier one.
+    A folder may also be a published bundle, of which all tables then come from the same version.
     """
 
     swipes: DataFrame
@@ -60,7 +63,7 @@ class Tables:
 
     def path(self, name: str) -> str:
         """The Parquet file or folder that holds the table."""
-        for folder in self.folders:
+        for folder in self._resolved:
             if files.exists(self.spark, f"{folder}/{name}.parquet"):
                 return f"{folder}/{name}.parquet"
             if published := snapshot_path(self.spark, f"{folder}/{name}"):
@@ -71,6 +74,14 @@ class Tables:
         """The table as a stream of the files that are in it or arrive later. See `stream_table` for `options`."""
         return stream_table(self.spark, self.path(name), SCHEMAS[name], **options)
 
+    def following(self, name: str) -> Republished:
+        """The table for a live job to consult, which then takes up each new version without a restart."""
+        return Republished(self.spark, tuple(self.folders), name)
+
+    @cached_property
+    def _resolved(self) -> list[str]:
+        return [snapshot_path(self.spark, folder) or folder for folder in self.folders]
+
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(f"{name} is not a declared table")
@@ -79,6 +90,23 @@ class Tables:
         return table
 
 
+@dataclass(frozen=True)
+class Republished:
+    """An input table of which new versions may be published while a job runs."""
+
+    spark: SparkSession
+    folders: tuple[str, ...]
+    name: str
+
+    def current_path(self) -> str:
+        """Where the table is right now."""
+        return Tables(self.spark, *self.folders).path(self.name)
+
+    def read(self, path: str) -> DataFrame:
+        """The version at a `path` that was once current."""
+        return read_table(self.spark, path, SCHEMAS[self.name])
+
+
 def _reads_as(stored: DataType, declared: DataType) -> bool:
     found, wanted = re.sub(r"\btimestamp_ntz\b", "timestamp", stored.simpleString()), declared.simpleString()
     return found == wanted or (found, wanted) == ("int", "bigint")

@@ -4,26 +4,21 @@ from __future__ import annotations
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gatehouse.session import SQL_DEFAULTS, temporary_settings, unconfigured
-from gatehouse.sources import files
+from gatehouse.sources import commits, files
 from gatehouse.sources.scratch import Materializer, short_lived_scratch
+from gatehouse.sources.tables import Republished
+
+# A table that a job looks things up in: fixed rows, or whichever version is current when a micro-batch begins.
+Consulted = DataFrame | Republished
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_STREAM_DEFAULTS = {
-    **SQL_DEFAULTS,
-    # State lives on disk rather than on the heap, and a commit uploads only what changed.
-    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-    # No job waits for a watermark to emit, so old state can as well be evicted with the next data.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
 _STARTING = threading.Lock()
 
 
@@ -33,15 +28,15 @@ class LiveJob(ABC):
 
     Subclasses have a `start` that takes their inputs and returns the running query. Progress is kept in `checkpoint`,
     by default inside `target`; a job started again with the same folders resumes where it stopped. With `every`, such
-    as "1 minute", the query runs until stopped. Without, it works off what has arrived and ends. `partitions`
-    overrides the session's shuffle partitions, whose number a state store keeps for good from its first start.
+    as "1 minute", the query runs until stopped. Without, it works off what has arrived and ends.
+
+    State is kept in tables rather than in Spark's state store, so the number of partitions can change between starts.
     """
 
     spark: SparkSession
     target: str
     checkpoint: str | None = None
     every: str | None = None
-    partitions: int | None = None
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -51,6 +46,18 @@ class LiveJob(ABC):
         """The path of something that only this job reads."""
         return f"{self.target}/state/{type(self).__name__}/{name}"
 
+    def _as_of(self, table: Consulted, batch: int) -> DataFrame:
+        """The rows of `table` for a micro-batch."""
+        if isinstance(table, DataFrame):
+            return table
+        return table.read(self._pinned(table.name, batch, table.current_path))
+
+    def _pinned[T](self, name: str, batch: int, current: Callable[[], T]) -> T:
+        """What `current` gave when this micro-batch first ran, so that a repeat after a crash decides alike."""
+        record = self._own(f"{name}_used")
+        used = commits.find(self.spark, record, batch) or commits.publish(self.spark, record, batch, used=current())
+        return used.notes["used"]
+
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
         progress, marker = self.checkpoint or self._own("progress"), self._own("started")
         ran_before = files.exists(self.spark, marker)
@@ -59,12 +66,11 @@ class LiveJob(ABC):
             raise RuntimeError(f"The job in {self.target} has run before, but its progress is not in {progress}")
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        sized = {"spark.sql.shuffle.partitions": str(self.partitions)} if self.partitions else {}
         # A query copies the session's settings as it starts, so they need not outlast this call.
-        with _STARTING, temporary_settings(self.spark, unconfigured(self.spark, _STREAM_DEFAULTS) | sized):
+        with _STARTING, temporary_settings(self.spark, unconfigured(self.spark, SQL_DEFAULTS)):
             query = writer.option("checkpointLocation", progress).trigger(**trigger).start()
         if not ran_before:
-            files.touch(self.spark, marker)
+            files.create(self.spark, marker, "")
         return query
 
     def _each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int, Materializer], None]) -> StreamingQuery:
@@ -74,11 +80,17 @@ class LiveJob(ABC):
             with short_lived_scratch(self.spark) as keep:
                 handle(rows, batch, keep)
 
-        return self._launch(stream.writeStream.outputMode("update").foreachBatch(with_scratch))
+        return self._launch(stream.writeStream.foreachBatch(with_scratch))
 
-    def _each_update(self, aggregate: DataFrame, store: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Call `store` with the rows of a streaming aggregate that each micro-batch changed.
 
-        They are computed first, as Spark must advance its state even if `store` has them from before a crash.
-        """
-        return self._each_batch(aggregate, lambda rows, batch, keep: store(keep(rows, "updates"), batch))
+@contextmanager
+def running(query: StreamingQuery) -> Iterator[None]:
+    """Let a query with an interval catch up before the block and again after it, and then stop it."""
+    try:
+        query.processAllAvailable()
+        yield
+        # The first call may be answered by a trigger that had looked for files before the block ended.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()

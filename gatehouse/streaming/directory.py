@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gatehouse.functions.rows import pick_per_key
 from gatehouse.operators.changes import FLAGS, account_changes
 from gatehouse.sources.increments import KeyedTable
-from gatehouse.streaming.base import LiveJob
+from gatehouse.streaming.base import Consulted, LiveJob
 
 
 class DirectoryReplica(LiveJob):
@@ -20,15 +20,18 @@ class DirectoryReplica(LiveJob):
     The highest `change_id` of a user wins. Deleted users stay as marked rows, so an older edit cannot revive them.
     """
 
-    def start(self, admin_changes: DataFrame, users: DataFrame) -> StreamingQuery:
+    def start(self, admin_changes: DataFrame, users: Consulted) -> StreamingQuery:
         """Follow raw edits. On the very first start the replica is filled from `users`."""
         unedited = {"user_id": F.col("id"), "last_change_id": F.lit(None).cast("long"), "deleted": F.lit(False)}
-        self._replica.upsert(users.withColumns(unedited), 0)
+        self._replica.upsert(self._as_of(users, 0).withColumns(unedited), 0)
 
         edits = account_changes(admin_changes).withColumnRenamed("change_id", "last_change_id")
         status = edits.select("user_id", "last_change_id", "deleted", "username", *FLAGS)
-        winners = pick_per_key(status, ["user_id"], F.max_by, "last_change_id")
-        return self._each_update(winners, lambda rows, batch: self._replica.upsert(rows, batch + 1))
+
+        def store(rows: DataFrame, batch: int) -> None:
+            self._replica.upsert(pick_per_key(rows, ["user_id"], F.max_by, "last_change_id"), batch + 1)
+
+        return self._launch(status.writeStream.foreachBatch(store))
 
     def result(self) -> DataFrame:
         return self._replica.read()
@@ -39,4 +42,5 @@ class DirectoryReplica(LiveJob):
             "user_id bigint, last_change_id bigint, deleted boolean, username string, "
             "is_staff boolean, is_superuser boolean, is_active boolean"
         )
-        return KeyedTable(self.spark, f"{self.target}/account_status", columns, ["user_id"])
+        path = f"{self.target}/account_status"
+        return KeyedTable(self.spark, path, columns, ["user_id"], precedence=["last_change_id"])

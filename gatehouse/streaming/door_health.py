@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gatehouse.operators.swipes import dedupe_swipes
-from gatehouse.sources.increments import KeyedTable
+from gatehouse.functions.clock import QUARTER_HOUR, floor_time
+from gatehouse.sources.covers import Cover
+from gatehouse.sources.increments import EventLog, KeyedTable
 from gatehouse.streaming.base import LiveJob
 
 
@@ -18,21 +19,23 @@ from gatehouse.streaming.base import LiveJob
 class SlowDoors(LiveJob):
     """Keeps `slow_doors` current: per gate and quarter hour, the answers that took `target_ms` or longer.
 
-    Windows follow the broker's clock, by which nothing is late, so a watermark can bound the state without losing a
-    swipe. The stream must keep to `queued_at` order within the `horizon`; copies may come at any time. Spark's first
-    watermark is the start of 1970, so the broker's stamps must be later than that.
+    Windows follow the broker's clock. Every swipe counts once, in whatever order and however late it is delivered.
     """
 
     target_ms: int = 50
-    horizon: str = "1 day"
 
     def start(self, swipes: DataFrame) -> StreamingQuery:
         """Follow raw swipes, valid or not."""
-        slow = dedupe_swipes(swipes.where(F.col("latency_ms") >= self.target_ms), self.horizon)
-        windows = slow.groupBy("gate_id", F.window("queued_at", "15 minutes")).agg(
-            F.count("*").alias("missed"), F.max("latency_ms").alias("max_ms")
-        )
-        return self._each_update(windows.withColumn("window_start", F.col("window.start")), self._windows.upsert)
+
+        def count(rows: DataFrame, batch: int) -> None:
+            queued = Cover.of(rows, "queued_at")
+            new = self._counted.add_unseen(rows, batch, queued, "event_id")
+            windows = new.groupBy("gate_id", floor_time("queued_at", QUARTER_HOUR).alias("window_start")).agg(
+                F.count("*").alias("missed"), F.max("latency_ms").alias("max_ms")
+            )
+            self._windows.accumulate(windows, batch, queued.widened(QUARTER_HOUR), maxima=["max_ms"])
+
+        return self._launch(swipes.where(F.col("latency_ms") >= self.target_ms).writeStream.foreachBatch(count))
 
     def result(self) -> DataFrame:
         return self._windows.read()
@@ -40,4 +43,9 @@ class SlowDoors(LiveJob):
     @cached_property
     def _windows(self) -> KeyedTable:
         columns = "gate_id string, window_start timestamp, missed bigint, max_ms int"
-        return KeyedTable(self.spark, f"{self.target}/slow_doors", columns, ["gate_id", "window_start"])
+        return KeyedTable(self.spark, f"{self.target}/slow_doors", columns, ["gate_id", "window_start"], "window_start")
+
+    @cached_property
+    def _counted(self) -> EventLog:
+        columns = "event_id bigint, queued_at timestamp, gate_id string, latency_ms int"
+        return EventLog(self.spark, self._own("counted"), columns, "queued_at")

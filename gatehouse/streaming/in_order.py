@@ -5,6 +5,9 @@ of the broker's. Once the broker's clock has passed `T`, no timely swipe older t
 so everything before that *mark* is released and the rest is held back for the next micro-batch. Only swipes, of
 anyone, move the mark; the wall clock plays no part, so a replay gives the same result.
 
+A source that breaks the broker's order can still deliver a timely swipe behind the mark. It cannot take its turn any
+more, so it affects nobody and is listed by the job's `missed_turns`. If that is not empty, run the batch job.
+
 State is kept in tables and released swipes go through the batch operators. Keyed state would pass all swipes of a
 shared badge through one task and hold them in one state row; this way they are sliced like any hot key.
 """
@@ -21,27 +24,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gatehouse.concurrency import together
-from gatehouse.functions.clock import HOUR, MINUTE, Span, at_micros, elapsed, shifted
-from gatehouse.functions.columns import is_true, or_zero
+from gatehouse.functions.clock import HOUR, MINUTE, at_micros, elapsed, shifted
+from gatehouse.functions.columns import is_true
 from gatehouse.operators.access import anti_passback, headcount_change, pair_visits
-from gatehouse.operators.swipes import IN, QUEUED_SWIPE_DDL, SWIPE_COLUMNS, valid_deliveries
-from gatehouse.sources.increments import EventLog, IncrementalTable
+from gatehouse.operators.swipes import IN, QUEUED_SWIPE_DDL, SWIPE_COLUMNS, SWIPE_DDL, valid_deliveries
+from gatehouse.sources.commits import LAST_NUMBER
+from gatehouse.sources.covers import Cover
+from gatehouse.sources.increments import EventLog, KeyedTable, StateTable
 from gatehouse.sources.scratch import Materializer
-from gatehouse.streaming.base import LiveJob
+from gatehouse.streaming.base import Consulted, LiveJob
 
-OUT_OF_TIME = "OUT_OF_TIME"
+OUT_OF_TIME, MISSED_TURN = "OUT_OF_TIME", "MISSED_TURN"
 
-_CLOSING_BATCH = 9_999_999_999
+_CLOSING_BATCH = LAST_NUMBER
 
 
 class Release(NamedTuple):
     """What one micro-batch sets free. Both tables may hold copies."""
 
     due: DataFrame  # the timely swipes from the last mark up to the new one
-    out_of_time: DataFrame  # arrivals that are not timely, or that came after their turn
+    set_aside: DataFrame  # arrivals that take no turn, with the `reason`: OUT_OF_TIME or MISSED_TURN
     last_mark: Column  # null in the first batch
     mark: Column  # on closing, the time of the latest swipe
-    queued: Span  # holds the queued_at of every swipe in either table
+    queued: Cover  # holds the queued_at of every swipe in either table
 
 
 @dataclass
@@ -50,19 +55,23 @@ class InOrderJob(LiveJob):
 
     tolerance: int = 10 * MINUTE
 
-    def start(self, swipes: DataFrame, employees: DataFrame) -> StreamingQuery:
+    def start(self, swipes: DataFrame, employees: Consulted) -> StreamingQuery:
         """Follow raw swipes that arrive in `queued_at` order."""
         if self._held.last_number() == _CLOSING_BATCH:
             raise RuntimeError(f"The job in {self.target} was closed and cannot take more swipes")
 
         def advance(rows: DataFrame, batch: int, keep: Materializer) -> None:
-            self._advance(keep(valid_deliveries(rows, employees), "arrivals"), batch)
+            self._advance(keep(valid_deliveries(rows, self._as_of(employees, batch)), "arrivals"), batch)
 
         return self._each_batch(swipes.select(*SWIPE_COLUMNS, "queued_at"), advance)
 
     def close(self) -> None:
         """Declare the stream ended for good, once the query has stopped, and release what is still held back."""
-        self._advance(self._held.read(before=0), _CLOSING_BATCH)
+        self._advance(self._held.latest(before=0), _CLOSING_BATCH)
+
+    @abstractmethod
+    def missed_turns(self) -> DataFrame:
+        """Each timely swipe that was first delivered behind the mark. Under the broker's order there is none."""
 
     @abstractmethod
     def _process(self, release: Release, batch: int) -> None:
@@ -74,18 +83,18 @@ class InOrderJob(LiveJob):
         timely = F.abs(elapsed("ts", "queued_at")) <= self.tolerance
         # The swipe that sets a mark is never before it, so the last mark can be read from what was held back.
         sets_mark = F.when(timely, F.unix_micros("queued_at") - self.tolerance)
-        clocks = pool.agg(
+        marks = pool.agg(
             F.max(F.when(F.col("was_held"), sets_mark)).alias("last_mark"),
             F.max(F.unix_micros("ts") if closing else sets_mark).alias("mark"),
-            or_zero(F.unix_micros(F.min("queued_at"))).alias("first_queued"),
-            or_zero(F.unix_micros(F.max("queued_at"))).alias("last_queued"),
-        ).first()
+        )
+        clocks, queued = together(self.spark, marks.first, lambda: Cover.of(pool, "queued_at"))
 
         last_mark, mark = at_micros(clocks.last_mark), at_micros(clocks.mark)
         in_turn = timely & ~is_true(F.col("ts") < last_mark)
         is_due = F.lit(closing) | (F.col("ts") < mark)
-        pool, queued = pool.drop("was_held"), Span(clocks.first_queued, clocks.last_queued)
-        release = Release(pool.where(in_turn & is_due), pool.where(~in_turn), last_mark, mark, queued)
+        pool = pool.drop("was_held")
+        set_aside = pool.where(~in_turn).withColumn("reason", F.when(timely, MISSED_TURN).otherwise(OUT_OF_TIME))
+        release = Release(pool.where(in_turn & is_due), set_aside, last_mark, mark, queued)
         together(
             self.spark,
             lambda: self._process(release, batch),
@@ -93,32 +102,33 @@ class InOrderJob(LiveJob):
         )
 
     @cached_property
-    def _held(self) -> IncrementalTable:
-        return IncrementalTable(self.spark, self._own("held"), QUEUED_SWIPE_DDL)
+    def _held(self) -> StateTable:
+        return StateTable(self.spark, self._own("held"), QUEUED_SWIPE_DDL)
 
 
 class LiveAccess(InOrderJob):
     """Appends one anti-passback decision per valid swipe to `live_decisions`.
 
-    Timely swipes are decided among themselves. The others are marked `OUT_OF_TIME` and affect nobody; the batch job,
-    which sees the whole log, has the last word on them.
+    Timely swipes are decided among themselves. The others are marked `OUT_OF_TIME`, or `MISSED_TURN` if they broke the
+    broker's order, and affect nobody; the batch job, which sees the whole log, has the last word on them.
     """
 
     def result(self) -> DataFrame:
         return self._decisions.read()
 
+    def missed_turns(self) -> DataFrame:
+        return self.result().where(F.col("decision") == MISSED_TURN).drop("decision")
+
     def _process(self, release: Release, batch: int) -> None:
-        inside = self._inside.latest(before=batch)
+        inside = self._inside.read(before=batch)
         in_turn = anti_passback(release.due, None, initial=inside.withColumn("inside", F.lit(True)))
-        # A copy of a swipe that was released earlier has missed its turn, so it can only be among these.
-        earlier = self._decisions.during(release.queued, before=batch)
-        unseen = release.out_of_time.distinct().join(earlier, "event_id", "left_anti")
-        marked = unseen.withColumn("decision", F.lit(OUT_OF_TIME))
+        # A copy of a swipe that was released earlier is behind the mark, so it can only be among these.
+        unseen = release.set_aside.distinct().join(self._decisions.read(batch, release.queued), "event_id", "left_anti")
+        marked = unseen.withColumnRenamed("reason", "decision")
         decided = self._decisions.add(in_turn.unionByName(marked), batch, release.queued)
 
-        moves = decided.select("employee_id", headcount_change().alias("level"))
-        levels = moves.unionByName(inside.withColumn("level", F.lit(1))).groupBy("employee_id")
-        self._inside.add(levels.agg(F.sum("level").alias("level")).where(F.col("level") > 0), batch)
+        moves = decided.groupBy("employee_id").agg(F.sum(headcount_change()).alias("change"))
+        self._inside.upsert(moves.where(F.col("change") != 0), batch, removed=F.col("change") < 0)
 
     @cached_property
     def _decisions(self) -> EventLog:
@@ -126,8 +136,8 @@ class LiveAccess(InOrderJob):
         return EventLog(self.spark, f"{self.target}/live_decisions", columns, "queued_at")
 
     @cached_property
-    def _inside(self) -> IncrementalTable:
-        return IncrementalTable(self.spark, self._own("inside"), "employee_id string")
+    def _inside(self) -> KeyedTable:
+        return KeyedTable(self.spark, self._own("inside"), "employee_id string", ["employee_id"])
 
 
 @dataclass
@@ -143,7 +153,20 @@ class OverstayAlerts(InOrderJob):
     def result(self) -> DataFrame:
         return self._alerts.read()
 
+    def missed_turns(self) -> DataFrame:
+        return self._seen.read().where(F.col("missed").isNotNull()).select("missed.*", "queued_at")
+
     def _process(self, release: Release, batch: int) -> None:
+        together(self.spark, lambda: self._raise_alerts(release, batch), lambda: self._note_seen(release, batch))
+
+    def _note_seen(self, release: Release, batch: int) -> None:
+        """Remember what had its turn, as only that tells a late copy from a swipe that missed it."""
+        behind = release.set_aside.where(F.col("reason") == MISSED_TURN).distinct()
+        unseen = behind.join(self._seen.read(batch, release.queued), "event_id", "left_anti")
+        missed = unseen.withColumn("missed", F.struct(*SWIPE_COLUMNS))
+        self._seen.add(release.due.unionByName(missed, allowMissingColumns=True), batch, release.queued)
+
+    def _raise_alerts(self, release: Release, batch: int) -> None:
         still_open, due_ts = F.col("out_ts").isNull(), shifted("in_ts", self.longest_stay)
         entries = self._watched.latest(before=batch).where(still_open).select(
             F.col("in_event_id").alias("event_id"),
@@ -159,12 +182,17 @@ class OverstayAlerts(InOrderJob):
         self._alerts.add(overdue.withColumn("due_ts", due_ts), batch)
 
     @cached_property
-    def _alerts(self) -> IncrementalTable:
+    def _seen(self) -> EventLog:
+        columns = f"event_id bigint, queued_at timestamp, missed struct<{SWIPE_DDL}>"
+        return EventLog(self.spark, self._own("seen"), columns, "queued_at")
+
+    @cached_property
+    def _alerts(self) -> EventLog:
         columns = "in_event_id bigint, employee_id string, in_ts timestamp, due_ts timestamp"
-        return IncrementalTable(self.spark, f"{self.target}/overstay_alerts", columns)
+        return EventLog(self.spark, f"{self.target}/overstay_alerts", columns)
 
     @cached_property
-    def _watched(self) -> IncrementalTable:
+    def _watched(self) -> StateTable:
         """The visits that are open after a batch, or that it closed too late."""
         columns = "in_event_id bigint, employee_id string, in_ts timestamp, out_ts timestamp"
-        return IncrementalTable(self.spark, self._own("watched"), columns)
+        return StateTable(self.spark, self._own("watched"), columns)

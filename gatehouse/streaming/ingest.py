@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gatehouse.concurrency import together
-from gatehouse.functions.clock import Span
 from gatehouse.operators.backlog import parse_messages
 from gatehouse.operators.swipes import QUEUED_SWIPE_DDL, validate_swipes
+from gatehouse.sources.covers import Cover
 from gatehouse.sources.increments import EventLog
-from gatehouse.streaming.base import LiveJob
+from gatehouse.streaming.base import Consulted, LiveJob
 
 _MESSAGE_DDL = (
     "message_id bigint, event_id bigint, queued_at timestamp, payload string, parsed boolean, "
@@ -39,11 +39,11 @@ class SwipeIngest(LiveJob):
 class CleanFeed(LiveJob):
     """Appends each valid swipe once to `clean_swipes` with the employee's unit, and each other to a quarantine."""
 
-    def start(self, swipes: DataFrame, employees: DataFrame) -> StreamingQuery:
+    def start(self, swipes: DataFrame, employees: Consulted) -> StreamingQuery:
         """Follow raw swipes in any order."""
 
         def sort_out(rows: DataFrame, batch: int) -> None:
-            checked, queued = validate_swipes(rows, employees), Span.of(rows, "queued_at")
+            checked, queued = validate_swipes(rows, self._as_of(employees, batch)), Cover.of(rows, "queued_at")
             is_valid = F.col("reject_reason").isNull()
             together(
                 self.spark,

@@ -13,26 +13,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gatehouse.functions.clock import Span
-from gatehouse.operators.access_review import LOGIN_WINDOW, entry_login_matches
+from gatehouse.functions.clock import END_OF_TIME, HOUR, at_micros
+from gatehouse.functions.rows import drop_copies
+from gatehouse.operators.access_review import LOGIN_WINDOW, entry_login_matches, judge_attempts
+from gatehouse.operators.changes import account_changes
 from gatehouse.operators.logins import classify_logins, hourly_outcomes, parse_logins
 from gatehouse.operators.skew import lookup
 from gatehouse.operators.swipes import is_entry, is_well_formed
-from gatehouse.sources.increments import EventLog, IncrementalTable, KeyedTable
+from gatehouse.sources.covers import Cover
+from gatehouse.sources.increments import EventLog, KeyedTable
 from gatehouse.sources.scratch import Materializer
-from gatehouse.streaming.base import LiveJob
+from gatehouse.streaming.base import Consulted, LiveJob
+
+_ATTEMPT = ("request_id", "ts", "employee_id", "credential_ok")
 
 
 class LoginOutcomes(LiveJob):
     """Keeps `login_outcomes` current: requests per UTC hour, and how many succeeded, failed or were malformed."""
 
-    def start(self, login_log: DataFrame, users: DataFrame) -> StreamingQuery:
+    def start(self, login_log: DataFrame, users: Consulted) -> StreamingQuery:
         """Follow raw requests in any order."""
 
         def count(rows: DataFrame, batch: int) -> None:
-            requests = classify_logins(parse_logins(rows), users)
-            new = self._counted.add_unseen(requests, batch, Span.of(rows, "ts"), "request_id")
-            self._hours.accumulate(hourly_outcomes(new), batch)
+            requests = classify_logins(parse_logins(rows), self._as_of(users, batch))
+            cover = Cover.of(rows, "ts")
+            new = self._counted.add_unseen(requests, batch, cover, "request_id")
+            self._hours.accumulate(hourly_outcomes(new), batch, cover.widened(HOUR))
 
         return self._launch(login_log.writeStream.foreachBatch(count))
 
@@ -42,7 +48,7 @@ class LoginOutcomes(LiveJob):
     @cached_property
     def _hours(self) -> KeyedTable:
         columns = "hour_start timestamp, requests bigint, succeeded bigint, failed bigint, malformed bigint"
-        return KeyedTable(self.spark, f"{self.target}/login_outcomes", columns, ["hour_start"])
+        return KeyedTable(self.spark, f"{self.target}/login_outcomes", columns, ["hour_start"], "hour_start")
 
     @cached_property
     def _counted(self) -> EventLog:
@@ -50,6 +56,53 @@ class LoginOutcomes(LiveJob):
         return EventLog(self.spark, self._own("counted"), columns, "ts")
 
 
+class LiveLogins(LiveJob):
+    """Keeps `live_logins` current: each attempt's outcome under the directory as it stood at that moment.
+
+    An edit that arrives late revises the attempts since its time, under every name that its user has ever had.
+    """
+
+    def start(self, login_log: DataFrame, admin_changes: DataFrame, users: Consulted) -> StreamingQuery:
+        """Follow raw requests and raw edits, each in any order. `users` is the directory before all those edits."""
+        attempts = parse_logins(login_log).where("is_attempt").select(*_ATTEMPT)
+        edits = account_changes(admin_changes).select(*self._edits.schema.names)
+        unedited = self._as_of(users, 0)
+
+        def judge(rows: DataFrame, batch: int, keep: Materializer) -> None:
+            parsed, is_edit = keep(rows, "parsed"), F.col("change_id").isNotNull()
+            new_edits = self._edits.add(parsed.where(is_edit), batch)
+            all_edits = self._edits.read(before=batch + 1)
+            revised = self._revised_by(keep(_names_since(new_edits, all_edits, unedited), "names"), batch)
+            due = keep(drop_copies(parsed.where(~is_edit).select(*_ATTEMPT).union(revised), "request_id"), "due")
+            self._outcomes.upsert(judge_attempts(due, unedited, all_edits), batch, cover=Cover.of(due, "ts"))
+
+        return self._each_batch(attempts.unionByName(edits, allowMissingColumns=True), judge)
+
+    def result(self) -> DataFrame:
+        return self._outcomes.read().drop("credential_ok")
+
+    def _revised_by(self, names: DataFrame, batch: int) -> DataFrame:
+        earlier = self._outcomes.read(batch, Cover.of(names, "since", at_micros(END_OF_TIME), key="employee_id"))
+        return lookup(earlier, names, ["employee_id"], "inner").where(F.col("ts") >= F.col("since")).select(*_ATTEMPT)
+
+    @cached_property
+    def _outcomes(self) -> KeyedTable:
+        columns = (
+            "request_id bigint, ts timestamp, employee_id string, credential_ok boolean, "
+            "user_id bigint, change_id bigint, outcome string, is_staff boolean"
+        )
+        path = f"{self.target}/live_logins"
+        return KeyedTable(self.spark, path, columns, ["request_id"], "ts", bucket_by="employee_id")
+
+    @cached_property
+    def _edits(self) -> EventLog:
+        columns = (
+            "user_id bigint, change_id bigint, changed_at timestamp, "
+            "username string, is_active boolean, is_staff boolean"
+        )
+        return EventLog(self.spark, self._own("edits"), columns)
+
+
 @dataclass
 class EntryLoginMatches(LiveJob):
     """Appends to `entry_login_matches` each valid entry with each successful login of that person soon after it.
@@ -59,20 +112,20 @@ class EntryLoginMatches(LiveJob):
 
     window: int = LOGIN_WINDOW
 
-    def start(self, swipes: DataFrame, login_log: DataFrame, employees: DataFrame, users: DataFrame) -> StreamingQuery:
+    def start(self, swipes: DataFrame, login_log: DataFrame, employees: Consulted, users: Consulted) -> StreamingQuery:
         """Follow raw swipes and raw requests, each in any order."""
         entries = swipes.where(is_well_formed() & is_entry())
         logins = parse_logins(login_log.where("credential_ok")).where("is_attempt")
-        # Only someone who is on the roster and has an active account can have both a valid entry and a success.
-        active = users.where("is_active").select(F.col("username").alias("employee_id"))
-        people = employees.select("employee_id").join(active, "employee_id", "left_semi")
 
         def match(rows: DataFrame, batch: int, keep: Materializer) -> None:
+            # Only someone who is on the roster and has an active account can have both a valid entry and a success.
+            active = self._as_of(users, batch).where("is_active").select(F.col("username").alias("employee_id"))
+            people = self._as_of(employees, batch).select("employee_id").join(active, "employee_id", "left_semi")
             parsed = keep(rows, "parsed")
-            span = Span.of(parsed, "ts")
+            cover = Cover.of(parsed, "ts", key="employee_id")
             theirs = lookup(parsed, people, ["employee_id"], "left_semi")
-            new = self._activity.add_unseen(theirs, batch, span, "kind", "id")
-            earlier = self._activity.during(span.widened(self.window), before=batch)
+            new = self._activity.add_unseen(theirs, batch, cover, "kind", "id")
+            earlier = self._activity.read(batch, cover.widened(self.window))
             self._matches.add(self._pairs(new, new.unionByName(earlier)).unionByName(self._pairs(earlier, new)), batch)
 
         activity = _as_activity(entries, "event_id").unionByName(_as_activity(logins, "request_id"))
@@ -85,14 +138,21 @@ class EntryLoginMatches(LiveJob):
         return entry_login_matches(_of_kind(entries_from, "event_id"), _of_kind(logins_from, "request_id"), self.window)
 
     @cached_property
-    def _matches(self) -> IncrementalTable:
+    def _matches(self) -> EventLog:
         columns = "event_id bigint, request_id bigint, employee_id string, entry_ts timestamp, login_ts timestamp"
-        return IncrementalTable(self.spark, f"{self.target}/entry_login_matches", columns)
+        return EventLog(self.spark, f"{self.target}/entry_login_matches", columns)
 
     @cached_property
     def _activity(self) -> EventLog:
         columns = "kind string, id bigint, employee_id string, ts timestamp"
-        return EventLog(self.spark, self._own("activity"), columns, "ts")
+        return EventLog(self.spark, self._own("activity"), columns, "ts", bucket_by="employee_id")
+
+
+def _names_since(new_edits: DataFrame, all_edits: DataFrame, users: DataFrame) -> DataFrame:
+    """Every name of a newly edited user as `employee_id`, with the time `since` which those edits apply."""
+    names = all_edits.select("user_id", "username").union(users.select("id", "username")).distinct()
+    edited = new_edits.groupBy("user_id").agg(F.min("changed_at").alias("since")).join(names, "user_id")
+    return edited.groupBy(F.col("username").alias("employee_id")).agg(F.min("since").alias("since"))
 
 
 def _as_activity(rows: DataFrame, id_column: str) -> DataFrame:

@@ -147,6 +147,14 @@ def test_only_real_iso_times_with_a_zone_are_instants(strained):
         "2025-03-01T16:00+08": at("1 08:00"),
         "2025-03-01T02:30:00-05:30": at("1 08:00"),
         "2025-03-01T09:00:00+0100": at("1 08:00"),
+        "20250301T080000Z": at("1 08:00"),
+        "20250301T133000.25+0530": at("1 08:00:00.25"),
+        "2025-03-01T08Z": at("1 08:00"),
+        "2025-03-01T08.5Z": at("1 08:30"),
+        "2025-03-01T08:00,5Z": at("1 08:00:30"),
+        "2025-060T08:00Z": at("1 08:00"),
+        "2025W096T07-01": at("1 08:00"),
+        "2025-W01-1T00Z": datetime(2024, 12, 30, tzinfo=UTC),
         "0001-01-01T00:00:00Z": datetime(1, 1, 1, tzinfo=UTC),
     } | dict.fromkeys(
         [
@@ -157,6 +165,12 @@ def test_only_real_iso_times_with_a_zone_are_instants(strained):
             "2025-03-01 08:00:00Z",
             "2025-03-01T08:00:00Z\n",
             "2025-03-01",
+            "20250230T080000Z",
+            "2025-366T08Z",
+            "2025-W53-1T08Z",
+            "2025-0301T08Z",
+            "2025-03-01T08:60Z",
+            "",
             "now",
         ]
     )

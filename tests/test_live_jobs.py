@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import time
+from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
 from random import Random
@@ -18,18 +19,23 @@ from gatehouse.operators.swipes import dedupe_swipes, validate_swipes
 from gatehouse.operators.traffic import traffic_windows
 from gatehouse.plans import live
 from gatehouse.plans.feed import REJECTED_SWIPES_SQL
+from gatehouse.plans.shared_sql import REPLAYED
 from gatehouse.sources import files
+from gatehouse.sources.snapshots import write_snapshot
 from gatehouse.sources.tables import Tables
 from gatehouse.streaming.attendance import LiveAttendance, LivePresence
+from gatehouse.streaming.base import running
 from gatehouse.streaming.directory import DirectoryReplica
 from gatehouse.streaming.door_health import SlowDoors
 from gatehouse.streaming.in_order import InOrderJob, LiveAccess, OverstayAlerts
 from gatehouse.streaming.ingest import CleanFeed, SwipeIngest
-from gatehouse.streaming.logins import EntryLoginMatches, LoginOutcomes
+from gatehouse.streaming.logins import EntryLoginMatches, LiveLogins, LoginOutcomes
+from gatehouse.streaming.recovery import LiveRecovery
+from gatehouse.streaming.roster import RosterFeed, publish_roster
 from gatehouse.streaming.traffic import GateSurges, RepeatedTaps, ShiftTraffic
 from tests.support.compare import assert_matches_sql, run_sql
 from tests.support.parallel import run_selected_cases
-from tests.support.rows import arrow_table, at, frame, mapping, roster, swipe, tuples
+from tests.support.rows import arrow_table, at, frame, login, mapping, records, roster, swipe, tuples, user
 
 PARTS = 4
 
@@ -42,6 +48,8 @@ JOBS = {
     SlowDoors: (["swipes"], [], live.SLOW_DOORS_SQL),
     LivePresence: (["swipes"], ["employees"], live.LATEST_PRESENCE_SQL),
     LiveAttendance: (["swipes"], ["employees"], live.DAILY_TOTALS_SQL),
+    LiveRecovery: (["swipes", "swipe_backlog"], ["employees"], live.HEALED_DAYS_SQL),
+    LiveLogins: (["login_log", "admin_changes"], ["auth_users"], live.LIVE_LOGINS_SQL),
     ShiftTraffic: (["swipes"], ["employees"], live.SHIFT_TRAFFIC_SQL),
     GateSurges: (["swipes"], ["employees"], live.GATE_SURGES_SQL),
     RepeatedTaps: (["swipes"], ["employees"], live.REPEATED_TAPS_SQL),
@@ -49,7 +57,7 @@ JOBS = {
     EntryLoginMatches: (["swipes", "login_log"], ["employees", "auth_users"], live.ENTRY_LOGIN_MATCHES_SQL),
     DirectoryReplica: (["admin_changes"], ["auth_users"], live.ACCOUNT_STATUS_SQL),
 }
-NEED_BROKER_ORDER = (LiveAccess, OverstayAlerts, SlowDoors)
+NEED_BROKER_ORDER = (LiveAccess, OverstayAlerts)
 
 
 class Landing:
@@ -62,8 +70,10 @@ class Landing:
         number = next(self.numbers)
         file = self.folder / f"{name}.parquet" / f"{number}.parquet"
         file.parent.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(name, rows), file)
-        os.utime(file, (time.time() + number - age_days * 86_400,) * 2)
+        draft = file.with_name(f"_{file.name}")
+        pq.write_table(arrow_table(name, rows), draft)
+        os.utime(draft, (time.time() + number - age_days * 86_400,) * 2)
+        draft.rename(file)
 
     def stream(self, name):
         return self.tables.stream(name, maxFilesPerTrigger="1")
@@ -86,6 +96,21 @@ def feed(spark, landing):
     return step
 
 
+@contextmanager
+def crashing(monkeypatch, table):
+    """Expect a stream to fail because no commit of `table` can be published."""
+    create = files.create
+
+    def create_or_crash(session, path, text):
+        if table in path:
+            raise OSError("made-up disk failure")
+        return create(session, path, text)
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made-up disk failure"):
+        patched.setattr(files, "create", create_or_crash)
+        yield
+
+
 def split(folder, name, in_broker_order):
     """The shuffled rows of a table in parts. In the broker's order, the last part also redelivers old rows."""
     rows = pq.read_table(f"{folder}/{name}.parquet").to_pylist()
@@ -134,6 +159,93 @@ def test_the_result_survives_disorder_restarts_and_a_repeated_batch(roughly_run,
     assert assert_matches_sql(job.result().select(*run_sql(awkward_dir, sql).column_names), awkward_dir, sql) > 0
     if isinstance(job, CleanFeed):
         assert_matches_sql(job.quarantine().drop("queued_at"), awkward_dir, REJECTED_SWIPES_SQL)
+    if isinstance(job, InOrderJob):
+        assert job.missed_turns().isEmpty()
+    if isinstance(job, LiveRecovery):
+        assert_matches_sql(job.presence(), awkward_dir, after_replay(live.LATEST_PRESENCE_SQL))
+        traffic = f"SELECT window_start, entries, exits FROM ({live.SHIFT_TRAFFIC_SQL})"
+        assert_matches_sql(job.traffic(), awkward_dir, after_replay(traffic))
+        invalid = job.quarantine().where("queued_at IS NULL").drop("message_id", "queued_at", "payload")
+        assert_matches_sql(invalid, awkward_dir, after_replay(REJECTED_SWIPES_SQL))
+        unusable = f"WITH {REPLAYED} SELECT message_id FROM messages WHERE event_id IS NULL OR NOT parsed"
+        assert_matches_sql(job.quarantine().where("queued_at IS NOT NULL").select("message_id"), awkward_dir, unusable)
+
+
+def after_replay(sql):
+    return f"WITH {REPLAYED} FROM (WITH swipes AS (FROM replayed) FROM ({sql}))"
+
+
+def test_a_new_roster_releases_a_hire_once_and_stops_a_leaver(spark, landing, target, monkeypatch):
+    early = [swipe(1, "LEAVER", "1 08:00", "IN"), swipe(2, "HIRE", "1 08:00", "IN"), swipe(3, "HIRE", "1 09:00", "?")]
+    later = [swipe(4, "LEAVER", "5 00:00", "IN"), swipe(5, "HIRE", "5 08:00", "IN"), swipe(6, "HIRE", "2 08:00", "IN")]
+    job = RosterFeed(spark, target)
+    publish_roster(frame(spark, "employees", roster("LEAVER")), target)
+    landing.deliver("swipes", early)
+    job.start(landing.stream("swipes")).awaitTermination()
+    assert mapping(job.quarantine(), "event_id", "reject_reason") == {2: "UNKNOWN_EMPLOYEE", 3: "BAD_DIRECTION"}
+
+    publish_roster(frame(spark, "employees", roster("HIRE")), target, at("5 00:00"))
+    landing.deliver("swipes", later)
+    landing.deliver("swipes", early + later)
+    with crashing(monkeypatch, "/roster_quarantine/"):
+        job.start(landing.stream("swipes")).awaitTermination()
+    job.start(landing.stream("swipes")).awaitTermination()
+    assert tuples(job.result(), "event_id", "roster_version", "outcome") == [
+        (1, 1, "ACCEPTED"),
+        (2, 1, "RELEASED"),
+        (5, 2, "ACCEPTED"),
+        (6, 1, "RELEASED"),
+    ]
+    assert mapping(job.quarantine(), "event_id", "reject_reason") == {3: "BAD_DIRECTION", 4: "UNKNOWN_EMPLOYEE"}
+
+
+def test_a_slow_swipe_counts_even_if_it_is_first_delivered_days_late(spark, landing, target):
+    job = SlowDoors(spark, target)
+    for event_id, ts in [(1, "5 08:00"), (2, "5 08:01"), (3, "2 08:00")]:
+        landing.deliver("swipes", [swipe(event_id, "A", ts, "IN", latency_ms=100 - event_id)])
+    job.start(landing.stream("swipes")).awaitTermination()
+    assert tuples(job.result()) == [("G1", at("2 08:00"), 1, 97), ("G1", at("5 08:00"), 2, 99)]
+
+
+@pytest.mark.parametrize("ordered", NEED_BROKER_ORDER, ids=lambda ordered: ordered.__name__)
+def test_a_timely_swipe_behind_the_mark_is_reported_but_a_late_copy_is_not(spark, feed, target, ordered):
+    job, first, overtaken = ordered(spark, target), swipe(1, "B", "1 07:00", "IN"), swipe(2, "A", "1 08:00", "IN")
+    feed(job, first, swipe(3, "B", "1 09:00", "OUT"))
+    result = feed(job, first, overtaken, overtaken, swipe(4, "A", "1 06:00", "IN", queued_at=at("1 09:00")))
+    assert tuples(job.missed_turns()) == [tuple(overtaken.values())]
+    if ordered is LiveAccess:
+        assert mapping(result, "event_id", "decision") == {1: "GRANTED", 2: "MISSED_TURN", 4: "OUT_OF_TIME"}
+
+
+def test_a_running_job_accepts_a_new_hire_and_stops_accepting_a_disabled_account(spark, landing, tmp_path, target):
+    directory = Tables(spark, str(tmp_path))
+
+    def publish_then_deliver(number, badges, is_active):
+        write_snapshot(frame(spark, "employees", roster(*badges)), f"{tmp_path}/employees")
+        write_snapshot(frame(spark, "auth_users", [user(1, "A", is_active=is_active)]), f"{tmp_path}/auth_users")
+        landing.deliver("swipes", [swipe(number, "NEW", f"{number} 08:00", "IN")])
+        landing.deliver("login_log", [login(number, f"{number} 08:00", "A")])
+
+    publish_then_deliver(1, ["A"], is_active=True)
+    clean, logins = (kind(spark, target, every="100 milliseconds") for kind in (CleanFeed, LoginOutcomes))
+    with (
+        running(clean.start(landing.stream("swipes"), directory.following("employees"))),
+        running(logins.start(landing.stream("login_log"), directory.following("auth_users"))),
+    ):
+        publish_then_deliver(2, ["A", "NEW"], is_active=False)
+    assert (tuples(clean.quarantine(), "event_id"), tuples(clean.result(), "event_id")) == ([(1,)], [(2,)])
+    assert mapping(logins.result(), "hour_start", "succeeded") == {at("1 08:00"): 1, at("2 08:00"): 0}
+
+
+def test_a_repeated_batch_consults_the_roster_that_it_first_saw(spark, landing, tmp_path, target, monkeypatch):
+    job, employees = CleanFeed(spark, target), Tables(spark, str(tmp_path)).following("employees")
+    write_snapshot(frame(spark, "employees", roster("A")), f"{tmp_path}/employees")
+    landing.deliver("swipes", [swipe(1, "NEW", "1 08:00", "IN")])
+    with crashing(monkeypatch, "/live_quarantine/"):
+        job.start(landing.stream("swipes"), employees).awaitTermination()
+    write_snapshot(frame(spark, "employees", roster("NEW")), f"{tmp_path}/employees")
+    job.start(landing.stream("swipes"), employees).awaitTermination()
+    assert (tuples(job.quarantine(), "event_id"), tuples(job.result())) == ([(1,)], [])
 
 
 def test_decisions_wait_for_stragglers_and_are_released_by_time_or_by_closing(spark, feed, target):
@@ -151,15 +263,8 @@ def test_decisions_wait_for_stragglers_and_are_released_by_time_or_by_closing(sp
 
 
 def test_a_crash_between_storing_decisions_and_storing_state_loses_nothing(spark, feed, target, monkeypatch):
-    job, touch = LiveAccess(spark, target), files.touch
-
-    def touch_or_crash(session, path):
-        if "/inside/" in path:
-            raise OSError("made-up disk failure")
-        touch(session, path)
-
-    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made-up disk failure"):
-        patched.setattr(files, "touch", touch_or_crash)
+    job = LiveAccess(spark, target)
+    with crashing(monkeypatch, "/inside/"):
         feed(job, swipe(1, "A", "1 08:00", "IN"), swipe(2, "A", "1 09:00", "IN"))
     decided = feed(job, swipe(3, "B", "1 10:00", "IN"))
     assert mapping(decided, "event_id", "decision") == {1: "GRANTED", 2: "DENIED_PASSBACK"}
@@ -220,15 +325,14 @@ def test_a_job_with_an_interval_keeps_running_until_stopped(spark, landing, targ
         assert mapping(job.result(), "employee_id", "inside") == {"A": True}
     finally:
         query.stop()
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-@pytest.mark.parametrize("horizon", [None, "1 day"])
-def test_validation_deduplication_and_windows_compose_on_a_plain_stream(spark, awkward_dir, tmp_path, horizon):
+def test_validation_and_windows_compose_on_a_plain_stream(spark, awkward_dir, landing, tmp_path):
     tables = Tables(spark, awkward_dir)
-    checked = dedupe_swipes(validate_swipes(tables.stream("swipes"), tables.employees), horizon)
+    landing.deliver("swipes", records(dedupe_swipes(tables.swipes)))
+    checked = validate_swipes(landing.stream("swipes"), tables.employees)
     writer = traffic_windows(checked.where(F.col("reject_reason").isNull())).writeStream.format("memory")
-    writer = writer.queryName("windows").outputMode("complete").option("checkpointLocation", str(tmp_path))
+    writer = writer.queryName("windows").outputMode("complete").option("checkpointLocation", f"{tmp_path}/progress")
     writer.trigger(availableNow=True).start().awaitTermination()
     sql = f"SELECT window_start, entries, exits FROM ({live.SHIFT_TRAFFIC_SQL})"
     assert_matches_sql(spark.table("windows"), awkward_dir, sql)

@@ -11,13 +11,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from gatehouse.concurrency import together
-from gatehouse.functions.clock import Span
+from gatehouse.functions.clock import DAY
 from gatehouse.session import temporary_settings
+from gatehouse.sources import commits, files
+from gatehouse.sources.covers import Cover
+from gatehouse.sources.documents import read_seed
 from gatehouse.sources.feeds import broker_messages
-from gatehouse.sources.increments import EventLog, IncrementalTable, KeyedTable
+from gatehouse.sources.increments import EventLog, KeyedTable
 from gatehouse.sources.schemas import SCHEMAS
 from gatehouse.sources.scratch import materialize, scratch_folder, short_lived_scratch
-from gatehouse.sources.snapshots import read_snapshot, write_snapshot
+from gatehouse.sources.snapshots import read_snapshot, write_bundle, write_snapshot, write_split
 from gatehouse.sources.tables import SchemaMismatch, Tables, read_table
 from tests.support.rows import frame, mapping, roster, tuples
 
@@ -66,8 +69,41 @@ def test_an_interrupted_or_unverified_write_never_becomes_current(spark, target)
         read_snapshot(spark, target, 3)
 
 
+def test_the_second_writer_of_a_version_fails(spark, target):
+    with pytest.raises(commits.NumberTaken):
+        write_snapshot(spark.range(5), target, verify=lambda _: write_snapshot(spark.range(1), target))
+    assert tuples(read_snapshot(spark, target)) == [(0,)]
+
+
+def test_one_pass_can_publish_several_tables_even_empty_ones(spark, target):
+    rows = spark.range(3).withColumn("double", F.col("id") * 2)
+    choice = F.when(F.col("id") > 0, "some").otherwise("zero")
+    write_split(rows, target, choice, some=["double"], zero=["id"], no=["id"])
+    found = [tuples(read_snapshot(spark, f"{target}/{name}")) for name in ("some", "zero", "no")]
+    assert found == [[(2,), (4,)], [(0,)], []]
+
+
+def test_the_tables_of_a_bundle_change_together_or_not_at_all(spark, target):
+    def publish(badge, verify=lambda **_: None):
+        units = frame(spark, "org_units", [{"unit_id": 1, "manager_id": badge}])
+        write_bundle(target, verify, employees=frame(spark, "employees", roster(badge)), org_units=units)
+
+    publish("A")
+    opened = Tables(spark, target)
+    assert tuples(opened.employees) == [("A", 1)]
+    publish("B")
+    with pytest.raises(ZeroDivisionError):
+        publish("C", lambda **_: 1 / 0)
+    assert tuples(opened.org_units, "manager_id") == [("A",)]
+    assert tuples(Tables(spark, target).org_units, "manager_id") == [("B",)]
+
+
+def test_a_folder_without_documents_is_an_empty_table(spark, tmp_path):
+    assert read_seed(spark, str(tmp_path)).isEmpty()
+
+
 def test_an_increment_is_written_once_and_can_be_left_out_of_a_read(spark, target):
-    table = IncrementalTable(spark, target, "id bigint")
+    table = EventLog(spark, target, "id bigint")
     assert tuples(table.read()) == tuples(table.latest()) == []
     for number, value in [(0, 10), (1, 11), (1, 99), (4, 14)]:
         table.add(spark.range(value, value + 1), number)
@@ -75,27 +111,83 @@ def test_an_increment_is_written_once_and_can_be_left_out_of_a_read(spark, targe
     assert tuples(table.latest(before=4)) == [(11,)]
 
 
-def test_an_event_log_opens_only_the_increments_that_a_span_reaches(spark, target):
-    log = EventLog(spark, target, "id bigint, ts timestamp", "ts")
-    added = []
-    for number, (first, last) in enumerate([(-5, -3), (10, 12), (12, 14), (-3, -2)]):
-        rows = spark.range(first, last + 1).withColumn("ts", F.timestamp_micros("id"))
-        added.append(tuples(log.add_unseen(rows.union(rows), number, Span.of(rows, "ts"), "id"), "id"))
-    assert added[2:] == [[(13,), (14,)], [(-2,)]]
-    assert tuples(log.during(Span(11, 11)), "id") == [(11,)]
-    assert len({Path(file).parent for file in log.during(Span(11, 11)).inputFiles()}) == 1
-
-
-def test_a_keyed_table_behaves_like_a_dict_across_full_copies(spark, target):
-    table, random, states = KeyedTable(spark, target, "id int, value int", ["id"], full_copy_every=3), Random(2), {}
-    expected = {}
-    for number in (0, 1, 2, 3, 4, 7, 8):
+def opened_folders(rows):
+    return len({Path(file).parent for file in rows.inputFiles()})
+
+
+def on_days(spark, *days):
+    numbers = spark.range(1).select(F.explode(F.lit(list(days))).alias("id"))
+    return numbers.withColumn("ts", F.timestamp_micros(F.col("id") * DAY))
+
+
+def test_a_late_row_opens_its_own_day_but_not_those_in_between(spark, target):
+    log, added = EventLog(spark, target, "id int, ts timestamp", "ts"), []
+    for number, days in enumerate([(-5, -3), (2, 3), (10, 12), (12, 14), (-3, -2, 14)]):
+        rows = on_days(spark, *days, *days)
+        added.append(tuples(log.add_unseen(rows, number, Cover.of(rows, "ts"), "id"), "id"))
+    assert added[3:] == [[(14,)], [(-2,)]]
+    reached = log.read(within=Cover.of(on_days(spark, -5, 10), "ts"))
+    assert (tuples(reached, "id"), opened_folders(reached)) == ([(-5,), (10,)], 2)
+
+
+def test_a_cover_of_many_days_stays_short_and_holds_them_all(spark):
+    rows = on_days(spark, *(day * day for day in range(100)))
+    cover = Cover.of(rows, "ts")
+    assert len(cover.parts) < 30 and rows.where(cover.holds("ts")).count() == 100
+
+
+def test_the_keys_of_a_cover_reach_the_scan(spark, target, capsys):
+    log = EventLog(spark, target, "id bigint, ts timestamp", "ts", bucket_by="id")
+    rows = log.add(spark.range(5_000).withColumn("ts", F.timestamp_micros(F.lit(0))), 0)
+    reached = log.read(within=Cover.of(rows.where("id = 7"), "ts", key="id"))
+    assert (7,) in tuples(reached, "id") and reached.count() < 20
+    reached.explain("formatted")
+    assert "EqualTo(_bucket," in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("increment_bytes", [1_000, 1 << 29])
+def test_after_hundreds_of_commits_a_step_still_lists_and_opens_little(spark, monkeypatch, increment_bytes):
+    stored, touched = {}, []
+
+    def names(_, folder):
+        found = sorted({path.removeprefix(f"{folder}/").split("/")[0] for path in stored if path.startswith(folder)})
+        touched.extend(found)
+        return found
+
+    # The store is a dictionary and no rows are written, which makes so many commits affordable.
+    monkeypatch.setattr(files, "create", lambda _, path, text: stored.setdefault(path, text) is text)
+    monkeypatch.setattr(files, "exists", lambda _, path: path in stored)
+    monkeypatch.setattr(files, "read_text", lambda _, path: touched.append(path) or stored[path])
+    monkeypatch.setattr(files, "size", lambda _, path: increment_bytes)
+    monkeypatch.setattr(files, "child_names", names)
+    log, rows = EventLog(spark, "log", "id int, ts timestamp", "ts"), on_days(spark, 0)
+    monkeypatch.setattr(log, "_write", lambda _, number: commits.new_name(number))
+    monkeypatch.setattr(log, "_scan", lambda folders: touched.extend(folders) or rows)
+    for number in range(600):
+        log.add(rows, number, Cover.from_bounds([(number, number)]))
+
+    touched.clear()
+    log.add_unseen(rows, 600, Cover.from_bounds([(7, 7), (598, 600)]), "id")
+    assert len(touched) <= 8
+    touched.clear()
+    assert log.last_number() == 600 and len(touched) < 120
+    touched.clear()
+    log.read(before=601)
+    assert len(touched) < 20 if increment_bytes == 1_000 else len(touched) > 600
+
+
+@pytest.mark.parametrize(("clock", "most_merged_bytes"), [(None, 0), ("day", 0), ("day", 1 << 30)])
+def test_a_keyed_table_behaves_like_a_dict_across_compactions(spark, target, clock, most_merged_bytes):
+    table, random, states = KeyedTable(spark, target, "id int, value int, day date", ["id"], clock), Random(2), {}
+    table.fan_in, table.most_merged_bytes, expected = 2, most_merged_bytes, {}
+    for number in (0, 1, 2, 3, 107):
         changes = {key: random.choice([number, None, "gone"]) for key in random.sample(range(8), 4)}
         rows = [(key, None if value == "gone" else value, value == "gone") for key, value in changes.items()]
-        table.upsert(spark.createDataFrame(rows, "id int, value int, gone boolean"), number, removed=F.col("gone"))
+        edits = spark.createDataFrame(rows, "id int, value int, gone boolean")
+        table.upsert(edits.withColumn("day", F.date_from_unix_date("id")), number, removed=F.col("gone"))
         expected = states[number] = {key: value for key, value in (expected | changes).items() if value != "gone"}
     assert {number: mapping(table.read(before=number + 1), "id", "value") for number in states} == states
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert opened_folders(table.read()) == (1 if clock is None else 2 if most_merged_bytes else 5)
 
 
 def test_scratch_tables_lie_in_the_configured_folder_and_short_lived_ones_go(spark, tmp_path):
