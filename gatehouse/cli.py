@@ -11,9 +11,10 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from gatehouse.jobs import attendance, database, decisions, directory, logins, seeding, swipe_log
+from gatehouse.jobs import attendance, database, decisions, directory, logins, retention, seeding, swipe_log
+from gatehouse.jobs.stored_days import report_periods
 from gatehouse.operators.directory import NEWEST_FIRST, PAGE_SIZE, UserFilter
-from gatehouse.operators.period import Period
+from gatehouse.operators.period import GRAINS, Period
 from gatehouse.plans.catalog import all_queries
 from gatehouse.session import build_session
 from gatehouse.sources.database import Database
@@ -24,7 +25,9 @@ from gatehouse.streaming.directory import DirectoryReplica
 from gatehouse.streaming.door_health import SlowDoors
 from gatehouse.streaming.in_order import InOrderJob, LiveAccess, OverstayAlerts
 from gatehouse.streaming.ingest import CleanFeed, SwipeIngest
-from gatehouse.streaming.logins import EntryLoginMatches, LoginOutcomes
+from gatehouse.streaming.logins import EntryLoginMatches, LiveLogins, LoginOutcomes
+from gatehouse.streaming.recovery import LiveRecovery
+from gatehouse.streaming.roster import RosterFeed, publish_roster
 from gatehouse.streaming.traffic import GateSurges, RepeatedTaps, ShiftTraffic
 
 Command = Callable[[Tables, Namespace], DataFrame]
@@ -40,6 +43,7 @@ _PLAIN_JOBS = {
     "apply-user-edits": directory.apply_user_edits,
     "apply-group-edits": directory.apply_group_edits,
     "apply-membership-edits": directory.apply_membership_edits,
+    "apply-edits": directory.apply_all_edits,
     "user-history": directory.publish_user_history,
 }
 
@@ -47,15 +51,18 @@ _PLAIN_JOBS = {
 _LIVE_JOBS = {
     "ingest": (SwipeIngest, ["swipe_backlog"], []),
     "clean-feed": (CleanFeed, ["swipes"], ["employees"]),
+    "rostered-feed": (RosterFeed, ["swipes"], []),
     "access": (LiveAccess, ["swipes"], ["employees"]),
     "overstays": (OverstayAlerts, ["swipes"], ["employees"]),
     "presence": (LivePresence, ["swipes"], ["employees"]),
     "attendance": (LiveAttendance, ["swipes"], ["employees"]),
+    "recovery": (LiveRecovery, ["swipes", "swipe_backlog"], ["employees"]),
     "traffic": (ShiftTraffic, ["swipes"], ["employees"]),
     "surges": (GateSurges, ["swipes"], ["employees"]),
     "repeated-taps": (RepeatedTaps, ["swipes"], ["employees"]),
     "slow-doors": (SlowDoors, ["swipes"], []),
     "login-outcomes": (LoginOutcomes, ["login_log"], ["auth_users"]),
+    "logins": (LiveLogins, ["login_log", "admin_changes"], ["auth_users"]),
     "entry-logins": (EntryLoginMatches, ["swipes", "login_log"], ["employees", "auth_users"]),
     "account-status": (DirectoryReplica, ["admin_changes"], ["auth_users"]),
 }
@@ -94,6 +101,18 @@ def build_parser() -> ArgumentParser:
     _add_period(sub)
     sub.add_argument("--zone", default="UTC", help="time zone whose days are reported")
 
+    sub = command("period-report", _period_report, report_periods)
+    _add_period(sub)
+    sub.add_argument("--grain", action="append", choices=GRAINS, help="may be repeated; by default all three")
+    sub.add_argument("--manager", help="report only on this manager's people")
+    sub.add_argument("--zone", default="UTC", help="time zone of the stored days")
+
+    sub = command("expire-swipes", _expire_swipes, retention.expire_swipes)
+    sub.add_argument("cut", type=datetime.fromisoformat, help="the first instant to keep")
+
+    sub = command("publish-roster", _publish_roster, publish_roster)
+    sub.add_argument("--effective-from", type=datetime.fromisoformat, help="in UTC unless it has an offset")
+
     for name, job in _PLAIN_JOBS.items():
         command(name, _plain_job, job)
 
@@ -133,7 +152,7 @@ def build_parser() -> ArgumentParser:
     sub = command("live", _live, _live, {name: job for name, (job, _, _) in _LIVE_JOBS.items()})
     sub.add_argument("--checkpoint", help="where progress is kept; by default in the target")
     sub.add_argument("--every", help='keep running, with a micro-batch every so often, as in "1 minute"')
-    sub.add_argument("--batch-bytes", help="the most input that one micro-batch takes, in bytes")
+    sub.add_argument("--batch-bytes", help="the most input that one micro-batch takes, in bytes; by default 4 GiB")
     sub.add_argument("--close", action="store_true", help="the stream has ended for good: release what is held back")
 
     command("query", _query, _query, all_queries())
@@ -148,6 +167,19 @@ def _attendance_report(tables: Tables, args: Namespace) -> DataFrame:
     return attendance.report_attendance(tables, args.target, Period(args.first_day, args.last_day), args.zone)
 
 
+def _period_report(tables: Tables, args: Namespace) -> DataFrame:
+    grains = [grain for grain in GRAINS if grain in (args.grain or GRAINS)]
+    return report_periods(tables, args.target, Period(args.first_day, args.last_day), grains, args.manager, args.zone)
+
+
+def _expire_swipes(tables: Tables, args: Namespace) -> DataFrame:
+    return retention.expire_swipes(tables, args.target, args.cut)
+
+
+def _publish_roster(tables: Tables, args: Namespace) -> DataFrame:
+    return publish_roster(tables.employees, args.target, args.effective_from)
+
+
 def _manager_view(tables: Tables, args: Namespace) -> DataFrame:
     return attendance.manager_view(tables.spark, args.target, args.manager)
 
@@ -186,7 +218,7 @@ def _live(tables: Tables, args: Namespace) -> DataFrame:
     job = kind(tables.spark, args.target, args.checkpoint, args.every)
     options = {"maxBytesPerTrigger": args.batch_bytes} if args.batch_bytes else {}
     streams = [tables.stream(name, **options) for name in followed]
-    job.start(*streams, *[getattr(tables, name) for name in consulted]).awaitTermination()
+    job.start(*streams, *map(tables.following, consulted)).awaitTermination()
     if args.close and isinstance(job, InOrderJob):
         job.close()
     return job.result()

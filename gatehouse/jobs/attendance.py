@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.concurrency import together
+from gatehouse.jobs.stored_days import StoredDays
 from gatehouse.operators.access import pair_visits
-from gatehouse.operators.attendance import attendance_totals, daily_attendance, hierarchy_report
+from gatehouse.operators.attendance import attendance_totals, daily_attendance, digest_log, hierarchy_report
 from gatehouse.operators.backlog import missing_events, parse_messages
 from gatehouse.operators.corrections import day_corrections, merge_corrections
 from gatehouse.operators.hierarchy import resolve_tree, scope_to_managers
 from gatehouse.operators.period import Period
-from gatehouse.operators.skew import narrow
-from gatehouse.operators.swipes import rejected_swipes, swipe_period
+from gatehouse.operators.skew import lookup
 from gatehouse.sources.scratch import materialize
-from gatehouse.sources.snapshots import read_snapshot, snapshot_path, write_snapshot
+from gatehouse.sources.snapshots import read_snapshot, write_snapshot
 from gatehouse.sources.tables import Tables
 
 
@@ -23,14 +23,11 @@ def report_attendance(tables: Tables, target: str, period: Period = Period(), zo
     """Publish `attendance_report`: headcount, presence and time on site per unit and day of `zone`, with sub-teams.
 
     Open ends of `period` are those of the log. Visits are paired over the whole log first, so a period never changes
-    a figure. Also published are `daily_attendance` per employee, `swipe_quarantine`, and `tree_faults` with the units
-    on or below a cycle or a missing parent.
+    a figure. Also published are `daily_attendance` per employee, always for the whole log, `swipe_quarantine`, and
+    `tree_faults` with the units on or below a cycle or a missing parent. Further periods are best served from those
+    stored days, by `stored_days.report_periods`.
     """
-    swipes, employees = tables.swipes, tables.employees
-
-    def publish_days() -> DataFrame:
-        days = daily_attendance(pair_visits(swipes, employees), zone).where(period.holds(F.col("work_date")))
-        return write_snapshot(days, f"{target}/daily_attendance")
+    spark, swipes, employees = tables.spark, tables.swipes, tables.employees
 
     def check_tree() -> DataFrame:
         tree = resolve_tree(tables.org_units)
@@ -38,14 +35,20 @@ def report_attendance(tables: Tables, target: str, period: Period = Period(), zo
         write_snapshot(faults, f"{target}/tree_faults")
         return tree
 
-    daily, tree, covered, _ = together(
-        tables.spark,
-        publish_days,
-        check_tree,
-        lambda: period.closed_by(swipe_period(swipes, employees, zone)) if period.is_open else period,
-        lambda: write_snapshot(rejected_swipes(swipes, employees), f"{target}/swipe_quarantine"),
+    log, tree = together(spark, lambda: digest_log(swipes, employees, zone), check_tree)
+    report = hierarchy_report(log.daily, employees, tree, period.closed_by(log.period))
+    published, _, _ = together(
+        spark,
+        lambda: write_snapshot(report, f"{target}/attendance_report"),
+        lambda: StoredDays.publish(log.daily, target, zone),
+        lambda: write_snapshot(log.rejected, f"{target}/swipe_quarantine"),
     )
-    return write_snapshot(hierarchy_report(daily, employees, tree, covered), f"{target}/attendance_report")
+    return published
+
+
+def publish_days(tables: Tables, target: str, zone: str = "UTC") -> StoredDays:
+    """Publish only `daily_attendance`, for the whole log and in days of `zone`."""
+    return StoredDays.publish(daily_attendance(pair_visits(tables.swipes, tables.employees), zone), target, zone)
 
 
 def publish_manager_views(tables: Tables, target: str) -> DataFrame:
@@ -70,17 +73,15 @@ def correct_attendance(tables: Tables, target: str, zone: str = "UTC") -> DataFr
     """Bring `daily_attendance` in line with the events that an outage replay recovers, and return what changed.
 
     The log may be the one from before the replay or after it. If `target` has no such table yet, it is first built
-    from that log; an existing one must cover all days, in the same `zone`. Only employees named in the broker's buffer
+    from that log; one in days of another `zone` is refused. Only employees who are named in the broker's buffer
     are recomputed, but over all their days, because one swipe can reshape visits far from the outage. The changes are
     published as `attendance_corrections`.
     """
     spark, swipes, backlog, employees = tables.spark, tables.swipes, tables.swipe_backlog, tables.employees
-    table = f"{target}/daily_attendance"
+    found = StoredDays.find(spark, target, zone)
 
     def stored_days() -> DataFrame:
-        if snapshot_path(spark, table):
-            return read_snapshot(spark, table)
-        return write_snapshot(daily_attendance(pair_visits(swipes, employees), zone), table)
+        return (found or publish_days(tables, target, zone)).rows
 
     def recomputed_days() -> tuple[DataFrame, DataFrame]:
         named = parse_messages(backlog).select("employee_id").distinct()
@@ -89,7 +90,7 @@ def correct_attendance(tables: Tables, target: str, zone: str = "UTC") -> DataFr
             lambda: materialize(missing_events(swipes, backlog), "recovered"),
             lambda: materialize(employees.join(named, "employee_id"), "affected"),
         )
-        replayed = narrow(swipes, affected.select("employee_id")).unionByName(recovered)
+        replayed = lookup(swipes, affected.select("employee_id"), ["employee_id"], "left_semi").unionByName(recovered)
         return affected, daily_attendance(pair_visits(replayed, affected), zone)
 
     stored, (affected, recomputed) = together(spark, stored_days, recomputed_days)
@@ -104,5 +105,5 @@ def correct_attendance(tables: Tables, target: str, zone: str = "UTC") -> DataFr
     )
     # The list goes first: once the table is merged, a rerun would find nothing left to list.
     listed = write_snapshot(changed_time, f"{target}/attendance_corrections")
-    write_snapshot(merge_corrections(stored, corrections), table)
+    StoredDays.publish(merge_corrections(stored, corrections), target, zone)
     return listed

@@ -10,12 +10,19 @@ from pyspark.sql import functions as F
 
 from gatehouse.functions.clock import instant
 from gatehouse.functions.columns import is_true
-from gatehouse.operators.access import DENIED_PASSBACK, GRANTED, UNMATCHED_EXIT, anti_passback, headcount_change
+from gatehouse.operators.access import (
+    DENIED_PASSBACK,
+    GRANTED,
+    UNMATCHED_EXIT,
+    anti_passback,
+    decide_or_reject,
+    headcount_change,
+)
 from gatehouse.operators.audit import audit_trail
 from gatehouse.operators.period import Period
-from gatehouse.operators.swipes import SWIPE_COLUMNS, SWIPE_DDL, rejected_swipes
-from gatehouse.sources.increments import IncrementalTable
-from gatehouse.sources.snapshots import write_snapshot, write_snapshots
+from gatehouse.operators.swipes import SWIPE_COLUMNS, SWIPE_DDL
+from gatehouse.sources.increments import EventLog
+from gatehouse.sources.snapshots import write_snapshot, write_split
 from gatehouse.sources.tables import Tables
 
 _COUNTED_AS = {"granted": GRANTED, "denied": DENIED_PASSBACK, "unmatched_exits": UNMATCHED_EXIT}
@@ -23,9 +30,13 @@ _COUNTED_AS = {"granted": GRANTED, "denied": DENIED_PASSBACK, "unmatched_exits":
 
 def decide_access(tables: Tables, target: str) -> DataFrame:
     """Publish the authoritative `decisions` for the whole log, and `swipe_quarantine` with the invalid swipes."""
-    swipes, employees = tables.swipes, tables.employees
-    decisions = anti_passback(swipes, employees).select(*SWIPE_COLUMNS, "decision")
-    written = write_snapshots(target, decisions=decisions, swipe_quarantine=rejected_swipes(swipes, employees))
+    written = write_split(
+        decide_or_reject(tables.swipes, tables.employees).select(*SWIPE_COLUMNS, "decision", "reject_reason"),
+        target,
+        F.when(F.col("reject_reason").isNull(), "decisions").otherwise("swipe_quarantine"),
+        decisions=[*SWIPE_COLUMNS, "decision"],
+        swipe_quarantine=[*SWIPE_COLUMNS, "reject_reason"],
+    )
     return written["decisions"]
 
 
@@ -45,18 +56,18 @@ class ScheduledDecisions:
     target: str
 
     @property
-    def decisions(self) -> IncrementalTable:
+    def decisions(self) -> EventLog:
         """The decisions of all runs."""
-        return IncrementalTable(self.spark, f"{self.target}/decisions_by_run", f"{SWIPE_DDL}, decision string")
+        return EventLog(self.spark, f"{self.target}/decisions_by_run", f"{SWIPE_DDL}, decision string")
 
     @property
-    def states(self) -> IncrementalTable:
+    def states(self) -> EventLog:
         """Per run and employee seen so far: whether inside before and after it, and their decisions in it."""
         columns = (
             "run_no int, employee_id string, inside_before boolean, "
             "granted bigint, denied bigint, unmatched_exits bigint, inside_after boolean"
         )
-        return IncrementalTable(self.spark, f"{self.target}/state_by_run", columns)
+        return EventLog(self.spark, f"{self.target}/state_by_run", columns)
 
     def run(self, tables: Tables, run_no: int, start: datetime | None, end: datetime | None) -> DataFrame:
         """Decide the swipes with `ts` in [`start`, `end`) and return the new state. A repeated run changes nothing.

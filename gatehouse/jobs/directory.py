@@ -1,7 +1,7 @@
 """Jobs that list, publish and change the account directory.
 
 Changed tables are published under their input names, so `Tables(spark, target, source)` reads the new directory.
-To apply one batch of edits in full, run the membership edits first, so that deletions also take the new links.
+`apply_all_edits` applies a whole batch at once and publishes a bundle, which is a source folder of its own.
 """
 
 from __future__ import annotations
@@ -13,10 +13,15 @@ from pyspark.sql import functions as F
 
 from gatehouse.operators import changes
 from gatehouse.operators.directory import NEWEST_FIRST, PAGE_SIZE, UserFilter, filter_users, list_users, nest_directory
-from gatehouse.sources.snapshots import write_snapshot, write_snapshots
+from gatehouse.operators.entitlements import effective_permissions, permission_changes
+from gatehouse.sources.snapshots import write_bundle, write_snapshot, write_snapshots
 from gatehouse.sources.tables import Tables
 
 
+class DanglingLink(RuntimeError):
+    """A membership or grant names a user or group that the directory lacks."""
+
+
 def list_accounts(
     tables: Tables, chosen: UserFilter = UserFilter(), order: Sequence[str] = NEWEST_FIRST, page_size: int = PAGE_SIZE
 ) -> DataFrame:
@@ -61,6 +66,38 @@ def apply_membership_edits(tables: Tables, target: str) -> DataFrame:
     return links
 
 
+def apply_all_edits(tables: Tables, target: str) -> DataFrame:
+    """Apply account, group and membership edits together, and publish `permission_changes`: what users gained or lost.
+
+    Users, groups, memberships, direct grants and `change_quarantine` become one version of the bundle
+    `edited_directory`, and only once no link in it is found to dangle.
+    """
+    users, groups, links, grants = tables.auth_users, tables.auth_groups, tables.user_groups, tables.user_permissions
+    edits, permissions = tables.admin_changes, tables.auth_permissions
+    new = write_bundle(
+        f"{target}/edited_directory",
+        check_links,
+        auth_users=changes.apply_changes(users, edits).drop("outcome"),
+        auth_groups=changes.apply_group_changes(groups, links, edits).groups,
+        user_groups=changes.edited_memberships(users, groups, links, edits),
+        user_permissions=changes.drop_links_of_deleted(changes.of_known_users(grants, users), edits),
+        change_quarantine=changes.unusable_edits(edits),
+    )
+    after = [new[name] for name in ("auth_users", "user_groups", "auth_groups", "user_permissions")]
+    held = [effective_permissions(*directory, permissions) for directory in ([users, links, groups, grants], after)]
+    return write_snapshot(permission_changes(*held), f"{target}/permission_changes")
+
+
+def check_links(
+    auth_users: DataFrame, auth_groups: DataFrame, user_groups: DataFrame, user_permissions: DataFrame, **_: DataFrame
+) -> None:
+    """Raise `DanglingLink` unless every link names an existing user, and every membership an existing group."""
+    holders = user_groups.select("user_id").union(user_permissions.select("user_id")).distinct().toDF("id")
+    for named, existing in [(holders, auth_users), (user_groups.select("group_name").distinct(), auth_groups)]:
+        if missing := named.join(existing, named.columns, "left_anti").first():
+            raise DanglingLink(f"Links name {missing.asDict()}, which does not exist")
+
+
 def publish_user_history(tables: Tables, target: str) -> DataFrame:
     """Publish `user_history`: every version of every account's identity and privileges, with its time of validity."""
     history = changes.user_history(tables.auth_users, tables.admin_changes)

@@ -7,7 +7,13 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.jobs.directory import apply_group_edits, apply_membership_edits, apply_user_edits, publish_user_history
+from gatehouse.jobs.directory import (
+    apply_all_edits,
+    apply_group_edits,
+    apply_membership_edits,
+    apply_user_edits,
+    publish_user_history,
+)
 from gatehouse.jobs.seeding import seed_admins, seed_directory
 from gatehouse.operators.changes import privilege_changes
 from gatehouse.operators.seeding import prepare_seed
@@ -118,13 +124,18 @@ edits AS (
     SELECT group_name, list(op ORDER BY change_id) AS ops FROM admin_changes
     WHERE entity = 'group' AND op IN ('add', 'delete') AND group_name IS NOT NULL GROUP BY group_name),
 fates AS (
-    SELECT group_name, codenames, CASE WHEN ops[-1] = 'delete' THEN 'deleted' WHEN codenames IS NULL THEN 'created'
+    SELECT *, CASE WHEN ops[-1] = 'delete' THEN 'deleted' WHEN codenames IS NULL THEN 'created'
         WHEN list_contains(ops, 'delete') THEN 'recreated' ELSE 'kept' END AS outcome
     FROM auth_groups FULL JOIN edits USING (group_name))
 SELECT group_name, outcome, if(outcome = 'kept', count(user_id), 0) AS members,
     if(outcome = 'kept', len(codenames), 0) AS grants,
-    if(outcome <> 'kept' AND codenames IS NOT NULL, count(user_id), 0) AS links_removed
-FROM fates LEFT JOIN user_groups USING (group_name) GROUP BY group_name, outcome, codenames"""
+    if(outcome <> 'kept' AND (codenames IS NOT NULL OR list_contains(ops, 'add')), count(user_id), 0) AS links_removed
+FROM fates LEFT JOIN user_groups USING (group_name) GROUP BY group_name, outcome, codenames, ops"""
+
+
+def entitlement_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all admin edits together, publish one consistent directory, and list each permission gained or lost."""
+    return apply_all_edits(Tables(spark, data_dir), scratch_folder(spark, "entitlements"))
 
 
 def set_memberships(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from gatehouse.jobs.retention import expire_swipes
 from gatehouse.jobs.swipe_log import compact_log, replay_outage
 from gatehouse.operators import backlog, feed_health, sketches
 from gatehouse.operators.swipes import rejected_swipes
-from gatehouse.plans.shared_sql import REPLAYED, VALID
+from gatehouse.plans.shared_sql import REPLAYED, VALID, VISITS
 from gatehouse.sources.scratch import scratch_folder
 from gatehouse.sources.tables import Tables
 
+RETAINED_FROM = datetime(2025, 3, 10, tzinfo=UTC)
+
 
 def compact_swipe_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the raw log without redelivered copies, laid out by day for the report jobs."""
@@ -28,6 +33,17 @@ def outage_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
 REPLAYED_LOG_SQL = f"WITH {REPLAYED} SELECT * FROM replayed"
 
 
+def swipe_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expire old movement records, keeping anonymous totals and the entries that later decisions and visits need."""
+    return expire_swipes(Tables(spark, data_dir), scratch_folder(spark, "retention"), RETAINED_FROM)
+
+
+RETAINED_LOG_SQL = f"""WITH {VISITS}
+SELECT DISTINCT *, if(coalesce(ts, queued_at) < '{RETAINED_FROM}', 'carried', 'recent') AS kept_as FROM swipes
+WHERE kept_as = 'recent'
+    OR event_id IN (SELECT in_event_id FROM visits WHERE (out_ts < '{RETAINED_FROM}') IS NOT TRUE)"""
+
+
 def swipe_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The swipes that fail validation, each with its reason, so that readers and roster can be repaired."""
     tables = Tables(spark, data_dir)

@@ -9,7 +9,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from gatehouse.jobs import attendance, decisions, directory, logins, seeding, swipe_log
+from gatehouse.functions.clock import instant
+from gatehouse.jobs import attendance, decisions, directory, logins, retention, seeding, swipe_log
 from gatehouse.operators.access import anti_passback, pair_visits
 from gatehouse.operators.attendance import daily_attendance
 from gatehouse.operators.period import Period
@@ -163,6 +164,42 @@ def test_group_edits_publish_tables_that_agree_with_the_report(tables, target, p
     assert 0 < removed == tables.user_groups.count() - published("user_groups").count()
 
 
+def test_creating_a_group_removes_stale_links_to_its_name(spark, tmp_path, target, published):
+    edits = [("x", "add"), ("y", "add"), ("y", "delete"), ("z", "delete")]
+    source = write_tables(
+        tmp_path / "source",
+        user_groups=[{"user_id": 1, "group_name": name} for name in "xyz"],
+        admin_changes=[
+            {"change_id": number, "entity": "group", "group_name": name, "op": op}
+            for number, (name, op) in enumerate(edits)
+        ],
+    )
+    report = directory.apply_group_edits(Tables(spark, source), target)
+    assert tuples(report) == [("x", "created", 0, 0, 1), ("y", "deleted", 0, 0, 1), ("z", "deleted", 0, 0, 0)]
+    assert tuples(published("user_groups")) == [(1, "z")]
+
+
+def test_expiry_in_steps_or_repeated_equals_one_and_changes_no_later_decision(spark, tables, tmp_path):
+    def expire(source, name, cut):
+        retention.expire_swipes(source, f"{tmp_path}/{name}", cut)
+        return Tables(spark, f"{tmp_path}/{name}/retained", *tables.folders)
+
+    def stored(retained):
+        return [tuples(spark.read.parquet(retained.path(name))) for name in ("swipes", "expired_traffic")]
+
+    cut = at("10 00:00")
+    at_once, stepwise = expire(tables, "once", cut), tables
+    for step in (at("1 12:00"), cut, cut):
+        stepwise = expire(stepwise, "steps", step)
+    assert stored(stepwise) == stored(at_once) == stored(expire(tables, "once", cut))
+    assert sum(events for _, _, events in stored(at_once)[1]) > 0
+
+    whole, retained = (anti_passback(source.swipes, tables.employees) for source in (tables, at_once))
+    assert tuples(retained.where(F.col("ts") >= instant(cut))) == tuples(whole.where(F.col("ts") >= instant(cut)))
+    lasting = pair_visits(tables.swipes, tables.employees).where(F.coalesce("out_ts", instant(cut)) >= instant(cut))
+    assert tuples(pair_visits(at_once.swipes, tables.employees)) == tuples(lasting)
+
+
 def test_membership_edits_applied_again_add_and_remove_nothing(tables, target, published):
     directory.apply_membership_edits(tables, target)
     again = directory.apply_membership_edits(on_output(tables, target), target)
