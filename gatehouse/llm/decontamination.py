@@ -15,13 +15,14 @@ from functools import cached_property, reduce
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.functions.columns import or_zero
 from gatehouse.llm.frames import ROW_KEY, add_findings, aliased, row_key, text_bytes
 from gatehouse.llm.pieces import Columns, annotate
-from gatehouse.llm.words import WITHOUT_PUNCTUATION, Words, flatten
+from gatehouse.llm.words import WITHOUT_PUNCTUATION, Words, enumerate_groups, flatten, rows_of_runs
 from gatehouse.sources.scratch import materialize
 
 _HITS = {
@@ -29,6 +30,8 @@ _HITS = {
     "hit_spans": "array<struct<start: bigint, end: bigint, first_word: bigint, words: bigint>>",
 }
 _RESULT = ", ".join(["n_words bigint", "n_hit bigint", *(f"{name} {kind}" for name, kind in _HITS.items())])
+_SYMBOLS = 251
+_NO_WORD = -1
 
 
 def find_benchmark_passages(
@@ -36,7 +39,7 @@ def find_benchmark_passages(
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
     window: int = 10,
-    automaton_bytes: int = 400_000,
+    automaton_bytes: int = 3_000_000,
 ) -> DataFrame:
     """Mark the words of `docs` that lie in `window` consecutive words of a benchmark item, or in a shorter item.
 
@@ -47,7 +50,7 @@ def find_benchmark_passages(
     Each row is judged by its text alone, so ids may be null or repeat. Fields without words match nothing, repeated
     items count once, and an item without an id marks words but is not listed.
 
-    An automaton takes about 500 bytes of a worker's memory per byte of benchmark. A benchmark of more than
+    An automaton takes about 60 bytes of a worker's memory per byte of benchmark. A benchmark of more than
     `automaton_bytes` is taken in parts of that size, at the price of one more reading of the corpus for each.
     """
     texts = F.explode(F.array(*[F.col(name).cast("string") for name in fields])).alias("text")
@@ -67,8 +70,7 @@ def find_benchmark_passages(
 
 def _scan(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
     """Add the hits of `items`, which are few enough for one automaton, to those that `docs` have so far."""
-    listed = [(item_id, bytes(text)) for item_id, text in items.collect()]
-    matcher = docs.sparkSession.sparkContext.broadcast(_Matcher(listed, window))
+    matcher = docs.sparkSession.sparkContext.broadcast(_Matcher(items.toArrow(), window))
     scanned = annotate(docs, lambda piece: matcher.value.scan(piece), _RESULT, **{name: F.col(name) for name in _HITS})
     return scanned.withColumn("contaminated", F.col("n_hit") > 0)
 
@@ -77,26 +79,19 @@ def _scan(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
 class _Matcher:
     """Benchmark items as they are broadcast. Each worker builds the much larger automaton from them, once."""
 
-    items: list[tuple[str | None, bytes]]
+    items: pa.Table
     window: int
 
     def scan(self, piece: pa.RecordBatch) -> Columns:
-        automaton, lengths, holders = self._index
         words = Words.split(piece["text"], WITHOUT_PUNCTUATION)
-        normalised = _framed(b" ".join(filter(None, words.joined())))
-        ends, patterns = np.fromiter(automaton.iter(normalised) if holders else (), (np.int64, 2)).T
-        # A match ends on the space after its last word. One that starts in the text before is none.
-        stops = np.searchsorted(np.cumsum(words.ends - words.starts + 1), ends) + 1
-        starts, rows = stops - lengths[patterns], words.owners[stops - 1]
-        inside = starts >= words.first[rows]
-
+        starts, stops, patterns = self._windows.occurrences(words)
         item_ids = [set(earlier or ()) for earlier in piece["item_ids"].to_pylist()]
-        for row, pattern in set(zip(rows[inside].tolist(), patterns[inside].tolist(), strict=True)):
-            item_ids[row] |= holders[pattern]
-        earlier_rows, first_word, length = flatten(piece["hit_spans"], "first_word", "words")
-        earlier = words.first[earlier_rows] + first_word
-        starts, stops = np.append(starts[inside], earlier), np.append(stops[inside], earlier + length)
-        starts, stops = words.merge_ranges(starts, stops)
+        for row, pattern in set(zip(words.owners[starts].tolist(), patterns.tolist(), strict=True)):
+            item_ids[row].update(self._ids[self._windows.holders(pattern)])
+
+        rows, first_word, length = flatten(piece["hit_spans"], "first_word", "words")
+        earlier = words.first[rows] + first_word
+        starts, stops = words.merge_ranges(np.append(starts, earlier), np.append(stops, earlier + length))
         first_word = starts - words.first[words.owners[starts]]
         return {
             "n_words": words.counts,
@@ -106,20 +101,63 @@ class _Matcher:
         }
 
     @cached_property
-    def _index(self) -> tuple[ahocorasick.Automaton, np.ndarray, list[set[str | None]]]:
-        """The automaton, and by pattern number the length in words and the items that have the pattern."""
-        holders: dict[str, set[str | None]] = {}
-        for item_id, text in self.items:
-            words = text.translate(WITHOUT_PUNCTUATION).split()
-            for start in range(max(len(words) - self.window + 1, 1) if words else 0):
-                holders.setdefault(_framed(b" ".join(words[start : start + self.window])), set()).add(item_id)
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, pattern in enumerate(holders):
-            automaton.add_word(pattern, number)
-        automaton.make_automaton()
-        return automaton, np.array([pattern.count(" ") - 1 for pattern in holders], np.int64), list(holders.values())
-
-
-def _framed(words: bytes) -> str:
-    """One character per byte, between spaces so that only whole words match."""
-    return f" {words.decode('latin-1')} "
+    def _windows(self) -> _Windows:
+        return _Windows(Words.split(self.items["text"].combine_chunks(), WITHOUT_PUNCTUATION), self.window)
+
+    @cached_property
+    def _ids(self) -> np.ndarray:
+        return self.items["item_id"].to_numpy()
+
+
+class _Windows:
+    """The distinct windows of some items, as numbered patterns in one automaton.
+
+    The automaton reads one symbol per word rather than per letter, which makes it several times smaller. Many words
+    share each symbol, so what it reports is then compared word by word.
+    """
+
+    def __init__(self, items: Words, window: int) -> None:
+        lengths = np.minimum(items.counts, window)
+        owners, offsets = enumerate_groups(np.where(lengths > 0, items.counts - lengths + 1, 0))
+        spelled = _padded_runs(items.ids, items.first[owners] + offsets, lengths[owners], window)
+        self._patterns, numbers, counts = np.unique(spelled, axis=0, return_inverse=True, return_counts=True)
+        self._lengths = np.count_nonzero(self._patterns != _NO_WORD, axis=1)
+        self._holders, self._first_holder = owners[np.argsort(numbers.ravel())], np.append(0, np.cumsum(counts))
+        self._vocabulary = items.encoded.dictionary
+
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        self._same_symbols = np.empty(len(self._patterns), np.int64)  # an earlier pattern that reads alike, or -1
+        symbols = _symbols(self._patterns.ravel())
+        for number, length in enumerate(self._lengths.tolist()):
+            key = symbols[number * window : number * window + length]
+            self._same_symbols[number] = self._automaton.get(key, -1)
+            self._automaton.add_word(key, number)
+        self._automaton.make_automaton()
+
+    def occurrences(self, words: Words) -> np.ndarray:
+        """Three rows: the first word, the word after the last, and the pattern of every occurrence within one text."""
+        known = pc.index_in(words.encoded.dictionary, self._vocabulary).fill_null(_NO_WORD).to_numpy()[words.ids]
+        reported = self._automaton.iter(_symbols(known)) if len(self._patterns) else ()
+        last, patterns = np.fromiter(reported, (np.int64, 2)).T
+        found = [np.zeros((3, 0), np.int64)]
+        while len(last):
+            starts = last + 1 - self._lengths[patterns]
+            spelled = _padded_runs(known, starts, self._lengths[patterns], self._patterns.shape[1])
+            holds = (spelled == self._patterns[patterns]).all(axis=1) & (words.owners[starts] == words.owners[last])
+            found.append(np.stack([starts, last + 1, patterns])[:, holds])
+            patterns = self._same_symbols[patterns]
+            last, patterns = last[patterns >= 0], patterns[patterns >= 0]
+        return np.hstack(found)
+
+    def holders(self, pattern: int) -> np.ndarray:
+        """The items that have a pattern."""
+        return self._holders[self._first_holder[pattern] : self._first_holder[pattern + 1]]
+
+
+def _padded_runs(ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
+    runs = rows_of_runs(np.append(ids, np.full(width, _NO_WORD, ids.dtype)), starts, width)
+    return np.where(np.arange(width) < lengths[:, None], runs, _NO_WORD)
+
+
+def _symbols(ids: np.ndarray) -> str:
+    return np.where(ids == _NO_WORD, _SYMBOLS + 1, ids % _SYMBOLS + 1).astype(np.uint8).tobytes().decode("latin-1")

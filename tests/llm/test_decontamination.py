@@ -56,6 +56,13 @@ def test_spans_point_into_the_original_and_matches_stay_within_whole_words_of_on
     assert excerpts == {1: ["WHO -- built\nit? ... Zoë, q"], 2: [], 3: [], 4: []}
 
 
+def test_words_that_share_a_symbol_of_the_automaton_are_told_apart(spark):
+    items = [(number, f"w{number} end") for number in range(1_000)] + [(-1, " ".join(prose("others", 3_000)))]
+    docs = documents(spark, [(number, f"w{number} end") for number in range(0, 5_000, 7)])
+    for row in findings(find_benchmark_passages(docs, table(spark, BENCHMARK, items)), *ADDED):
+        assert row["item_ids"] == [str(row["doc_id"])] * (row["doc_id"] < 1_000)
+
+
 def test_empty_tables_give_no_hits(spark):
     [row] = findings(find_benchmark_passages(documents(spark, [(1, "a b")]), table(spark, BENCHMARK, [])), *ADDED)
     assert (row["n_words"], row["item_ids"], row["contaminated"]) == (2, [], False)
