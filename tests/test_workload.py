@@ -1,8 +1,10 @@
-"""How much the large-data plans read and shuffle, and how evenly, taken from Spark's own task metrics."""
+"""How much the large-data plans read and shuffle, and how evenly, taken from Spark's event log."""
 
 from __future__ import annotations
 
-import uuid
+import json
+from collections import defaultdict
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import pytest
@@ -19,50 +21,73 @@ SPLITTING_EARLY = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
+COUNTERS = [
+    ("Input Metrics", "Records Read"),
+    ("Shuffle Write Metrics", "Shuffle Records Written"),
+    ("Shuffle Read Metrics", "Total Records Read"),
+]
 
 
-class Stage(NamedTuple):
+class Task(NamedTuple):
     rows_scanned: int
     rows_sent: int
-    rows_received: list[int]
-
-
-def stages_of(spark, build):
-    """The stages that building a DataFrame and computing all its rows takes."""
-    context, group = spark.sparkContext, uuid.uuid4().hex
-    context.setLocalProperty("spark.jobGroup.id", group)
+    rows_received: int
+
+
+@pytest.fixture
+def stages_of(strained, tmp_path):
+    """Builds a DataFrame, computes all its rows, and gives the tasks of each stage that this took."""
+
+    def measure(build):
+        with event_log(strained.sparkContext, tmp_path):
+            build().write.format("noop").mode("append").save()
+        stages = defaultdict(list)
+        for line in (tmp_path / "events").read_text().splitlines():
+            if line.startswith('{"Event":"SparkListenerTaskEnd"'):
+                event = json.loads(line)
+                counts = [event["Task Metrics"][group][name] for group, name in COUNTERS]
+                stages[event["Stage ID"]].append(Task(*counts))
+        return list(stages.values())
+
+    return measure
+
+
+@contextmanager
+def event_log(context, folder):
+    """Log events to the plain file `events` for a while. Spark's own setting would log the whole test session."""
+    jvm, core = context._jvm, context._jsc.sc()
+    settings = core.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    writer = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    writer.start()
+    core.addSparkListener(writer)
     try:
-        build().write.format("noop").mode("append").save()
+        yield
     finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-
-    tracker, store, found = context.statusTracker(), context._jsc.sc().statusStore(), []
-    for number in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
-        if (info := tracker.getStageInfo(number)) and info.numCompletedTasks:
-            stage, tasks = store.lastStageAttempt(number), store.taskList(number, 0, info.numTasks)
-            reads = [tasks.apply(at).taskMetrics().get().shuffleReadMetrics() for at in range(tasks.size())]
-            received = [read.recordsRead() for read in reads]
-            found.append(Stage(stage.inputRecords(), stage.shuffleWriteRecords(), received))
-    return found
+        core.listenerBus().waitUntilEmpty()
+        core.removeSparkListener(writer)
+        writer.stop()
 
 
 @pytest.mark.parametrize("job", [organisation.attendance_report_job, access.access_decision_job])
-def test_with_hot_badges_and_a_huge_roster_the_log_is_read_four_times(strained, sample_dir, job):
+def test_with_hot_badges_and_a_huge_roster_the_log_is_read_four_times(strained, stages_of, sample_dir, job):
+    scanned = [sum(task.rows_scanned for task in stage) for stage in stages_of(lambda: job(strained, sample_dir))]
     swipes = Tables(strained, sample_dir).swipes.count()
-    assert sum(stage.rows_scanned // swipes for stage in stages_of(strained, lambda: job(strained, sample_dir))) == 4
+    assert sum(rows // swipes for rows in scanned) == 4
 
 
-def test_peak_occupancy_does_not_shuffle_a_swipe_per_ancestor(strained, sample_dir):
-    stages = stages_of(strained, lambda: organisation.unit_peak_occupancy(strained, sample_dir))
-    assert sum(stage.rows_sent for stage in stages) < 3.5 * Tables(strained, sample_dir).swipes.count()
+def test_peak_occupancy_does_not_shuffle_a_swipe_per_ancestor(strained, stages_of, sample_dir):
+    stages = stages_of(lambda: organisation.unit_peak_occupancy(strained, sample_dir))
+    assert sum(task.rows_sent for stage in stages for task in stage) < 3.5 * Tables(strained, sample_dir).swipes.count()
 
 
-def test_no_task_gets_all_rows_of_the_root_or_of_a_hot_unit(strained):
+def test_no_task_gets_all_rows_of_the_root_or_of_a_hot_unit(strained, stages_of):
     units = strained.range(60_000).selectExpr("id unit_id", "if(id > 0, 0L, NULL) parent_id", "hex(id) manager_id")
     tree = materialize(resolve_tree(units).repartition(16), "tree")
     rows = strained.range(300_000, numPartitions=16).selectExpr("id", "if(id % 2 = 0, 7, id % 60000) unit_id")
     with temporary_settings(strained, SPLITTING_EARLY | {"spark.sql.files.minPartitionNum": "16"}):
-        stages = stages_of(strained, lambda: scope_to_managers(rows, tree))
-    large = [stage.rows_received for stage in stages if sum(stage.rows_received) > 100_000]
+        stages = stages_of(lambda: scope_to_managers(rows, tree))
+    shuffles = [[task.rows_received for task in stage] for stage in stages]
+    large = [received for received in shuffles if sum(received) > 100_000]
     assert len(large) >= 3 and all(max(received) < sum(received) / 6 for received in large)
