@@ -16,7 +16,8 @@ from gatehouse.llm.words import Words, enumerate_groups, hash_runs, hash_tuples,
 _INITIAL = (0x85EBCA6B, 0xC2B2AE35)
 _CIRCULANT = (0x9E3779B1, 0x7FEB352D, 0x846CA68B)
 
-_COLUMNS_AT_ONCE = 8192
+# Counts up to this size are exact in single precision.
+_CELLS_AT_ONCE = 1 << 22
 
 
 def hashed_shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -54,9 +55,10 @@ def overlaps(owners: np.ndarray, shingles: np.ndarray, texts: int) -> np.ndarray
     is_shared = holders[numbers] > 1
     rows, columns = owners[is_shared], (np.cumsum(holders > 1) - 1)[numbers[is_shared]]
     common, width = np.zeros((texts, texts), np.int64), np.count_nonzero(holders > 1)
-    for start in range(0, width, _COLUMNS_AT_ONCE):
-        chosen = (columns >= start) & (columns < start + _COLUMNS_AT_ONCE)
-        holds = np.zeros((texts, min(_COLUMNS_AT_ONCE, width - start)), np.float32)
+    at_once = max(_CELLS_AT_ONCE // texts, 1)
+    for start in range(0, width, at_once):
+        chosen = (columns >= start) & (columns < start + at_once)
+        holds = np.zeros((texts, min(at_once, width - start)), np.float32)
         holds[rows[chosen], columns[chosen] - start] = 1
         common += (holds @ holds.T).astype(np.int64)
     np.fill_diagonal(common, np.bincount(owners, minlength=texts))

@@ -5,9 +5,9 @@
    the most bucket mates, and all buckets of one pivot make up its *circle*.
 3. A circle is cut into blocks of bounded size. Each block, with the pivot, is a *tile*: one task compares its texts on
    their full shingle sets and passes on one link per document. That settles every circle of a single block.
-4. In a larger circle, only documents outside its main component can still gain a link that matters. Those that have
-   too many shingles of their own to reach the threshold with anyone are set aside, which disposes of documents that
-   merely share boilerplate. The rest meet every block of the circle in further tiles.
+4. In a larger circle, only documents outside its main component can still gain a link that matters. Shingles that no
+   other member has bound how similar two members can be, so an outsider meets only the size classes of the circle that
+   are within its reach, in further tiles. Documents that merely share boilerplate reach none.
 
 No bucket is capped and no pair is ever listed, so a group of copies may be as large as the corpus.
 """
@@ -37,6 +37,7 @@ from gatehouse.sources.scratch import Materializer, materialize
 _SIGNED = "doc_id bigint, text_hash int, fingerprint binary, n_shingles bigint, buckets array<bigint>"
 # What a document weighs in a block besides its shingles, which bounds the number of short documents in one.
 _DOCUMENT_WEIGHT = 128
+_SIZE_CLASS_WIDTH = 0.03
 
 
 @dataclass(frozen=True)
@@ -88,57 +89,70 @@ class NearDedup:
 
     def _components(self, candidates: DataFrame, keep: Materializer) -> list[DataFrame]:
         """Tables of `node` and `component` that, applied in turn, lead from a candidate to its component."""
-        circles = keep(_circles(candidates), "circles")
-        around_pivots = self._compare(circles, F.col("doc_id") == F.col("pivot"), candidates)
+        circles, is_pivot = keep(_circles(candidates), "circles"), F.col("doc_id") == F.col("pivot")
+        around_pivots = self._compare(circles.withColumn("is_probe", is_pivot), ["pivot"], candidates)
         first = connected_components(keep(around_pivots, "links"), "label", "root")
 
-        large = _relabel(_in_circles_where(circles, self._blocks(F.col("doc_id") != F.col("pivot")) > 1), first)
-        large = keep(large, "large_circles")
-        is_divided = F.min("label") < F.max("label")
-        divided = keep(_in_circles_where(large, is_divided), "divided_circles")
+        large = keep(_relabel(_in_circles_where(circles, self._blocks(~is_pivot) > 1), first), "large_circles")
+        divided = keep(_in_circles_where(large, F.min("label") < F.max("label")), "divided_circles")
         if divided.isEmpty():
             return [first]
-
-        hopeful = keep(divided.join(self._hopeless(divided, candidates), "doc_id", "left_anti"), "hopeful")
-        parts = hopeful.groupBy("pivot", "label").count().groupBy("pivot")
-        mains = parts.agg(F.when(is_divided, F.max(F.struct("count", "label"))["label"]).alias("main"))
-        unsettled = keep(attach(hopeful, mains, ["pivot"]).where(F.col("main").isNotNull()), "unsettled")
-        with_outsiders = self._compare(unsettled, F.col("label") != F.col("main"), candidates)
+        meetings = keep(self._meetings(keep(self._hopeful(divided, candidates), "hopeful")), "meetings")
+        with_outsiders = self._compare(meetings, ["pivot", "size_class"], candidates)
         return [first, connected_components(keep(with_outsiders, "late_links"), "label", "root")]
 
-    def _compare(self, members: DataFrame, is_probe: Column, candidates: DataFrame) -> DataFrame:
-        """Links between labels, from tiles in which each probe meets every other member of its circle."""
-        sizes = members.groupBy("pivot").agg(
+    def _compare(self, members: DataFrame, group: list[str], candidates: DataFrame) -> DataFrame:
+        """Links between labels, from tiles in which each member that `is_probe` meets all others of its `group`."""
+        is_probe, probe_blocks, other_blocks = F.col("is_probe"), F.col("probe_blocks"), F.col("other_blocks")
+        sizes = members.groupBy(*group).agg(
             self._blocks(is_probe).alias("probe_blocks"), self._blocks(~is_probe).alias("other_blocks")
         )
-        probe_blocks, other_blocks, spread = F.col("probe_blocks"), F.col("other_blocks"), F.xxhash64("doc_id")
-        own = F.when(is_probe, F.pmod(spread, probe_blocks)).otherwise(probe_blocks + F.pmod(spread, other_blocks))
-        partners = F.sequence(F.lit(0), probe_blocks + F.when(is_probe, other_blocks).otherwise(0) - 1)
-        seats = (
-            attach(members, sizes, ["pivot"])
+        own = F.pmod(F.xxhash64("doc_id"), F.when(is_probe, probe_blocks).otherwise(other_blocks))
+        partners = F.sequence(F.lit(0), F.when(is_probe, other_blocks).otherwise(probe_blocks) - 1)
+        blocks = F.when(is_probe, F.array(own, "partner")).otherwise(F.array("partner", own))
+        tiles = (
+            attach(members, sizes, group)
+            .where(F.least(probe_blocks, other_blocks) > 0)
             .join(candidates.select("doc_id", "text"), "doc_id")
-            .withColumns({"own": own, "partner": F.explode(partners)})
-            # A tile compares all its texts, so a block needs no tile to itself unless it is the only one.
-            .where((F.col("own") != F.col("partner")) | (probe_blocks + other_blocks == 1))
+            .withColumn("partner", F.explode(partners))
+            .select(F.xxhash64(*group, blocks).alias("tile"), "label", "text")
         )
-        tile = F.xxhash64("pivot", F.least("own", "partner"), F.greatest("own", "partner"))
-        tiles = seats.select(tile.alias("tile"), "label", "text")
         return map_groups(tiles, "tile", self._link, "label bigint, root bigint").distinct()
 
     def _blocks(self, counted: Column) -> Column:
-        """The number of blocks for those members of a circle that are `counted`."""
+        """The number of blocks for those members of a group that are `counted`."""
         weight = or_zero(F.sum(F.when(counted, F.col("n_shingles") + _DOCUMENT_WEIGHT)))
         return F.least(F.count_if(counted), F.ceil(weight / self.block_shingles))
 
-    def _hopeless(self, members: DataFrame, candidates: DataFrame) -> DataFrame:
-        """The `members` that share too few shingles with all others together to be linked with any one of them."""
-        texts = candidates.join(members, "doc_id", "left_semi").select("doc_id", "n_shingles", "text")
-        shingles = map_pieces(texts, self._shingles, "doc_id bigint, n_shingles bigint, shingle bigint")
-        holders = shingles.groupBy("shingle").agg(
-            F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_id"), F.min("n_shingles").alias("n_shingles")
+    def _hopeful(self, members: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Add `n_own`, the shingles that no other of `members` has, and drop those with too many for any link."""
+        texts = candidates.join(members, "doc_id", "left_semi").select("doc_id", "text")
+        holders = map_pieces(texts, self._shingles, "doc_id bigint, shingle bigint").groupBy("shingle")
+        sole = holders.agg(F.when(F.min("doc_id") == F.max("doc_id"), F.min("doc_id")).alias("doc_id")).dropna()
+        counted = members.join(sole.groupBy("doc_id").agg(F.count("*").alias("n_own")), "doc_id", "left")
+        return counted.fillna(0, ["n_own"]).where(self._is_similar(_n_shared(), F.col("n_shingles")))
+
+    def _meetings(self, members: DataFrame) -> DataFrame:
+        """Each member in its `size_class`, and each outsider as a probe in every class that may hold a match for it."""
+        members = members.withColumn("size_class", F.floor(F.log("n_shingles") / _SIZE_CLASS_WIDTH))
+        limits = members.groupBy("pivot", "size_class").agg(
+            F.max(_n_shared()).alias("most_shared"),
+            F.min("n_own").alias("least_own"),
+            F.min("n_shingles").alias("least_shingles"),
         )
-        own = holders.where(F.col("doc_id") == F.col("last_id")).groupBy("doc_id", "n_shingles").count()
-        return own.where(~self._is_similar(F.col("n_shingles") - F.col("count"), F.col("n_shingles"))).select("doc_id")
+        classes = limits.groupBy("pivot").agg(F.collect_list(F.struct(*limits.columns[1:])).alias("classes"))
+        components = members.groupBy("pivot", "label").count()
+        mains = components.groupBy("pivot").agg(F.max(F.struct("count", "label"))["label"].alias("main"))
+
+        def within_reach(theirs: Column) -> Column:
+            common = F.least(_n_shared(), theirs["most_shared"])
+            only_theirs = F.greatest(theirs["least_own"], theirs["least_shingles"] - common)
+            return self._is_similar(common, F.col("n_shingles") + only_theirs)
+
+        outsiders = attach(members, mains.join(classes, "pivot"), ["pivot"]).where(F.col("label") != F.col("main"))
+        probes = outsiders.withColumn("size_class", F.explode(F.filter("classes", within_reach)["size_class"]))
+        probes = probes.select(*members.columns, F.lit(True).alias("is_probe"))
+        return probes.union(members.withColumn("is_probe", F.lit(False)))
 
     def _is_similar(self, intersection: Column | np.ndarray, union: Column | np.ndarray) -> Column | np.ndarray:
         least = Fraction(self.threshold).limit_denominator(1_000_000)
@@ -158,8 +172,7 @@ class NearDedup:
 
     def _shingles(self, piece: pa.RecordBatch) -> Columns:
         owners, shingles = minhash.hashed_shingles(Words.split(piece["text"], LOWER_CASED), self.shingle_words)
-        holders = {name: piece[name].take(owners) for name in ("doc_id", "n_shingles")}
-        return holders | {"shingle": shingles.view(np.int64)}
+        return {"doc_id": piece["doc_id"].take(owners), "shingle": shingles.view(np.int64)}
 
     def _link(self, piece: pa.RecordBatch) -> Columns:
         """Of whole tiles: each label with the least other one that it is connected to inside its tile."""
@@ -174,6 +187,10 @@ class NearDedup:
         return {"label": labels[roots < labels], "root": roots[roots < labels]}
 
 
+def _n_shared() -> Column:
+    return F.col("n_shingles") - F.col("n_own")
+
+
 def _least_reachable(linked: np.ndarray, labels: np.ndarray) -> np.ndarray:
     while True:
         spread = np.where(linked, labels, labels[:, None]).min(axis=1)

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gatehouse.llm import minhash
+from gatehouse.llm import minhash, near_dedup, pieces
 from gatehouse.llm.near_dedup import NearDedup
 from gatehouse.llm.words import LOWER_CASED, Words
 from tests.llm.corpus import documents, edited, findings, odd_rows, prose
@@ -55,11 +55,25 @@ def test_large_groups_and_boilerplate_lose_no_link_when_cut_into_blocks(strained
     texts = [edited(base, number, chance.randrange(2, 7)) for number in range(120)]
     texts += [edited(words, f"again{number}", 1) for number, words in enumerate(texts[:40])]
     texts += [boilerplate + prose(number, chance.randrange(8, 60)) for number in range(100)] + [texts[0]] * 30
+    texts += [words[chance.randrange(45) :] for words in texts[:60]]
     chance.shuffle(texts)
     rows = [(doc_id, " ".join(words)) for doc_id, words in enumerate(texts)]
     assert grouped(strained, rows, block_shingles=2_000) == brute_force(rows)
 
 
+def test_texts_that_only_share_a_template_are_not_compared_all_with_all(spark, monkeypatch):
+    template, seats = prose("template", 104), []
+    rows = [(doc_id, " ".join(template + prose(doc_id, 18 + doc_id % 12, 10**9))) for doc_id in range(1_500)]
+
+    def counting(tiles, *arguments):
+        seats.append(tiles.count())
+        return pieces.map_groups(tiles, *arguments)
+
+    monkeypatch.setattr(near_dedup, "map_groups", counting)
+    assert all(kept for _, _, kept in grouped(spark, rows).values())
+    assert len(rows) < seats[0] < 10 * len(rows) and seats[1:] == [0]
+
+
 def test_one_row_of_each_group_and_id_is_kept(spark):
     text = " ".join(prose("text", 50))
     rows = [(1, text), (1, text), (2, text + " more"), (3, "one"), (3, "other"), (4, None), (None, text), (None, text)]
