@@ -6,6 +6,7 @@ tables, where stages find the labels and the benchmark. All stages but the last
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,9 @@ from gatehouse.llm.frames import spare_name
 from gatehouse.llm.mixing import mix_sources, mixed_rows, repeating_weights
 from gatehouse.llm.near_dedup import NearDedup
 from gatehouse.llm.queries import SHARDS, SOURCE_WEIGHTS, fit_toxicity, read
-from gatehouse.llm.sharding import assign_shards
-from gatehouse.sources.scratch import materialize
+from gatehouse.llm.sharding import assign_shards, write_shards
+from gatehouse.session import build_session
+from gatehouse.sources.scratch import materialize, short_lived_scratch
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,15 +62,30 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result goes through Parquet in the shared checkpoint folder."""
+    """Apply the stages to `documents`. Each result is a Parquet table in the checkpoint folder; only the last stays."""
     docs = read(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    with short_lived_scratch(spark) as keep:
+        for name, stage in STAGES:
+            store = materialize if name == STAGES[-1][0] else keep
+            docs = store(stage(spark, docs, sf_dir), name)
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line and write its shards."""
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("source", help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("target", help="new folder for the shards")
+    args = parser.parse_args()
+    write_shards(run(build_session(), args.source), args.target)
+
+
 def _chosen(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows of `docs` that `choose` returns, as they were: its findings cannot replace any of their columns."""
     spare = spare_name(docs)
     hidden = [name if name in ("doc_id", "text", "source") else f"{spare}{at}" for at, name in enumerate(docs.columns)]
     return choose(docs.toDF(*hidden)).select(*hidden).toDF(*docs.columns)
+
+
+if __name__ == "__main__":
+    main()
