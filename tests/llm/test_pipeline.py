@@ -29,8 +29,10 @@ def corpus_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_the_shards_hold_a_weighted_mix_of_the_clean_documents(spark, corpus_dir):
-    rows = tuples(corpus_pipeline.run(spark, corpus_dir), "shard", "slot", "doc_id", "source")
+def test_the_shards_hold_a_weighted_mix_of_the_clean_documents(spark, corpus_dir, target, monkeypatch):
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline", corpus_dir, target])
+    corpus_pipeline.main()
+    rows = tuples(spark.read.parquet(target), "shard", "slot", "doc_id", "source")
     assert {doc_id for _, _, doc_id, _ in rows} <= set(CLEAN)
     assert Counter(row[3] for row in rows) == pytest.approx({"s0": 62.5, "s1": 25, "s2": 12.5}, abs=1)
     sizes = Counter(row[0] for row in rows)
