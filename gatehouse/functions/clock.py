@@ -22,6 +22,8 @@ _ISO_DATE = r"(\d{4})(-?)(?:(\d\d)\2(\d\d)|(\d{3})|W(\d\d)\2([1-7]))"
 _ISO_TIME = r"([01]\d|2[0-3])(?:(:?)([0-5]\d)(?:\9([0-5]\d))?)?(?:[.,](\d{1,12})\d*)?"
 _ISO_ZONE = r"(?:Z|([+-])([01]\d|2[0-3])(?::?([0-5]\d))?)"
 _ISO_FIELDS = "year dash month day ordinal week weekday hour colon minute second fraction sign hours minutes".split()
+# The usual form, which Spark's much faster cast reads too.
+_CASTABLE = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-](0\d|1[0-7]):\d\d)\z"
 
 
 @dataclass(frozen=True)
@@ -74,7 +76,8 @@ def parse_instant(text: Column) -> Column:
     captured = "/".join(f"${number}" for number in range(1, len(_ISO_FIELDS) + 1))
     fields = F.split(F.regexp_replace(text, rf"(?s)\A(?:{_ISO_DATE}T{_ISO_TIME}{_ISO_ZONE}\z|.*)", captured), "/")
     # The lambda gives the fields a name, so that the pattern is matched once rather than for each of them.
-    return F.transform(F.array(fields), _instant_of)[0]
+    by_fields = F.transform(F.array(fields), _instant_of)[0]
+    return F.when(text.rlike(_CASTABLE), text.try_cast("timestamp")).otherwise(by_fields)
 
 
 def elapsed(start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -77,8 +77,8 @@ def valid_deliveries(swipes: DataFrame, employees: DataFrame) -> DataFrame:
 
 
 def valid_swipes(swipes: DataFrame, employees: DataFrame) -> DataFrame:
-    """Every valid swipe once, for work that needs no order."""
-    return dedupe_swipes(valid_deliveries(swipes, employees))
+    """Every valid swipe once. One shuffle serves both the removal of copies and a roster of any size."""
+    return badge_timeline(swipes, employees.select("employee_id")).distinct().scan().select(*swipes.columns)
 
 
 def badge_timeline(swipes: DataFrame, employees: DataFrame | None, clock: str = "ts") -> Timeline:

@@ -152,7 +152,7 @@ class Timeline:
 
         rows = rows.withColumns({name: step.value for name, step in steps.items()})
         rows = rows.withColumns({name: step.within(name, window) for name, step in steps.items()})
-        if self.slicing.cuts is not None:
+        if steps and self.slicing.cuts is not None:
             combined = {name: step.combine(F.col(name), F.col("_carried")[name]) for name, step in steps.items()}
             rows = attach(rows, F.broadcast(self._carried(steps)), partition).withColumns(combined).drop("_carried")
         for table, how in self.joins:

@@ -7,6 +7,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,5 +50,9 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="gatehouse-"))
-    return context.getCheckpointDir()
+    return _folder_for_local_mode()
+
+
+@cache
+def _folder_for_local_mode() -> str:
+    return Path(tempfile.mkdtemp(prefix="gatehouse-")).as_uri()

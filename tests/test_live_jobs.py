@@ -21,6 +21,7 @@ from gatehouse.plans import live
 from gatehouse.plans.feed import REJECTED_SWIPES_SQL
 from gatehouse.plans.shared_sql import REPLAYED
 from gatehouse.sources import files
+from gatehouse.sources.increments import EventLog
 from gatehouse.sources.snapshots import write_snapshot
 from gatehouse.sources.tables import Tables
 from gatehouse.streaming.attendance import LiveAttendance, LivePresence
@@ -150,7 +151,10 @@ def roughly_run(request, spark, awkward_dir, tmp_path_factory):
     def run(kind):
         return run_roughly(spark, awkward_dir, folder / kind.__name__, kind)
 
-    return run_selected_cases(request, "kind", run)
+    with pytest.MonkeyPatch.context() as patched:
+        # The third batch then compacts every table, and the fourth has to read the outcome.
+        patched.setattr(EventLog, "fan_in", 3)
+        return run_selected_cases(request, "kind", run)
 
 
 @pytest.mark.parametrize("kind", JOBS, ids=lambda kind: kind.__name__)

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from gatehouse.plans import access, attendance, directory, feed, security
+from gatehouse.plans import access, attendance, directory, feed, security, traffic
 
 
 @pytest.fixture
@@ -36,6 +36,11 @@ def test_with_hot_keys_and_a_huge_roster_the_log_is_still_shuffled_once(strained
     assert ["_slice" in columns for columns in shuffled_columns(plan) if "direction" in columns] == [True]
 
 
+def test_valid_swipes_take_one_shuffle_with_a_huge_roster(strained, sample_dir, explain):
+    plan = explain(traffic.gate_traffic_peaks(strained, sample_dir))
+    assert len([columns for columns in shuffled_columns(plan) if "event_id" in columns]) == 1
+
+
 def test_copies_are_dropped_before_the_shuffle_too_and_unused_columns_are_not_read(spark, sample_dir, explain):
     plan = explain(feed.door_latency_target(spark, sample_dir))
     assert "row_number(), 1, Partial" in plan
