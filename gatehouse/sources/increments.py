@@ -38,6 +38,9 @@ class _Segment(NamedTuple):
 class StateTable:
     """Numbered sets of rows with one `schema` (as DDL), each of which replaces the one before."""
 
+    # Whether a number that is taken means that this very step ran before. If not, it raises `commits.NumberTaken`.
+    repeatable = True
+
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self.spark = spark
         self.path = path
@@ -48,7 +51,7 @@ class StateTable:
 
         For a table with a clock, a known `cover` of the rows saves reading them again.
         """
-        commit = commits.find(self.spark, self.path, number)
+        commit = commits.find(self.spark, self.path, number) if self.repeatable else None
         if commit is None:
             folder = self._write(self._laid_out(rows), number)
             commit = commits.publish(self.spark, self.path, number, folder=folder, **self._notes(folder, number, cover))
