@@ -34,7 +34,8 @@ def effective_permissions(
     grants = grants.unionByName(permissions.select("codename", *superuser_role))
     direct = user_permissions.join(permissions, "codename", "left_semi").join(active, "user_id", "left_semi")
 
-    held = holders.join(grants, ["route", "role"]).drop("role").unionByName(direct.withColumn("route", F.lit("direct")))
+    by_role = lookup(holders, grants, ["route", "role"], "inner").drop("role")
+    held = by_role.unionByName(direct.withColumn("route", F.lit("direct")))
     routes = [F.bool_or(F.col("route") == route).alias(f"via_{route}") for route in _ROUTES]
     return held.groupBy("user_id", "codename").agg(*routes)
 

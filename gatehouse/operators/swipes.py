@@ -16,6 +16,7 @@ from gatehouse.functions.rows import drop_copies
 from gatehouse.operators.period import Period
 from gatehouse.operators.skew import lookup
 from gatehouse.operators.timeline import Step, Timeline
+from gatehouse.sources.scratch import materialize
 
 IN, OUT = "IN", "OUT"
 UNKNOWN_EMPLOYEE = "UNKNOWN_EMPLOYEE"
@@ -65,8 +66,14 @@ def validate_swipes(swipes: DataFrame, employees: DataFrame) -> DataFrame:
 
 
 def rejected_swipes(swipes: DataFrame, employees: DataFrame) -> DataFrame:
-    """Each invalid event once, with its `reject_reason`."""
-    checked = validate_swipes(swipes, employees).select(*SWIPE_COLUMNS, "reject_reason")
+    """Each invalid event once, with its `reject_reason`.
+
+    The log is joined to the badges that are missing from the roster, which are far fewer than those on it.
+    """
+    unknown = swipes.select("employee_id").distinct().join(employees, "employee_id", "left_anti")
+    unknown = materialize(unknown.withColumn("is_unknown", F.lit(True)), "unknown-badges")
+    reason = reject_reason(F.col("is_unknown").isNull()).alias("reject_reason")
+    checked = lookup(swipes, unknown, ["employee_id"], "left").select(*SWIPE_COLUMNS, reason)
     return checked.where(F.col("reject_reason").isNotNull()).distinct()
 
 
@@ -102,7 +109,9 @@ def scan_and_validate(swipes: DataFrame, employees: DataFrame, **steps: Step) ->
 
 def swipe_period(swipes: DataFrame, employees: DataFrame, zone: str = "UTC") -> Period:
     """The days from the first to the last valid swipe."""
-    return Period.spanning(valid_deliveries(swipes, employees), day_of("ts", zone))
+    badges = swipes.where(is_well_formed()).groupBy("employee_id").agg(F.array(F.min("ts"), F.max("ts")).alias("ends"))
+    ends = badges.join(employees, "employee_id", "left_semi").select(F.explode("ends").alias("ts"))
+    return Period.spanning(ends, day_of("ts", zone))
 
 
 def entry_days(swipes: DataFrame, employees: DataFrame) -> DataFrame:
