@@ -5,9 +5,9 @@
    the most bucket mates, and all buckets of one pivot make up its *circle*.
 3. A circle is cut into blocks of bounded size. Each block, with the pivot, is a *tile*: one task compares its texts on
    their full shingle sets and passes on one link per document. That settles every circle of a single block.
-4. In a larger circle, only documents outside its main component can still gain a link that matters. Shingles that no
-   other member has bound how similar two members can be, so an outsider meets only the size classes of the circle that
-   are within its reach, in further tiles. Documents that merely share boilerplate reach none.
+4. In a larger circle, only links between its components can still matter, and the smaller component looks for them.
+   The shingles that a document shares with larger components bound how similar it can be to any of their members, so
+   it meets only the size classes within its reach, in further tiles. Texts that merely share boilerplate reach none.
 
 No bucket is capped and no pair is ever listed, so a group of copies may be as large as the corpus.
 """
@@ -97,7 +97,7 @@ class NearDedup:
         divided = keep(_in_circles_where(large, F.min("label") < F.max("label")), "divided_circles")
         if divided.isEmpty():
             return [first]
-        meetings = keep(self._meetings(keep(self._hopeful(divided, candidates), "hopeful")), "meetings")
+        meetings = keep(self._meetings(keep(self._with_shares(divided, candidates), "shares")), "meetings")
         with_outsiders = self._compare(meetings, ["pivot", "size_class"], candidates)
         return [first, connected_components(keep(with_outsiders, "late_links"), "label", "root")]
 
@@ -124,35 +124,37 @@ class NearDedup:
         weight = or_zero(F.sum(F.when(counted, F.col("n_shingles") + _DOCUMENT_WEIGHT)))
         return F.least(F.count_if(counted), F.ceil(weight / self.block_shingles))
 
-    def _hopeful(self, members: DataFrame, candidates: DataFrame) -> DataFrame:
-        """Add `n_own`, the shingles that no other of `members` has, and drop those with too many for any link."""
-        texts = candidates.join(members, "doc_id", "left_semi").select("doc_id", "text")
-        holders = map_pieces(texts, self._shingles, "doc_id bigint, shingle bigint").groupBy("shingle")
-        sole = holders.agg(F.when(F.min("doc_id") == F.max("doc_id"), F.min("doc_id")).alias("doc_id")).dropna()
-        counted = members.join(sole.groupBy("doc_id").agg(F.count("*").alias("n_own")), "doc_id", "left")
-        return counted.fillna(0, ["n_own"]).where(self._is_similar(_n_shared(), F.col("n_shingles")))
+    def _with_shares(self, members: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Add how many shingles of each member occur in larger components, `upward`, and in smaller, `downward`."""
+        labelled = members.select("doc_id", "label").distinct()
+        ranked = attach(labelled, labelled.groupBy("label").count(), ["label"])
+        texts = ranked.join(candidates.select("doc_id", "text"), "doc_id")
+        shingles = map_pieces(texts, self._shingles, "doc_id bigint, label bigint, count bigint, shingle bigint")
+        rank = F.struct("count", "label")
+        holders = shingles.groupBy("shingle").agg(F.max(rank).alias("largest"), F.min(rank).alias("smallest"))
+        shares = attach(shingles, holders, ["shingle"]).groupBy("doc_id").agg(
+            F.count_if(F.col("largest") > rank).alias("upward"), F.count_if(F.col("smallest") < rank).alias("downward")
+        )
+        return members.join(shares, "doc_id")
 
     def _meetings(self, members: DataFrame) -> DataFrame:
-        """Each member in its `size_class`, and each outsider as a probe in every class that may hold a match for it."""
-        members = members.withColumn("size_class", F.floor(F.log("n_shingles") / _SIZE_CLASS_WIDTH))
-        limits = members.groupBy("pivot", "size_class").agg(
-            F.max(_n_shared()).alias("most_shared"),
-            F.min("n_own").alias("least_own"),
-            F.min("n_shingles").alias("least_shingles"),
+        """The members that may be matched, each in its `size_class`, and as probes there those that may match one."""
+        size, upward, downward = F.col("n_shingles"), F.col("upward"), F.col("downward")
+        sought = members.where(self._is_similar(downward, size)).withColumns(
+            {"size_class": F.floor(F.log(size) / _SIZE_CLASS_WIDTH), "is_probe": F.lit(False)}
+        )
+        limits = sought.groupBy("pivot", "size_class").agg(
+            F.max(downward).alias("most_shared"), F.min(size - downward).alias("least_own"), F.min(size).alias("least")
         )
         classes = limits.groupBy("pivot").agg(F.collect_list(F.struct(*limits.columns[1:])).alias("classes"))
-        components = members.groupBy("pivot", "label").count()
-        mains = components.groupBy("pivot").agg(F.max(F.struct("count", "label"))["label"].alias("main"))
 
         def within_reach(theirs: Column) -> Column:
-            common = F.least(_n_shared(), theirs["most_shared"])
-            only_theirs = F.greatest(theirs["least_own"], theirs["least_shingles"] - common)
-            return self._is_similar(common, F.col("n_shingles") + only_theirs)
+            common = F.least(upward, theirs["most_shared"])
+            return self._is_similar(common, size + F.greatest(theirs["least_own"], theirs["least"] - common))
 
-        outsiders = attach(members, mains.join(classes, "pivot"), ["pivot"]).where(F.col("label") != F.col("main"))
-        probes = outsiders.withColumn("size_class", F.explode(F.filter("classes", within_reach)["size_class"]))
-        probes = probes.select(*members.columns, F.lit(True).alias("is_probe"))
-        return probes.union(members.withColumn("is_probe", F.lit(False)))
+        seeking = attach(members.where(self._is_similar(upward, size)), classes, ["pivot"])
+        probes = seeking.withColumn("size_class", F.explode(F.filter("classes", within_reach)["size_class"]))
+        return sought.unionByName(probes.drop("classes").withColumn("is_probe", F.lit(True)))
 
     def _is_similar(self, intersection: Column | np.ndarray, union: Column | np.ndarray) -> Column | np.ndarray:
         least = Fraction(self.threshold).limit_denominator(1_000_000)
@@ -171,8 +173,12 @@ class NearDedup:
         }
 
     def _shingles(self, piece: pa.RecordBatch) -> Columns:
+        """A row for each distinct shingle of each text."""
         owners, shingles = minhash.hashed_shingles(Words.split(piece["text"], LOWER_CASED), self.shingle_words)
-        return {"doc_id": piece["doc_id"].take(owners), "shingle": shingles.view(np.int64)}
+        found = pa.table({"row": owners, "shingle": shingles.view(np.int64)})
+        distinct = found.group_by(["row", "shingle"], use_threads=False).aggregate([])
+        holders = {name: piece[name].take(distinct["row"].to_numpy()) for name in ("doc_id", "label", "count")}
+        return holders | {"shingle": distinct["shingle"].to_numpy()}
 
     def _link(self, piece: pa.RecordBatch) -> Columns:
         """Of whole tiles: each label with the least other one that it is connected to inside its tile."""
@@ -187,10 +193,6 @@ class NearDedup:
         return {"label": labels[roots < labels], "root": roots[roots < labels]}
 
 
-def _n_shared() -> Column:
-    return F.col("n_shingles") - F.col("n_own")
-
-
 def _least_reachable(linked: np.ndarray, labels: np.ndarray) -> np.ndarray:
     while True:
         spread = np.where(linked, labels, labels[:, None]).min(axis=1)

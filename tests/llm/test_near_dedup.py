@@ -61,17 +61,19 @@ def test_large_groups_and_boilerplate_lose_no_link_when_cut_into_blocks(strained
     assert grouped(strained, rows, block_shingles=2_000) == brute_force(rows)
 
 
-def test_texts_that_only_share_a_template_are_not_compared_all_with_all(spark, monkeypatch):
-    template, seats = prose("template", 104), []
-    rows = [(doc_id, " ".join(template + prose(doc_id, 18 + doc_id % 12, 10**9))) for doc_id in range(1_500)]
+def test_a_shared_template_or_two_similar_groups_are_not_compared_all_with_all(spark, monkeypatch):
+    template, opening, seats = prose("template", 104), prose("opening", 170), []
+    texts = [template + prose(number, 18 + number % 12, 10**9) for number in range(1_000)]
+    texts += [[*opening, *prose(f"ending{number % 2}", 32), f"page{number}"] for number in range(600)]
 
     def counting(tiles, *arguments):
         seats.append(tiles.count())
         return pieces.map_groups(tiles, *arguments)
 
     monkeypatch.setattr(near_dedup, "map_groups", counting)
-    assert all(kept for _, _, kept in grouped(spark, rows).values())
-    assert len(rows) < seats[0] < 10 * len(rows) and seats[1:] == [0]
+    found = grouped(spark, list(enumerate(map(" ".join, texts))))
+    assert [found[doc_id][1] for doc_id in range(len(texts))] == [*range(1_000), *[1_000, 1_001] * 300]
+    assert len(texts) < seats[0] < 10 * len(texts) and seats[1:] == [0]
 
 
 def test_one_row_of_each_group_and_id_is_kept(spark):
