@@ -21,8 +21,8 @@ def spark() -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # The tables are tiny, so the optimising compiler would cost more time than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # Thousands of generated classes would fill the default code cache, which stops compilation.
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m",
             "spark.ui.showConsoleProgress": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
         },

@@ -13,7 +13,17 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gatehouse.functions import strict_json
-from gatehouse.functions.clock import HOUR, Span, cell_of, day_of, elapsed, floor_time, midnight, parse_instant
+from gatehouse.functions.clock import (
+    END_OF_TIME,
+    HOUR,
+    Span,
+    cell_of,
+    day_of,
+    elapsed,
+    floor_time,
+    midnight,
+    parse_instant,
+)
 from gatehouse.functions.text import WHITE_SPACE, matches_search, search_terms, strip
 from tests.support.rows import at, mapping, records
 
@@ -194,4 +204,4 @@ def test_spans_include_both_ends():
     assert Span(1, 5).overlaps(Span(5, 9))
     assert not Span(1, 5).overlaps(Span(6, 9))
     assert Span(1, 5).widened(1).overlaps(Span(6, 9))
-    assert Span(1, 5).onwards().overlaps(Span(10**15, 10**15))
+    assert Span(1, END_OF_TIME).overlaps(Span(10**15, 10**15))
