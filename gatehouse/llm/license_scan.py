@@ -2,7 +2,7 @@
 
 The words around each cue, such as "license" or "reserved", make a candidate block. The block is compressed on its own
 and then with each template as a raw Zstandard dictionary. A template that is in the block, even reworded in places,
-saves nearly as many bytes as it saves on its own text. The templates that save most are aligned with the block word by
+saves a good part of what it saves on its own text. The templates that save most are aligned with the block word by
 word, and the differences decide: a changed version number, license name or negation makes it another license.
 """
 
@@ -55,12 +55,13 @@ class LicenseScanner:
     """Recognises `templates`, each of which must hold one of the `cues`. Case, punctuation and line breaks are ignored.
 
     A template is a winner if it saves at least `least_saving` of what it saves on itself, and a notice if at most
-    `most_differences` of its words are changed, added or missing.
+    `most_differences` of its words are changed, added or missing. The first is low because a one-line template saves
+    only a few bytes, which the words around it can all but cancel.
     """
 
     templates: tuple[Template, ...] = TEMPLATES
     cues: tuple[str, ...] = CUES
-    least_saving: float = 0.3
+    least_saving: float = 0.1
     most_differences: float = 0.25
 
     def scan(self, docs: DataFrame) -> DataFrame:
@@ -207,6 +208,7 @@ def _report(notices: list[_Notice], words: Words) -> list[dict]:
     ]
 
 
+@lru_cache(maxsize=4096)
 def _wording(text: str) -> Wording:
     return _respelled(text.encode().translate(WITHOUT_PUNCTUATION))
 

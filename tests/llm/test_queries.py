@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -21,11 +22,11 @@ STATEMENTS = {
 def ask(spark, sample_dir):
     """Runs a query, then SQL over its `result` and the sample tables."""
 
-    def run(query, sql):
-        connection = duckdb.connect()
+    def run(query, sql, size="sf0.01"):
+        connection, folder = duckdb.connect(), str(Path(sample_dir).with_name(size))
         for name in ("documents", "labels", "benchmark", "embeddings"):
-            connection.execute(f"CREATE VIEW {name} AS FROM '{sample_dir}/{name}.parquet'")
-        connection.register("result", query(spark, sample_dir).toArrow())
+            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        connection.register("result", query(spark, folder).toArrow())
         return connection.execute(sql).fetchall()
 
     return run
@@ -67,6 +68,6 @@ def test_licenses_are_found_exactly_where_they_are_named(ask):
         "GPL-3.0": "under the GNU General Public License, version 3",
         "MIT": "under the MIT License",
     }
-    rows = ask(queries.license_report, "SELECT text, licenses FROM documents LEFT JOIN result USING (doc_id)")
+    rows = ask(queries.license_report, "SELECT text, licenses FROM documents LEFT JOIN result USING (doc_id)", "sf0.1")
     assert any(found for _, found in rows)
     assert [found for _, found in rows] == [",".join(key for key in names if names[key] in text) for text, _ in rows]
