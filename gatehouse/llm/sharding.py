@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.functions.columns import evaluated_once
 from gatehouse.llm.frames import hash_cell, running_total, spare_name
+from gatehouse.llm.repeats import tell_apart
 
 # The multiplier of the paper's 64-bit linear congruential generator.
 _MULTIPLIER = 2862933555777941757
@@ -42,12 +43,14 @@ def shard_of(key: str, shards: int) -> Column:
 def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", seed: int = 0) -> DataFrame:
     """Add each row's `shard` by its `key`, and its `slot`, which counts from 0 without gaps within the shard.
 
-    Slots follow a shuffle of the ids by `seed`. Rows that repeat an id, or have none, take neighbouring slots in the
-    order of their texts. Slots are counted in many ranges at once, so neither a shard nor a key has to fit in a task.
+    Slots follow a shuffle by `seed` that is the same on any cluster. Rows that repeat an id or have none are shuffled
+    like any others, even if equal in every column, so the repeats of a mix do not follow each other. Slots are counted
+    in many ranges at once, so neither a shard nor a key has to fit in a task.
     """
-    place, doc_id = spare_name(docs), F.col("doc_id").cast("bigint")
-    order = F.struct(F.xxhash64(F.lit(seed), doc_id).alias("shuffled"), doc_id, F.xxhash64("text"))
-    dealt = docs.drop("slot").withColumn(place, order).withColumn("shard", evaluated_once(shard_of(key, shards)))
+    place = spare_name(docs)
+    order = F.struct(F.xxhash64(F.lit(seed), "doc_id", place).alias("shuffled"), "doc_id", place)
+    dealt = tell_apart(docs.drop("slot"), place).withColumn(place, order)
+    dealt = dealt.withColumn("shard", evaluated_once(shard_of(key, shards)))
     cell = hash_cell(docs.sparkSession, F.col(place)["shuffled"], groups=shards)
     counted = running_total(dealt, "slot", F.lit(1), ["shard"], cell, [place])
     return counted.withColumn("slot", F.col("slot") - 1).drop(place)

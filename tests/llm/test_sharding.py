@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import batched, pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatehouse.llm.sharding import assign_shards, jump_hash, shard_of, write_shards
+from gatehouse.session import temporary_settings
 from tests.llm.corpus import DOCUMENTS, documents, findings, odd_rows, table
 from tests.support.rows import tuples
 
@@ -49,6 +51,30 @@ def test_slots_count_from_zero_in_every_shard(strained, key):
     assert all(len(shards) == 1 for shards in homes.values())
 
 
+def test_repeats_of_a_document_are_scattered_over_its_shard(spark):
+    rows = [(doc_id, "text") for doc_id in range(300)] * 3
+    ordered = [doc_id for _, doc_id in tuples(assign_shards(table(spark, DOCUMENTS, rows), 1), "slot", "doc_id")]
+    assert Counter(ordered) == dict.fromkeys(range(300), 3)
+    assert sum(one == other for one, other in pairwise(ordered)) < 10
+
+
+def test_a_hot_id_is_spread_evenly_and_alike_on_any_cluster(spark):
+    rows = [(7, "copy")] * 6_000 + [(None, str(number)) for number in range(6_000)]
+    rows += [(doc_id, "text") for doc_id in range(10, 6_010)]
+
+    def dealt(given):
+        docs = table(spark, DOCUMENTS, given).withColumn("tags", F.create_map(F.lit("text"), "text"))
+        return tuples(assign_shards(docs, 1), "slot", "doc_id", "text")
+
+    found = dealt(rows)
+    assert [row[0] for row in found] == list(range(len(rows))) and Counter(row[1:] for row in found) == Counter(rows)
+    for stretch in batched(found, 3_000):
+        ids = Counter(row[1] for row in stretch)
+        assert [ids[7], ids[None]] == pytest.approx([1_000, 1_000], rel=0.1)
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        assert dealt(rows[::-1]) == found
+
+
 def test_written_shards_read_back_in_slot_order(spark, target):
     docs = table(spark, DOCUMENTS, [(doc_id, "text") for doc_id in range(300)])
     write_shards(assign_shards(docs, 2), target, rows_per_file=40)
