@@ -18,21 +18,21 @@ from pyspark.sql import functions as F
 
 from gatehouse.functions.columns import or_zero
 from gatehouse.llm.frames import (
-    ROW_KEY,
     add_findings,
     aliased,
     hash_cell,
-    row_key,
     running_total,
     sorted_total,
+    spare_name,
     working_tables,
 )
+from gatehouse.llm.repeats import tell_apart
 from gatehouse.operators.skew import attach
 from gatehouse.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-_KEY = [*ROW_KEY, "source"]
+_KEY = ["doc_id", "variant"]
 
 
 def word_count(text: str = "text") -> Column:
@@ -62,24 +62,24 @@ def mix_sources(
 
     Documents are taken whole, and the same `seed` gives the same mix on any cluster. A null source is a source like any
     other. Sources without a positive weight and documents without words are never taken; weights that repeat add up.
-    Rows equal in id, text and source each count, and are taken or left together. Ids may be null.
+    Ids may be null or repeat: each row is queued on its own, even if others equal it in every column.
     """
-    key = row_key() | {"source": F.col("source").cast("string")}
+    variant = spare_name(docs)
+    docs, key = tell_apart(docs, variant), {"doc_id": F.col("doc_id"), "variant": F.col(variant)}
     with working_tables(docs.sparkSession) as keep:
-        sized = docs.select(*aliased(key), word_count().alias("size")).groupBy(*_KEY)
-        units = keep(sized.agg(F.max("size").alias("size"), F.sum("size").alias("words")), "sizes")
+        units = keep(docs.select(*aliased(key), F.col("source").cast("string"), word_count().alias("size")), "sizes")
         sources = keep(_weighted_sources(units, weights), "sources")
         budget = share * sources.agg(or_zero(F.sum("source_size"))).first()[0]
         units = attach(units, _with_targets(sources, budget, max_passes), ["source"])
 
         queued = keep(_finish_times(units, seed), "queues")
-        served = sorted_total(queued, "served", F.col("words"), ["finish", "shuffled", *_KEY], keep)
-        offsets = F.sort_array(F.collect_list(F.col("served") - F.col("words"))).alias("mix_offsets")
+        served = sorted_total(queued, "served", F.col("size"), ["finish", "shuffled", *_KEY], keep)
+        offsets = F.sort_array(F.collect_list(F.col("served") - F.col("size"))).alias("mix_offsets")
         chosen = served.where(F.col("served") <= budget).groupBy(*_KEY).agg(offsets)
         decided = attach(units, chosen, _KEY).select(*_KEY, "size", "source_size", "target", "mix_offsets")
         found = materialize(decided, "mix")
 
-    mixed = add_findings(docs, found, key).withColumn("mix_offsets", F.coalesce("mix_offsets", F.array()))
+    mixed = add_findings(docs, found, key).drop(variant).withColumn("mix_offsets", F.coalesce("mix_offsets", F.array()))
     return mixed.withColumns({"copies": F.size("mix_offsets"), "taken": F.size("mix_offsets") * F.col("size")})
 
 
@@ -89,7 +89,7 @@ def mixed_rows(decided: DataFrame) -> DataFrame:
 
 
 def _weighted_sources(units: DataFrame, weights: DataFrame) -> DataFrame:
-    sizes = units.groupBy("source").agg(F.sum("words").alias("source_size"))
+    sizes = units.groupBy("source").agg(F.sum("size").alias("source_size"))
     summed = weights.groupBy(F.col("source").cast("string")).agg(F.sum("weight").cast("double").alias("weight"))
     return attach(sizes, summed, ["source"]).withColumn("weight", F.greatest("weight", F.lit(0.0)))
 
@@ -111,12 +111,12 @@ def _finish_times(units: DataFrame, seed: int) -> DataFrame:
     """A row for each pass over each document that starts before its source reaches its target."""
     passes = F.ceil(F.col("target") / F.col("source_size"))
     queues = (
-        units.where((F.col("words") > 0) & (F.col("target") > 0))
+        units.where((F.col("size") > 0) & (F.col("target") > 0))
         .withColumn("pass_no", F.explode(F.sequence(F.lit(0), passes - 1)))
-        .withColumns({"queue": F.struct("source", "pass_no"), "shuffled": F.xxhash64(F.lit(seed), "pass_no", *ROW_KEY)})
+        .withColumns({"queue": F.struct("source", "pass_no"), "shuffled": F.xxhash64(F.lit(seed), "pass_no", *_KEY)})
     )
     cell = hash_cell(units.sparkSession, F.col("shuffled"))
-    queues = running_total(queues, "in_pass", F.col("words"), ["queue"], cell, ["shuffled", *ROW_KEY])
+    queues = running_total(queues, "in_pass", F.col("size"), ["queue"], cell, ["shuffled", *_KEY])
     sent = F.col("pass_no") * F.col("source_size") + F.col("in_pass")
-    eligible = queues.where(sent - F.col("words") < F.col("target"))
-    return eligible.select(*_KEY, "words", "shuffled", (sent / F.col("weight")).alias("finish"))
+    eligible = queues.where(sent - F.col("size") < F.col("target"))
+    return eligible.select(*_KEY, "size", "shuffled", (sent / F.col("weight")).alias("finish"))

@@ -63,6 +63,14 @@ def test_one_source_at_full_share_is_taken_once_with_all_its_odd_rows(spark):
     assert sorted((row["size"], row["copies"]) for row in found) == expected
 
 
+def test_a_source_of_identical_rows_meets_its_target(spark):
+    rows = [sized(1, 2, "copies")] * 5_000 + [sized(doc_id, 2, "varied") for doc_id in range(10, 5_010)]
+    decided = mix_sources(documents(spark, rows), table(spark, WEIGHTS, [("copies", 1.0), ("varied", 3.0)]))
+    stream = tuples(mixed_rows(decided), "mix_offset", "source")
+    assert Counter(source for _, source in stream) == {"copies": 2_500, "varied": 7_500}
+    assert [offset for offset, _ in stream] == list(range(0, 20_000, 2))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_without_words_nothing_is_taken(spark, rows):
     mixed = mix_sources(documents(spark, rows), table(spark, WEIGHTS, [(None, 1.0)]))
