@@ -26,7 +26,7 @@ _WHILE_WORKING = {
 
 def row_key() -> dict[str, Column]:
     """The columns of `ROW_KEY`. The hash only tells apart rows that repeat an id with different texts."""
-    return {"doc_id": F.col("doc_id").cast("bigint"), "text_hash": F.hash("text")}
+    return {"doc_id": F.col("doc_id").cast("bigint"), "text_hash": F.xxhash64("text")}
 
 
 def text_bytes() -> Column:

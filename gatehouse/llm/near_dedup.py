@@ -34,7 +34,7 @@ from gatehouse.operators.components import connected_components
 from gatehouse.operators.skew import attach
 from gatehouse.sources.scratch import Materializer, materialize
 
-_SIGNED = "doc_id bigint, text_hash int, fingerprint binary, n_shingles bigint, buckets array<bigint>"
+_SIGNED = "doc_id bigint, text_hash bigint, fingerprint binary, n_shingles bigint, buckets array<bigint>"
 # What a document weighs in a block besides its shingles, which bounds the number of short documents in one.
 _DOCUMENT_WEIGHT = 128
 _SIZE_CLASS_WIDTH = 0.03

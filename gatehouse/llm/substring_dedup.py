@@ -27,7 +27,7 @@ from gatehouse.operators.skew import attach
 from gatehouse.sources.scratch import materialize
 
 # A run of `windows` consecutive windows, of which the first starts at the document's word `first`.
-_RUN = "doc_id bigint, text_hash int, first int, windows int"
+_RUN = "doc_id bigint, text_hash bigint, first int, windows int"
 # A run on its way to a bucket. Once it is known to be a repeat, it goes on without its text.
 _PARCEL = f"{_RUN}, bucket bigint, salted boolean, text binary"
 _RESULT = "text binary, n_words bigint, n_removed bigint, removed_spans array<struct<start: bigint, end: bigint>>"
