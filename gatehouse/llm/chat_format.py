@@ -10,45 +10,41 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from gatehouse.llm.frames import sorted_total
+from gatehouse.llm.repeats import fold_repeats, unfold_repeats
+from gatehouse.operators.skew import attach
+from gatehouse.sources.scratch import materialize
+
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 
 _NEWLINE_IN_ROLE = "<\\n"
+_PART = ["conv_id", "part", "parts"]
 
 
 def format_chats(turns: DataFrame, learned_role: str = "assistant", turns_per_part: int = 1024) -> DataFrame:
     """Render rows of `conv_id`, `turn`, `role` and `text` as `conv_id`, `part`, `parts`, `text` and `loss_spans`.
 
-    `loss_spans` are the half-open code point ranges of `text` that hold what `learned_role` said, one per turn. Each
-    range of `turns_per_part` turn numbers makes one `part`, counted from 0, so that no row and no task has to hold an
-    endless conversation. Its `parts` texts, joined in order, are the whole of it.
+    `loss_spans` are the half-open code point ranges of `text` that hold what `learned_role` said, one per turn. Every
+    `turns_per_part` turns make one `part`, counted from 0, so that no row and no task has to hold an endless
+    conversation, however its turns are numbered. Each part opens and closes its own messages, and the `parts` texts,
+    joined in order, are the whole conversation.
 
     Null roles and texts are empty. Every row is a turn, repeated or not; ties go by role and text, and rows without a
-    turn number come last, as a part of their own. Rows without a `conv_id` make one conversation. Other columns are
-    ignored.
+    turn number come last. Rows without a `conv_id` make one conversation. Other columns are ignored.
     """
+    if turns_per_part < 1:
+        raise ValueError("A part must hold at least one turn")
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
-    part_key = F.struct("conv_id", F.floor(F.col("turn") / turns_per_part).alias("range")).alias("part_key")
-    rows = turns.select(part_key, F.struct("turn", role, text).alias("turn"))
-
-    conversation = W.partitionBy("part_key.conv_id")
-    numbers = rows.select("part_key").distinct().select(
-        "part_key",
-        (F.row_number().over(conversation.orderBy(F.asc_nulls_last("part_key.range"))) - 1).alias("part"),
-        F.count("*").over(conversation).alias("parts"),
-    )
+    turn = F.struct(F.col("turn").isNull().alias("is_unnumbered"), "turn", role, text)
+    rows = _in_parts(turns.select("conv_id", turn.alias("turn")), turns_per_part)
+
     pieces = _pieces(_merge_roles(F.sort_array(F.collect_list("turn"))), learned_role)
-    laid_out = rows.groupBy("part_key").agg(pieces.alias("pieces")).join(numbers, "part_key")
+    laid_out = rows.groupBy(*_PART).agg(pieces.alias("pieces"))
     rendered = F.transform("pieces", lambda piece: F.concat(piece["before"], piece["text"], piece["after"]))
-    return laid_out.select(
-        "part_key.conv_id",
-        "part",
-        "parts",
-        F.array_join(rendered, "").alias("text"),
-        _loss_spans(F.col("pieces")).alias("loss_spans"),
-    )
+    loss_spans = _loss_spans(F.col("pieces")).alias("loss_spans")
+    return laid_out.select(*_PART, F.array_join(rendered, "").alias("text"), loss_spans)
 
 
 def read_turns(formatted: Column) -> Column:
@@ -80,6 +76,24 @@ def unescape(text: Column) -> Column:
     return F.replace(text, F.lit("<\\"), F.lit("<"))
 
 
+def _in_parts(rows: DataFrame, size: int) -> DataFrame:
+    """Add `part` and `parts`. Only conversations of more than `size` turns are sorted for that, across many tasks."""
+    whole = {"part": F.lit(0), "parts": F.lit(1).cast("bigint")}
+    length, through = F.col("length"), F.col("through")
+    long = materialize(rows.groupBy("conv_id").agg(F.count("*").alias("length")).where(length > size), "long_chats")
+    if long.isEmpty():
+        return rows.withColumns(whole)
+
+    # Both running totals count through all long conversations, so their difference is a place within one.
+    marked = attach(rows, sorted_total(long, "through", length, ["conv_id"], materialize), ["conv_id"])
+    distinct = fold_repeats(marked.where(length.isNotNull()), "repeat")
+    ordered = sorted_total(distinct, "reached", F.col("repeat"), ["conv_id", "turn"], materialize)
+    place = F.col("reached") - 1 - F.col("repeat") - (through - length)
+    cut = unfold_repeats(materialize(ordered, "ordered_turns"), "repeat")
+    cut = cut.withColumns({"part": F.floor(place / size).cast("int"), "parts": F.ceil(length / size)})
+    return marked.where(length.isNull()).withColumns(whole).unionByName(cut.drop("reached", "repeat"))
+
+
 def _merge_roles(turns: Column) -> Column:
     """Ordered turns as messages, each a `role` with the `texts` of its adjacent turns."""
 

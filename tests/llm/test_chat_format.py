@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
 from hashlib import sha256
+from itertools import batched
 
 from pyspark.sql import functions as F
 
@@ -50,13 +52,34 @@ def test_parts_read_back_as_the_original_turns(spark):
     text, found, learned = F.col("text"), {}, {}
     read = formatted.withColumns({"turns": read_turns(text), "learned": read_loss_texts(text, F.col("loss_spans"))})
     for row in sorted(records(read), key=lambda row: row["part"]):
-        assert len(row["turns"]) <= 5 and row["part"] < row["parts"]
+        assert len(row["turns"]) <= 4 and row["part"] < row["parts"]
         found.setdefault(row["conv_id"], []).extend((turn["role"], turn["text"]) for turn in row["turns"])
         learned.setdefault(row["conv_id"], []).extend(row["learned"])
     assert found == in_order(awkward_turns())
     assert learned == {key: [text for role, text in turns if role == "assistant"] for key, turns in found.items()}
 
 
+def test_a_short_conversation_stays_whole_however_its_turns_are_numbered(spark):
+    turns = [(1, 10**12, "user", "a"), (1, 10**12 + 5_000, "user", "b"), (1, None, "assistant", "c")]
+    text = "<|im_start|>user\na<|im_sep|>b<|im_end|>\n<|im_start|>assistant\nc<|im_end|>\n"
+    assert tuples(format_chats(table(spark, TURNS, turns)), "part", "parts", "text") == [(0, 1, text)]
+
+
+def test_parts_are_bounded_when_turn_numbers_tie_or_are_missing(strained):
+    turns = [(1, 7, "user", str(number)) for number in range(250)] + [(2, 0, "user", "short")]
+    turns += [(None, None, "assistant", "again")] * 5_050 + [(None, 3, "user", "first")]
+    formatted = format_chats(table(strained, TURNS, turns), turns_per_part=100)
+    found = {
+        (row["conv_id"], row["part"], row["parts"]): [(turn["role"], turn["text"]) for turn in row["turns"]]
+        for row in records(formatted.withColumn("turns", read_turns(F.col("text"))))
+    }
+    assert found == {
+        (conv_id, part, math.ceil(len(ordered) / 100)): list(batch)
+        for conv_id, ordered in in_order(turns).items()
+        for part, batch in enumerate(batched(ordered, 100))
+    }
+
+
 def test_digests_are_those_of_the_original_turns(spark):
     expected = set()
     for conv_id, turns in in_order(awkward_turns()).items():
