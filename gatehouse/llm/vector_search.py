@@ -57,7 +57,7 @@ class VectorSearch:
         """
         with working_tables(queries.sparkSession) as keep:
             asked = keep(self._quantised(queries).groupBy("vec_id").agg(F.min("vector").alias("vector")), "queries")
-            offered = keep(self._quantised(candidates), "candidates")
+            offered = keep(self._contenders(self._quantised(candidates)), "candidates")
             blocks = self._parts(asked, cores=1)
             shards = self._parts(offered, cores=offered.sparkSession.sparkContext.defaultParallelism)
             asked = asked.withColumn("block", _dealt(blocks))
@@ -82,6 +82,17 @@ class VectorSearch:
         vector = F.transform(scaled, lambda value: F.floor(value)).alias("vector")
         return rows.where(F.col("vec_id").isNotNull() & fits).select(F.col("vec_id").cast("bigint"), vector)
 
+    def _contenders(self, candidates: DataFrame) -> DataFrame:
+        """The rows that equal vectors do not outrank for every query. Both limits start on the map side.
+
+        Equal vectors tie, so only their `k` least ids can be returned, and one more if a query skips its own. Nor can a
+        row be returned more than `k` times. A group of copies of any size thus shrinks to a few rows.
+        """
+        repeat = F.row_number().over(W.partitionBy("vector", "vec_id").orderBy("vec_id"))
+        standing = F.dense_rank().over(W.partitionBy("vector").orderBy("vec_id"))
+        repeats = candidates.withColumn("place", repeat).where(F.col("place") <= self.k)
+        return repeats.withColumn("place", standing).where(F.col("place") <= self.k + 1).drop("place")
+
     def _parts(self, rows: DataFrame, cores: int) -> int:
         """Enough parts for each to fit in a task, and one per core unless they would be tiny."""
         values = rows.agg(or_zero(F.sum(F.size("vector") + 1))).first()[0]

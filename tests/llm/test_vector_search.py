@@ -43,6 +43,14 @@ def test_results_equal_all_pairs_with_ties_copies_and_odd_vectors(spark, search)
     assert_like_brute_force(spark, rows[::7] + rows[-13:], rows, search)
 
 
+def test_large_groups_of_copies_are_ranked_exactly_from_a_few_of_their_rows(spark):
+    rows = [(vec_id, [1.0, 0.0]) for vec_id in range(10, 2_000)] + [(5_000, [0.0, 1.0])] * 2_000
+    rows += [(vec_id, [0.0, 1.0]) for vec_id in range(5_001, 5_010)] + [(1, [0.1, 0.2]), (2, [0.2, 0.1])]
+    search = VectorSearch()
+    assert_like_brute_force(spark, rows[:8] + rows[-13:], rows, search)
+    assert search._contenders(search._quantised(table(spark, VECTORS, rows))).count() == 6 + (5 + 5) + 2
+
+
 @pytest.mark.parametrize("queries, candidates", [(0, 3), (3, 0), (3, 3)])
 def test_fewer_candidates_than_k_are_all_returned(spark, queries, candidates):
     rows = [(1, [1.0]), (2, [-1.0]), (3, [0.5])]
