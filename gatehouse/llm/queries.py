@@ -7,6 +7,9 @@ obvious way, for DuckDB.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,16 +18,21 @@ from gatehouse.llm.decontamination import find_benchmark_passages
 from gatehouse.llm.frames import text_bytes
 from gatehouse.llm.language_id import LanguageModel
 from gatehouse.llm.license_scan import LicenseScanner
+from gatehouse.llm.manifest import Manifest, hash_of_all, siblings
 from gatehouse.llm.mixing import mix_sources, repeating_weights
 from gatehouse.llm.near_dedup import NearDedup
+from gatehouse.llm.secret_scan import SecretScanner
 from gatehouse.llm.sharding import assign_shards, shard_of
 from gatehouse.llm.substring_dedup import remove_repeated_passages
+from gatehouse.llm.token_alignment import TokenAligner
+from gatehouse.llm.token_groups import TokenizerPair
 from gatehouse.llm.toxicity import ToxicityModel, ToxicityTrainer
 from gatehouse.llm.vector_search import VectorSearch
 
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 8
 QUERY_EVERY = 50
+TOKENIZER_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 # The number of folds, and the one that is held out of training.
 TOXICITY_FOLDS = (5, 0)
@@ -241,3 +249,45 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def load_tokenizers(folder: str | None = None) -> TokenizerPair:
+    """The `TOKENIZER_FILES` in `folder`, by default the one that the environment variable `TOKENIZER_DIR` names."""
+    return TokenizerPair.load(*[Path(folder or os.environ["TOKENIZER_DIR"], name) for name in TOKENIZER_FILES])
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens under two tokenizers line up, and how usual those links are in the corpus."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+
+    aligned = TokenAligner().align(read(spark, data_dir, "documents"), load_tokenizers(), digest).documents
+    counts = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    return aligned.select("doc_id", *counts, F.col("groups").alias("groups_sha256"))
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets and the other parts of credentials. `base_sha256` leaves out the weak ones."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secret_spans", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    scanned = SecretScanner().scan(read(spark, data_dir, "documents"))
+    return scanned.select(
+        "doc_id",
+        *map(count, ("assign", "access", "hex")),
+        F.sha2(listed(F.filter("secret_spans", lambda span: ~span["is_weak"])), 256).alias("base_sha256"),
+        listed(F.col("secret_spans")).alias("spans"),
+        F.size("credentials").cast("bigint").alias("n_credentials"),
+    )
+
+
+def manifest_audit(docs: DataFrame, presented: DataFrame) -> DataFrame:
+    """Build the manifest of `docs` and check each `presented` row against it, with a digest of the proof used."""
+    checked = Manifest.build(docs).verify(presented)
+    proof = hash_of_all(siblings(F.col("proof"))).alias("proof_sha256")
+    return checked.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
