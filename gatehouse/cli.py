@@ -6,17 +6,31 @@ import inspect
 import json
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from gatehouse.jobs import attendance, database, decisions, directory, logins, retention, seeding, swipe_log
+from gatehouse.jobs import (
+    activity,
+    attendance,
+    database,
+    decisions,
+    directory,
+    logins,
+    refresh,
+    retention,
+    seeding,
+    swipe_log,
+    upkeep,
+)
 from gatehouse.jobs.stored_days import report_periods
 from gatehouse.operators.directory import NEWEST_FIRST, PAGE_SIZE, UserFilter
 from gatehouse.operators.period import GRAINS, Period
 from gatehouse.plans.catalog import all_queries
 from gatehouse.session import build_session
+from gatehouse.sources import expiry
 from gatehouse.sources.database import Database
 from gatehouse.sources.snapshots import write_snapshot
 from gatehouse.sources.tables import Tables
@@ -30,7 +44,7 @@ from gatehouse.streaming.recovery import LiveRecovery
 from gatehouse.streaming.roster import RosterFeed, publish_roster
 from gatehouse.streaming.traffic import GateSurges, RepeatedTaps, ShiftTraffic
 
-Command = Callable[[Tables, Namespace], DataFrame]
+Command = Callable[[Tables, Namespace], DataFrame | None]
 
 # Jobs that take nothing but their inputs and a target.
 _PLAIN_JOBS = {
@@ -38,6 +52,9 @@ _PLAIN_JOBS = {
     "manager-views": attendance.publish_manager_views,
     "compact-log": swipe_log.compact_log,
     "replay-outage": swipe_log.replay_outage,
+    "store-audit-trail": decisions.store_audit_trail,
+    "store-activity": activity.store_activity,
+    "audit-leavers": activity.audit_leavers,
     "audit-logins": logins.audit_logins,
     "publish-directory": directory.publish_directory,
     "apply-user-edits": directory.apply_user_edits,
@@ -72,7 +89,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print the first rows of its result."""
     args = build_parser().parse_args(argv)
     result = args.run(Tables(build_session(), *args.source), args)
-    if args.show:
+    if args.show and result is not None:
         result.show(args.show, truncate=False)
 
 
@@ -118,9 +135,31 @@ def build_parser() -> ArgumentParser:
 
     command("manager-view", _manager_view, attendance.manager_view).add_argument("manager", help="an employee id")
 
-    sub = command("correct-attendance", _correct_attendance, attendance.correct_attendance)
+    sub = command("correct-attendance", _correct_attendance, refresh.correct_attendance)
     sub.add_argument("--zone", default="UTC", help="time zone of the stored days")
 
+    sub = command("refresh-attendance", _refresh_attendance, refresh.refresh_attendance)
+    sub.add_argument("--cut", type=datetime.fromisoformat, help="take swipes queued before this; by default all")
+    sub.add_argument("--zone", default="UTC", help="time zone of the stored days")
+
+    sub = command("keep-log", _keep_log, upkeep.keep_log)
+    sub.add_argument("inbox", help="folder in which deliveries arrive")
+    sub.add_argument("--archive", help="folder to move them to once they are taken in")
+
+    sub = command("activity", _activity, activity.activity_of)
+    sub.add_argument("--employee", help="show only this person")
+    sub.add_argument("--start", type=datetime.fromisoformat, help="first instant, in UTC unless it has an offset")
+    sub.add_argument("--end", type=datetime.fromisoformat, help="first instant that is left out")
+
+    sub = command("pin", _pin, expiry.pin)
+    sub.add_argument("table", help="a table in the target")
+    sub.add_argument("version", type=int)
+    sub.add_argument("--release", action="store_true", help="unpin it instead")
+
+    sub = command("leftovers", _leftovers, _leftovers)
+    sub.add_argument("table", help="a table in the target")
+    sub.add_argument("--keep", type=int, default=2, help="how many of the last versions are still wanted")
+
     sub = command("audit-trail", _audit_trail, decisions.export_audit_trail)
     _add_period(sub)
     sub.add_argument("--employee", help="export only this employee")
@@ -153,6 +192,7 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--checkpoint", help="where progress is kept; by default in the target")
     sub.add_argument("--every", help='keep running, with a micro-batch every so often, as in "1 minute"')
     sub.add_argument("--batch-bytes", help="the most input that one micro-batch takes, in bytes; by default 4 GiB")
+    sub.add_argument("--archive", help="for ingest: folder to move files to once they are read")
     sub.add_argument("--close", action="store_true", help="the stream has ended for good: release what is held back")
 
     command("query", _query, _query, all_queries())
@@ -185,7 +225,30 @@ def _manager_view(tables: Tables, args: Namespace) -> DataFrame:
 
 
 def _correct_attendance(tables: Tables, args: Namespace) -> DataFrame:
-    return attendance.correct_attendance(tables, args.target, args.zone)
+    return refresh.correct_attendance(tables, args.target, args.zone)
+
+
+def _refresh_attendance(tables: Tables, args: Namespace) -> DataFrame:
+    return refresh.refresh_attendance(tables, args.target, args.cut, args.zone).orderBy("work_date")
+
+
+def _keep_log(tables: Tables, args: Namespace) -> DataFrame:
+    return upkeep.keep_log(tables.spark, args.inbox, args.target, args.archive).orderBy("delivery_no", ascending=False)
+
+
+def _activity(tables: Tables, args: Namespace) -> DataFrame:
+    records = activity.activity_of(tables.spark, args.target, args.employee, args.start, args.end)
+    return records.orderBy("user_id", "seq_no")
+
+
+def _pin(tables: Tables, args: Namespace) -> None:
+    (expiry.unpin if args.release else expiry.pin)(tables.spark, f"{args.target}/{args.table}", args.version)
+
+
+def _leftovers(tables: Tables, args: Namespace) -> None:
+    """Print the files and folders of a table that no recent or pinned version needs. Nothing is deleted."""
+    for path in expiry.leftovers(tables.spark, f"{args.target}/{args.table}", args.keep):
+        print(path)
 
 
 def _audit_trail(tables: Tables, args: Namespace) -> DataFrame:
@@ -217,8 +280,11 @@ def _live(tables: Tables, args: Namespace) -> DataFrame:
     kind, followed, consulted = _LIVE_JOBS[args.name]
     job = kind(tables.spark, args.target, args.checkpoint, args.every)
     options = {"maxBytesPerTrigger": args.batch_bytes} if args.batch_bytes else {}
-    streams = [tables.stream(name, **options) for name in followed]
-    job.start(*streams, *map(tables.following, consulted)).awaitTermination()
+    if args.archive and kind is not SwipeIngest:
+        raise SystemExit("only ingest can archive the files that it reads")
+    feeds = [replace(tables.feed(name, **options), archive=args.archive) for name in followed]
+    inputs = feeds if isinstance(job, InOrderJob | SwipeIngest) else [feed.stream() for feed in feeds]
+    job.start(*inputs, *map(tables.following, consulted)).awaitTermination()
     if args.close and isinstance(job, InOrderJob):
         job.close()
     return job.result()

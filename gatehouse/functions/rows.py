@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def drop_copies(rows: DataFrame, *key: str) -> DataFrame:
@@ -24,3 +25,8 @@ def pick_per_key(rows: DataFrame, keys: Sequence[str], pick: Callable[[Column, s
     others = [name for name in rows.columns if name not in keys]
     picked = rows.groupBy(*keys).agg(pick(F.struct(*others), by).alias("_picked"))
     return picked.select(*keys, "_picked.*").select(*rows.columns)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that the optimiser knows to be empty, so that joins with it cost nothing."""
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)

@@ -1,4 +1,4 @@
-"""Jobs that publish attendance for executives and managers, and correct it after an outage."""
+"""Jobs that publish attendance for executives and managers."""
 
 from __future__ import annotations
 
@@ -8,12 +8,9 @@ from pyspark.sql import functions as F
 from gatehouse.concurrency import together
 from gatehouse.jobs.stored_days import StoredDays
 from gatehouse.operators.access import pair_visits
-from gatehouse.operators.attendance import attendance_totals, daily_attendance, digest_log, hierarchy_report
-from gatehouse.operators.backlog import missing_events, parse_messages
-from gatehouse.operators.corrections import day_corrections, merge_corrections
+from gatehouse.operators.attendance import attendance_totals, digest_log, hierarchy_report
 from gatehouse.operators.hierarchy import resolve_tree, scope_to_managers
 from gatehouse.operators.period import Period
-from gatehouse.operators.skew import lookup
 from gatehouse.sources.scratch import materialize
 from gatehouse.sources.snapshots import read_snapshot, write_snapshot
 from gatehouse.sources.tables import Tables
@@ -25,7 +22,7 @@ def report_attendance(tables: Tables, target: str, period: Period = Period(), zo
     Open ends of `period` are those of the log. Visits are paired over the whole log first, so a period never changes
     a figure. Also published are `daily_attendance` per employee, always for the whole log, `swipe_quarantine`, and
     `tree_faults` with the units on or below a cycle or a missing parent. Further periods are best served from those
-    stored days, by `stored_days.report_periods`.
+    stored days, by `stored_days.report_periods`, and further swipes added to them by `refresh.refresh_attendance`.
     """
     spark, swipes, employees = tables.spark, tables.swipes, tables.employees
 
@@ -46,11 +43,6 @@ def report_attendance(tables: Tables, target: str, period: Period = Period(), zo
     return published
 
 
-def publish_days(tables: Tables, target: str, zone: str = "UTC") -> StoredDays:
-    """Publish only `daily_attendance`, for the whole log and in days of `zone`."""
-    return StoredDays.publish(daily_attendance(pair_visits(tables.swipes, tables.employees), zone), target, zone)
-
-
 def publish_manager_views(tables: Tables, target: str) -> DataFrame:
     """Publish `manager_views`: for each manager, the attendance totals of everyone in their teams and sub-teams."""
     swipes, employees = tables.swipes, tables.employees
@@ -67,43 +59,3 @@ def publish_manager_views(tables: Tables, target: str) -> DataFrame:
 def manager_view(spark: SparkSession, target: str, manager_id: str) -> DataFrame:
     """One manager's rows of the published views; none for someone who manages no unit."""
     return read_snapshot(spark, f"{target}/manager_views").where(F.col("manager_id") == manager_id)
-
-
-def correct_attendance(tables: Tables, target: str, zone: str = "UTC") -> DataFrame:
-    """Bring `daily_attendance` in line with the events that an outage replay recovers, and return what changed.
-
-    The log may be the one from before the replay or after it. If `target` has no such table yet, it is first built
-    from that log; one in days of another `zone` is refused. Only employees who are named in the broker's buffer
-    are recomputed, but over all their days, because one swipe can reshape visits far from the outage. The changes are
-    published as `attendance_corrections`.
-    """
-    spark, swipes, backlog, employees = tables.spark, tables.swipes, tables.swipe_backlog, tables.employees
-    found = StoredDays.find(spark, target, zone)
-
-    def stored_days() -> DataFrame:
-        return (found or publish_days(tables, target, zone)).rows
-
-    def recomputed_days() -> tuple[DataFrame, DataFrame]:
-        named = parse_messages(backlog).select("employee_id").distinct()
-        recovered, affected = together(
-            spark,
-            lambda: materialize(missing_events(swipes, backlog), "recovered"),
-            lambda: materialize(employees.join(named, "employee_id"), "affected"),
-        )
-        replayed = lookup(swipes, affected.select("employee_id"), ["employee_id"], "left_semi").unionByName(recovered)
-        return affected, daily_attendance(pair_visits(replayed, affected), zone)
-
-    stored, (affected, recomputed) = together(spark, stored_days, recomputed_days)
-    outdated = stored.join(affected, "employee_id", "left_semi")
-    corrections = materialize(day_corrections(outdated, recomputed), "corrections")
-    changed_time = corrections.where(~F.col("old.onsite_us").eqNullSafe(F.col("new.onsite_us"))).select(
-        "employee_id",
-        "work_date",
-        "action",
-        F.col("old.onsite_us").alias("old_onsite_us"),
-        F.col("new.onsite_us").alias("new_onsite_us"),
-    )
-    # The list goes first: once the table is merged, a rerun would find nothing left to list.
-    listed = write_snapshot(changed_time, f"{target}/attendance_corrections")
-    StoredDays.publish(merge_corrections(stored, corrections), target, zone)
-    return listed

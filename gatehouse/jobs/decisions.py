@@ -8,7 +8,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.functions.clock import instant
 from gatehouse.functions.columns import is_true
 from gatehouse.operators.access import (
     DENIED_PASSBACK,
@@ -21,11 +20,14 @@ from gatehouse.operators.access import (
 from gatehouse.operators.audit import audit_trail
 from gatehouse.operators.period import Period
 from gatehouse.operators.swipes import SWIPE_COLUMNS, SWIPE_DDL
+from gatehouse.sources.covers import Cover
 from gatehouse.sources.increments import EventLog
+from gatehouse.sources.person_records import PersonRecords
 from gatehouse.sources.snapshots import write_snapshot, write_split
 from gatehouse.sources.tables import Tables
 
 _COUNTED_AS = {"granted": GRANTED, "denied": DENIED_PASSBACK, "unmatched_exits": UNMATCHED_EXIT}
+_TRAIL_SOURCES = ("swipes", "employees", "auth_users")
 
 
 def decide_access(tables: Tables, target: str) -> DataFrame:
@@ -43,11 +45,27 @@ def decide_access(tables: Tables, target: str) -> DataFrame:
 def export_audit_trail(
     tables: Tables, target: str, period: Period = Period(), employee_id: str | None = None
 ) -> DataFrame:
-    """Publish `audit_trail`, the numbered history of everyone or of one employee, for all time or for a period."""
-    trail = audit_trail(tables.swipes, tables.employees, tables.auth_users, period, employee_id)
+    """Publish `audit_trail`, the numbered history of everyone or of one employee, for all time or for a period.
+
+    If `store_audit_trail` has run on the very same tables, the rows are looked up there. Otherwise they are worked out
+    from the log up to the period's end; of a log that is kept by day, only the employee's own pages are read for that.
+    """
+    start, end = period.instants()
+    stored = PersonRecords.find(tables.spark, f"{target}/stored_trail")
+    if stored and stored.table.notes["sources"] == tables.stamp(*_TRAIL_SOURCES):
+        trail = stored.request(employee_id, start, end)
+    else:
+        swipes = tables.swipes if end is None else tables.within("swipes", "ts", Cover.between(None, end))
+        trail = audit_trail(swipes, tables.employees, tables.auth_users, period, employee_id)
     return write_snapshot(trail, f"{target}/audit_trail")
 
 
+def store_audit_trail(tables: Tables, target: str) -> DataFrame:
+    """Publish `stored_trail`, everyone's history by week and person, so that exports of a part read only that part."""
+    sources, trail = tables.stamp(*_TRAIL_SOURCES), audit_trail(tables.swipes, tables.employees, tables.auth_users)
+    return PersonRecords.publish(trail, f"{target}/stored_trail", sources=sources).request()
+
+
 @dataclass(frozen=True)
 class ScheduledDecisions:
     """Anti-passback in successive runs, each of which reads only its own swipes and the state left by the last."""
@@ -77,10 +95,7 @@ class ScheduledDecisions:
         """
         if (self.states.last_number(before=run_no) or 0) != run_no - 1:
             raise ValueError(f"Run {run_no} needs the state of run {run_no - 1}")
-        swipes = tables.swipes
-        swipes = swipes if start is None else swipes.where(F.col("ts") >= instant(start))
-        swipes = swipes if end is None else swipes.where(F.col("ts") < instant(end))
-
+        swipes = tables.within("swipes", "ts", Cover.between(start, end))
         before = self.states.latest(before=run_no).select("employee_id", F.col("inside_after").alias("inside"))
         decided = self.decisions.add(anti_passback(swipes, tables.employees, initial=before.where("inside")), run_no)
         tallies = decided.groupBy("employee_id").agg(

@@ -14,6 +14,7 @@ from gatehouse.jobs.swipe_log import EventsLost
 from gatehouse.operators.access import pair_visits
 from gatehouse.operators.swipes import dedupe_swipes
 from gatehouse.sources import files
+from gatehouse.sources.expiry import expire
 from gatehouse.sources.scratch import materialize
 from gatehouse.sources.snapshots import write_bundle
 from gatehouse.sources.tables import Tables
@@ -27,7 +28,10 @@ def expire_swipes(tables: Tables, target: str, cut: datetime) -> DataFrame:
 
     The bundle `retained` holds the log as `swipes` and, as `expired_traffic`, the anonymous count of expired `events`
     per gate and UTC day. Counts that lie beside the source log are continued, so the job can be repeated on its source
-    or run on its own output, and counts no event twice. The source is not touched; delete it to complete the expiry.
+    or run on its own output, and counts no event twice.
+
+    Earlier versions of the bundle still hold what has now expired. Those that this process wrote are deleted unless
+    they are pinned. To complete the expiry, delete the source and what `sources.expiry.leftovers` lists for the bundle.
     """
     spark, source = tables.spark, tables.swipes
     happened = F.coalesce("ts", "queued_at")
@@ -40,7 +44,7 @@ def expire_swipes(tables: Tables, target: str, cut: datetime) -> DataFrame:
     retained = dedupe_swipes(kept).withColumn("kept_as", F.when(is_old, "carried").otherwise("recent"))
     expired = dedupe_swipes(old).join(carried, "event_id", "left_anti")
     counts = expired.select("gate_id", day_of(happened).alias("log_date"), F.lit(1).cast("long").alias("events"))
-    beside_source = f"{tables.path('swipes').rpartition('/')[0]}/expired_traffic.parquet"
+    beside_source = f"{tables.home('swipes')}/expired_traffic.parquet"
     earlier = spark.read.parquet(beside_source) if files.exists(spark, beside_source) else counts.limit(0)
 
     def check_adding_up(swipes: DataFrame, expired_traffic: DataFrame) -> None:
@@ -55,7 +59,9 @@ def expire_swipes(tables: Tables, target: str, cut: datetime) -> DataFrame:
             raise EventsLost(f"Of {events} events, {stayed} were retained and {counted - counted_before} expired")
 
     totals = counts.unionByName(earlier).groupBy("gate_id", "log_date").agg(*sums("events"))
-    return write_bundle(f"{target}/retained", check_adding_up, swipes=retained, expired_traffic=totals)["swipes"]
+    written = write_bundle(f"{target}/retained", check_adding_up, swipes=retained, expired_traffic=totals)
+    expire(spark, f"{target}/retained")
+    return written["swipes"]
 
 
 def _events_in(counts: DataFrame) -> int:

@@ -1,36 +1,49 @@
-"""Upkeep of the stored swipe log."""
+"""Rewriting the stored swipe log by day, and mending it after an outage."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from gatehouse.concurrency import together
 from gatehouse.functions.clock import day_of
-from gatehouse.operators.backlog import replay_backlog, unusable_messages
+from gatehouse.operators.backlog import missing_events, replay_backlog, unusable_messages
 from gatehouse.operators.swipes import count_copies
+from gatehouse.sources.covers import Cover
+from gatehouse.sources.partitions import MAIN, Layout, PartitionedTable
+from gatehouse.sources.schemas import SCHEMAS
 from gatehouse.sources.snapshots import write_snapshot, write_snapshots
 from gatehouse.sources.tables import Tables
 
+LOG_SCHEMA = StructType([*SCHEMAS["swipes"], StructField("log_date", DateType())])
+# Folders go by the broker's clock, which only moves on. The reader's clock and the ids are found by their ranges.
+LOG_LAYOUT = Layout(["log_date"], clustered=["employee_id", "ts"], ranged=["ts", "queued_at", "event_id"])
+
 
 class EventsLost(RuntimeError):
     """A rewritten log does not account for every row of its source."""
 
 
+def by_log_date(rows: DataFrame) -> DataFrame:
+    """Add `log_date`, the UTC day on which the broker took the row."""
+    return rows.withColumn("log_date", day_of("queued_at"))
+
+
 def compact_log(tables: Tables, target: str) -> DataFrame:
     """Publish `swipes` with one row per event and its number of `copies`, in one folder per UTC `log_date`.
 
-    The new version becomes current only once it is found to account for every source row. The source is not touched.
+    Jobs that want a period, a stretch of ids or one person then read little else of this log. The new version becomes
+    current only once it is found to account for every source row. The source is not touched.
     """
-    source = tables.swipes
-    events = count_copies(source).withColumn("log_date", day_of("queued_at"))
-    # Rebalancing gives few files for a quiet day and still spreads a huge one over many tasks.
-    return write_snapshot(
-        events.hint("rebalance", "log_date"),
-        f"{target}/swipes",
-        partition_by=["log_date"],
-        verify=lambda written: check_nothing_lost(source, written),
-    )
+    source, table = tables.swipes, PartitionedTable.open(tables.spark, f"{target}/swipes")
+    events = by_log_date(count_copies(source))
+    written = table.cleared().partitions(MAIN, events.schema).plus(events, LOG_LAYOUT)
+    check_nothing_lost(source, compacted := written.read())
+    # A log that is compacted in place keeps its record of deliveries.
+    in_place = _own_log(tables, target)
+    (in_place or table.cleared()).publish({MAIN: written})
+    return compacted
 
 
 def check_nothing_lost(source: DataFrame, compacted: DataFrame) -> None:
@@ -50,10 +63,24 @@ def check_nothing_lost(source: DataFrame, compacted: DataFrame) -> None:
 def replay_outage(tables: Tables, target: str) -> DataFrame:
     """Publish `swipes` with the buffered events that never reached the store, and `backlog_quarantine`.
 
-    A replay that is repeated, interrupted or run on its own output ends in the same events.
+    A replay that is repeated, interrupted or run on its own output ends in the same events. If the log that is read is
+    the target's own and is kept by day, just the missing events are written, and just the folders that can hold the
+    buffer's ids are read for that.
     """
-    stored, backlog = tables.swipes, tables.swipe_backlog
-    written = write_snapshots(
-        target, swipes=replay_backlog(stored, backlog), backlog_quarantine=unusable_messages(backlog)
-    )
-    return written["swipes"]
+    stored, backlog, log = tables.swipes, tables.swipe_backlog, _own_log(tables, target)
+    if log is None:
+        merged = replay_backlog(stored, backlog)
+        return write_snapshots(target, swipes=merged, backlog_quarantine=unusable_messages(backlog))["swipes"]
+
+    write_snapshot(unusable_messages(backlog), f"{target}/backlog_quarantine")
+    missing = missing_events(tables.within("swipes", "event_id", Cover.of_ids(backlog, "event_id")), backlog)
+    events = log.partitions().plus(by_log_date(missing), LOG_LAYOUT)
+    log.publish({MAIN: events})
+    added = events.only(lambda part: part.version > log.version).read().select(*stored.columns, F.lit("replayed"))
+    return stored.withColumn("origin", F.lit("stored")).union(added)
+
+
+def _own_log(tables: Tables, target: str) -> PartitionedTable | None:
+    """The log that `tables` reads, if that is the one in `target` and is kept by day."""
+    log = tables.version("swipes")
+    return log if log.is_partitioned and log.path == f"{target.rstrip('/')}/swipes" else None

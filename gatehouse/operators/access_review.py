@@ -13,6 +13,7 @@ from gatehouse.operators.changes import account_changes
 from gatehouse.operators.directory import accounts_by_badge
 from gatehouse.operators.skew import attach, lookup
 from gatehouse.operators.swipes import is_entry, is_well_formed
+from gatehouse.operators.tenures import STATUS
 from gatehouse.operators.timeline import Previous, RunningMax, Timeline
 from gatehouse.sources.scratch import materialize
 
@@ -89,26 +90,24 @@ def disabled_account_entries(
     )
 
 
-def judge_attempts(attempts: DataFrame, users: DataFrame, edits: DataFrame) -> DataFrame:
-    """Add to each login attempt its `outcome` under the directory as it stood at its `ts`.
+def judge_attempts(attempts: DataFrame, tenures: DataFrame) -> DataFrame:
+    """Each login attempt with the `outcome` that the directory as it stood at that moment gives it.
 
-    `attempts` has one row per `request_id`, with `ts`, `employee_id` and `credential_ok`; `edits` are account changes
-    made to `users`. An account is that of its highest change so far. `user_id` is the lowest that had the name then,
-    and `change_id` the edit that gave its account. The outcome is `UNKNOWN_USER`, `INACTIVE`, `BAD_CREDENTIAL` or
-    `OK`, and only the last has `is_staff`.
+    `attempts` has one row per `request_id`, with `ts`, `employee_id` and `credential_ok`. `tenures` are at least all
+    that bear those names. `user_id` is the lowest that had the name then, and `change_id` the edit that gave its
+    account. The outcome is `UNKNOWN_USER`, `INACTIVE`, `BAD_CREDENTIAL` or `OK`, and only the last has `is_staff`.
     """
-    account, asked = ["username", "is_active", "is_staff"], ["request_id", "ts", "employee_id", "credential_ok"]
-    stored = users.select(F.col("id").alias("user_id"), *account)
-    versions = edits.select("user_id", "change_id", F.col("changed_at").alias("ts"), *account)
-    versions = versions.unionByName(stored, allowMissingColumns=True)
-    # An attempt is put to every user who ever had its name, in an as-of join with the versions of each.
-    bearers = versions.select(F.col("username").alias("employee_id"), "user_id").distinct()
+    asked = ["request_id", "ts", "employee_id", "credential_ok"]
+    # An attempt is put to every user who ever had its name, in an as-of join with the tenures of each.
+    bearers = tenures.select(F.col("username").alias("employee_id"), "user_id").distinct()
     questions = attach(attempts, bearers, ["employee_id"]).where(F.col("user_id").isNotNull())
-    facts = versions.select("user_id", "ts", "change_id", F.struct("change_id", *account).alias("version"))
+    tenure = F.struct("change_id", "valid_to", *STATUS).alias("tenure")
+    facts = tenures.select("user_id", F.col("valid_from").alias("ts"), "change_id", tenure)
     timeline = _as_of_timeline(questions, "request_id", facts, "change_id", key="user_id")
-    answers = timeline.scan(then=RunningMax(F.col("version"))).withColumnRenamed("row_id", "request_id")
-    matches = answers.where(F.col("then.username") == F.col("employee_id")).select("request_id", "user_id", "then.*")
-    lowest = matches.groupBy("request_id").agg(F.min(F.struct("user_id", "change_id", *account)).alias("user"))
+    answers = timeline.scan(then=RunningMax(F.col("tenure"))).withColumnRenamed("row_id", "request_id")
+    holds = (F.col("then.username") == F.col("employee_id")) & ~is_true(F.col("then.valid_to") <= F.col("ts"))
+    matches = answers.where(holds).select("request_id", "user_id", "then.*")
+    lowest = matches.groupBy("request_id").agg(F.min(F.struct("user_id", "change_id", *STATUS)).alias("user"))
 
     outcome = (
         F.when(F.col("user").isNull(), "UNKNOWN_USER")

@@ -99,6 +99,19 @@ class RunningMax(Step):
         return F.greatest(own, carried)
 
 
+class LeastBefore(Step):
+    """The least value on any earlier row."""
+
+    def within(self, name: str, window: WindowSpec) -> Column:
+        return F.min(name).over(window.rowsBetween(W.unboundedPreceding, -1))
+
+    def summary(self, name: str, position: Column) -> Column:
+        return F.min(name)
+
+    def combine(self, own: Column, carried: Column) -> Column:
+        return F.least(own, carried)
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Rows to be read in order per key."""

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gatehouse.concurrency import together
-from gatehouse.jobs.attendance import correct_attendance
+from gatehouse.jobs.refresh import correct_attendance, refresh_attendance, revised_days
 from gatehouse.operators import access, attendance, companions
 from gatehouse.operators.period import Period
 from gatehouse.operators.swipes import swipe_period
@@ -14,6 +16,7 @@ from gatehouse.sources.scratch import scratch_folder
 from gatehouse.sources.tables import Tables
 
 SITE_ZONE = "America/Chicago"
+NIGHTLY_CUTS = tuple(datetime(2025, 3, day, tzinfo=UTC) for day in (27, 28, 29))
 
 
 def pair_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +128,32 @@ FROM before_replay b FULL JOIN after_replay a USING (employee_id, work_date)
 WHERE b.onsite_us IS DISTINCT FROM a.onsite_us"""
 
 
+def attendance_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add each night's swipes to the stored attendance without redoing its history, and list the days revised."""
+    tables, target = Tables(spark, data_dir), scratch_folder(spark, "refresh")
+    for cut in (*NIGHTLY_CUTS, None):
+        refresh_attendance(tables, target, cut)
+    return revised_days(spark, target)
+
+
+_DAYS_AFTER_EACH_RUN = " UNION ALL ".join(
+    f"(WITH swipes AS (FROM log WHERE queued_at < '{cut}'), {DAILY} SELECT {run_no} AS run_no, * FROM daily)"
+    for run_no, cut in enumerate([*NIGHTLY_CUTS, "infinity"], 1)
+)
+
+REVISED_DAYS_SQL = f"""WITH log AS (FROM swipes),
+after_run AS (
+    SELECT run_no, employee_id, work_date, onsite_us, (first_in, last_out, visits, open_visits, onsite_us) AS figures
+    FROM ({_DAYS_AFTER_EACH_RUN})),
+before_run AS (SELECT * REPLACE (run_no + 1 AS run_no) FROM after_run WHERE run_no <= {len(NIGHTLY_CUTS)})
+SELECT run_no, work_date, count(*) - count(b.onsite_us) AS inserted,
+    count(a.onsite_us + b.onsite_us) FILTER (a.figures IS DISTINCT FROM b.figures) AS updated,
+    count(*) - count(a.onsite_us) AS deleted, count(a.onsite_us) AS present,
+    coalesce(sum(a.onsite_us), 0)::BIGINT AS onsite_us
+FROM before_run b FULL JOIN after_run a USING (run_no, employee_id, work_date)
+GROUP BY 1, 2 HAVING inserted + updated + deleted > 0"""
+
+
 def _visits(tables: Tables) -> DataFrame:
     return access.pair_visits(tables.swipes, tables.employees)
 

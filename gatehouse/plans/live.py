@@ -21,7 +21,7 @@ from gatehouse.plans.shared_sql import (
     VISITS_OF_DECIDED,
     decision_sql,
 )
-from gatehouse.sources.feeds import Landing, backfill
+from gatehouse.sources.feeds import FileFeed, Landing, backfill
 from gatehouse.sources.scratch import scratch_folder
 from gatehouse.sources.tables import Tables
 from gatehouse.streaming.attendance import LiveAttendance, LivePresence
@@ -67,7 +67,7 @@ CLEAN_SWIPES_SQL = f"WITH {VALID} SELECT event_id, employee_id, ts, direction, g
 def live_access_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anti-passback on the live stream, allowing ten minutes of disorder and keeping its state across restarts."""
     tables, job = Tables(spark, data_dir), LiveAccess(spark, scratch_folder(spark, "live-access"))
-    for swipes in _deliveries(tables.swipes, "queued_at"):
+    for swipes in _installments(tables.swipes, "queued_at"):
         job.start(swipes, tables.employees).awaitTermination()
     job.close()
     return job.result().select("event_id", "employee_id", "ts", "direction", "decision")
@@ -81,7 +81,7 @@ FROM valid v LEFT JOIN decided USING (event_id)"""
 def overstay_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert when someone has been inside for over sixteen hours, even if they never swipe again."""
     tables, job = Tables(spark, data_dir), OverstayAlerts(spark, scratch_folder(spark, "overstays"))
-    for swipes in _deliveries(tables.swipes, "queued_at"):
+    for swipes in _installments(tables.swipes, "queued_at"):
         job.start(swipes, tables.employees).awaitTermination()
     job.close()
     return job.result()
@@ -287,4 +287,8 @@ FROM auth_users WHERE id NOT IN (SELECT user_id FROM winners)"""
 
 
 def _deliveries(history: DataFrame, clock: str) -> Iterator[DataFrame]:
+    return (feed.stream() for feed in _installments(history, clock))
+
+
+def _installments(history: DataFrame, clock: str) -> Iterator[FileFeed]:
     return backfill(history, clock, scratch_folder(history.sparkSession, "landing"), INSTALLMENTS)

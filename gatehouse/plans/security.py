@@ -6,9 +6,10 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gatehouse.jobs.activity import audit_leavers, store_activity
 from gatehouse.jobs.logins import audit_logins
 from gatehouse.operators import access_review, logins
-from gatehouse.plans.shared_sql import ATTEMPTS, CHANGES, REQUESTS, VALID, strip_sql
+from gatehouse.plans.shared_sql import ATTEMPTS, CHANGES, DECIDED, REQUESTS, VALID, strip_sql
 from gatehouse.sources.scratch import scratch_folder
 from gatehouse.sources.tables import Tables
 
@@ -130,5 +131,31 @@ WHERE direction = 'IN'
 QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY change_id DESC) = 1 AND account_state IS NOT NULL"""
 
 
+def leaver_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store everyone's activity, and list from that what each deleted account did in the week before and after."""
+    tables, target = Tables(spark, data_dir), scratch_folder(spark, "leavers")
+    store_activity(tables, target)
+    return audit_leavers(tables, target)
+
+
+ACTIVITY_RECORDS_SQL = f"""WITH {DECIDED}, {ATTEMPTS},
+records AS (
+    SELECT id, username, ts, 'door' AS kind, event_id AS record_id, decision AS detail
+    FROM auth_users JOIN decided ON employee_id = username
+    UNION ALL
+    SELECT id, username, ts, 'login', request_id, terminal FROM auth_users JOIN attempts ON employee_id = username
+    UNION ALL
+    SELECT DISTINCT id, username, changed_at, 'edit', change_id, op FROM auth_users JOIN admin_changes ON actor_id = id)
+SELECT id AS user_id, username AS employee_id, ts, kind, record_id, detail,
+    row_number() OVER (PARTITION BY id ORDER BY ts, kind, record_id) AS seq_no
+FROM records"""
+
+LEAVER_RECORDS_SQL = f"""WITH
+cases AS (SELECT DISTINCT change_id, changed_at, user_id FROM admin_changes WHERE entity = 'user' AND op = 'delete')
+SELECT change_id AS case_id, employee_id, seq_no, ts, kind, record_id, detail
+FROM cases JOIN ({ACTIVITY_RECORDS_SQL}) USING (user_id)
+WHERE ts >= changed_at - INTERVAL 168 HOURS AND ts < changed_at + INTERVAL 168 HOURS"""
+
+
 def _attempts(tables: Tables) -> DataFrame:
     return logins.login_attempts(tables.login_log, tables.auth_users)

@@ -7,11 +7,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+MOST_PUSHED_VALUES = 256
+
 # Tuning only: every operator gives the same rows on a session with Spark's own defaults.
 SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Parquet skips pages by each value of a list up to this long, and beyond it only by the least and the greatest.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(MOST_PUSHED_VALUES),
 }
 _BASE_SETTINGS = {
     "spark.ui.enabled": "false",

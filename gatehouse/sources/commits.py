@@ -9,6 +9,7 @@ so finding the last one lists a few folders of at most a hundred names, however
 from __future__ import annotations
 
 import json
+import re
 import textwrap
 import uuid
 from typing import Any, NamedTuple
@@ -20,6 +21,7 @@ from gatehouse.sources import files
 LAST_NUMBER = 9_999_999_999
 
 _MARKERS = "_commits"
+_ATTEMPT = re.compile(r"(?:\w+=)?(\d{10})-[0-9a-f]{8}(?:\.\w+)?")
 
 
 class NumberTaken(RuntimeError):
@@ -33,22 +35,54 @@ class Commit(NamedTuple):
     notes: dict[str, Any]
 
 
-def new_name(number: int) -> str:
-    """A name for something that an attempt at commit `number` writes, which no other attempt has."""
-    return f"{number:010d}-{uuid.uuid4().hex[:8]}"
+class Made(NamedTuple):
+    """What this process has put into a table: the `numbers` of its commits and the `names` of its attempts."""
+
+    numbers: set[int]
+    names: set[str]
+
+
+_MADE: dict[str, Made] = {}
+
+
+def made_here(table: str) -> Made:
+    """This process's record for `table`. Nothing that is missing from it may be deleted."""
+    return _MADE.setdefault(table, Made(set(), set()))
+
+
+def new_name(table: str, number: int, prefix: str = "", suffix: str = "") -> str:
+    """A name in `table` for something that an attempt at commit `number` writes, which no other attempt has."""
+    name = f"{prefix}{number:010d}-{uuid.uuid4().hex[:8]}{suffix}"
+    made_here(table).names.add(name)
+    return name
+
+
+def number_in(name: str) -> int | None:
+    """The commit that `new_name` gave a name for; None for any other name."""
+    found = _ATTEMPT.fullmatch(name)
+    return found and int(found[1])
 
 
 def publish(spark: SparkSession, table: str, number: int, **notes: Any) -> Commit:
     """Leave the marker of commit `number`, or raise `NumberTaken`."""
-    if not files.create(spark, _marker(table, number), json.dumps(notes)):
+    if not files.create(spark, marker(table, number), json.dumps(notes)):
         raise NumberTaken(f"Commit {number} of {table} was published by another writer")
+    made_here(table).numbers.add(number)
     return Commit(number, notes)
 
 
+def publish_next(spark: SparkSession, table: str, number: int, **notes: Any) -> Commit:
+    """Like `publish`, but a number that was overtaken also counts as taken, even if its marker has expired since."""
+    newest = last(spark, table)
+    if newest and newest.number > number:
+        raise NumberTaken(f"Commit {number} of {table} was overtaken by another writer")
+    return publish(spark, table, number, **notes)
+
+
 def find(spark: SparkSession, table: str, number: int) -> Commit | None:
     """Commit `number` of `table`, if there is one."""
-    marker = _marker(table, number)
-    return Commit(number, json.loads(files.read_text(spark, marker))) if files.exists(spark, marker) else None
+    path = marker(table, number)
+    return Commit(number, json.loads(files.read_text(spark, path))) if files.exists(spark, path) else None
 
 
 def last(spark: SparkSession, table: str, before: int | None = None) -> Commit | None:
@@ -62,7 +96,8 @@ def last(spark: SparkSession, table: str, before: int | None = None) -> Commit |
     return find(spark, table, int(digits)) if digits else None
 
 
-def _marker(table: str, number: int) -> str:
+def marker(table: str, number: int) -> str:
+    """The path of the marker of commit `number`."""
     return "/".join([table, _MARKERS, *textwrap.wrap(f"{number:010d}", 2)])
 
 

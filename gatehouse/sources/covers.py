@@ -1,20 +1,23 @@
-"""A short description of where in time, and among which keys, the rows of a micro-batch lie."""
+"""A short description of where in time or among the ids, and among which keys, some rows lie."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, LongType, TimestampType
 
-from gatehouse.functions.clock import DAY, Span, at_micros, cell_of, day_of
+from gatehouse.functions.clock import DAY, END_OF_TIME, Span, at_micros, cell_of, day_of, micros_of, midnight
 from gatehouse.functions.columns import ColumnOrName, any_of
 
 BUCKET = "_bucket"
 
 _BUCKETS = 1024
 _MOST_PARTS = 24
+_ID_CELL_BITS = 12
 
 Part = tuple[Span, frozenset[int]]
 
@@ -24,6 +27,13 @@ def bucket_of(key: str) -> Column:
     return F.pmod(F.hash(key), F.lit(_BUCKETS))
 
 
+def as_number(name: str, kind: DataType) -> Column:
+    """A column of ids, dates or instants in the numbers that spans are made of."""
+    if isinstance(kind, LongType):
+        return F.col(name)
+    return F.unix_micros(midnight(name) if isinstance(kind, DateType) else name)
+
+
 @dataclass(frozen=True)
 class Cover:
     """A few spans, each with the buckets of the keys in it, or with none for any key.
@@ -44,6 +54,23 @@ class Cover:
         found = [day[1:] for day in days.collect() if day[1] is not None]
         return cls.around((Span(first, last), frozenset(buckets)) for first, last, buckets in found)
 
+    @classmethod
+    def of_ids(cls, rows: DataFrame, name: str) -> Cover:
+        """Cover the values of a bigint column. This collects a row for each of at most 4,097 equal cells."""
+        ends = [F.min(name), F.max(name)]
+        first, last = rows.agg(*ends).first()
+        if first is None:
+            return cls(())
+        cell = F.shiftright(name, max((last - first).bit_length() - _ID_CELL_BITS, 0))
+        cells = rows.where(F.col(name).isNotNull()).groupBy(cell).agg(*ends)
+        return cls.from_bounds(found[1:] for found in cells.collect())
+
+    @classmethod
+    def between(cls, start: datetime | None, end: datetime | None) -> Cover:
+        """Cover the instants in [`start`, `end`). A bound that is None is open."""
+        first = -END_OF_TIME if start is None else micros_of(start)
+        return cls.from_bounds([(first, END_OF_TIME if end is None else micros_of(end) - 1)])
+
     @classmethod
     def around(cls, parts: Iterable[Part]) -> Cover:
         """Cover all `parts`. If they are too many, those with the least time between them are joined."""
@@ -58,8 +85,13 @@ class Cover:
 
     @classmethod
     def from_bounds(cls, bounds: Iterable[Iterable[int]]) -> Cover:
-        """Cover pairs of a first and a last microsecond, for any key."""
-        return cls.around((Span(*pair), frozenset()) for pair in bounds)
+        """Cover pairs of a first and a last microsecond or id, for any key. Pairs that touch are joined."""
+        spans: list[Span] = []
+        for first, last in sorted(map(tuple, bounds)):
+            if spans and first <= spans[-1].last + 1:
+                first, last = spans[-1].first, max(last, spans.pop().last)
+            spans.append(Span(first, last))
+        return cls.around((span, frozenset()) for span in spans)
 
     @property
     def bounds(self) -> list[list[int]]:
@@ -74,13 +106,20 @@ class Cover:
         """Whether the two share an instant."""
         return any(span.overlaps(theirs) for span, _ in self.parts for theirs, _ in other.parts)
 
-    def holds(self, clock: str, is_date: bool = False) -> Column:
+    def holds(self, clock: str, kind: DataType = TimestampType()) -> Column:
         """Whether a row lies in the cover. It compares columns with constants, so a Parquet scan can skip by it."""
         conditions = []
         for span, buckets in self.parts:
-            bounds = [at_micros(span.first), at_micros(span.last)]
-            condition = F.col(clock).between(*(map(day_of, bounds) if is_date else bounds))
+            condition = F.col(clock) <= _as_value(span.last, kind)
+            if span.first > -END_OF_TIME or isinstance(kind, LongType):
+                condition &= F.col(clock) >= _as_value(span.first, kind)
             if 0 < len(buckets) < _BUCKETS // 4:
                 condition &= F.expr(f"{BUCKET} IN ({', '.join(map(str, sorted(buckets)))})")
             conditions.append(condition)
         return any_of(conditions)
+
+
+def _as_value(number: int, kind: DataType) -> Column:
+    if isinstance(kind, LongType):
+        return F.lit(number).cast(kind)
+    return day_of(at_micros(number)) if isinstance(kind, DateType) else at_micros(number)

@@ -2,35 +2,93 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gatehouse.functions.clock import Span
+from gatehouse.functions.clock import DAY, Span, at_micros, shifted
 from gatehouse.sources import files
 
-# By default Spark skips files dated a week before the newest, such as those restored after an outage.
-_ANY_FILE_AGE = "36500d"
 BATCH_BYTES = 4 << 30
 
+# Spark forgets, and from then on skips, files that are dated so much before the newest.
+_REMEMBERED_DAYS, _FOR_EVER_DAYS = 8, 36_500
 
-def stream_table(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
-    """Follow a folder in which Parquet files arrive, or read one such file, with a declared schema.
+
+@dataclass(frozen=True)
+class FileFeed:
+    """A folder in which Parquet files arrive, or one such file, with a declared schema.
 
     `options` go to Spark's file source. Unless they bound a micro-batch, it takes files of at most `BATCH_BYTES`.
+
+    Spark lists the whole folder for every micro-batch and remembers each file that it has seen. With an `archive` on
+    the same store, both stay small: files that were read are moved there, and are forgotten after some days. Only one
+    job can follow such a folder. It must call `revive_old_files`, and must not mind getting a file a second time.
     """
-    if not files.exists(spark, path):
-        raise FileNotFoundError(f"Nothing to stream at {path}")
-    if files.is_file(spark, path):
-        # The file source takes a folder or a pattern, so a single file is given as a pattern that only it matches.
-        folder, separator, name = path.rpartition("/")
-        path = f"{folder}{separator}{{{name}}}"
-    if "maxFilesPerTrigger" not in options:
-        options.setdefault("maxBytesPerTrigger", str(BATCH_BYTES))
-    return spark.readStream.schema(schema).option("maxFileAge", _ANY_FILE_AGE).options(**options).parquet(path)
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    options: Mapping[str, str] = field(default_factory=dict)
+    archive: str | None = None
+
+    def stream(self) -> DataFrame:
+        """All rows that have arrived or will. Spark takes files by their dates, whatever is in them."""
+        path, options = self.path, {"maxFileAge": f"{_REMEMBERED_DAYS if self.archive else _FOR_EVER_DAYS}d"}
+        if not files.exists(self.spark, path):
+            raise FileNotFoundError(f"Nothing to stream at {path}")
+        if files.is_file(self.spark, path):
+            # The file source takes a folder or a pattern, so a single file is given as a pattern that only it matches.
+            folder, separator, name = path.rpartition("/")
+            path = f"{folder}{separator}{{{name}}}"
+        if "maxFilesPerTrigger" not in self.options:
+            options["maxBytesPerTrigger"] = str(BATCH_BYTES)
+        if self.archive:
+            options |= {"cleanSource": "archive", "sourceArchiveDir": self.archive}
+        return self.spark.readStream.schema(self.schema).options(**options | dict(self.options)).parquet(path)
+
+    def listing(self) -> DataFrame:
+        """Each `file` that is there now, as `file_of_row` names it, with the time when it was `modified`."""
+        return self._entries().select(file_of_row(), F.col("modificationTime").alias("modified"))
+
+    def earliest(self, clock: str, modified_since: int) -> DataFrame:
+        """The `earliest` value of a column in each `file` that was modified at or after a microsecond."""
+        rows = self._reader().schema(self.schema).parquet(self.path)
+        recent = rows.where(F.col("_metadata.file_modification_time") >= at_micros(modified_since))
+        return recent.groupBy(file_of_row()).agg(F.min(clock).alias("earliest"))
+
+    def revive_old_files(self) -> None:
+        """With an archive, date files now that Spark might skip as too old, such as those restored after an outage."""
+        if self.archive:
+            is_old = F.col("modificationTime") < shifted(F.current_timestamp(), -_REMEMBERED_DAYS * DAY // 2)
+            for (path,) in self._entries().where(is_old).select("path").toLocalIterator():
+                files.touch(self.spark, path)
+
+    def _entries(self) -> DataFrame:
+        return self._reader().format("binaryFile").load(self.path)
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.options(**{**self.options, "ignoreMissingFiles": "true"})
+
+
+class Landing(FileFeed):
+    """A folder through which stored rows reach a live job, whether that is running or started later."""
+
+    def deliver(self, rows: DataFrame) -> None:
+        """Add `rows` as new files."""
+        rows.write.mode("append").parquet(self.path)
+
+    def stream(self) -> DataFrame:
+        files.make_folder(self.spark, self.path)
+        return super().stream()
+
+
+def file_of_row() -> Column:
+    """The column `file`, which names the file that a row of a table or a stream was read from."""
+    return F.col("_metadata.file_path").alias("file")
 
 
 def broker_messages(records: DataFrame) -> DataFrame:
@@ -47,32 +105,14 @@ def broker_messages(records: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class Landing:
-    """A folder through which stored rows reach a live job, whether that is running or started later."""
-
-    spark: SparkSession
-    folder: str
-    schema: StructType
-
-    def deliver(self, rows: DataFrame) -> None:
-        """Add `rows` as new files."""
-        rows.write.mode("append").parquet(self.folder)
-
-    def stream(self) -> DataFrame:
-        """All that has been or will be delivered."""
-        files.make_folder(self.spark, self.folder)
-        return stream_table(self.spark, self.folder, self.schema)
-
-
-def backfill(history: DataFrame, clock: str, landing: str, installments: int) -> Iterator[DataFrame]:
+def backfill(history: DataFrame, clock: str, landing: str, installments: int) -> Iterator[FileFeed]:
     """Feed a live job with stored rows, unchanged and in the order of their `clock` column.
 
-    Each step copies the next of `installments` equal stretches of time to the folder `landing` and yields the stream
-    over that folder. Run the job until it has caught up before taking the next step.
+    Each step copies the next of `installments` equal stretches of time to the folder `landing` and yields that
+    folder. Run the job until it has caught up before taking the next step.
     """
     whole, folder = Span.of(history, clock), Landing(history.sparkSession, landing, history.schema)
     length = (whole.last - whole.first) // installments + 1
     for start in range(whole.first, whole.first + length * installments, length):
         folder.deliver(history.where(Span(start, start + length - 1).holds(clock)))
-        yield folder.stream()
+        yield folder

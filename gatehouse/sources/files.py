@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import threading
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _NAMING = threading.Lock()
@@ -45,6 +47,46 @@ def size(spark: SparkSession, path: str) -> int:
     return store.getContentSummary(location).getLength()
 
 
+def stamp(spark: SparkSession, path: str) -> list[int]:
+    """The size of a file or folder and the microsecond of its last change, which together tell its states apart."""
+    store, location = _locate(spark, path)
+    return [size(spark, path), store.getFileStatus(location).getModificationTime() * 1000]
+
+
+def lies_in(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether `path` is `folder` or lies below it."""
+    located = [_locate(spark, path), _locate(spark, folder)]
+    inner, outer = (store.makeQualified(location).toString() for store, location in located)
+    return f"{inner}/".startswith(f"{outer}/")
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Date a file now, if it is still there and the store lets dates be set."""
+    store, location = _locate(spark, path)
+    try:
+        store.setTimes(location, time.time_ns() // 1_000_000, -1)
+    except Py4JJavaError:
+        if store.exists(location):
+            raise
+
+
+def move_beside(spark: SparkSession, path: str, target: str) -> str:
+    """Move a file or folder to `target`, or to a similar name if that is taken, and return where it is now."""
+    store, location = _locate(spark, path)
+    make_folder(spark, target.rpartition("/")[0])
+    if exists(spark, target):
+        target = f"{target}.{uuid.uuid4().hex[:8]}"
+    if not store.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"Could not move {path} to {target}")
+    return target
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder. This is only for what the caller knows that this process has made."""
+    store, location = _locate(spark, path)
+    store.delete(location, True)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create `folder` unless it is there."""
     store, location = _locate(spark, folder)

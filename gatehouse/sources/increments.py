@@ -4,7 +4,8 @@ Writing an increment that exists already does nothing, and reads can stop `befor
 after a crash therefore sees the state it saw the first time, and leaves the same tables.
 
 Each commit lists the *segments* that make up its table. Sixteen segments of one level become one of the next, so that
-list stays short and a step costs about the same on the first day as after years.
+list stays short and a step costs about the same on the first day as after years. A process also clears what it wrote
+for commits that lie far back, so the files of a job that runs for years stay bounded.
 """
 
 from __future__ import annotations
@@ -15,16 +16,19 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import DataType, DateType, LongType, StructType
 
 from gatehouse.functions.clock import day_of, midnight
 from gatehouse.functions.columns import sums
-from gatehouse.functions.rows import drop_copies
+from gatehouse.functions.rows import drop_copies, no_rows
+from gatehouse.operators.skew import lookup
+from gatehouse.session import MOST_PUSHED_VALUES
 from gatehouse.sources import commits, files
 from gatehouse.sources.covers import BUCKET, Cover, bucket_of
+from gatehouse.sources.expiry import LISTING, expire_now_and_then
 
 _NUMBER, _REMOVED = "_increment", "_removed"
-_LISTING = ".json"
+_ROWS_PER_INDEX_PAGE = 500
 
 
 class _Segment(NamedTuple):
@@ -40,6 +44,8 @@ class StateTable:
 
     # Whether a number that is taken means that this very step ran before. If not, it raises `commits.NumberTaken`.
     repeatable = True
+    # How many commits back the table can still be read. Spark keeps as many of a stream's own progress.
+    kept_commits = 100
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self.spark = spark
@@ -55,6 +61,7 @@ class StateTable:
         if commit is None:
             folder = self._write(self._laid_out(rows), number)
             commit = commits.publish(self.spark, self.path, number, folder=folder, **self._notes(folder, number, cover))
+            expire_now_and_then(self.spark, self.path, self.kept_commits)
         return self._scan([commit.notes["folder"]]).drop(BUCKET)
 
     def last_number(self, before: int | None = None) -> int | None:
@@ -74,21 +81,25 @@ class StateTable:
         return {}
 
     def _write(self, rows: DataFrame, number: int) -> str:
-        folder = commits.new_name(number)
-        rows.write.parquet(f"{self.path}/{folder}")
+        folder = commits.new_name(self.path, number)
+        rows.write.options(**self._write_options()).parquet(f"{self.path}/{folder}")
         return folder
 
+    def _write_options(self) -> dict[str, int]:
+        return {}
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if folders:
             return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
-        return self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*").limit(0)
+        return no_rows(self.spark, self.schema)
 
 
 class EventLog(StateTable):
     """Increments that are read together, as one log.
 
     With a `clock` column, a read for a `Cover` opens only the segments that reach into it. With a `bucket_by` column,
-    rows are also sorted by day and by a hash of it, so that the scan can skip those of other keys.
+    rows are also sorted by day and by a hash of it, so that the scan can skip those of other keys. The clock may be a
+    bigint id, which makes the log an index: its rows are then sorted by that id, in small pages.
     """
 
     fan_in = 16
@@ -100,11 +111,16 @@ class EventLog(StateTable):
         super().__init__(spark, path, f"{schema}, {BUCKET} int" if bucket_by else schema)
         self.clock = clock
         self.bucket_by = bucket_by
+        self.indexed_by = clock if clock and isinstance(self._clock_type, LongType) else None
 
     def read(self, before: int | None = None, within: Cover | None = None) -> DataFrame:
         """The rows of all increments, or of those `before` a number; optionally only the rows `within` a cover."""
         rows = self._scan(list(self._folders(self._segments(before), within)))
-        return (rows if within is None else rows.where(within.holds(self.clock, self._by_date))).drop(BUCKET)
+        return (rows if within is None else rows.where(within.holds(self.clock, self._clock_type))).drop(BUCKET)
+
+    def cover(self, number: int) -> Cover:
+        """Where the clocks of increment `number` lie."""
+        return Cover.from_bounds(commits.find(self.spark, self.path, number).notes["bounds"])
 
     def add_unseen(self, rows: DataFrame, number: int, cover: Cover, *key: str) -> DataFrame:
         """Add and return each row of `rows` whose `key` is not in the log yet, once.
@@ -115,22 +131,32 @@ class EventLog(StateTable):
         return self.add(drop_copies(rows, *key).join(self.read(number, cover), list(key), "left_anti"), number, cover)
 
     @property
-    def _by_date(self) -> bool:
-        return isinstance(self.schema[self.clock].dataType, DateType)
+    def _clock_type(self) -> DataType:
+        return self.schema[self.clock].dataType
 
     @property
     def _instant(self) -> Column:
-        return midnight(self.clock) if self._by_date else F.col(self.clock)
+        return midnight(self.clock) if isinstance(self._clock_type, DateType) else F.col(self.clock)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         if self.bucket_by:
             rows = rows.withColumn(BUCKET, bucket_of(self.bucket_by))
             rows = rows.sortWithinPartitions(day_of(self._instant), BUCKET)
-        return super()._laid_out(rows)
+        return super()._laid_out(rows.sortWithinPartitions(self.indexed_by) if self.indexed_by else rows)
+
+    def _write_options(self) -> dict[str, int]:
+        return {"parquet.page.row.count.limit": _ROWS_PER_INDEX_PAGE} if self.indexed_by else {}
 
     def _notes(self, folder: str, number: int, cover: Cover | None) -> dict:
-        bounds = (cover or Cover.of(self._scan([folder]), self._instant)).bounds if self.clock else None
-        return {"segments": self._compacted([*self._segments(number), _Segment(folder, 0, bounds)], number)}
+        bounds = (cover or self._cover_of(self._scan([folder]))).bounds if self.clock else None
+        segments = [*self._carried_over(number), _Segment(folder, 0, bounds)]
+        return {"bounds": bounds, "segments": self._compacted(segments, number)}
+
+    def _cover_of(self, rows: DataFrame) -> Cover:
+        return Cover.of_ids(rows, self.clock) if self.indexed_by else Cover.of(rows, self._instant)
+
+    def _carried_over(self, number: int) -> list[_Segment]:
+        return self._segments(number)
 
     def _compacted(self, segments: list[_Segment], number: int) -> list[_Segment]:
         while len(segments) >= self.fan_in and segments[-self.fan_in].level == segments[-1].level:
@@ -140,12 +166,12 @@ class EventLog(StateTable):
     def _merged(self, segments: list[_Segment], number: int) -> _Segment:
         names = [segment.name for segment in segments]
         size = sum(files.size(self.spark, f"{self.path}/{name}") for name in names)
-        if size > self.most_merged_bytes or any(name.endswith(_LISTING) for name in names):
-            name = commits.new_name(number) + _LISTING
+        if size > self.most_merged_bytes or any(name.endswith(LISTING) for name in names):
+            name = commits.new_name(self.path, number, suffix=LISTING)
             files.create(self.spark, f"{self.path}/{name}", json.dumps(segments))
         else:
-            rows = self._condensed(self._scan(names))
-            rows = rows.repartitionByRange(self.clock).sortWithinPartitions(self.clock) if self.clock else rows
+            rows, order = self._condensed(self._scan(names)), self.clock or self.indexed_by
+            rows = rows.repartitionByRange(order).sortWithinPartitions(order) if order else rows
             name = self._write(self._laid_out(rows), number)
         bounds = Cover.from_bounds(pair for part in segments for pair in part.bounds).bounds if self.clock else None
         return _Segment(name, segments[0].level + 1, bounds)
@@ -161,12 +187,30 @@ class EventLog(StateTable):
         for name, _, bounds in segments:
             if within is not None and not within.overlaps(Cover.from_bounds(bounds)):
                 continue
-            if name.endswith(_LISTING):
+            if name.endswith(LISTING):
                 yield from self._folders(json.loads(files.read_text(self.spark, f"{self.path}/{name}")), within)
             else:
                 yield name
 
 
+class WaitingRoom(EventLog):
+    """A log whose rows are needed only until a mark has passed their clock, however many increments that takes.
+
+    An increment that is added leaves out the earlier segments that lie wholly before the microsecond `passed`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, clock: str, passed: int | None) -> None:
+        super().__init__(spark, path, schema, clock)
+        self.passed = passed
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return super()._laid_out(rows.sortWithinPartitions(self.clock))
+
+    def _carried_over(self, number: int) -> list[_Segment]:
+        filled = [segment for segment in self._segments(number) if segment.bounds]
+        return [segment for segment in filled if self.passed is None or segment.bounds[-1][1] >= self.passed]
+
+
 class KeyedTable(EventLog):
     """A table with one row per `keys`. An increment holds only the rows that changed.
 
@@ -191,7 +235,7 @@ class KeyedTable(EventLog):
 
     def read(self, before: int | None = None, within: Cover | None = None) -> DataFrame:
         """The table as it stands, or as it stood `before` an increment. Filters on the keys reach the scan."""
-        return self._condensed(super().read(before, within)).where(~F.col(_REMOVED)).drop(_REMOVED, _NUMBER)
+        return self._current(super().read(before, within))
 
     def upsert(self, rows: DataFrame, number: int, removed: Column | bool = False, cover: Cover | None = None) -> None:
         """Insert or replace `rows`, one per key, as increment `number`; delete those for which `removed` holds."""
@@ -205,7 +249,7 @@ class KeyedTable(EventLog):
         self.upsert(both.groupBy(*self.keys).agg(*sums(*summed), *greatest).where("_is_new"), number, cover=cover)
 
     def _compacted(self, segments: list[_Segment], number: int) -> list[_Segment]:
-        if self.clock or len(segments) < self.fan_in:
+        if self.clock or self.indexed_by or len(segments) < self.fan_in:
             return super()._compacted(segments, number)
         whole = self._condensed(self._scan([segment.name for segment in segments])).where(~F.col(_REMOVED))
         return [_Segment(self._write(whole, number), 0, None)]
@@ -214,3 +258,29 @@ class KeyedTable(EventLog):
         rank = F.struct(*self.precedence, _NUMBER) if self.precedence else F.col(_NUMBER)
         values = [F.max_by(name, rank).alias(name) for name in rows.columns if name not in self.keys]
         return rows.groupBy(*self.keys).agg(*values).select(*rows.columns)
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return self._condensed(rows).where(~F.col(_REMOVED)).drop(_REMOVED, _NUMBER)
+
+
+class LookupTable(KeyedTable):
+    """A keyed table of any size, from which the rows for some values of its first key are fetched.
+
+    It is sorted by that key in small pages, and is never rewritten or shuffled as a whole.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
+        super().__init__(spark, path, schema, keys)
+        self.indexed_by = keys[0]
+
+    def fetch(self, values: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows whose first key is in the only column of `values`.
+
+        A few values reach the scan, which then reads about a page for each. Many are joined with what it reads.
+        """
+        key = self.indexed_by
+        wanted, stored = values.toDF(key).dropna().distinct(), EventLog.read(self, before)
+        few = [value for (value,) in wanted.limit(MOST_PUSHED_VALUES + 1).collect()]
+        if len(few) <= MOST_PUSHED_VALUES:
+            return self._current(stored.where(F.col(key).isin(few)))
+        return self._current(lookup(stored, wanted, [key], "left_semi"))

@@ -1,4 +1,4 @@
-"""Versioned tables: every write publishes a whole new version, and earlier ones stay readable.
+"""Versioned tables: every write publishes a whole new version, and earlier ones stay readable until they expire.
 
 Of two jobs that set out to write the same version, the one that ends later fails with `commits.NumberTaken`.
 """
@@ -7,36 +7,34 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gatehouse.concurrency import together
 from gatehouse.sources import commits, files
+from gatehouse.sources.partitions import PartitionedTable
 
 _SPLIT = "part"
 
 
 def write_snapshot(
-    rows: DataFrame,
-    table: str,
-    partition_by: Sequence[str] = (),
-    verify: Callable[[DataFrame], None] | None = None,
-    describe: Callable[[DataFrame], dict] | None = None,
+    rows: DataFrame, table: str, verify: Callable[[DataFrame], None] | None = None, **notes: Any
 ) -> DataFrame:
-    """Publish `rows` as the next version of `table` and return them as read back.
+    """Publish `rows` as the next version of `table`, with any `notes`, and return them as read back.
 
     `rows` may be derived from the current version. That one stays current if the write is interrupted, or if
-    `verify` raises on what was written. What `describe` says of that is kept in the notes of the version.
+    `verify` raises on what was written.
     """
     spark = rows.sparkSession
     version = _next_version(spark, table)
-    notes = {"folder": commits.new_name(version), "schema": rows.schema.jsonValue()}
-    rows.write.partitionBy(*partition_by).parquet(f"{table}/{notes['folder']}")
+    notes |= {"folder": commits.new_name(table, version), "schema": rows.schema.jsonValue()}
+    rows.write.parquet(f"{table}/{notes['folder']}")
     written = read_version(spark, table, commits.Commit(version, notes))
     if verify:
         verify(written)
-    commits.publish(spark, table, version, **notes, **(describe(written) if describe else {}))
+    commits.publish_next(spark, table, version, **notes)
     return written
 
 
@@ -51,13 +49,14 @@ def write_split(rows: DataFrame, folder: str, choice: Column, **columns: Sequenc
     """Publish several tables in `folder` from one pass over `rows`. `choice` names the table that a row goes to."""
     spark = rows.sparkSession
     versions = {name: _next_version(spark, f"{folder}/{name}") for name in columns}
-    first = next(iter(columns))
-    shared = f"{first}/{commits.new_name(versions[first])}"
-    rows.withColumn(_SPLIT, choice).write.partitionBy(_SPLIT).parquet(f"{folder}/{shared}")
-    for name, version in versions.items():
-        files.make_folder(spark, f"{folder}/{shared}/{_SPLIT}={name}")
-        schema = rows.select(*columns[name]).schema.jsonValue()
-        commits.publish(spark, f"{folder}/{name}", version, folder=f"../{shared}/{_SPLIT}={name}", schema=schema)
+    with files.temporary_folder(spark, f"{folder}/{next(iter(columns))}") as draft:
+        rows.withColumn(_SPLIT, choice).write.partitionBy(_SPLIT).parquet(f"{draft}/split")
+        for name, version in versions.items():
+            table, written = f"{folder}/{name}", f"{draft}/split/{_SPLIT}={name}"
+            notes = {"folder": commits.new_name(table, version), "schema": rows[columns[name]].schema.jsonValue()}
+            files.make_folder(spark, written)
+            files.move_beside(spark, written, f"{table}/{notes['folder']}")
+            commits.publish_next(spark, table, version, **notes)
     return {name: read_snapshot(spark, f"{folder}/{name}", version) for name, version in versions.items()}
 
 
@@ -68,7 +67,7 @@ def write_bundle(bundle: str, verify: Callable[..., None], **tables: DataFrame)
     """
     spark = next(iter(tables.values())).sparkSession
     version = _next_version(spark, bundle)
-    folder = commits.new_name(version)
+    folder = commits.new_name(bundle, version)
 
     def write(name: str) -> DataFrame:
         tables[name].write.parquet(path := f"{bundle}/{folder}/{name}.parquet")
@@ -76,7 +75,7 @@ def write_bundle(bundle: str, verify: Callable[..., None], **tables: DataFrame)
 
     written = dict(zip(tables, together(spark, *[partial(write, name) for name in tables]), strict=True))
     verify(**written)
-    commits.publish(spark, bundle, version, folder=folder)
+    commits.publish_next(spark, bundle, version, folder=folder)
     return written
 
 
@@ -87,6 +86,8 @@ def find_version(spark: SparkSession, table: str, version: int | None = None) ->
 
 def read_version(spark: SparkSession, table: str, version: commits.Commit) -> DataFrame:
     """The rows of a version that `find_version` gave."""
+    if (partitioned := PartitionedTable(spark, table, *version)).is_partitioned:
+        return partitioned.partitions().read()
     schema = StructType.fromJson(version.notes["schema"])
     return spark.read.schema(schema).parquet(f"{table}/{version.notes['folder']}").select(*schema.names)
 
@@ -94,6 +95,8 @@ def read_version(spark: SparkSession, table: str, version: commits.Commit) -> Da
 def snapshot_path(spark: SparkSession, table: str, version: int | None = None) -> str | None:
     """The folder of a version of `table`, by default the current one; None if it was never published."""
     found = find_version(spark, table, version)
+    if found and not found.notes["folder"]:
+        raise ValueError(f"Version {found.number} of {table} does not lie in one folder")
     return found and f"{table}/{found.notes['folder']}"
 
 

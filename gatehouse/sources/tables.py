@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType
 
 from gatehouse.sources import files
-from gatehouse.sources.feeds import stream_table
+from gatehouse.sources.covers import Cover
+from gatehouse.sources.feeds import FileFeed
+from gatehouse.sources.partitions import PartitionedTable
 from gatehouse.sources.schemas import SCHEMAS
-from gatehouse.sources.snapshots import snapshot_path
+from gatehouse.sources.snapshots import find_version, snapshot_path
 
 
 class SchemaMismatch(ValueError):
@@ -60,19 +62,47 @@ class Tables:
     def __init__(self, spark: SparkSession, *folders: str) -> None:
         self.spark = spark
         self.folders = [str(folder).rstrip("/") for folder in folders]
+        self._versions: dict[str, PartitionedTable] = {}
 
-    def path(self, name: str) -> str:
-        """The Parquet file or folder that holds the table."""
+    def home(self, name: str) -> str:
+        """The folder that the table comes from."""
         for folder in self._resolved:
-            if files.exists(self.spark, f"{folder}/{name}.parquet"):
-                return f"{folder}/{name}.parquet"
-            if published := snapshot_path(self.spark, f"{folder}/{name}"):
-                return published
+            if files.exists(self.spark, f"{folder}/{name}.parquet") or find_version(self.spark, f"{folder}/{name}"):
+                return folder
         raise FileNotFoundError(f"No table {name} in {', '.join(self.folders)}")
 
+    def path(self, name: str) -> str:
+        """The Parquet file or folder that holds the table."""
+        table = self.version(name)
+        return snapshot_path(self.spark, table.path, table.version) if table.version else f"{table.path}.parquet"
+
+    def version(self, name: str) -> PartitionedTable:
+        """The published version of the table that this object reads throughout; version 0 for plain Parquet."""
+        if name not in self._versions:
+            path = f"{self.home(name)}/{name}"
+            opened = PartitionedTable if files.exists(self.spark, f"{path}.parquet") else PartitionedTable.open
+            self._versions.setdefault(name, opened(self.spark, path))
+        return self._versions[name]
+
+    def within(self, name: str, column: str, cover: Cover) -> DataFrame:
+        """The rows whose `column` lies in `cover`. Only those partitions are opened that can hold any."""
+        schema, table = SCHEMAS[name], self.version(name)
+        if table.is_partitioned:
+            return table.partitions().within(column, cover).select(*schema.names)
+        return getattr(self, name).where(cover.holds(column, schema[column].dataType))
+
+    def stamp(self, *names: str) -> list[list]:
+        """A value that changes whenever one of the tables does, for results that must not outlive their input."""
+        tables = map(self.version, names)
+        return [[table.path, table.version or files.stamp(self.spark, f"{table.path}.parquet")] for table in tables]
+
+    def feed(self, name: str, **options: str) -> FileFeed:
+        """The files that are in the table or arrive later. `options` go to Spark's file source."""
+        return FileFeed(self.spark, self.path(name), SCHEMAS[name], options)
+
     def stream(self, name: str, **options: str) -> DataFrame:
-        """The table as a stream of the files that are in it or arrive later. See `stream_table` for `options`."""
-        return stream_table(self.spark, self.path(name), SCHEMAS[name], **options)
+        """The table's `feed` as a stream."""
+        return self.feed(name, **options).stream()
 
     def following(self, name: str) -> Republished:
         """The table for a live job to consult, which then takes up each new version without a restart."""
@@ -85,7 +115,10 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(f"{name} is not a declared table")
-        table = read_table(self.spark, self.path(name), SCHEMAS[name])
+        if self.version(name).is_partitioned:
+            table = self.version(name).partitions().read().select(*SCHEMAS[name].names)
+        else:
+            table = read_table(self.spark, self.path(name), SCHEMAS[name])
         setattr(self, name, table)
         return table
 

@@ -13,6 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gatehouse.session import SQL_DEFAULTS, temporary_settings, unconfigured
 from gatehouse.sources import commits, files
+from gatehouse.sources.expiry import expire_now_and_then
+from gatehouse.sources.increments import StateTable
 from gatehouse.sources.scratch import Materializer, short_lived_scratch
 from gatehouse.sources.tables import Republished
 
@@ -54,9 +56,14 @@ class LiveJob(ABC):
 
     def _pinned[T](self, name: str, batch: int, current: Callable[[], T]) -> T:
         """What `current` gave when this micro-batch first ran, so that a repeat after a crash decides alike."""
-        record = self._own(f"{name}_used")
-        used = commits.find(self.spark, record, batch) or commits.publish(self.spark, record, batch, used=current())
-        return used.notes["used"]
+        return self._recorded(f"{name}_used", batch, current)
+
+    def _recorded[T](self, name: str, number: int, compute: Callable[[], T]) -> T:
+        """Entry `number` of one of the job's records, which is computed and stored if there is none."""
+        record = self._own(name)
+        entry = commits.find(self.spark, record, number) or commits.publish(self.spark, record, number, used=compute())
+        expire_now_and_then(self.spark, record, StateTable.kept_commits)
+        return entry.notes["used"]
 
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
         progress, marker = self.checkpoint or self._own("progress"), self._own("started")

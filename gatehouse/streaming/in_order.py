@@ -1,9 +1,13 @@
 """Live jobs that need each person's swipes in time order: anti-passback decisions and overstay alerts.
 
-The stream must come in the broker's order (`queued_at`). A swipe is *timely* if its own clock is within the tolerance
-of the broker's. Once the broker's clock has passed `T`, no timely swipe older than `T` minus the tolerance can follow,
-so everything before that *mark* is released and the rest is held back for the next micro-batch. Only swipes, of
-anyone, move the mark; the wall clock plays no part, so a replay gives the same result.
+Swipes must be delivered in the broker's order (`queued_at`). A swipe is *timely* if its own clock is within the
+tolerance of the broker's. Once all that was queued before `T` has been read, no timely swipe older than `T` minus the
+tolerance can follow, so everything before that *mark* is released and the rest waits. Only swipes, of anyone, move the
+mark; the wall clock plays no part, so a replay gives the same result.
+
+Files that are there at the same time may hold their swipes in any order. A micro-batch takes a bounded share of them,
+and the mark stops short of the earliest swipe in the others. When it then leaps over a backlog, that is released in
+steps of about the size of a micro-batch, each of which is stored before the next begins.
 
 A source that breaks the broker's order can still deliver a timely swipe behind the mark. It cannot take its turn any
 more, so it affects nobody and is listed by the job's `missed_turns`. If that is not empty, run the batch job.
@@ -14,11 +18,15 @@ shared badge through one task and hold them in one state row; this way they are
 
 from __future__ import annotations
 
+import math
 from abc import abstractmethod
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from typing import NamedTuple
+from itertools import pairwise
+from typing import ClassVar, NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,82 +36,155 @@ from gatehouse.functions.clock import HOUR, MINUTE, at_micros, elapsed, shifted
 from gatehouse.functions.columns import is_true
 from gatehouse.operators.access import anti_passback, headcount_change, pair_visits
 from gatehouse.operators.swipes import IN, QUEUED_SWIPE_DDL, SWIPE_COLUMNS, SWIPE_DDL, valid_deliveries
-from gatehouse.sources.commits import LAST_NUMBER
+from gatehouse.sources import commits
 from gatehouse.sources.covers import Cover
-from gatehouse.sources.increments import EventLog, KeyedTable, StateTable
+from gatehouse.sources.feeds import FileFeed, file_of_row
+from gatehouse.sources.increments import EventLog, KeyedTable, StateTable, WaitingRoom
 from gatehouse.sources.scratch import Materializer
+from gatehouse.streaming.admission import UnreadFiles
 from gatehouse.streaming.base import Consulted, LiveJob
 
 OUT_OF_TIME, MISSED_TURN = "OUT_OF_TIME", "MISSED_TURN"
 
-_CLOSING_BATCH = LAST_NUMBER
+_CLOSING_BATCH = commits.LAST_NUMBER
+# A release that exceeds a step by no more than this share of one is not cut.
+_STEP_SLACK = 0.5
+_CUT_PRECISION = 100
 
 
 class Release(NamedTuple):
-    """What one micro-batch sets free. Both tables may hold copies."""
+    """What one step sets free. Both tables may hold copies."""
 
     due: DataFrame  # the timely swipes from the last mark up to the new one
     set_aside: DataFrame  # arrivals that take no turn, with the `reason`: OUT_OF_TIME or MISSED_TURN
-    last_mark: Column  # null in the first batch
+    last_mark: Column  # null until a timely swipe has come
     mark: Column  # on closing, the time of the latest swipe
     queued: Cover  # holds the queued_at of every swipe in either table
 
 
+class _Progress(NamedTuple):
+    """Where a job stands after a micro-batch. Instants are microseconds, and are those of swipes that take a turn."""
+
+    marks: Sequence[int | None] = (None,)  # where the mark starts in the batch, and where each step takes it
+    steps: int = 0  # of all batches so far
+    last_ts: int | None = None
+    last_queued: int | None = None
+    largest_batch: int = 0
+
+
 @dataclass
 class InOrderJob(LiveJob):
-    """Puts valid swipes back in time order, allowing `tolerance` microseconds of disorder."""
+    """Puts valid swipes back in time order, allowing `tolerance` microseconds of disorder.
+
+    A step releases about as many swipes as the largest micro-batch had, or `least_step_rows` if that is more.
+    """
 
     tolerance: int = 10 * MINUTE
+    least_step_rows: ClassVar[int] = 1_000_000
 
-    def start(self, swipes: DataFrame, employees: Consulted) -> StreamingQuery:
-        """Follow raw swipes that arrive in `queued_at` order."""
-        if self._held.last_number() == _CLOSING_BATCH:
+    def start(self, swipes: FileFeed | DataFrame, employees: Consulted) -> StreamingQuery:
+        """Follow files of raw swipes, or a stream from elsewhere whose micro-batches are in `queued_at` order."""
+        if commits.find(self.spark, self._own("marks"), _CLOSING_BATCH):
             raise RuntimeError(f"The job in {self.target} was closed and cannot take more swipes")
+        columns, unread = [*SWIPE_COLUMNS, "queued_at"], None
+        if isinstance(swipes, FileFeed):
+            unread = UnreadFiles(swipes, self._own("unread_files"), "queued_at")
+            stream = swipes.stream().select(*columns, file_of_row())
+        elif _is_from_files(swipes):
+            raise TypeError("Spark takes files in no useful order, so pass their FileFeed rather than its stream")
+        else:
+            stream = swipes.select(*columns)
 
         def advance(rows: DataFrame, batch: int, keep: Materializer) -> None:
-            self._advance(keep(valid_deliveries(rows, self._as_of(employees, batch)), "arrivals"), batch)
+            arrivals = valid_deliveries(rows.select(*columns), self._as_of(employees, batch))
+            self._advance(arrivals, batch, lambda: unread and unread.frontier(rows, batch, keep))
 
-        return self._each_batch(swipes.select(*SWIPE_COLUMNS, "queued_at"), advance)
+        return self._each_batch(stream, advance)
 
     def close(self) -> None:
-        """Declare the stream ended for good, once the query has stopped, and release what is still held back."""
-        self._advance(self._held.latest(before=0), _CLOSING_BATCH)
+        """Declare the stream ended for good, once the query has caught up and stopped, and release what still waits."""
+        self._advance(self._waiting(None).latest(before=0), _CLOSING_BATCH, lambda: None)
 
     @abstractmethod
     def missed_turns(self) -> DataFrame:
         """Each timely swipe that was first delivered behind the mark. Under the broker's order there is none."""
 
     @abstractmethod
-    def _process(self, release: Release, batch: int) -> None:
-        """Store what follows from a release. A batch that is repeated must store the same."""
-
-    def _advance(self, arrivals: DataFrame, batch: int) -> None:
-        held, closing = self._held.latest(before=batch), batch == _CLOSING_BATCH
-        pool = held.withColumn("was_held", F.lit(True)).unionByName(arrivals, allowMissingColumns=True)
-        timely = F.abs(elapsed("ts", "queued_at")) <= self.tolerance
-        # The swipe that sets a mark is never before it, so the last mark can be read from what was held back.
-        sets_mark = F.when(timely, F.unix_micros("queued_at") - self.tolerance)
-        marks = pool.agg(
-            F.max(F.when(F.col("was_held"), sets_mark)).alias("last_mark"),
-            F.max(F.unix_micros("ts") if closing else sets_mark).alias("mark"),
+    def _process(self, release: Release, step: int) -> None:
+        """Store what follows from a release. A step that is repeated must store the same."""
+
+    def _advance(self, arrivals: DataFrame, batch: int, find_frontier: Callable[[], int | None]) -> None:
+        earlier = commits.last(self.spark, self._own("marks"), before=batch)
+        before = _Progress(*earlier.notes["used"]) if earlier else _Progress()
+        waiting, done = self._waiting(before.marks[-1]), commits.last(self.spark, self._own("steps_done"))
+        next_step = done.number + 1 if done else 0
+        if next_step < before.steps:
+            raise RuntimeError(f"The job in {self.target} stopped within a micro-batch, and has to finish that first")
+
+        arrivals, frontier = together(self.spark, lambda: waiting.add(arrivals, batch), find_frontier)
+        after = _Progress(*self._recorded("marks", batch, lambda: self._planned(before, arrivals, frontier, batch)))
+        for step, release in enumerate(self._releases(before, after, arrivals, batch), before.steps):
+            if step >= next_step:
+                self._process(release, step)
+                self._recorded("steps_done", step, lambda: batch)
+
+    def _planned(self, before: _Progress, arrivals: DataFrame, frontier: int | None, batch: int) -> _Progress:
+        """How far a batch takes the mark, and in which steps."""
+        start = before.marks[-1]
+        rows, first_ts, last_ts, last_queued = (
+            arrivals.where(self._takes_turn(start))
+            .agg(
+                F.count("*"),
+                F.unix_micros(F.min("ts")),
+                F.unix_micros(F.greatest(F.max("ts"), at_micros(before.last_ts))),
+                F.unix_micros(F.greatest(F.max("queued_at"), at_micros(before.last_queued))),
+            )
+            .first()
         )
-        clocks, queued = together(self.spark, marks.first, lambda: Cover.of(pool, "queued_at"))
-
-        last_mark, mark = at_micros(clocks.last_mark), at_micros(clocks.mark)
-        in_turn = timely & ~is_true(F.col("ts") < last_mark)
-        is_due = F.lit(closing) | (F.col("ts") < mark)
-        pool = pool.drop("was_held")
-        set_aside = pool.where(~in_turn).withColumn("reason", F.when(timely, MISSED_TURN).otherwise(OUT_OF_TIME))
-        release = Release(pool.where(in_turn & is_due), set_aside, last_mark, mark, queued)
-        together(
-            self.spark,
-            lambda: self._process(release, batch),
-            lambda: self._held.add(pool.where(in_turn & ~is_due), batch),
-        )
-
-    @cached_property
-    def _held(self) -> StateTable:
-        return StateTable(self.spark, self._own("held"), QUEUED_SWIPE_DDL)
+        if last_queued is None:
+            return _Progress([None, None], before.steps + 1)
+
+        read_up_to = last_queued if frontier is None else min(last_queued, frontier)
+        mark = last_ts if batch == _CLOSING_BATCH else read_up_to - self.tolerance
+        start = min(first_ts, mark) if start is None else start
+        mark, largest, cuts = max(mark, start), max(before.largest_batch, rows), []
+        due = self._due(start, mark, batch)
+        steps = math.ceil(due.count() / max(largest, self.least_step_rows) - _STEP_SLACK)
+        if steps > 1:
+            shares = [step / steps for step in range(1, steps)]
+            cuts = due.agg(F.percentile_approx(F.unix_micros("ts"), shares, _CUT_PRECISION * steps)).first()[0]
+        marks = [start, *sorted(set(cuts) - {start}), mark]
+        return _Progress(marks, before.steps + len(marks) - 1, last_ts, last_queued, largest)
+
+    def _releases(self, before: _Progress, after: _Progress, arrivals: DataFrame, batch: int) -> Iterator[Release]:
+        """The steps of a batch. The first also takes the arrivals that get no turn."""
+        reason = F.when(self._is_timely, MISSED_TURN).otherwise(OUT_OF_TIME)
+        set_aside = arrivals.where(~self._takes_turn(before.marks[-1])).withColumn("reason", reason)
+        queued = self._waiting(None).cover(batch).bounds
+        for start, mark in pairwise(after.marks):
+            due = arrivals.limit(0)
+            if mark is not None:
+                end = mark + 1 if batch == _CLOSING_BATCH and mark == after.marks[-1] else mark
+                due, queued = self._due(start, end, batch), [*queued, (start - self.tolerance, end + self.tolerance)]
+            yield Release(due, set_aside, at_micros(start), at_micros(mark), Cover.from_bounds(queued))
+            set_aside, queued = set_aside.limit(0), []
+
+    def _due(self, start: int, end: int, batch: int) -> DataFrame:
+        """The timely swipes up to a batch whose `ts` is in [`start`, `end`)."""
+        queued = Cover.from_bounds([(start, end)]).widened(self.tolerance)
+        waiting = self._waiting(None).read(batch + 1, queued)
+        return waiting.where(self._takes_turn(start) & (F.col("ts") < at_micros(end)))
+
+    def _takes_turn(self, mark: int | None) -> Column:
+        return self._is_timely if mark is None else self._is_timely & (F.col("ts") >= at_micros(mark))
+
+    @property
+    def _is_timely(self) -> Column:
+        return F.abs(elapsed("ts", "queued_at")) <= self.tolerance
+
+    def _waiting(self, mark: int | None) -> WaitingRoom:
+        passed = None if mark is None else mark - self.tolerance
+        return WaitingRoom(self.spark, self._own("waiting"), QUEUED_SWIPE_DDL, "queued_at", passed)
 
 
 class LiveAccess(InOrderJob):
@@ -119,16 +200,16 @@ class LiveAccess(InOrderJob):
     def missed_turns(self) -> DataFrame:
         return self.result().where(F.col("decision") == MISSED_TURN).drop("decision")
 
-    def _process(self, release: Release, batch: int) -> None:
-        inside = self._inside.read(before=batch)
+    def _process(self, release: Release, step: int) -> None:
+        inside = self._inside.read(before=step)
         in_turn = anti_passback(release.due, None, initial=inside.withColumn("inside", F.lit(True)))
         # A copy of a swipe that was released earlier is behind the mark, so it can only be among these.
-        unseen = release.set_aside.distinct().join(self._decisions.read(batch, release.queued), "event_id", "left_anti")
+        unseen = release.set_aside.distinct().join(self._decisions.read(step, release.queued), "event_id", "left_anti")
         marked = unseen.withColumnRenamed("reason", "decision")
-        decided = self._decisions.add(in_turn.unionByName(marked), batch, release.queued)
+        decided = self._decisions.add(in_turn.unionByName(marked), step, release.queued)
 
         moves = decided.groupBy("employee_id").agg(F.sum(headcount_change()).alias("change"))
-        self._inside.upsert(moves.where(F.col("change") != 0), batch, removed=F.col("change") < 0)
+        self._inside.upsert(moves.where(F.col("change") != 0), step, removed=F.col("change") < 0)
 
     @cached_property
     def _decisions(self) -> EventLog:
@@ -156,30 +237,30 @@ class OverstayAlerts(InOrderJob):
     def missed_turns(self) -> DataFrame:
         return self._seen.read().where(F.col("missed").isNotNull()).select("missed.*", "queued_at")
 
-    def _process(self, release: Release, batch: int) -> None:
-        together(self.spark, lambda: self._raise_alerts(release, batch), lambda: self._note_seen(release, batch))
+    def _process(self, release: Release, step: int) -> None:
+        together(self.spark, lambda: self._raise_alerts(release, step), lambda: self._note_seen(release, step))
 
-    def _note_seen(self, release: Release, batch: int) -> None:
+    def _note_seen(self, release: Release, step: int) -> None:
         """Remember what had its turn, as only that tells a late copy from a swipe that missed it."""
         behind = release.set_aside.where(F.col("reason") == MISSED_TURN).distinct()
-        unseen = behind.join(self._seen.read(batch, release.queued), "event_id", "left_anti")
+        unseen = behind.join(self._seen.read(step, release.queued), "event_id", "left_anti")
         missed = unseen.withColumn("missed", F.struct(*SWIPE_COLUMNS))
-        self._seen.add(release.due.unionByName(missed, allowMissingColumns=True), batch, release.queued)
+        self._seen.add(release.due.unionByName(missed, allowMissingColumns=True), step, release.queued)
 
-    def _raise_alerts(self, release: Release, batch: int) -> None:
+    def _raise_alerts(self, release: Release, step: int) -> None:
         still_open, due_ts = F.col("out_ts").isNull(), shifted("in_ts", self.longest_stay)
-        entries = self._watched.latest(before=batch).where(still_open).select(
+        entries = self._watched.latest(before=step).where(still_open).select(
             F.col("in_event_id").alias("event_id"),
             "employee_id",
             F.col("in_ts").alias("ts"),
             F.lit(IN).alias("direction"),
         )
         visits = pair_visits(release.due.unionByName(entries, allowMissingColumns=True), None)
-        watched = self._watched.add(visits.where(still_open | (F.col("out_ts") > due_ts)), batch)
+        watched = self._watched.add(visits.where(still_open | (F.col("out_ts") > due_ts)), step)
 
         raised_before = is_true(due_ts < release.last_mark)
         overdue = watched.where((F.coalesce("out_ts", release.mark) > due_ts) & ~raised_before)
-        self._alerts.add(overdue.withColumn("due_ts", due_ts), batch)
+        self._alerts.add(overdue.withColumn("due_ts", due_ts), step)
 
     @cached_property
     def _seen(self) -> EventLog:
@@ -193,6 +274,14 @@ class OverstayAlerts(InOrderJob):
 
     @cached_property
     def _watched(self) -> StateTable:
-        """The visits that are open after a batch, or that it closed too late."""
+        """The visits that are open after a step, or that it closed too late."""
         columns = "in_event_id bigint, employee_id string, in_ts timestamp, out_ts timestamp"
         return StateTable(self.spark, self._own("watched"), columns)
+
+
+def _is_from_files(stream: DataFrame) -> bool:
+    try:
+        stream.metadataColumn("_metadata")
+    except AnalysisException:
+        return False
+    return True

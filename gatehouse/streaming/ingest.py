@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from gatehouse.concurrency import together
 from gatehouse.operators.backlog import parse_messages
 from gatehouse.operators.swipes import QUEUED_SWIPE_DDL, validate_swipes
 from gatehouse.sources.covers import Cover
+from gatehouse.sources.feeds import FileFeed
 from gatehouse.sources.increments import EventLog
 from gatehouse.streaming.base import Consulted, LiveJob
 
@@ -22,18 +24,35 @@ _MESSAGE_DDL = (
 
 
 class SwipeIngest(LiveJob):
-    """Appends every buffered message to `raw_log` exactly once, however late or malformed, with its decoded fields."""
+    """Appends every buffered message to `raw_log` exactly once, however late or malformed, with its decoded fields.
 
-    def start(self, messages: DataFrame) -> StreamingQuery:
-        """Follow a stream shaped like the `swipe_backlog` table."""
-        return self._launch(parse_messages(messages).writeStream.format("parquet").option("path", self._raw_log))
+    The log is kept by the day of queuing. A message that comes again, as in a file that is restored from an archive, is
+    recognised among those of its day, so the job does not depend on anyone's memory of the files that it has read.
+    """
+
+    def start(self, messages: FileFeed | DataFrame) -> StreamingQuery:
+        """Follow files, which may be archived as they are read, or any stream shaped like the `swipe_backlog` table."""
+        feed = messages if isinstance(messages, FileFeed) else None
+
+        def append(rows: DataFrame, batch: int) -> None:
+            self._raw_log.add_unseen(parse_messages(rows), batch, Cover.of(rows, "queued_at"), "message_id")
+            if feed:
+                feed.revive_old_files()
+
+        if feed:
+            feed.revive_old_files()
+        return self._launch((feed.stream() if feed else messages).writeStream.foreachBatch(append))
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(_MESSAGE_DDL).parquet(self._raw_log)
+        return self._raw_log.read()
 
-    @property
-    def _raw_log(self) -> str:
-        return f"{self.target}/raw_log"
+    def queued_between(self, start: datetime | None, end: datetime | None) -> DataFrame:
+        """The messages queued in [`start`, `end`), such as those of an outage, without reading the other days."""
+        return self._raw_log.read(within=Cover.between(start, end))
+
+    @cached_property
+    def _raw_log(self) -> EventLog:
+        return EventLog(self.spark, f"{self.target}/raw_log", _MESSAGE_DDL, "queued_at")
 
 
 class CleanFeed(LiveJob):

@@ -6,13 +6,16 @@ These jobs keep what they have seen in an `EventLog` instead, without the bodies
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gatehouse.concurrency import together
 from gatehouse.functions.clock import END_OF_TIME, HOUR, at_micros
 from gatehouse.functions.rows import drop_copies
 from gatehouse.operators.access_review import LOGIN_WINDOW, entry_login_matches, judge_attempts
@@ -20,8 +23,9 @@ from gatehouse.operators.changes import account_changes
 from gatehouse.operators.logins import classify_logins, hourly_outcomes, parse_logins
 from gatehouse.operators.skew import lookup
 from gatehouse.operators.swipes import is_entry, is_well_formed
+from gatehouse.operators.tenures import STATUS, TENURE_DDL, TENURE_KEY, first_tenures, is_void, revised_tenures
 from gatehouse.sources.covers import Cover
-from gatehouse.sources.increments import EventLog, KeyedTable
+from gatehouse.sources.increments import EventLog, KeyedTable, LookupTable
 from gatehouse.sources.scratch import Materializer
 from gatehouse.streaming.base import Consulted, LiveJob
 
@@ -59,31 +63,49 @@ class LoginOutcomes(LiveJob):
 class LiveLogins(LiveJob):
     """Keeps `live_logins` current: each attempt's outcome under the directory as it stood at that moment.
 
-    An edit that arrives late revises the attempts since its time, under every name that its user has ever had.
+    The directory is kept as the tenures of its accounts, once by user and once by name. A micro-batch fetches only
+    those of the users that it edits and of the names that it judges. An edit that arrives late revises the attempts
+    that were made under the names, and in the time, that it affects.
     """
 
     def start(self, login_log: DataFrame, admin_changes: DataFrame, users: Consulted) -> StreamingQuery:
         """Follow raw requests and raw edits, each in any order. `users` is the directory before all those edits."""
         attempts = parse_logins(login_log).where("is_attempt").select(*_ATTEMPT)
-        edits = account_changes(admin_changes).select(*self._edits.schema.names)
-        unedited = self._as_of(users, 0)
+        edits = account_changes(admin_changes).select(*TENURE_KEY, "changed_at", *STATUS)
+        # The directory is increment 0 of the tenures, so each micro-batch writes the one after its own number.
+        if any(table.last_number() is None for table in self._tenures):
+            unedited = first_tenures(self._as_of(users, 0))
+            self._on_tenures(lambda table: table.upsert(unedited.repartitionByRange(table.indexed_by), 0))
 
         def judge(rows: DataFrame, batch: int, keep: Materializer) -> None:
             parsed, is_edit = keep(rows, "parsed"), F.col("change_id").isNotNull()
-            new_edits = self._edits.add(parsed.where(is_edit), batch)
-            all_edits = self._edits.read(before=batch + 1)
-            revised = self._revised_by(keep(_names_since(new_edits, all_edits, unedited), "names"), batch)
-            due = keep(drop_copies(parsed.where(~is_edit).select(*_ATTEMPT).union(revised), "request_id"), "due")
-            self._outcomes.upsert(judge_attempts(due, unedited, all_edits), batch, cover=Cover.of(due, "ts"))
+            due, new_edits = parsed.where(~is_edit).select(*_ATTEMPT), parsed.where(is_edit)
+            if not new_edits.isEmpty():
+                due = due.union(self._apply(new_edits, batch, keep))
+            due = keep(drop_copies(due, "request_id"), "due")
+            tenures = keep(self._tenures.by_name.fetch(due.select("employee_id"), before=batch + 2), "tenures")
+            self._outcomes.upsert(judge_attempts(due, tenures), batch, cover=Cover.of(due, "ts"))
 
         return self._each_batch(attempts.unionByName(edits, allowMissingColumns=True), judge)
 
     def result(self) -> DataFrame:
         return self._outcomes.read().drop("credential_ok")
 
-    def _revised_by(self, names: DataFrame, batch: int) -> DataFrame:
-        earlier = self._outcomes.read(batch, Cover.of(names, "since", at_micros(END_OF_TIME), key="employee_id"))
-        return lookup(earlier, names, ["employee_id"], "inner").where(F.col("ts") >= F.col("since")).select(*_ATTEMPT)
+    def _apply(self, edits: DataFrame, batch: int, keep: Materializer) -> DataFrame:
+        """Store the tenures that `edits` change, and return the earlier attempts that have to be judged again."""
+        known = self._tenures.by_user.fetch(edits.select("user_id"), before=batch + 1)
+        changed = keep(revised_tenures(known, edits, keep), "changed")
+        self._on_tenures(lambda table: table.upsert(changed.dropna(subset=table.indexed_by), batch + 1, is_void()))
+
+        until = F.max(F.coalesce("until", at_micros(END_OF_TIME))).alias("until")
+        names = changed.dropna(subset="username").groupBy(F.col("username").alias("employee_id"))
+        names = names.agg(F.min("since").alias("since"), until)
+        earlier = self._outcomes.read(batch, Cover.of(names, "since", "until", key="employee_id"))
+        theirs = lookup(earlier, names, ["employee_id"], "inner")
+        return theirs.where((F.col("ts") >= F.col("since")) & (F.col("ts") < F.col("until"))).select(*_ATTEMPT)
+
+    def _on_tenures(self, write: Callable[[LookupTable], None]) -> None:
+        together(self.spark, *[partial(write, table) for table in self._tenures])
 
     @cached_property
     def _outcomes(self) -> KeyedTable:
@@ -95,12 +117,16 @@ class LiveLogins(LiveJob):
         return KeyedTable(self.spark, path, columns, ["request_id"], "ts", bucket_by="employee_id")
 
     @cached_property
-    def _edits(self) -> EventLog:
-        columns = (
-            "user_id bigint, change_id bigint, changed_at timestamp, "
-            "username string, is_active boolean, is_staff boolean"
+    def _tenures(self) -> _Tenures:
+        return _Tenures(
+            LookupTable(self.spark, self._own("tenures_by_user"), TENURE_DDL, TENURE_KEY),
+            LookupTable(self.spark, self._own("tenures_by_name"), TENURE_DDL, ["username", *TENURE_KEY]),
         )
-        return EventLog(self.spark, self._own("edits"), columns)
+
+
+class _Tenures(NamedTuple):
+    by_user: LookupTable
+    by_name: LookupTable
 
 
 @dataclass
@@ -148,13 +174,6 @@ class EntryLoginMatches(LiveJob):
         return EventLog(self.spark, self._own("activity"), columns, "ts", bucket_by="employee_id")
 
 
-def _names_since(new_edits: DataFrame, all_edits: DataFrame, users: DataFrame) -> DataFrame:
-    """Every name of a newly edited user as `employee_id`, with the time `since` which those edits apply."""
-    names = all_edits.select("user_id", "username").union(users.select("id", "username")).distinct()
-    edited = new_edits.groupBy("user_id").agg(F.min("changed_at").alias("since")).join(names, "user_id")
-    return edited.groupBy(F.col("username").alias("employee_id")).agg(F.min("since").alias("since"))
-
-
 def _as_activity(rows: DataFrame, id_column: str) -> DataFrame:
     """Entries and logins in one shape, told apart by the name of their id column."""
     return rows.select(F.lit(id_column).alias("kind"), F.col(id_column).alias("id"), "employee_id", "ts")

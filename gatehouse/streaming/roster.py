@@ -27,7 +27,7 @@ _JUDGED_DDL = f"{QUEUED_SWIPE_DDL}, roster_version int"
 def publish_roster(employees: DataFrame, target: str, effective_from: datetime | None = None) -> DataFrame:
     """Publish a version of `roster` that applies to swipes queued from `effective_from` on, by default to all."""
     since = -END_OF_TIME if effective_from is None else micros_of(effective_from)
-    return write_snapshot(employees, f"{target}/roster", describe=lambda _: {"effective_from": since})
+    return write_snapshot(employees, f"{target}/roster", effective_from=since)
 
 
 class RosterFeed(LiveJob):

@@ -30,6 +30,13 @@ def swipe(event_id: int, employee_id: str | None, ts: str | datetime, direction:
     return {**fields, "gate_id": "G1", "queued_at": moment, **rest}
 
 
+def message(message_id: int, event: Record) -> Record:
+    """The buffered message of a swipe."""
+    fields = {name: event[name] for name in ("employee_id", "direction", "gate_id")} | {"ts": event["ts"].isoformat()}
+    key = {"message_id": message_id, "event_id": event["event_id"], "queued_at": event["queued_at"]}
+    return {**key, "payload": json.dumps(fields)}
+
+
 def roster(*employee_ids: str, unit_id: int | None = 1) -> list[Record]:
     """Employees of one unit."""
     return [{"employee_id": employee_id, "unit_id": unit_id} for employee_id in employee_ids]

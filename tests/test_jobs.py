@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatehouse.functions.clock import instant
-from gatehouse.jobs import attendance, decisions, directory, logins, retention, seeding, swipe_log
+from gatehouse.jobs import attendance, decisions, directory, logins, refresh, retention, seeding, swipe_log
 from gatehouse.operators.access import anti_passback, pair_visits
 from gatehouse.operators.attendance import daily_attendance
 from gatehouse.operators.period import Period
@@ -88,19 +88,19 @@ def test_a_manager_gets_their_own_view_and_anyone_else_none(spark, tables, awkwa
 
 
 def test_corrected_attendance_equals_a_rebuild_and_correcting_again_changes_nothing(tables, target, published):
-    assert not attendance.correct_attendance(tables, target).isEmpty()
+    assert not refresh.correct_attendance(tables, target).isEmpty()
     replayed = swipe_log.replay_outage(tables, target)
     for version, swipes in [(1, tables.swipes), (2, replayed)]:
         rebuilt = daily_attendance(pair_visits(swipes, tables.employees))
         assert tuples(published("daily_attendance", version)) == tuples(rebuilt)
-    assert attendance.correct_attendance(tables, target).isEmpty()
+    assert refresh.correct_attendance(tables, target).isEmpty()
     assert tuples(published("daily_attendance")) == tuples(published("daily_attendance", 2))
 
 
 def test_attendance_can_also_be_corrected_from_the_replayed_log(tables, awkward_dir, target):
     attendance.report_attendance(tables, target)
     swipe_log.replay_outage(tables, target)
-    corrections = attendance.correct_attendance(on_output(tables, target), target)
+    corrections = refresh.correct_attendance(on_output(tables, target), target)
     assert assert_matches_sql(corrections, awkward_dir, ATTENDANCE_CORRECTIONS_SQL) > 0
 
 
@@ -191,7 +191,8 @@ def test_expiry_in_steps_or_repeated_equals_one_and_changes_no_later_decision(sp
     at_once, stepwise = expire(tables, "once", cut), tables
     for step in (at("1 12:00"), cut, cut):
         stepwise = expire(stepwise, "steps", step)
-    assert stored(stepwise) == stored(at_once) == stored(expire(tables, "once", cut))
+    assert stored(stepwise) == stored(at_once) == stored(at_once := expire(tables, "once", cut))
+    assert len(list(tmp_path.glob("steps/retained/*/swipes.parquet"))) == 1
     assert sum(events for _, _, events in stored(at_once)[1]) > 0
 
     whole, retained = (anti_passback(source.swipes, tables.employees) for source in (tables, at_once))

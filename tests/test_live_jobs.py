@@ -4,14 +4,12 @@ from __future__ import annotations
 
 import os
 import time
-from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from gatehouse.functions.clock import HOUR
@@ -20,7 +18,6 @@ from gatehouse.operators.traffic import traffic_windows
 from gatehouse.plans import live
 from gatehouse.plans.feed import REJECTED_SWIPES_SQL
 from gatehouse.plans.shared_sql import REPLAYED
-from gatehouse.sources import files
 from gatehouse.sources.increments import EventLog
 from gatehouse.sources.snapshots import write_snapshot
 from gatehouse.sources.tables import Tables
@@ -37,6 +34,7 @@ from gatehouse.streaming.traffic import GateSurges, RepeatedTaps, ShiftTraffic
 from tests.support.compare import assert_matches_sql, run_sql
 from tests.support.parallel import run_selected_cases
 from tests.support.rows import arrow_table, at, frame, login, mapping, records, roster, swipe, tuples, user
+from tests.support.workload import failing_commit
 
 PARTS = 4
 
@@ -79,6 +77,9 @@ class Landing:
     def stream(self, name):
         return self.tables.stream(name, maxFilesPerTrigger="1")
 
+    def input_for(self, job, name):
+        return self.tables.feed(name, maxFilesPerTrigger="1") if isinstance(job, InOrderJob) else self.stream(name)
+
 
 @pytest.fixture
 def landing(spark, tmp_path):
@@ -91,27 +92,12 @@ def feed(spark, landing):
 
     def step(job, *swipes):
         landing.deliver("swipes", list(swipes))
-        job.start(landing.stream("swipes"), frame(spark, "employees", roster("A", "B"))).awaitTermination()
+        job.start(landing.input_for(job, "swipes"), frame(spark, "employees", roster("A", "B"))).awaitTermination()
         return job.result()
 
     return step
 
 
-@contextmanager
-def crashing(monkeypatch, table):
-    """Expect a stream to fail because no commit of `table` can be published."""
-    create = files.create
-
-    def create_or_crash(session, path, text):
-        if table in path:
-            raise OSError("made-up disk failure")
-        return create(session, path, text)
-
-    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made-up disk failure"):
-        patched.setattr(files, "create", create_or_crash)
-        yield
-
-
 def split(folder, name, in_broker_order):
     """The shuffled rows of a table in parts. In the broker's order, the last part also redelivers old rows."""
     rows = pq.read_table(f"{folder}/{name}.parquet").to_pylist()
@@ -131,7 +117,8 @@ def run_roughly(spark, source, folder, kind):
             for part in arrived:
                 landing.deliver(name, parts[name][part])
         job = kind(spark, str(folder / "target"), str(progress))
-        job.start(*map(landing.stream, followed), *[getattr(tables, name) for name in consulted]).awaitTermination()
+        inputs = [landing.input_for(job, name) for name in followed]
+        job.start(*inputs, *[getattr(tables, name) for name in consulted]).awaitTermination()
         return job
 
     restart(0, 1)
@@ -179,7 +166,7 @@ def after_replay(sql):
     return f"WITH {REPLAYED} FROM (WITH swipes AS (FROM replayed) FROM ({sql}))"
 
 
-def test_a_new_roster_releases_a_hire_once_and_stops_a_leaver(spark, landing, target, monkeypatch):
+def test_a_new_roster_releases_a_hire_once_and_stops_a_leaver(spark, landing, target):
     early = [swipe(1, "LEAVER", "1 08:00", "IN"), swipe(2, "HIRE", "1 08:00", "IN"), swipe(3, "HIRE", "1 09:00", "?")]
     later = [swipe(4, "LEAVER", "5 00:00", "IN"), swipe(5, "HIRE", "5 08:00", "IN"), swipe(6, "HIRE", "2 08:00", "IN")]
     job = RosterFeed(spark, target)
@@ -191,7 +178,7 @@ def test_a_new_roster_releases_a_hire_once_and_stops_a_leaver(spark, landing, ta
     publish_roster(frame(spark, "employees", roster("HIRE")), target, at("5 00:00"))
     landing.deliver("swipes", later)
     landing.deliver("swipes", early + later)
-    with crashing(monkeypatch, "/roster_quarantine/"):
+    with failing_commit("/roster_quarantine/"):
         job.start(landing.stream("swipes")).awaitTermination()
     job.start(landing.stream("swipes")).awaitTermination()
     assert tuples(job.result(), "event_id", "roster_version", "outcome") == [
@@ -241,11 +228,11 @@ def test_a_running_job_accepts_a_new_hire_and_stops_accepting_a_disabled_account
     assert mapping(logins.result(), "hour_start", "succeeded") == {at("1 08:00"): 1, at("2 08:00"): 0}
 
 
-def test_a_repeated_batch_consults_the_roster_that_it_first_saw(spark, landing, tmp_path, target, monkeypatch):
+def test_a_repeated_batch_consults_the_roster_that_it_first_saw(spark, landing, tmp_path, target):
     job, employees = CleanFeed(spark, target), Tables(spark, str(tmp_path)).following("employees")
     write_snapshot(frame(spark, "employees", roster("A")), f"{tmp_path}/employees")
     landing.deliver("swipes", [swipe(1, "NEW", "1 08:00", "IN")])
-    with crashing(monkeypatch, "/live_quarantine/"):
+    with failing_commit("/live_quarantine/"):
         job.start(landing.stream("swipes"), employees).awaitTermination()
     write_snapshot(frame(spark, "employees", roster("NEW")), f"{tmp_path}/employees")
     job.start(landing.stream("swipes"), employees).awaitTermination()
@@ -266,9 +253,9 @@ def test_decisions_wait_for_stragglers_and_are_released_by_time_or_by_closing(sp
         feed(job, swipe(6, "A", "1 13:00", "OUT"))
 
 
-def test_a_crash_between_storing_decisions_and_storing_state_loses_nothing(spark, feed, target, monkeypatch):
+def test_a_crash_between_storing_decisions_and_storing_state_loses_nothing(spark, feed, target):
     job = LiveAccess(spark, target)
-    with crashing(monkeypatch, "/inside/"):
+    with failing_commit("/inside/"):
         feed(job, swipe(1, "A", "1 08:00", "IN"), swipe(2, "A", "1 09:00", "IN"))
     decided = feed(job, swipe(3, "B", "1 10:00", "IN"))
     assert mapping(decided, "event_id", "decision") == {1: "GRANTED", 2: "DENIED_PASSBACK"}

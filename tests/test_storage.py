@@ -161,7 +161,8 @@ def test_after_hundreds_of_commits_a_step_still_lists_and_opens_little(spark, mo
     monkeypatch.setattr(files, "size", lambda _, path: increment_bytes)
     monkeypatch.setattr(files, "child_names", names)
     log, rows = EventLog(spark, "log", "id int, ts timestamp", "ts"), on_days(spark, 0)
-    monkeypatch.setattr(log, "_write", lambda _, number: commits.new_name(number))
+    log.kept_commits = 600
+    monkeypatch.setattr(log, "_write", lambda _, number: commits.new_name("log", number))
     monkeypatch.setattr(log, "_scan", lambda folders: touched.extend(folders) or rows)
     for number in range(600):
         log.add(rows, number, Cover.from_bounds([(number, number)]))

@@ -2,11 +2,6 @@
 
 from __future__ import annotations
 
-import json
-from collections import defaultdict
-from contextlib import contextmanager
-from typing import NamedTuple
-
 import pytest
 
 from gatehouse.operators.hierarchy import resolve_tree, scope_to_managers
@@ -14,6 +9,7 @@ from gatehouse.plans import access, organisation
 from gatehouse.session import temporary_settings
 from gatehouse.sources.scratch import materialize
 from gatehouse.sources.tables import Tables
+from tests.support.workload import stages_during
 
 SPLITTING_EARLY = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
@@ -21,53 +17,12 @@ SPLITTING_EARLY = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
-COUNTERS = [
-    ("Input Metrics", "Records Read"),
-    ("Shuffle Write Metrics", "Shuffle Records Written"),
-    ("Shuffle Read Metrics", "Total Records Read"),
-]
-
-
-class Task(NamedTuple):
-    rows_scanned: int
-    rows_sent: int
-    rows_received: int
 
 
 @pytest.fixture
 def stages_of(strained, tmp_path):
     """Builds a DataFrame, computes all its rows, and gives the tasks of each stage that this took."""
-
-    def measure(build):
-        with event_log(strained.sparkContext, tmp_path):
-            build().write.format("noop").mode("append").save()
-        stages = defaultdict(list)
-        for line in (tmp_path / "events").read_text().splitlines():
-            if line.startswith('{"Event":"SparkListenerTaskEnd"'):
-                event = json.loads(line)
-                counts = [event["Task Metrics"][group][name] for group, name in COUNTERS]
-                stages[event["Stage ID"]].append(Task(*counts))
-        return list(stages.values())
-
-    return measure
-
-
-@contextmanager
-def event_log(context, folder):
-    """Log events to the plain file `events` for a while. Spark's own setting would log the whole test session."""
-    jvm, core = context._jvm, context._jsc.sc()
-    settings = core.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
-    writer = jvm.org.apache.spark.scheduler.EventLoggingListener(
-        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
-    )
-    writer.start()
-    core.addSparkListener(writer)
-    try:
-        yield
-    finally:
-        core.listenerBus().waitUntilEmpty()
-        core.removeSparkListener(writer)
-        writer.stop()
+    return lambda build: stages_during(strained, tmp_path, lambda: build().write.format("noop").mode("append").save())
 
 
 @pytest.mark.parametrize("job", [organisation.attendance_report_job, access.access_decision_job])
