@@ -1,8 +1,9 @@
 """Exact top-k search by inner product, with a KD-tree per shard.
 
-Candidates are dealt into shards and queries into blocks, both of bounded size; one task searches one shard for one
-block. Each block visits a home shard first. The k-th best score found there travels with each query to all other
-shards, which prune by it from the start and return only what can still matter.
+Candidates are dealt into shards of bounded size, and each shard is stored once, in the order of its tree. Queries are
+broadcast a bounded block at a time and visit the shards in waves, each several times as large as the last. The k-th
+best score so far travels with a query from shard to shard and from wave to wave, so that later shards prune by it from
+the start and return only what can still matter. No candidate is shuffled again, however many queries there are.
 
 A tree splits at the median of its widest dimension and keeps the tight bounding box of each node. No vector in a box
 can score more than the box's best corner, so nodes are visited best bound first and skipped once that bound falls below
@@ -13,13 +14,15 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import count
+from functools import partial, reduce
+from itertools import count, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -27,11 +30,15 @@ from pyspark.sql import functions as F
 from gatehouse.functions.columns import or_zero
 from gatehouse.llm.frames import working_tables
 from gatehouse.llm.pieces import prepare
-from gatehouse.sources.scratch import materialize
+from gatehouse.sources.scratch import Materializer, materialize
 
 _HITS = "query_id bigint, vec_id bigint, score bigint"
 _NO_SCORE = np.iinfo(np.int64).min
+# Scores beyond this in either direction count as this, and are an error only if they have to be returned.
+_MOST_SCORE = np.iinfo(np.int64).max
 _LEAST_SHARD_VALUES = 1 << 16
+_WAVE_GROWTH = 8
+_WHOLE_DOUBLES = 1 << 53
 
 
 @dataclass(frozen=True)
@@ -51,36 +58,36 @@ class VectorSearch:
         """`query_id`, `rank` from 1, `vec_id` and `score` of each query's best candidates; ties go to the smaller id.
 
         Both tables have a `vec_id` and an `embedding`; other columns are ignored. A row takes no part if its id or
-        vector is null, a component is null or not finite, or the scaled vector is 2^31 or longer, as its scores might
-        not fit a bigint. Shorter vectors are filled up with zeros. Every candidate row counts, repeated or not, whereas
-        a repeated query id is searched once, with its least vector.
+        vector is null, or a scaled component is null or not finite. Shorter vectors are filled up with zeros. Every
+        candidate row counts, repeated or not, whereas a repeated query id is searched once, with its least vector.
+
+        Scores are exact for components of any size. The search fails if one that it must return reaches ±(2^63 - 1).
         """
         with working_tables(queries.sparkSession) as keep:
             asked = keep(self._quantised(queries).groupBy("vec_id").agg(F.min("vector").alias("vector")), "queries")
             offered = keep(self._contenders(self._quantised(candidates)), "candidates")
-            blocks = self._parts(asked, cores=1)
-            shards = self._parts(offered, cores=offered.sparkSession.sparkContext.defaultParallelism)
-            asked = asked.withColumn("block", _dealt(blocks))
-            offered = offered.withColumn("shard", _dealt(shards)).withColumn("block", _each_of(blocks))
-
-            home = F.col("block") % shards
-            at_home = F.col("shard") == home
-            unbounded = asked.withColumns({"shard": home, "floor": F.lit(None).cast("bigint")})
-            first = keep(self._search(unbounded, offered.where(at_home), skip_own_id), "home_hits")
-            floors = first.groupBy(F.col("query_id").alias("vec_id"))
-            floors = floors.agg(F.when(F.count("*") == self.k, F.min("score")).alias("floor"))
-            bounded = asked.join(floors, "vec_id", "left").withColumn("shard", _each_of(shards))
-            rest = self._search(bounded.where(~at_home), offered.where(~at_home), skip_own_id)
-
-            rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-            ranked = first.unionByName(rest).select("query_id", rank.alias("rank"), "vec_id", "score")
-            return materialize(ranked.where(F.col("rank") <= self.k), "nearest")
+            blocks, cores = self._parts(asked, cores=1), offered.sparkSession.sparkContext.defaultParallelism
+            shards = self._parts(offered, cores)
+            trees = keep(self._planted(offered.withColumn("shard", _dealt(shards))), "trees")
+            waves = [0, min(cores, shards)]
+            while waves[-1] < shards:
+                waves.append(waves[-1] * _WAVE_GROWTH)
+
+            found = [
+                self._search(asked.where(_dealt(blocks) == block), trees, waves, skip_own_id, _named(keep, block))
+                for block in range(blocks)
+            ]
+            too_large = F.raise_error(F.format_string("The score of query %d does not fit a bigint", "query_id"))
+            score = F.when(F.abs("score") < _MOST_SCORE, F.col("score")).otherwise(too_large)
+            return materialize(reduce(DataFrame.union, found).withColumn("score", score), "nearest")
 
     def _quantised(self, rows: DataFrame) -> DataFrame:
+        """Whole numbers as doubles, in which the floor of any double is exact."""
         scaled = F.transform(F.col("embedding").cast("array<double>"), lambda value: value * self.scale)
-        fits = F.aggregate(scaled, F.lit(0.0), lambda total, value: total + value * value) < float(1 << 62)
-        vector = F.transform(scaled, lambda value: F.floor(value)).alias("vector")
-        return rows.where(F.col("vec_id").isNotNull() & fits).select(F.col("vec_id").cast("bigint"), vector)
+        is_finite = F.forall(scaled, lambda value: F.abs(value) < math.inf)
+        vector = F.transform(scaled, lambda x: F.when(F.abs(x) < _WHOLE_DOUBLES, F.floor(x)).otherwise(x))
+        usable = rows.where(F.col("vec_id").isNotNull() & is_finite)
+        return usable.select(F.col("vec_id").cast("bigint"), vector.alias("vector"))
 
     def _contenders(self, candidates: DataFrame) -> DataFrame:
         """The rows that equal vectors do not outrank for every query. Both limits start on the map side.
@@ -98,41 +105,77 @@ class VectorSearch:
         values = rows.agg(or_zero(F.sum(F.size("vector") + 1))).first()[0]
         return max(1, math.ceil(values / self.task_values), min(cores, values // _LEAST_SHARD_VALUES))
 
-    def _search(self, asked: DataFrame, offered: DataFrame, skip_own_id: bool) -> DataFrame:
-        layout = prepare(asked.sparkSession, _HITS)
-
-        def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
-            if not block.num_rows or not shard.num_rows:
-                return layout.empty_table()
-            queries, vectors = _matrices(block["vector"], shard["vector"])
-            query_ids, ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
-            best = BestScores(self.k, block["floor"].fill_null(_NO_SCORE).to_numpy())
+    def _planted(self, offered: DataFrame) -> DataFrame:
+        """The rows of each shard together, in the order of its tree."""
+        prepare(offered.sparkSession, _HITS)
+
+        def plant(shard: pa.Table) -> pa.Table:
+            return shard.take(tree_order(_matrix(shard["vector"]), self.leaf_rows))
+
+        return offered.groupBy("shard").applyInArrow(plant, "vec_id bigint, vector array<double>, shard int")
+
+    def _search(
+        self, block: DataFrame, trees: DataFrame, waves: list[int], skip_own_id: bool, keep: Materializer
+    ) -> DataFrame:
+        """The ranked hits of a block of queries among the shards between each two of `waves` in turn."""
+        context, asked = block.sparkSession.sparkContext, block.toArrow()
+        # Queries that lie close together want the same nodes first, so they walk the trees together.
+        asked = asked.take(tree_order(_matrix(asked["vector"]), self.leaf_rows))
+        rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        best, floors = None, np.full(asked.num_rows, _NO_SCORE)
+        for first, stop in pairwise(waves):
+            if best is not None:
+                last = best.where(F.col("rank") == self.k).toArrow()
+                floors = last["score"].take(pc.index_in(asked["vec_id"], last["query_id"])).fill_null(_NO_SCORE)
+            shared = context.broadcast(asked.append_column("floor", [np.asarray(floors)]))
+            visit = partial(self._visit, asked=shared, skip_own_id=skip_own_id)
+            hits = trees.where(F.col("shard").between(first, stop - 1)).mapInArrow(visit, _HITS)
+            hits = hits if best is None else hits.unionByName(best.drop("rank"))
+            ranked = hits.select("query_id", rank.alias("rank"), "vec_id", "score")
+            best = keep(ranked.where(F.col("rank") <= self.k), f"wave-{first}")
+            shared.destroy()
+        return best
+
+    def _visit(self, stored: Iterator[pa.RecordBatch], asked: Broadcast, skip_own_id: bool) -> Iterator[pa.RecordBatch]:
+        """The best hits of the queries in the shards that one task reads."""
+        query_ids, queries = asked.value["vec_id"].to_numpy(), _matrix(asked.value["vector"])
+        best = BestScores(self.k, asked.value["floor"].to_numpy())
+        for shard in _shards(stored) if len(query_ids) else ():
+            ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["vector"], queries.shape[1])
             tree = KDTree(vectors, self.leaf_rows)
-            # Queries that lie close together want the same nodes first, so they walk the tree together.
             for group in KDTree(queries, self.leaf_rows).leaves():
                 for active, rows in tree.promising_leaves(queries, group, best.floors):
-                    scores = (queries[active] @ vectors[rows].T).astype(np.int64)
+                    scores = _products(queries[active], vectors[rows].T)
                     if skip_own_id:
                         scores[query_ids[active, None] == ids[rows]] = _NO_SCORE
                     best.offer(active, scores, ids[rows])
-            found = best.scores > _NO_SCORE
-            return pa.table([query_ids[np.nonzero(found)[0]], best.ids[found], best.scores[found]], schema=layout)
+        found = best.scores > _NO_SCORE
+        hits = [query_ids[np.nonzero(found)[0]], best.ids[found], best.scores[found]]
+        yield pa.record_batch(hits, ["query_id", "vec_id", "score"])
 
-        tasks = asked.groupBy("block", "shard").cogroup(offered.groupBy("block", "shard"))
-        return tasks.applyInArrow(search_shard, _HITS)
+
+def tree_order(vectors: np.ndarray, leaf_rows: int, rows: np.ndarray | None = None) -> np.ndarray:
+    """The `rows` in an order in which every halving is a split at the median of the widest dimension."""
+    rows = np.arange(len(vectors)) if rows is None else rows
+    if len(rows) <= leaf_rows:
+        return rows
+    middle, widest = len(rows) // 2, np.argmax(np.ptp(vectors[rows], axis=0))
+    halves = np.split(rows[np.argpartition(vectors[rows, widest], middle)], [middle])
+    return np.concatenate([tree_order(vectors, leaf_rows, half) for half in halves])
 
 
 class KDTree:
-    """A node over some `rows` of a matrix: the corners of their bounding box, and two halves unless it is a leaf."""
+    """A node over some `rows` of a matrix: the corners of their bounding box, and two halves unless it is a leaf.
+
+    The matrix should be in `tree_order`. In any other the boxes are just as right, but larger.
+    """
 
     def __init__(self, vectors: np.ndarray, leaf_rows: int, rows: np.ndarray | None = None) -> None:
         self.rows = np.arange(len(vectors)) if rows is None else rows
-        self.low, self.high = vectors[self.rows].min(axis=0), vectors[self.rows].max(axis=0)
-        self.halves: list[KDTree] = []
-        if len(self.rows) > leaf_rows:
-            middle = len(self.rows) // 2
-            ordered = self.rows[np.argpartition(vectors[self.rows, np.argmax(self.high - self.low)], middle)]
-            self.halves = [KDTree(vectors, leaf_rows, half) for half in np.split(ordered, [middle])]
+        halves = np.split(self.rows, [len(self.rows) // 2]) if len(self.rows) > leaf_rows else []
+        self.halves = [KDTree(vectors, leaf_rows, half) for half in halves]
+        points = [corner for half in self.halves for corner in (half.low, half.high)] or vectors[self.rows]
+        self.low, self.high = np.min(points, axis=0), np.max(points, axis=0)
 
     def leaves(self) -> list[np.ndarray]:
         """The rows of each leaf."""
@@ -148,7 +191,8 @@ class KDTree:
         waiting, arrival = [], count()
 
         def enqueue(node: KDTree, active: np.ndarray) -> None:
-            bounds = np.maximum(queries[active], 0) @ node.high + np.minimum(queries[active], 0) @ node.low
+            by_sign = np.hstack([np.maximum(queries[active], 0), np.minimum(queries[active], 0)])
+            bounds = _products(by_sign, np.append(node.high, node.low))
             heapq.heappush(waiting, (-bounds.max(), next(arrival), node, active, bounds))
 
         enqueue(self, group)
@@ -181,21 +225,37 @@ class BestScores:
         self.floors[queries] = np.maximum(self.floors[queries], self.scores[queries, -1])
 
 
-def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
-    """Vectors as rows of one width: doubles if all their inner products are exact in those, else Python integers."""
-    lengths = [pc.list_value_length(column).to_numpy() for column in columns]
-    values = [pc.list_flatten(column).to_numpy() for column in columns]
-    width = max(int(sizes.max(initial=1)) for sizes in lengths)
-    largest = width * math.prod(int(np.abs(flat).max(initial=0)) for flat in values)
-    matrices = [np.zeros((len(sizes), width), np.float64 if largest < 1 << 53 else object) for sizes in lengths]
-    for matrix, sizes, flat in zip(matrices, lengths, values, strict=True):
-        matrix[np.arange(width) < sizes[:, None]] = flat
-    return matrices
+def _shards(stored: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The consecutive rows of each shard."""
 
+    def runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        edges = np.flatnonzero(np.diff(batch["shard"].to_numpy(), prepend=-1, append=-1))
+        return (batch[start:stop] for start, stop in pairwise(edges))
+
+    for _, theirs in groupby((run for batch in stored for run in runs(batch)), lambda run: run["shard"][0].as_py()):
+        yield pa.Table.from_batches(theirs)
 
-def _dealt(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(parts)).cast("int")
 
+def _matrix(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
+    """Vectors as rows that are filled up with zeros, or cut, to a `width`; by default that of the longest."""
+    lengths = pc.list_value_length(vectors).to_numpy()
+    longest = int(lengths.max(initial=width or 1))
+    matrix = np.zeros((len(lengths), longest))
+    matrix[np.arange(longest) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
+    return matrix[:, :width]
 
-def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+
+def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The product of matrices of whole numbers: in doubles if it is exact in those, and otherwise in integers."""
+    if left.shape[1] * int(np.abs(left).max()) * int(np.abs(right).max()) < _WHOLE_DOUBLES:
+        return (left @ right).astype(np.int64)
+    whole = np.frompyfunc(int, 1, 1)
+    return np.clip(whole(left) @ whole(right), -_MOST_SCORE, _MOST_SCORE).astype(np.int64)
+
+
+def _named(keep: Materializer, block: int) -> Materializer:
+    return lambda rows, name: keep(rows, f"block-{block}-{name}")
+
+
+def _dealt(parts: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(parts)).cast("int")

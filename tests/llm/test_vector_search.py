@@ -7,10 +7,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
-from gatehouse.llm.vector_search import BestScores, KDTree, VectorSearch
+from gatehouse.llm.vector_search import BestScores, KDTree, VectorSearch, tree_order
 from tests.llm.corpus import table
 from tests.support.rows import tuples
+from tests.support.workload import total_during
 
 VECTORS = "vec_id bigint, embedding array<double>, score string, vector string, shard string"
 
@@ -18,7 +20,7 @@ VECTORS = "vec_id bigint, embedding array<double>, score string, vector string,
 def brute_force(queries, candidates, k):
     def usable(rows):
         for vec_id, vector in rows:
-            if None not in (vec_id, vector) and all(x is not None and abs(x) < 1e20 for x in vector):
+            if None not in (vec_id, vector) and all(x is not None and math.isfinite(x) for x in vector):
                 yield vec_id, [math.floor(256 * x) for x in vector]
 
     for query_id, query in dict(sorted(usable(queries), reverse=True)).items():
@@ -37,7 +39,7 @@ def test_results_equal_all_pairs_with_ties_copies_and_odd_vectors(spark, search)
     chance = random.Random(7)
     rows = [(vec_id, [chance.randint(-4, 4) / 300 for _ in range(4)]) for vec_id in range(-20, 300)]
     rows += [(vec_id, [0.01, 0.01, 0.0, -0.01]) for vec_id in range(300, 450)]
-    odd = [None, [], [1.0], [0.0] * 9, [None, 1.0], [math.nan, 1.0], [math.inf], [1e30]]
+    odd = [None, [], [1.0], [0.0] * 9, [None, 1.0], [math.nan, 1.0], [math.inf]]
     odd += [[3e6 + 0.01, -3e6], [-4e6, 7.7]]
     rows += [*enumerate(odd, 500), (None, [1.0]), rows[0], (7, [0.5, 0.5])]
     assert_like_brute_force(spark, rows[::7] + rows[-13:], rows, search)
@@ -57,8 +59,26 @@ def test_fewer_candidates_than_k_are_all_returned(spark, queries, candidates):
     assert_like_brute_force(spark, rows[:queries], rows[:candidates], VectorSearch())
 
 
+def test_vectors_of_any_length_count_and_only_a_returned_score_has_to_fit(spark):
+    rows = [(0, [1.0, 0.0]), (50, [0.0, 1e7]), (1, [1e7, 0.0]), (2, [0.5, 0.0])]
+    assert len(list(brute_force(rows[:2], rows, 5))) == 6
+    huge = [(3, [-1e30, -1e30, 0.0]), (4, [2**53 / 256, 1.0, 1e300])]
+    assert_like_brute_force(spark, rows[:2], rows + huge, VectorSearch(k=4))
+    with pytest.raises(PySparkException, match="does not fit a bigint"):
+        VectorSearch().nearest(table(spark, VECTORS, rows[:2]), table(spark, VECTORS, rows + huge))
+
+
+def test_candidates_are_not_shuffled_again_for_each_block_of_queries(spark, tmp_path):
+    chance = np.random.default_rng(3)
+    rows = list(enumerate(chance.random((20_000, 7)).tolist()))
+    queries, candidates = table(spark, VECTORS, rows[:750]), table(spark, VECTORS, rows)
+    work = total_during(spark, tmp_path, lambda: VectorSearch(k=1, task_values=2_000).nearest(queries, candidates))
+    assert work.rows_sent < 3.75 * len(rows)
+
+
 def test_in_few_dimensions_most_leaves_are_skipped():
     vectors = np.random.default_rng(8).integers(-1_000, 1_000, (20_000, 3)).astype(float)
+    vectors = vectors[tree_order(vectors, 32)]
     tree, best, visited = KDTree(vectors, 32), BestScores(5, np.array([-(2**62)])), 0
     for active, rows in tree.promising_leaves(vectors[:1], np.array([0]), best.floors):
         best.offer(active, (vectors[:1] @ vectors[rows].T).astype(np.int64), rows)
