@@ -2,36 +2,35 @@
 
 Texts and benchmark items are normalised alike: A-Z in lower case, and everything in ASCII but letters and digits as a
 separator. Every window of an item goes into the automaton, which then reads each text once, whatever the number of
-items. The corpus is not shuffled.
+items. The corpus is scanned once and is not shuffled.
+
+The automaton is built once and sent to the executors as a file. Their workers map it into memory, and so share it.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property, reduce
+from pathlib import Path
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.functions.columns import or_zero
-from gatehouse.llm.frames import ROW_KEY, add_findings, aliased, row_key, text_bytes
+from gatehouse.llm.automaton import UNKNOWN, Automaton
+from gatehouse.llm.frames import text_bytes
 from gatehouse.llm.pieces import Columns, annotate
-from gatehouse.llm.words import WITHOUT_PUNCTUATION, Words, enumerate_groups, flatten, rows_of_runs
-from gatehouse.sources.scratch import materialize
+from gatehouse.llm.words import WITHOUT_PUNCTUATION, Words, enumerate_groups
 
-_HITS = {
-    "item_ids": "array<string>",
-    "hit_spans": "array<struct<start: bigint, end: bigint, first_word: bigint, words: bigint>>",
-}
-_RESULT = ", ".join(["n_words bigint", "n_hit bigint", *(f"{name} {kind}" for name, kind in _HITS.items())])
-_SYMBOLS = 251
-_NO_WORD = -1
+_RESULT = (
+    "n_words bigint, n_hit bigint, item_ids array<string>, "
+    "hit_spans array<struct<start: bigint, end: bigint, first_word: bigint, words: bigint>>"
+)
 
 
 def find_benchmark_passages(
@@ -39,7 +38,7 @@ def find_benchmark_passages(
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
     window: int = 10,
-    automaton_bytes: int = 3_000_000,
+    automaton_bytes: int = 128 << 20,
 ) -> DataFrame:
     """Mark the words of `docs` that lie in `window` consecutive words of a benchmark item, or in a shorter item.
 
@@ -50,114 +49,79 @@ def find_benchmark_passages(
     Each row is judged by its text alone, so ids may be null or repeat. Fields without words match nothing, repeated
     items count once, and an item without an id marks words but is not listed.
 
-    An automaton takes about 60 bytes of a worker's memory per byte of benchmark. A benchmark of more than
-    `automaton_bytes` is taken in parts of that size, at the price of one more reading of the corpus for each.
+    Per byte of benchmark, the automaton takes about 25 bytes on each executor, and three times that on the driver while
+    it is built. `automaton_bytes` bounds the latter: a larger benchmark is built in parts, which the one scan all uses.
     """
     texts = F.explode(F.array(*[F.col(name).cast("string") for name in fields])).alias("text")
     items = benchmark.select(F.col("item_id").cast("string"), texts).select("item_id", text_bytes()).distinct()
     count = max(1, math.ceil(items.agg(or_zero(F.sum(F.length("text")))).first()[0] / automaton_bytes))
-    parts = [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == part) for part in range(count)]
-
-    docs = docs.withColumns({name: F.lit(None).cast(kind) for name, kind in _HITS.items()})
-    if count > 1:
-        hit_rows = [_scan(docs, part, window).where("contaminated") for part in parts[1:]]
-        stored = [materialize(rows.select(*aliased(row_key()), *_HITS), "benchmark_hits") for rows in hit_rows]
-        earlier = reduce(DataFrame.unionByName, stored).groupBy(*ROW_KEY)
-        gathered = earlier.agg(*[F.flatten(F.collect_set(name)).alias(name) for name in _HITS])
-        docs = add_findings(docs, gathered, row_key())
-    return _scan(docs, parts[0], window)
-
-
-def _scan(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """Add the hits of `items`, which are few enough for one automaton, to those that `docs` have so far."""
-    matcher = docs.sparkSession.sparkContext.broadcast(_Matcher(items.toArrow(), window))
-    scanned = annotate(docs, lambda piece: matcher.value.scan(piece), _RESULT, **{name: F.col(name) for name in _HITS})
+    part_no = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
+    names = [_Windows.send_out(items.where(part_no == part), window) for part in range(count)]
+    scanned = annotate(docs, lambda piece: _scan(piece["text"], [*map(_Windows, names)]), _RESULT)
     return scanned.withColumn("contaminated", F.col("n_hit") > 0)
 
 
-@dataclass
-class _Matcher:
-    """Benchmark items as they are broadcast. Each worker builds the much larger automaton from them, once."""
-
-    items: pa.Table
-    window: int
-
-    def scan(self, piece: pa.RecordBatch) -> Columns:
-        words = Words.split(piece["text"], WITHOUT_PUNCTUATION)
-        starts, stops, patterns = self._windows.occurrences(words)
-        item_ids = [set(earlier or ()) for earlier in piece["item_ids"].to_pylist()]
-        for row, pattern in set(zip(words.owners[starts].tolist(), patterns.tolist(), strict=True)):
-            item_ids[row].update(self._ids[self._windows.holders(pattern)])
+def _scan(texts: pa.BinaryArray, parts: list[_Windows]) -> Columns:
+    words, ranges = Words.split(texts, WITHOUT_PUNCTUATION), []
+    item_ids = [set() for _ in range(len(texts))]
+    for windows in parts:
+        starts, stops, states = windows.occurrences(words)
+        ranges.append([starts, stops])
+        for row, state in set(zip(words.owners[starts].tolist(), states.tolist(), strict=True)):
+            item_ids[row].update(windows.item_ids(state))
 
-        rows, first_word, length = flatten(piece["hit_spans"], "first_word", "words")
-        earlier = words.first[rows] + first_word
-        starts, stops = words.merge_ranges(np.append(starts, earlier), np.append(stops, earlier + length))
-        first_word = starts - words.first[words.owners[starts]]
-        return {
-            "n_words": words.counts,
-            "n_hit": words.covered(starts, stops),
-            "item_ids": [sorted(found - {None}) for found in item_ids],
-            "hit_spans": words.spans(starts, stops, first_word=first_word, words=stops - starts),
-        }
-
-    @cached_property
-    def _windows(self) -> _Windows:
-        return _Windows(Words.split(self.items["text"].combine_chunks(), WITHOUT_PUNCTUATION), self.window)
-
-    @cached_property
-    def _ids(self) -> np.ndarray:
-        return self.items["item_id"].to_numpy()
+    starts, stops = words.merge_ranges(*np.hstack(ranges))
+    first_word = starts - words.first[words.owners[starts]]
+    return {
+        "n_words": words.counts,
+        "n_hit": words.covered(starts, stops),
+        "item_ids": [sorted(found - {None}) for found in item_ids],
+        "hit_spans": words.spans(starts, stops, first_word=first_word, words=stops - starts),
+    }
 
 
 class _Windows:
-    """The distinct windows of some items, as numbered patterns in one automaton.
-
-    The automaton reads one symbol per word rather than per letter, which makes it several times smaller. Many words
-    share each symbol, so what it reports is then compared word by word.
-    """
-
-    def __init__(self, items: Words, window: int) -> None:
-        lengths = np.minimum(items.counts, window)
-        owners, offsets = enumerate_groups(np.where(lengths > 0, items.counts - lengths + 1, 0))
-        spelled = _padded_runs(items.ids, items.first[owners] + offsets, lengths[owners], window)
-        self._patterns, numbers, counts = np.unique(spelled, axis=0, return_inverse=True, return_counts=True)
-        self._lengths = np.count_nonzero(self._patterns != _NO_WORD, axis=1)
-        self._holders, self._first_holder = owners[np.argsort(numbers.ravel())], np.append(0, np.cumsum(counts))
-        self._vocabulary = items.encoded.dictionary
-
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        self._same_symbols = np.empty(len(self._patterns), np.int64)  # an earlier pattern that reads alike, or -1
-        symbols = _symbols(self._patterns.ravel())
-        for number, length in enumerate(self._lengths.tolist()):
-            key = symbols[number * window : number * window + length]
-            self._same_symbols[number] = self._automaton.get(key, -1)
-            self._automaton.add_word(key, number)
-        self._automaton.make_automaton()
+    """The windows of some items: their automaton, its vocabulary, and the items of each state in which one ends."""
+
+    @staticmethod
+    def send_out(items: DataFrame, window: int) -> str:
+        """Build the file for `items`, hand it to Spark, and return the name that workers open it by."""
+        listed = items.toArrow()
+        words = Words.split(listed["text"].combine_chunks(), WITHOUT_PUNCTUATION)
+        lengths = np.minimum(words.counts, window)
+        owners, offsets = enumerate_groups(np.where(lengths > 0, words.counts - lengths + 1, 0))
+        automaton, ends = Automaton.build(words.ids, words.first[owners] + offsets, lengths[owners])
+
+        arrays = {name: pa.array(values) for name, values in automaton._asdict().items()}
+        arrays["holders"] = pa.array(np.sort(ends << 32 | owners))
+        arrays |= {"vocabulary": words.encoded.dictionary, "ids": listed["item_id"].combine_chunks()}
+        cells = [pa.LargeListArray.from_arrays([0, len(values)], values) for values in arrays.values()]
+        row = pa.record_batch(cells, list(arrays))
+        path = Path(SparkFiles.getRootDirectory(), "automata", f"benchmark-{uuid.uuid4().hex}.arrow")
+        path.parent.mkdir(exist_ok=True)
+        with pa.ipc.new_file(path, row.schema) as file:
+            file.write(row)
+        items.sparkSession.sparkContext.addFile(str(path))
+        return path.name
+
+    def __init__(self, name: str) -> None:
+        row = pa.ipc.open_file(pa.memory_map(SparkFiles.get(name))).get_batch(0)
+        self._automaton = Automaton(*(row[field].values.to_numpy() for field in Automaton._fields))
+        self._holders = row["holders"].values.to_numpy()
+        self._vocabulary, self._ids = row["vocabulary"].values, row["ids"].values
 
     def occurrences(self, words: Words) -> np.ndarray:
-        """Three rows: the first word, the word after the last, and the pattern of every occurrence within one text."""
-        known = pc.index_in(words.encoded.dictionary, self._vocabulary).fill_null(_NO_WORD).to_numpy()[words.ids]
-        reported = self._automaton.iter(_symbols(known)) if len(self._patterns) else ()
-        last, patterns = np.fromiter(reported, (np.int64, 2)).T
+        """Three rows: the first word, the word after the last, and the state of every occurrence within one text."""
+        places = pc.index_in(self._vocabulary, words.encoded.dictionary).fill_null(UNKNOWN).to_numpy()
+        numbers = np.full(len(words.encoded.dictionary), UNKNOWN)
+        numbers[places[places != UNKNOWN]] = np.flatnonzero(places != UNKNOWN)
         found = [np.zeros((3, 0), np.int64)]
-        while len(last):
-            starts = last + 1 - self._lengths[patterns]
-            spelled = _padded_runs(known, starts, self._lengths[patterns], self._patterns.shape[1])
-            holds = (spelled == self._patterns[patterns]).all(axis=1) & (words.owners[starts] == words.owners[last])
-            found.append(np.stack([starts, last + 1, patterns])[:, holds])
-            patterns = self._same_symbols[patterns]
-            last, patterns = last[patterns >= 0], patterns[patterns >= 0]
+        for last, states in self._automaton.matches(numbers[words.ids]):
+            starts = last + 1 - self._automaton.depths[states]
+            found.append(np.stack([starts, last + 1, states])[:, words.owners[starts] == words.owners[last]])
         return np.hstack(found)
 
-    def holders(self, pattern: int) -> np.ndarray:
-        """The items that have a pattern."""
-        return self._holders[self._first_holder[pattern] : self._first_holder[pattern + 1]]
-
-
-def _padded_runs(ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
-    runs = rows_of_runs(np.append(ids, np.full(width, _NO_WORD, ids.dtype)), starts, width)
-    return np.where(np.arange(width) < lengths[:, None], runs, _NO_WORD)
-
-
-def _symbols(ids: np.ndarray) -> str:
-    return np.where(ids == _NO_WORD, _SYMBOLS + 1, ids % _SYMBOLS + 1).astype(np.uint8).tobytes().decode("latin-1")
+    def item_ids(self, state: int) -> list[str | None]:
+        """The items that have the window which ends in a state."""
+        theirs = slice(*np.searchsorted(self._holders, [state << 32, state + 1 << 32]))
+        return self._ids.take(self._holders[theirs] & 0xFFFFFFFF).to_pylist()

@@ -5,10 +5,16 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from gatehouse.llm.automaton import UNKNOWN, Automaton
 from gatehouse.llm.decontamination import find_benchmark_passages
 from tests.llm.corpus import documents, findings, odd_rows, prose, table
+from tests.support.rows import tuples
+from tests.support.workload import total_during
 
 ADDED = ("n_words", "n_hit", "item_ids", "hit_spans", "contaminated")
 BENCHMARK = "item_id bigint, text string"
@@ -56,7 +62,7 @@ def test_spans_point_into_the_original_and_matches_stay_within_whole_words_of_on
     assert excerpts == {1: ["WHO -- built\nit? ... Zoë, q"], 2: [], 3: [], 4: []}
 
 
-def test_words_that_share_a_symbol_of_the_automaton_are_told_apart(spark):
+def test_items_that_differ_in_one_word_are_told_apart(spark):
     items = [(number, f"w{number} end") for number in range(1_000)] + [(-1, " ".join(prose("others", 3_000)))]
     docs = documents(spark, [(number, f"w{number} end") for number in range(0, 5_000, 7)])
     for row in findings(find_benchmark_passages(docs, table(spark, BENCHMARK, items)), *ADDED):
@@ -67,3 +73,34 @@ def test_empty_tables_give_no_hits(spark):
     [row] = findings(find_benchmark_passages(documents(spark, [(1, "a b")]), table(spark, BENCHMARK, [])), *ADDED)
     assert (row["n_words"], row["item_ids"], row["contaminated"]) == (2, [], False)
     assert find_benchmark_passages(documents(spark, []), table(spark, BENCHMARK, [(1, "a")])).isEmpty()
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(0, 2), min_size=1, max_size=6), max_size=12), st.randoms(), st.integers(0, 200))
+def test_the_automaton_reports_every_occurrence_of_every_pattern(patterns, chance, length):
+    text = random.Random(chance.random()).choices([UNKNOWN, *[0, 1, 2] * 5], k=length)
+    lengths = np.array([*map(len, patterns)], np.int64)
+    automaton, ends = Automaton.build(np.array(sum(patterns, []), np.int32), np.cumsum(lengths) - lengths, lengths)
+    found = [pair for batch in automaton.matches(np.array(text, np.int64)) for pair in zip(*batch, strict=True)]
+    wanted = {
+        (at + len(pattern) - 1, state)
+        for pattern, state in zip(patterns, ends, strict=True)
+        for at in range(length)
+        if text[at : at + len(pattern)] == pattern
+    }
+    assert sorted(found) == sorted(wanted)
+
+
+def test_the_corpus_is_scanned_once_for_a_benchmark_of_many_megabytes(spark, tmp_path):
+    items = [(number, " ".join(prose(number, 200))) for number in range(6_000)]
+    assert sum(len(text) for _, text in items) > 6_500_000
+    rows = [(number, " ".join(prose(number, 40)[30 + number % 2 :])) for number in range(0, 6_000, 3)]
+    documents(spark, rows).write.parquet(corpus := str(tmp_path / "corpus"))
+    docs, benchmark, found = spark.read.parquet(corpus), table(spark, BENCHMARK, items), []
+
+    def scan():
+        found.extend(tuples(find_benchmark_passages(docs, benchmark), "doc_id", "item_ids"))
+
+    work = total_during(spark, tmp_path, scan)
+    assert found == [(number, [] if number % 2 else [str(number)]) for number, _ in rows]
+    assert work.rows_scanned == len(rows)
