@@ -21,6 +21,7 @@ START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 
 _NEWLINE_IN_ROLE = "<\\n"
 _PART = ["conv_id", "part", "parts"]
+_NEIGHBOURS = ["role_before", "role_after"]
 
 
 def format_chats(turns: DataFrame, learned_role: str = "assistant", turns_per_part: int = 1024) -> DataFrame:
@@ -28,8 +29,8 @@ def format_chats(turns: DataFrame, learned_role: str = "assistant", turns_per_pa
 
     `loss_spans` are the half-open code point ranges of `text` that hold what `learned_role` said, one per turn. Every
     `turns_per_part` turns make one `part`, counted from 0, so that no row and no task has to hold an endless
-    conversation, however its turns are numbered. Each part opens and closes its own messages, and the `parts` texts,
-    joined in order, are the whole conversation.
+    conversation, however its turns are numbered. The `parts` texts, joined in order, are the whole conversation, and
+    are the same for any `turns_per_part`. A part that begins within a message has that message's role as `open_role`.
 
     Null roles and texts are empty. Every row is a turn, repeated or not; ties go by role and text, and rows without a
     turn number come last. Rows without a `conv_id` make one conversation. Other columns are ignored.
@@ -40,15 +41,19 @@ def format_chats(turns: DataFrame, learned_role: str = "assistant", turns_per_pa
     turn = F.struct(F.col("turn").isNull().alias("is_unnumbered"), "turn", role, text)
     rows = _in_parts(turns.select("conv_id", turn.alias("turn")), turns_per_part)
 
-    pieces = _pieces(_merge_roles(F.sort_array(F.collect_list("turn"))), learned_role)
-    laid_out = rows.groupBy(*_PART).agg(pieces.alias("pieces"))
+    in_order, messages = F.sort_array(F.collect_list("turn")), F.col("messages")
+    merged = rows.groupBy(*_PART, *_NEIGHBOURS).agg(_merge_roles(in_order).alias("messages"))
+    open_role = F.when(messages[0]["role"] == F.col("role_before"), F.col("role_before"))
+    laid_out = merged.withColumns({"open_role": open_role, "pieces": _pieces(messages, learned_role)})
     rendered = F.transform("pieces", lambda piece: F.concat(piece["before"], piece["text"], piece["after"]))
     loss_spans = _loss_spans(F.col("pieces")).alias("loss_spans")
-    return laid_out.select(*_PART, F.array_join(rendered, "").alias("text"), loss_spans)
+    return laid_out.select(*_PART, F.array_join(rendered, "").alias("text"), loss_spans, "open_role")
 
 
-def read_turns(formatted: Column) -> Column:
-    """The original `role` and `text` of each turn in a formatted text."""
+def read_turns(formatted: Column, open_role: Column | None = None) -> Column:
+    """The original `role` and `text` of each turn in a formatted conversation, or in a part with its `open_role`."""
+    if open_role is not None:
+        formatted = F.coalesce(F.concat(_header(open_role), F.substr(formatted, F.lit(len(SEPARATOR) + 1))), formatted)
 
     def turns_of(header_and_body: Column) -> Column:
         role = unescape(F.replace(header_and_body[0], F.lit(_NEWLINE_IN_ROLE), F.lit("\n"))).alias("role")
@@ -77,8 +82,12 @@ def unescape(text: Column) -> Column:
 
 
 def _in_parts(rows: DataFrame, size: int) -> DataFrame:
-    """Add `part` and `parts`. Only conversations of more than `size` turns are sorted for that, across many tasks."""
+    """Add `part`, `parts`, and the roles of the turns on either side of the part.
+
+    Only conversations of more than `size` turns are sorted for that, across many tasks.
+    """
     whole = {"part": F.lit(0), "parts": F.lit(1).cast("bigint")}
+    whole |= dict.fromkeys(_NEIGHBOURS, F.lit(None).cast("string"))
     length, through = F.col("length"), F.col("through")
     long = materialize(rows.groupBy("conv_id").agg(F.count("*").alias("length")).where(length > size), "long_chats")
     if long.isEmpty():
@@ -91,6 +100,10 @@ def _in_parts(rows: DataFrame, size: int) -> DataFrame:
     place = F.col("reached") - 1 - F.col("repeat") - (through - length)
     cut = unfold_repeats(materialize(ordered, "ordered_turns"), "repeat")
     cut = cut.withColumns({"part": F.floor(place / size).cast("int"), "parts": F.ceil(length / size)})
+    role, part = F.col("turn.role"), F.col("part")
+    lasts = cut.where(place % size == size - 1).select("conv_id", (part + 1).alias("part"), role.alias("role_before"))
+    firsts = cut.where(place % size == 0).select("conv_id", (part - 1).alias("part"), role.alias("role_after"))
+    cut = attach(attach(cut, lasts, ["conv_id", "part"]), firsts, ["conv_id", "part"])
     return marked.where(length.isNull()).withColumns(whole).unionByName(cut.drop("reached", "repeat"))
 
 
@@ -111,14 +124,15 @@ def _merge_roles(turns: Column) -> Column:
 def _pieces(messages: Column, learned_role: str) -> Column:
     """Per turn: its escaped `text`, the markup `before` and `after` it, and whether it is `learned`."""
 
-    def pieces_of(message: Column) -> Column:
-        role = F.replace(escape(message["role"]), F.lit("\n"), F.lit(_NEWLINE_IN_ROLE))
+    def pieces_of(message: Column, place: Column) -> Column:
+        opens = (place > 0) | ~message["role"].eqNullSafe(F.col("role_before"))
+        closes = (place < F.size(messages) - 1) | ~message["role"].eqNullSafe(F.col("role_after"))
         return F.transform(
             message["texts"],
             lambda text, number: F.struct(
-                F.when(number == 0, F.concat(F.lit(START), role, F.lit("\n"))).otherwise(SEPARATOR).alias("before"),
+                F.when(opens & (number == 0), _header(message["role"])).otherwise(SEPARATOR).alias("before"),
                 escape(text).alias("text"),
-                F.when(number == F.size(message["texts"]) - 1, END).otherwise("").alias("after"),
+                F.when(closes & (number == F.size(message["texts"]) - 1), END).otherwise("").alias("after"),
                 (message["role"] == learned_role).alias("learned"),
             ),
         )
@@ -126,6 +140,10 @@ def _pieces(messages: Column, learned_role: str) -> Column:
     return F.flatten(F.transform(messages, pieces_of))
 
 
+def _header(role: Column) -> Column:
+    return F.concat(F.lit(START), F.replace(escape(role), F.lit("\n"), F.lit(_NEWLINE_IN_ROLE)), F.lit("\n"))
+
+
 def _loss_spans(pieces: Column) -> Column:
     def advance(state: Column, piece: Column) -> Column:
         start = state["position"] + F.length(piece["before"])

@@ -93,7 +93,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations and read them back: digests of all turns and of the text under the loss mask."""
     formatted = format_chats(turns).withColumns(
         {
-            "turns": read_turns(F.col("text")),
+            "turns": read_turns(F.col("text"), F.col("open_role")),
             "loss_text": F.array_join(read_loss_texts(F.col("text"), F.col("loss_spans")), ""),
         }
     )

@@ -5,8 +5,9 @@ from __future__ import annotations
 import math
 import random
 from hashlib import sha256
-from itertools import batched
+from itertools import batched, groupby
 
+import pytest
 from pyspark.sql import functions as F
 
 from gatehouse.llm.chat_format import END, SEPARATOR, START, format_chats, read_loss_texts, read_turns
@@ -50,7 +51,8 @@ def test_the_template_merges_roles_and_masks_only_what_the_assistant_says(spark)
 def test_parts_read_back_as_the_original_turns(spark):
     formatted = format_chats(table(spark, TURNS, awkward_turns()), turns_per_part=4)
     text, found, learned = F.col("text"), {}, {}
-    read = formatted.withColumns({"turns": read_turns(text), "learned": read_loss_texts(text, F.col("loss_spans"))})
+    turns = read_turns(text, F.col("open_role"))
+    read = formatted.withColumns({"turns": turns, "learned": read_loss_texts(text, F.col("loss_spans"))})
     for row in sorted(records(read), key=lambda row: row["part"]):
         assert len(row["turns"]) <= 4 and row["part"] < row["parts"]
         found.setdefault(row["conv_id"], []).extend((turn["role"], turn["text"]) for turn in row["turns"])
@@ -59,6 +61,25 @@ def test_parts_read_back_as_the_original_turns(spark):
     assert learned == {key: [text for role, text in turns if role == "assistant"] for key, turns in found.items()}
 
 
+@pytest.mark.parametrize("size", [1, 3, 1_024])
+def test_the_joined_parts_are_the_same_text_for_any_part_size(spark, size):
+    def escaped(text):
+        return text.replace("<\\", "<\\\\").replace("<|", "<\\|")
+
+    def message(role, turns):
+        header = START + escaped(role).replace("\n", "<\\n") + "\n"
+        return header + SEPARATOR.join(escaped(text) for _, text in turns) + END
+
+    turns, joined = awkward_turns() + [(51, turn, "assistant", "more") for turn in range(1_025)], {}
+    formatted = format_chats(table(spark, TURNS, turns), turns_per_part=size)
+    for _, conv_id, text in tuples(formatted, "part", "conv_id", "text"):
+        joined[conv_id] = joined.get(conv_id, "") + text
+    assert joined == {
+        conv_id: "".join(message(*run) for run in groupby(ordered, lambda turn: turn[0]))
+        for conv_id, ordered in in_order(turns).items()
+    }
+
+
 def test_a_short_conversation_stays_whole_however_its_turns_are_numbered(spark):
     turns = [(1, 10**12, "user", "a"), (1, 10**12 + 5_000, "user", "b"), (1, None, "assistant", "c")]
     text = "<|im_start|>user\na<|im_sep|>b<|im_end|>\n<|im_start|>assistant\nc<|im_end|>\n"
@@ -71,7 +92,7 @@ def test_parts_are_bounded_when_turn_numbers_tie_or_are_missing(strained):
     formatted = format_chats(table(strained, TURNS, turns), turns_per_part=100)
     found = {
         (row["conv_id"], row["part"], row["parts"]): [(turn["role"], turn["text"]) for turn in row["turns"]]
-        for row in records(formatted.withColumn("turns", read_turns(F.col("text"))))
+        for row in records(formatted.withColumn("turns", read_turns(F.col("text"), F.col("open_role"))))
     }
     assert found == {
         (conv_id, part, math.ceil(len(ordered) / 100)): list(batch)
