@@ -10,9 +10,11 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,47 +36,53 @@ _UNITS_PER_NAT = 256
 _RULED_OUT = -(1 << 30)
 _LEAST_SCRIPT_SHARE = 0.02
 _BACKGROUND_SHARE = 0.02
+_LANGUAGES_AT_ONCE = 32
+_MOST_SWEEPS = 12
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Per language: the score of each feature hash, the score that a text starts with, and the scripts it may have."""
+    """Per language: the `features` that it has and their `weights`, the score that a text starts with, and its scripts.
+
+    A weight is relative to a language that lacks the feature, so the model holds only what was seen.
+    """
 
     languages: list[str]
-    weights: np.ndarray
+    features: list[np.ndarray]
+    weights: list[np.ndarray]
     priors: np.ndarray
     scripts: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, max_languages: int = 128) -> LanguageModel:
+    def fit(cls, docs: DataFrame) -> LanguageModel:
         """Count the features of every `text` that has a `lang`. Repeated rows count again, and ids are not read.
 
-        Each task sums its own counts first. What is collected and broadcast has a fixed size per language, and more
-        than `max_languages` are refused.
+        Each task sums its own counts first. There may be any number of languages. However much text one has, it takes
+        at most 3 MB to collect and half of that in the model that is broadcast.
         """
         labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), text_bytes())
-        languages = sorted(row.lang for row in labelled.select("lang").distinct().limit(max_languages + 1).collect())
-        if len(languages) > max_languages:
-            raise ValueError(f"The documents name more than {max_languages} languages")
-        number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
-        numbered = labelled.select(number.alias("language"), "text")
-        summed = map_partitions(numbered, _count, "language smallint, counter int, total bigint")
-        found = summed.groupBy("language", "counter").agg(F.sum("total").alias("total")).toArrow()
-        counts = np.zeros((len(languages), _COUNTERS), np.float32)
-        counts[found["language"].to_numpy(), found["counter"].to_numpy()] = found["total"].to_numpy()
-        return cls._from_counts(languages, counts)
+        languages = sorted(row.lang for row in labelled.select("lang").distinct().collect())
+        summed = map_partitions(labelled, partial(_count, languages), "language int, counter int, total bigint")
+        found = summed.groupBy("language", "counter").agg(F.sum("total").cast("float")).toArrow().sort_by("language")
+        return cls._from_counts(languages, *(column.to_numpy() for column in found.columns))
 
     @classmethod
-    def _from_counts(cls, languages: list[str], counts: np.ndarray) -> LanguageModel:
-        features, documents, words = np.split(counts, [_DOCUMENTS, _DOCUMENTS + 1], axis=1)
-        shares = features / np.maximum(features.sum(axis=1, keepdims=True), 1)
-        background = shares.sum(axis=0) / max(len(languages), 1)
-        ratios = np.divide(shares, background, out=np.ones_like(shares), where=background > 0)
-        # Each letter is in many features, which are far from independent, so their evidence is scaled down.
-        weights = np.log(ratios + _BACKGROUND_SHARE) * _UNITS_PER_NAT / (_LONGEST_GRAM + 1)
-        priors = np.log(documents[:, 0] / documents.max(initial=1)) * _UNITS_PER_NAT
+    def _from_counts(
+        cls, languages: list[str], language: np.ndarray, counter: np.ndarray, total: np.ndarray
+    ) -> LanguageModel:
+        is_feature, tallies = counter < _DOCUMENTS, np.zeros((len(languages), _COUNTERS - _DOCUMENTS))
+        tallies[language[~is_feature], counter[~is_feature] - _DOCUMENTS] = total[~is_feature]
+        documents, words = tallies[:, 0], tallies[:, 1:]
+        priors = (np.log(documents / documents.max(initial=1)) * _UNITS_PER_NAT).astype(np.int64)
         uses = words > _LEAST_SCRIPT_SHARE * words.sum(axis=1, keepdims=True)
-        return cls(languages, weights.round().astype(np.int16), priors.astype(np.int64), uses | ~uses.any(axis=0))
+
+        language, feature, total = language[is_feature], counter[is_feature], total[is_feature]
+        shares = total / np.bincount(language, total)[language]
+        ratios = shares * len(languages) / np.bincount(feature, shares)[feature]
+        # Each letter is in many features, which are far from independent, so their evidence is scaled down.
+        weights = (np.log1p(ratios / _BACKGROUND_SHARE) * _UNITS_PER_NAT / (_LONGEST_GRAM + 1)).round().astype(np.int16)
+        cuts = np.searchsorted(language, np.arange(1, len(languages)))
+        return cls(languages, np.split(feature, cuts), np.split(weights, cuts), priors, uses | ~uses.any(axis=0))
 
     def label(self, docs: DataFrame, switch_penalty: float = 12.0) -> DataFrame:
         """Add `lang_spans` in code points, `lang_pred`, the language with the most letters in them, and `score`.
@@ -114,8 +122,11 @@ class LanguageModel:
         script_of = np.zeros(len(words.encoded.dictionary), np.int64)
         script_of[words.ids] = scripts - 1
         scores = np.where(self.scripts[:, script_of], 0, _RULED_OUT)
-        for spellings, features in _features(words):
-            for language, weights in enumerate(self.weights):
+        occurrences = list(_features(words))
+        for language, known in enumerate(self.features):
+            weights = np.zeros(1 << _HASH_BITS, np.int16)
+            weights[known] = self.weights[language]
+            for spellings, features in occurrences:
                 scores[language] += np.bincount(spellings, weights.take(features), len(script_of)).astype(np.int64)
         return scores
 
@@ -142,16 +153,19 @@ def _forward(scores: np.ndarray, before: np.ndarray, penalty: int) -> np.ndarray
     """The best score of a path that ends in each state at each step, given those of the step `before`.
 
     Rather than step by step, the recurrence is applied to all steps at once until it holds. Each sweep allows paths one
-    more switch, so a text in a single language takes one or two.
+    more switch, so a text in a single language takes one or two. One that keeps switching goes step by step after all.
     """
     totals = np.cumsum(scores, axis=1)
     best = (totals + before[:, None]).max(axis=0)
-    while True:
+    for _ in range(_MOST_SWEEPS):
         switching_in = np.append(before.max(), best[:-1]) - penalty - (totals - scores)
         table = totals + np.maximum(np.maximum.accumulate(switching_in, axis=1), before[:, None])
         best, earlier = table.max(axis=0), best
         if np.array_equal(best, earlier):
             return table
+    for step, gains in enumerate(scores.T):
+        table[:, step] = before = np.maximum(before, before.max() - penalty) + gains
+    return table
 
 
 def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -173,18 +187,23 @@ def _counter(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> (64 - _HASH_BITS)).view(np.int64)
 
 
-def _count(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _count(names: list[str], parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     totals: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(_COUNTERS))
     for piece in parts:
         words, scripts = script_words(piece["text"])
         spellings, features = map(np.concatenate, zip(*_features(words), strict=True))
-        languages = piece["language"].to_numpy()
+        languages = pc.index_in(piece["lang"], pa.array(names)).to_numpy()
         for language, documents in zip(*np.unique(languages, return_counts=True), strict=True):
             theirs = (languages == language)[words.owners]
             uses = np.bincount(words.ids[theirs], minlength=len(words.encoded.dictionary)).astype(np.float64)
             totals[language] += np.bincount(features, uses.take(spellings), _COUNTERS)
             totals[language][_DOCUMENTS:] += np.bincount(scripts[theirs], minlength=1 + OTHER_SCRIPT)
             totals[language][_DOCUMENTS] += documents
-    for language, counts in totals.items():
-        used = np.flatnonzero(counts)
-        yield {"language": np.full(len(used), language), "counter": used, "total": counts[used].astype(np.int64)}
+            if len(totals) > _LANGUAGES_AT_ONCE:
+                yield _counted(language, totals.pop(language))
+    yield from (_counted(language, counts) for language, counts in totals.items())
+
+
+def _counted(language: int, counts: np.ndarray) -> Columns:
+    used = np.flatnonzero(counts)
+    return {"language": np.full(len(used), language), "counter": used, "total": counts[used].astype(np.int64)}

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
+from string import ascii_lowercase
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from gatehouse.llm.language_id import LanguageModel, best_path
+from gatehouse.llm.scripts import script_words
 from tests.llm.corpus import documents, findings, odd_rows
 from tests.support.rows import tuples
 
@@ -66,12 +71,52 @@ def test_empty_and_letterless_tables(spark, model):
     assert tuples(untrained.label(documents(spark, [(1, "a")])), "lang_pred") == [("und",)]
     mute = LanguageModel.fit(documents(spark, [(1, "12", "aa")]))
     assert tuples(mute.label(documents(spark, [(1, "a"), (2, "")])), "lang_pred") == [("aa",), ("und",)]
-    with pytest.raises(ValueError):
-        LanguageModel.fit(documents(spark, corpus(range(3), 1)), max_languages=2)
+
+
+def test_hundreds_of_languages_are_told_apart_by_a_small_model(spark):
+    def text(language, seed):
+        syllables = ["".join(random.Random(language * 9 + number).choices(ascii_lowercase, k=3)) for number in range(9)]
+        chance = random.Random(seed)
+        return " ".join("".join(chance.choices(syllables, k=2)) for _ in range(30))
+
+    many = LanguageModel.fit(documents(spark, [(number, text(number, 0), f"l{number}") for number in range(200)]))
+    found = labelled(spark, many, [(number, text(number, 1), f"l{number}") for number in range(200)])
+    assert all(row["lang_pred"] == row["lang"] for row in found.values())
+    assert sum(map(len, many.weights)) < 200 * 400
+
+
+def test_scripts_that_alternate_word_by_word_get_a_span_each_in_a_bounded_number_of_sweeps(model, monkeypatch):
+    sweeps, is_equal = [], np.array_equal
+    monkeypatch.setattr(np, "array_equal", lambda *pair: sweeps.append(1) or is_equal(*pair))
+    [spans] = model.label_texts(pa.array(["kati мира ".encode() * 10_000]), penalty=3_000)["lang_spans"].to_pylist()
+    assert spans == [{"start": 5 * at, "end": 5 * at + 4, "lang": ("aa", "cc")[at % 2]} for at in range(20_000)]
+    assert len(sweeps) < 200
+
+
+def test_word_scores_are_those_of_naive_bayes_on_plain_counts(spark):
+    def features(word):
+        framed = f" {word} "
+        return [(word,), *word, *(framed[at : at + n] for n in (2, 3, 4) for at in range(len(framed) - n + 1))]
+
+    texts = {"aa": "kati mo kati la", "bb": "sch la ber", "cc": "мира до"}
+    counts = {lang: Counter(each for word in text.split() for each in features(word)) for lang, text in texts.items()}
+
+    def score(word, lang):
+        shares = [{other: theirs[each] / theirs.total() for other, theirs in counts.items()} for each in features(word)]
+        ratios = [3 * share[lang] / sum(share.values()) for share in shares if share[lang]]
+        return sum(round(math.log1p(ratio / 0.02) * 256 / 5) for ratio in ratios)
+
+    fitted = LanguageModel.fit(documents(spark, [(1, text, lang) for lang, text in texts.items()]))
+    asked = ["kati", "laber", "xyz", "дора"]
+    scores = fitted._score_spellings(*script_words(pa.array([" ".join(asked).upper().encode()])))
+    for theirs, lang in zip(scores.tolist(), texts, strict=True):
+        in_script = [word.isascii() == texts[lang].isascii() for word in asked]
+        wanted = [score(word, lang) if possible else None for word, possible in zip(asked, in_script, strict=True)]
+        assert [found if found >= 0 else None for found in theirs] == wanted
 
 
 @given(
-    arrays(np.int64, st.tuples(st.integers(1, 4), st.integers(2, 30)), elements=st.integers(-9, 9), fill=st.nothing()),
+    arrays(np.int64, st.tuples(st.integers(1, 4), st.integers(2, 45)), elements=st.integers(-9, 9), fill=st.nothing()),
     st.integers(0, 12),
     st.integers(1, 40),
 )
