@@ -6,12 +6,15 @@ interleaves them so that every stretch of the result has the wanted proportions,
 the budget. A source that runs out simply leaves its share to the others.
 
 As in worst-case fair queueing (Bennett and Zhang, INFOCOM 1996), a document may only be served if its source has not
-reached its fair share when the document starts. Each source thus ends within one document of its target.
+reached its fair share when the document starts. A long document must also end within that share. If it would not, it
+steps out of the queue and later ones fill its place, so no single document keeps a source from its target.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,11 +31,13 @@ from gatehouse.llm.frames import (
 )
 from gatehouse.llm.repeats import tell_apart
 from gatehouse.operators.skew import attach
-from gatehouse.sources.scratch import materialize
+from gatehouse.sources.scratch import Materializer, materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 _KEY = ["doc_id", "variant"]
+# Targets are doubles. One that falls short of a whole number only by rounding has room for that many words.
+_ROUNDING = 1e-12
 
 
 def word_count(text: str = "text") -> Column:
@@ -49,7 +54,7 @@ def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
 
 
 def mix_sources(
-    docs: DataFrame, weights: DataFrame, share: float = 1.0, max_passes: int = 3, seed: int = 0
+    docs: DataFrame, weights: DataFrame, share: float = 1.0, max_passes: int = 3, seed: int = 0, tolerance: float = 0.01
 ) -> DataFrame:
     """Decide how often each document enters a mix of `share` times the words of `docs`.
 
@@ -60,7 +65,8 @@ def mix_sources(
     - `copies`, how often the mix takes it, and `taken`, that times `size`;
     - `mix_offsets`, for each copy the number of words before it in the mix.
 
-    Documents are taken whole, and the same `seed` gives the same mix on any cluster. A null source is a source like any
+    Documents are taken whole. A source ends within `tolerance` of its target, as a share of that, unless it has no
+    document left that would fit. The same `seed` gives the same mix on any cluster. A null source is a source like any
     other. Sources without a positive weight and documents without words are never taken; weights that repeat add up.
     Ids may be null or repeat: each row is queued on its own, even if others equal it in every column.
     """
@@ -72,7 +78,7 @@ def mix_sources(
         budget = share * sources.agg(or_zero(F.sum("source_size"))).first()[0]
         units = attach(units, _with_targets(sources, budget, max_passes), ["source"])
 
-        queued = keep(_finish_times(units, seed), "queues")
+        queued = _finish_times(units, max_passes, seed, tolerance, keep)
         served = sorted_total(queued, "served", F.col("size"), ["finish", "shuffled", *_KEY], keep)
         offsets = F.sort_array(F.collect_list(F.col("served") - F.col("size"))).alias("mix_offsets")
         chosen = served.where(F.col("served") <= budget).groupBy(*_KEY).agg(offsets)
@@ -107,16 +113,34 @@ def _with_targets(sources: DataFrame, budget: float, max_passes: int) -> DataFra
         level = raised
 
 
-def _finish_times(units: DataFrame, seed: int) -> DataFrame:
-    """A row for each pass over each document that starts before its source reaches its target."""
-    passes = F.ceil(F.col("target") / F.col("source_size"))
-    queues = (
-        units.where((F.col("size") > 0) & (F.col("target") > 0))
-        .withColumn("pass_no", F.explode(F.sequence(F.lit(0), passes - 1)))
-        .withColumns({"queue": F.struct("source", "pass_no"), "shuffled": F.xxhash64(F.lit(seed), "pass_no", *_KEY)})
-    )
-    cell = hash_cell(units.sparkSession, F.col("shuffled"))
-    queues = running_total(queues, "in_pass", F.col("size"), ["queue"], cell, ["shuffled", *_KEY])
-    sent = F.col("pass_no") * F.col("source_size") + F.col("in_pass")
-    eligible = queues.where(sent - F.col("size") < F.col("target"))
-    return eligible.select(*_KEY, "size", "shuffled", (sent / F.col("weight")).alias("finish"))
+def _finish_times(units: DataFrame, max_passes: int, seed: int, tolerance: float, keep: Materializer) -> DataFrame:
+    """A row for each pass over each document that its source's queue serves, with its virtual `finish` time.
+
+    All queues are summed at once. One that reaches a long document which does not fit is *stalled*, and its rest is
+    summed again without the documents that are too long for the room that is left. That room shrinks by about half with
+    every round, and in a large source no document is long.
+    """
+    size, target, sent, before = map(F.col, ("size", "target", "sent", "before"))
+    room, needed = F.floor(target * (1 + _ROUNDING)), F.ceil(target / F.col("source_size"))
+    is_short, starts_in_time = size <= target * tolerance, sent - size < room
+    cell = F.shiftleft("pass_no", 32) + hash_cell(units.sparkSession, F.col("shuffled"))
+
+    def passes(first: Column, stop: Column) -> DataFrame:
+        wanted = units.where((size > 0) & (target > 0)).withColumn("pass_no", F.explode(F.sequence(first, stop)))
+        shuffled = F.xxhash64(F.lit(seed), "pass_no", *_KEY).alias("shuffled")
+        queue = F.struct("source").alias("queue")
+        return wanted.where(F.col("pass_no") < stop).select(queue, "pass_no", shuffled, *_KEY, size, target, "weight")
+
+    waiting, served = passes(F.lit(0), needed).withColumn("before", F.lit(0)), []
+    for round_no in count():
+        summed = running_total(waiting, "sent", size, ["queue"], cell, ["pass_no", "shuffled", *_KEY])
+        summed = keep(summed.withColumn("sent", before + sent).drop("before"), f"queues-{round_no}")
+        fits = is_short | (sent <= room)
+        served.append(summed.where(starts_in_time & fits))
+        stalled = summed.where(starts_in_time & ~fits).select("queue", (sent - size).alias("before"))
+        if stalled.isEmpty():
+            finish = (sent / F.col("weight")).alias("finish")
+            return reduce(DataFrame.union, served).select(*_KEY, size, "shuffled", finish)
+        rest = summed.where(~starts_in_time).drop("sent")
+        rest = rest if round_no else rest.unionByName(passes(needed, F.lit(max_passes)))
+        waiting = rest.join(stalled, "queue").where(is_short | (before + size <= room))

@@ -6,11 +6,12 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from gatehouse.llm.mixing import mix_sources, mixed_rows, repeating_weights
 from gatehouse.session import temporary_settings
 from tests.llm.corpus import documents, findings, odd_rows, table
-from tests.support.rows import mapping, tuples
+from tests.support.rows import mapping, records, tuples
 
 ADDED = ("size", "target", "taken", "copies")
 WEIGHTS = "source string, weight double"
@@ -56,6 +57,31 @@ def test_a_source_that_runs_out_leaves_its_share_to_the_others(spark):
     assert tuples(mixed_rows(again), "mix_offset", "size", "source", "doc_id") == stream
 
 
+def test_long_documents_keep_no_source_from_its_target_and_the_mix_equals_a_plain_queue(spark):
+    chance, weights = random.Random(9), {"giant": 1.0, "uneven": 2.0, "few": 0.02}
+    sizes = [("giant", 250_000), *[("giant", 50)] * 2_000, *(("few", 9_000) for _ in range(2))]
+    sizes += [("uneven", int(20 * 1_000 ** chance.random())) for _ in range(60)]
+    docs = documents(spark, [sized(doc_id, size, source) for doc_id, (source, size) in enumerate(sizes)])
+    decided = mix_sources(docs, table(spark, WEIGHTS, weights.items()))
+    draws = F.array(*[F.xxhash64(F.lit(0), F.lit(number).cast("bigint"), "doc_id", F.lit("")) for number in range(3)])
+    rows = records(decided.select("doc_id", "source", "size", "target", "mix_offsets", draws.alias("draws")))
+
+    finishing, sent = [], Counter()
+    for _, draw, row in sorted((number, row["draws"][number], row) for row in rows for number in range(3)):
+        source, size, target = row["source"], row["size"], row["target"]
+        if sent[source] < int(target) and (size <= target / 100 or sent[source] + size <= target):
+            sent[source] += size
+            finishing.append((sent[source] / weights[source], draw, row["doc_id"], size))
+    offsets, served = {row["doc_id"]: [] for row in rows}, 0
+    for _, _, doc_id, size in sorted(finishing):
+        offsets[doc_id] += [served] if served + size <= sum(size for _, size in sizes) else []
+        served += size
+    assert {row["doc_id"]: row["mix_offsets"] for row in rows} == offsets
+
+    reached = dict(tuples(decided.groupBy("source").agg(F.sum("taken") / F.max("target"))))
+    assert reached == pytest.approx({"giant": 1, "uneven": 1, "few": 0}, abs=0.01)
+
+
 def test_one_source_at_full_share_is_taken_once_with_all_its_odd_rows(spark):
     docs = documents(spark, odd_rows(0))
     found = findings(mix_sources(docs, repeating_weights(docs, (5,))), *ADDED)

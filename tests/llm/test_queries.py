@@ -38,8 +38,8 @@ def test_a_query_matches_its_sql(ask, query):
     assert ask(query, f"WITH wanted AS MATERIALIZED ({STATEMENTS[query]}) {differences}") == []
 
 
-def test_each_source_ends_within_a_document_of_its_target(ask):
-    sql = "SELECT abs(sum(taken) - max(target)) < max(size), max(taken - 3 * size) <= 0 FROM result GROUP BY source"
+def test_each_source_ends_within_a_percent_of_its_target(ask):
+    sql = "SELECT abs(sum(taken) / max(target) - 1) < 0.0101, max(taken - 3 * size) <= 0 FROM result GROUP BY source"
     assert set(ask(queries.source_mix, sql)) == {(True, True)}
 
 
