@@ -3,11 +3,13 @@
 The words around each cue, such as "license" or "reserved", make a candidate block. The block is compressed on its own
 and then with each template as a raw Zstandard dictionary. A template that is in the block, even reworded in places,
 saves a good part of what it saves on its own text. The templates that save most are aligned with the block word by
-word, and the differences decide: a changed version number, license name or negation makes it another license.
+word, and the differences decide: a changed version number, license name or negation makes it another license. Last,
+each notice is read in its place in the original text, where punctuation shows its clause and the value of a tag.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -19,21 +21,32 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 
-from gatehouse.llm.license_templates import CATEGORIES, TEMPLATES, Template
+from gatehouse.llm.license_tags import Tag, read_tag
+from gatehouse.llm.license_templates import CATEGORIES, RESERVATION, SHORT_NAMES, TEMPLATES, Template
 from gatehouse.llm.pieces import Columns, annotate
 from gatehouse.llm.words import WITHOUT_PUNCTUATION, Words
 
 Wording = tuple[bytes, ...]
 
-CUES = ("license", "licensed", "permission", "redistribution", "reserved", "unencumbered")
-
-_NEGATIONS = frozenset(b"not never nor".split())
+CUES = ("license", "licensed", "permission", "redistribution", "reserved", "unencumbered", "unlicense")
+CUES += tuple(name.lower().partition(".")[0] for name in SHORT_NAMES)
+
+_NEGATION = re.compile(r"(?i)\b(?:not|cannot|never|neither|nor|none|nothing|no\W+longer|formerly)\b|n['’]t\b")
+# Punctuation, a conjunction, a blank line, or a line that starts with a capital.
+_CLAUSE_BREAK = re.compile(r"[.,;:!?()]|\b(?i:and|but|which|unless)\b|\n\s*\n|\n\W*(?=[A-Z][a-z])")
+_LONGEST_CLAUSE = 80
+# A reservation of rights with a grant at most so many code points away is only the grant's copyright line.
+_COPYRIGHT_REACH = 300
+# A full stop or a hyphen and a digit, which make a name that of another version or license.
+_RUNS_ON = re.compile(r"-\d|\.[1-9]")
 # Words that change what a notice grants, besides those in the identifiers of the templates.
-_DECISIVE = _NEGATIONS | frozenset(
-    b"all no non neither only except without lesser affero mozilla commercial noncommercial noderivatives noderivs "
-    b"sharealike sell modify distribute".split()
+_DECISIVE = frozenset(
+    b"not never nor all no non neither only except without lesser affero mozilla commercial noncommercial "
+    b"noderivatives noderivs sharealike sell modify distribute".split()
 )
 _COMPRESSION_LEVEL = 13
+# A short block would be stored as it is, with or without a dictionary. This much of a tail makes it worth compressing.
+_TAIL = b" " * 64
 _RESULT = (
     "licenses array<string>, license_category string, license_notices array<struct<start: bigint, end: bigint, "
     "license: string, saving: double, confirmed: boolean, differences: array<struct<expected: string, found: string>>>>"
@@ -50,6 +63,21 @@ class _Notice(NamedTuple):
     confirmed: bool
 
 
+class _Statement(NamedTuple):
+    """A license that a notice states, at a range of code points. It is confirmed if it has a `category`."""
+
+    start: int
+    end: int
+    license: str
+    category: str | None
+    notice: _Notice
+
+    def report(self) -> dict:
+        differences = [tuple(word.decode(errors="replace") for word in pair) for pair in self.notice.differences]
+        found = {"saving": self.notice.saving, "confirmed": self.category is not None, "differences": differences}
+        return {"start": self.start, "end": self.end, "license": self.license, **found}
+
+
 @dataclass(frozen=True)
 class LicenseScanner:
     """Recognises `templates`, each of which must hold one of the `cues`. Case, punctuation and line breaks are ignored.
@@ -68,7 +96,10 @@ class LicenseScanner:
         """Add the sorted confirmed `licenses`, their most restrictive `license_category`, and all `license_notices`.
 
         A notice has its code point range, the relative `saving`, and its `differences` from the template. It is not
-        `confirmed` if one of those changes the meaning or a negation precedes it; such notices need a person's look.
+        `confirmed` if one of those changes the meaning or its clause is negated; such notices need a person's look.
+        A tag gives a notice for each license in its expression. "All rights reserved" beside a grant is listed, but
+        leaves the category to the grant.
+
         A text without confirmed notices, null and empty ones included, has no licenses and a null category. Only the
         text is read, so ids may be null or repeat, and nothing is shuffled.
         """
@@ -91,6 +122,10 @@ class _Compressors:
         self._scanner, self._cues = scanner, {cue.encode() for cue in scanner.cues}
         self._plain = zstandard.ZstdCompressor(_COMPRESSION_LEVEL)
         self._names = {word for template in scanner.templates for word in _wording(template.license)}
+        self._names |= {word for name in SHORT_NAMES for word in _wording(name)}
+        self._known = {template.license.lower(): template for template in scanner.templates}
+        short = {name.lower(): self._known.get(key.lower()) for name, key in SHORT_NAMES.items()}
+        self._known |= {name: template for name, template in short.items() if template}
         self._by_reach: dict[int, list[tuple[Template, zstandard.ZstdCompressor, int]]] = {}
         for template in scanner.templates:
             wording = _wording(template.text)
@@ -108,12 +143,27 @@ class _Compressors:
         for row in np.flatnonzero(has_cue):
             words = Words.split(texts.slice(row, 1), WITHOUT_PUNCTUATION)
             notices = _without_overlaps(self._candidates(_respelled(words.units.tobytes())), len(words))
-            confirmed = [notice.template for notice in notices if notice.confirmed]
-            licenses[row] = sorted({template.license for template in confirmed})
-            categories[row] = max((template.category for template in confirmed), key=CATEGORIES.index, default=None)
-            reports[row] = _report(notices, words)
+            stated = list(self._statements(notices, words, texts[row].as_py().decode(errors="replace")))
+            confirmed = [statement for statement in stated if statement.category]
+            licenses[row], categories[row] = sorted({each.license for each in confirmed}), _strictest(confirmed)
+            reports[row] = [statement.report() for statement in stated]
         return {"licenses": licenses, "license_category": categories, "license_notices": reports}
 
+    def _statements(self, notices: list[_Notice], words: Words, text: str) -> Iterator[_Statement]:
+        """What ordered notices say in their places in the original `text`."""
+        starts, stops = np.array([notice[:2] for notice in notices], np.int64).reshape(-1, 2).T
+        for span, notice in zip(words.spans(starts, stops)[0].as_py(), notices, strict=True):
+            start, end, template = span["start"], span["end"], notice.template
+            if not template.is_tag:
+                holds = notice.confirmed and not _is_negated(text, start) and not _RUNS_ON.match(text, end)
+                yield _Statement(start, end, template.license, template.category if holds else None, notice)
+            elif tag := read_tag(text, start, self._known):
+                if tag.end < end and notice.confirmed:
+                    # The name is spelled with spaces, as in "License: Apache 2.0".
+                    tag = Tag([template.license], template.category, end)
+                exact = notice._replace(differences=[])
+                yield from (_Statement(start, tag.end, name, tag.category, exact) for name in tag.licenses)
+
     def _candidates(self, words: Wording) -> Iterator[_Notice]:
         explained = 0
         for position, word in enumerate(words):
@@ -138,8 +188,7 @@ class _Compressors:
             start, stop, differences = align(wording, near, cue - offset)
             if len(differences) <= allowed:
                 start, stop = offset + start, offset + stop
-                is_negated = not _NEGATIONS.isdisjoint(block[:start][-1:])
-                confirmed = not is_negated and not any(self._matters(*pair) for pair in differences)
+                confirmed = not any(self._matters(*pair) for pair in differences)
                 agreement = len(wording) - 2 * len(differences)
                 notices.append(_Notice(start, stop, template, saving, differences, agreement, confirmed))
         return notices
@@ -194,18 +243,21 @@ def _without_overlaps(notices: Iterator[_Notice], words: int) -> list[_Notice]:
     return sorted(chosen)
 
 
-def _report(notices: list[_Notice], words: Words) -> list[dict]:
-    starts, stops = np.array([notice[:2] for notice in notices], np.int64).reshape(-1, 2).T
-    return [
-        {
-            **span,
-            "license": notice.template.license,
-            "saving": notice.saving,
-            "confirmed": notice.confirmed,
-            "differences": [tuple(word.decode(errors="replace") for word in pair) for pair in notice.differences],
-        }
-        for span, notice in zip(words.spans(starts, stops)[0].as_py(), notices, strict=True)
-    ]
+def _is_negated(text: str, start: int) -> bool:
+    """Whether a negation stands in the clause that leads up to a notice, or in place of its first word."""
+    lead = text[max(start - _LONGEST_CLAUSE, 0) : start] + re.match(r"\w*", text[start : start + _LONGEST_CLAUSE])[0]
+    return bool(_NEGATION.search(_CLAUSE_BREAK.split(lead)[-1]))
+
+
+def _strictest(confirmed: list[_Statement]) -> str | None:
+    """The strictest category. Statements that follow each other closely are one header, in which any grant prevails."""
+    headers: list[list[_Statement]] = []
+    for statement in confirmed:
+        if not headers or statement.start - headers[-1][-1].end > _COPYRIGHT_REACH:
+            headers.append([])
+        headers[-1].append(statement)
+    counted = ([each for each in header if each.license != RESERVATION.license] or header for header in headers)
+    return max((each.category for header in counted for each in header), key=CATEGORIES.index, default=None)
 
 
 @lru_cache(maxsize=4096)
@@ -218,4 +270,4 @@ def _respelled(normalised: bytes) -> Wording:
 
 
 def _framed(words: Wording) -> bytes:
-    return b" " + b" ".join(words) + b" "
+    return b" " + b" ".join(words) + _TAIL

@@ -1,4 +1,4 @@
-"""The wording by which common licenses are recognised: their standard notices, and one-line statements."""
+"""The wording by which common licenses are recognised: their titles and notices, short statements, and tags."""
 
 from __future__ import annotations
 
@@ -9,16 +9,21 @@ CATEGORIES = ("public_domain", "permissive", "copyleft", "no_derivatives", "nonc
 
 
 class Template(NamedTuple):
-    """One wording of a license, which is named by its SPDX identifier if it has one."""
+    """One wording of a license, which is named by its SPDX identifier if it has one.
+
+    A template that `is_tag` only finds a key with a value. What is stated there is then read from that value.
+    """
 
     license: str
     category: str
     text: str
+    is_tag: bool = False
 
 
 # Identifier, category, and the names that complete "Licensed under ...".
 _SOFTWARE_LICENSES = [
     ("MIT", "permissive", ["the MIT License"]),
+    ("MIT-0", "permissive", ["the MIT No Attribution License"]),
     ("ISC", "permissive", ["the ISC License"]),
     ("BSD-2-Clause", "permissive", ["the BSD 2-Clause License"]),
     ("BSD-3-Clause", "permissive", ["the BSD 3-Clause License"]),
@@ -30,8 +35,31 @@ _SOFTWARE_LICENSES = [
     ("GPL-3.0", "copyleft", ["the GNU General Public License, version 3"]),
     ("AGPL-3.0", "copyleft", ["the GNU Affero General Public License, version 3"]),
     ("CC0-1.0", "public_domain", ["CC0 1.0"]),
+    ("Unlicense", "public_domain", ["the Unlicense"]),
 ]
 
+# What the licenses are called for short.
+SHORT_NAMES = {
+    "GPLv2": "GPL-2.0",
+    "GPLv3": "GPL-3.0",
+    "LGPLv2.1": "LGPL-2.1",
+    "LGPLv3": "LGPL-3.0",
+    "AGPLv3": "AGPL-3.0",
+    "CC0": "CC0-1.0",
+}
+
+# The headings of the full texts.
+_TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "CC0-1.0": "CC0 1.0 Universal",
+}
+
 # Short form, category and full name of the Creative Commons licenses.
 _CREATIVE_COMMONS = [
     ("BY", "permissive", "Attribution"),
@@ -76,6 +104,7 @@ _NOTICES = {
     "GPL-2.0": _GNU.format("General", "2"),
     "GPL-3.0": _GNU.format("General", "3"),
     "AGPL-3.0": _GNU.format("Affero General", "3"),
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
 _NAMED = _SOFTWARE_LICENSES + [
@@ -84,10 +113,18 @@ _NAMED = _SOFTWARE_LICENSES + [
     for version in ("3.0", "4.0")
 ]
 
+_CATEGORY = {key: category for key, category, _ in _NAMED}
+_IDENTIFIERS = {key: key for key in _CATEGORY} | SHORT_NAMES
+_STATED = [(key, name) for key, _, names in _NAMED for name in names]
+_STATED += [(key, name) for name, key in _IDENTIFIERS.items() if not name.startswith(("CC-", "CC0-"))]
+_STATED += [(key, f"the {name}") for name, key in SHORT_NAMES.items()]
+
+RESERVATION = Template("All-Rights-Reserved", "proprietary", "All rights reserved.")
+
 TEMPLATES = (
-    *(Template(key, category, f"Licensed under {name}") for key, category, names in _NAMED for name in names),
-    *(Template(key, category, f"SPDX-License-Identifier: {key}") for key, category, _ in _NAMED),
-    *(Template(key, category, _NOTICES[key]) for key, category, _ in _NAMED if key in _NOTICES),
-    Template("Unlicense", "public_domain", "This is free and unencumbered software released into the public domain."),
-    Template("All-Rights-Reserved", "proprietary", "All rights reserved."),
+    *(Template(key, _CATEGORY[key], f"Licensed under {name}") for key, name in _STATED),
+    *(Template(key, _CATEGORY[key], text) for texts in (_NOTICES, _TITLES) for key, text in texts.items()),
+    *(Template(key, _CATEGORY[key], f"License: {name}", is_tag=True) for name, key in _IDENTIFIERS.items()),
+    Template("MIT", "permissive", "SPDX-License-Identifier: MIT", is_tag=True),
+    RESERVATION,
 )
