@@ -23,17 +23,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from gatehouse.llm.frames import text_bytes
 from gatehouse.llm.pieces import Columns, annotate, map_partitions
 from gatehouse.llm.words import WITHOUT_PUNCTUATION, Words, hash_each, hash_tuples
+from gatehouse.sources.scratch import short_lived_scratch
 
 # The word offsets of each kind of feature: words, bigrams, and bigrams that skip one or two words.
 _SHAPES = ((0,), (0, 1), (0, 2), (0, 3))
 _STEM_BYTES = (4, 5, 6, 7, 8)
 _SMOOTHING_DOCUMENTS = 3
 _FILTER_BITS = 18
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A text counts as no fewer words than this many bytes each would make, so the budget bounds its size too.
+_MOST_BYTES_PER_WORD = 32
 
 
 @dataclass(frozen=True)
@@ -80,21 +85,22 @@ class ToxicityTrainer:
     """Fits a `ToxicityModel` on a bounded sample of the labelled documents.
 
     FTRL is sequential, so one task does the fitting. It gets at most `rows_per_class` documents of either label,
-    chosen by a hash of their ids, and takes whole documents from those until it has `max_words`. The bias is then
-    corrected to the share of toxic documents among all labelled ones.
+    chosen by a hash of their ids, and of those, whole documents until the label has its half of `max_words`. A document
+    that would take more than `largest_share` of that half is passed over, so that none can crowd out the others. The
+    bias is then corrected to the share of toxic documents among all labelled ones.
 
     `alpha` and `beta` set the learning rates, and `l1` and `l2` are the penalties per pass. There are as many passes as
-    make `steps` updates. Features of a single document are left out, and at most `max_features` weights are kept.
+    make `steps` updates. Features of a single document are left out.
     """
 
     rows_per_class: int = 2_500
     max_words: int = 2_000_000
+    largest_share: float = 0.05
     alpha: float = 2.0
     beta: float = 1.0
     l1: float = 4.0
     l2: float = 0.01
     steps: int = 12_000
-    max_features: int = 1_000_000
     seed: int = 0
 
     def fit(self, docs: DataFrame, labels: DataFrame, label: str = "toxic") -> ToxicityModel:
@@ -107,43 +113,43 @@ class ToxicityTrainer:
         known = marked.groupBy("doc_id").agg(F.max("label").alias("label"))
         known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
         toxic, total = known.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
+        untrained = ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), _log_odds(toxic, total))
         if toxic in (0, total):
-            return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), _log_odds(toxic, total))
+            return untrained
 
-        drawn = [F.xxhash64(F.lit(self.seed), "doc_id"), "doc_id"]
+        drawn, budget, words = [F.xxhash64(F.lit(self.seed), "doc_id"), "doc_id"], self.max_words / 2, F.col("words")
         samples = [known.where(F.col("label") == value).orderBy(*drawn).limit(self.rows_per_class) for value in (0, 1)]
-        examples = docs.select("doc_id", text_bytes()).join(F.broadcast(samples[0].union(samples[1])), "doc_id")
-        examples = examples.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
-        ordered = examples.repartition(1).sortWithinPartitions(F.xxhash64(*drawn), "doc_id")
-        fitted = map_partitions(ordered, self._fit, "features array<bigint>, weights array<double>, offset double")
-        [(features, weights, offset)] = fitted.collect()
-        bias = offset + _log_odds(toxic, total)
-        return ToxicityModel(np.array(features, np.int64).view(np.uint64), np.array(weights, np.float64), bias)
+        sampled = docs.select("doc_id", text_bytes()).join(F.broadcast(samples[0].union(samples[1])), "doc_id")
+        sampled = sampled.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+        counted = F.regexp_count(F.col("text").cast("string"), F.lit(_WORD))
+        sampled = sampled.withColumn("words", F.greatest(counted, F.length("text") / _MOST_BYTES_PER_WORD))
+        with short_lived_scratch(docs.sparkSession) as keep:
+            sampled = keep(sampled, "sample").where(words <= budget * self.largest_share)
+            spent = F.sum(words).over(W.partitionBy("label").orderBy(*drawn))
+            chosen = sampled.select("doc_id", spent.alias("spent")).where(F.col("spent") <= budget)
+            examples = sampled.join(F.broadcast(chosen), "doc_id", "left_semi")
+            ordered = examples.repartition(1).sortWithinPartitions(F.xxhash64(*drawn), "doc_id")
+            layout = "features array<bigint>, weights array<double>, offset double"
+            fitted = map_partitions(ordered, self._fit, layout).collect()
+        if not fitted:
+            return untrained
+        [(features, weights, offset)] = fitted
+        return ToxicityModel(np.array(features, np.int64).view(np.uint64), np.array(weights), offset + untrained.bias)
 
     def _fit(self, parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """One row: the weights, and the bias less the log-odds of the sample."""
-        examples = self._read(parts)
+        """One row, unless a label has no example: the weights, and the bias less the log-odds of the sample."""
+        examples = [_example(piece.slice(row, 1)) for piece in parts for row in range(piece.num_rows)]
+        if {example.label for example in examples} != {0, 1}:
+            return
         vocabulary = _shared_features(examples)
         for number, (features, values, label) in enumerate(examples):
             places, known = _look_up(vocabulary, features)
             examples[number] = _Example(places[known].astype(np.int32), values[known], label)
 
         weights, bias = self._follow_the_leader(examples, _relevance(examples, len(vocabulary)))
-        strongest = np.sort(np.argsort(-np.abs(weights))[: min(np.count_nonzero(weights), self.max_features)])
+        used = np.flatnonzero(weights)
         offset = bias - _log_odds(sum(example.label for example in examples), len(examples))
-        yield {"features": [vocabulary[strongest].view(np.int64)], "weights": [weights[strongest]], "offset": [offset]}
-
-    def _read(self, parts: Iterator[pa.RecordBatch]) -> list[_Example]:
-        examples, budget = [], self.max_words
-        for piece in parts:
-            for row, label in enumerate(piece["label"].to_pylist()):
-                if budget > 0:
-                    words = Words.split(piece["text"].slice(row, 1), WITHOUT_PUNCTUATION)
-                    found = np.concatenate([features for _, features in _features(words)])
-                    features, counts = np.unique(found, return_counts=True)
-                    examples.append(_Example(features, _damped(counts).astype(np.float16), label))
-                    budget -= len(words)
-        return examples
+        yield {"features": [vocabulary[used].view(np.int64)], "weights": [weights[used]], "offset": [offset]}
 
     def _follow_the_leader(self, examples: list[_Example], scales: np.ndarray) -> tuple[np.ndarray, float]:
         """The weights of the unscaled features, and the bias. That is the last coordinate, and is not penalised."""
@@ -182,6 +188,12 @@ def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield words.owners[longer], hash_each(pc.binary_slice(words.encoded.dictionary, 0, length))[words.ids[longer]]
 
 
+def _example(row: pa.RecordBatch) -> _Example:
+    found = np.concatenate([features for _, features in _features(Words.split(row["text"], WITHOUT_PUNCTUATION))])
+    features, counts = np.unique(found, return_counts=True)
+    return _Example(features, _damped(counts).astype(np.float16), row["label"][0].as_py())
+
+
 def _shared_features(examples: list[_Example]) -> np.ndarray:
     """The sorted features of more than one example. They are found an eighth at a time, to save memory."""
     shared = []

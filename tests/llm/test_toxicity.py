@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 
-from gatehouse.llm.toxicity import ToxicityTrainer
+from gatehouse.llm.toxicity import ToxicityTrainer, _Example
+from gatehouse.llm.words import hash_tuples
 from tests.llm.corpus import documents, findings, odd_rows, prose, table
 from tests.support.rows import tuples
 
@@ -61,3 +66,50 @@ def test_the_bounded_sample_and_the_model_do_not_depend_on_row_order(spark):
 def test_without_both_labels_every_text_gets_one_score(spark, rows, predicted):
     scored = fit(spark, rows).score(documents(spark, [(1, "a"), (2, None)]))
     assert [label for _, label in set(tuples(scored, "score", "predicted"))] == [predicted]
+
+
+def test_huge_training_texts_do_not_crowd_out_the_others(spark):
+    rows = [labelled(doc_id) for doc_id in range(300)]
+    huge = [(1_000 + number, ("word " if number % 4 else "x") * 200_000, number % 2) for number in range(16)]
+    plain, burdened = (fit(spark, corpus, max_words=100_000, steps=900) for corpus in (rows, rows + huge))
+    assert len(plain.weights) and np.array_equal(plain.weights, burdened.weights)
+    assert not len(fit(spark, huge, max_words=100_000).weights)
+
+
+def test_scores_equal_a_plain_sum_over_a_dictionary_of_features(model):
+    def plain_score(text):
+        words = text.encode().split()
+        hashes = [np.array([xxhash.xxh3_64_intdigest(word)], np.uint64) for word in words]
+        found = Counter(xxhash.xxh3_64_intdigest(word[:cut]) for word in words for cut in range(4, min(len(word), 9)))
+        for gap in range(4):
+            for at in range(len(words) - gap):
+                found[int(hash_tuples(*(hashes[place] for place in sorted({at, at + gap})), seed=gap)[0])] += 1
+        weights = dict(zip(model.features.tolist(), model.weights, strict=True))
+        logit = model.bias + sum(weights.get(feature, 0) * math.log2(1 + count) for feature, count in found.items())
+        return 1 / (1 + math.exp(-logit))
+
+    texts = ["", "snarf snarf", *(labelled(doc_id)[1] for doc_id in range(2_000, 2_020))]
+    assert model.probabilities(pa.array([*map(str.encode, texts)])) == pytest.approx([*map(plain_score, texts)])
+
+
+def test_the_optimiser_equals_the_published_update_taken_a_coordinate_at_a_time():
+    chance, trainer = random.Random(1), ToxicityTrainer(l1=0.4, steps=120)
+    rows = [{at: chance.choice([1.0, 2.0]) for at in chance.sample(range(8), 3)} for _ in range(40)]
+    pulls, squares, order = Counter(), Counter(), np.random.default_rng(trainer.seed)
+
+    def weight(at, passes):
+        l1, l2 = (0, 0) if at == "bias" else (trainer.l1 * passes, trainer.l2 * passes)
+        rate = (trainer.beta + math.sqrt(squares[at])) / trainer.alpha + l2
+        return 0 if abs(pulls[at]) <= l1 else -(pulls[at] - math.copysign(l1, pulls[at])) / rate
+
+    for passes in (1, 2, 3):
+        for inputs in (rows[number] | {"bias": 1} for number in order.permutation(len(rows))):
+            weights = {at: weight(at, passes) for at in inputs}
+            error = 1 / (1 + math.exp(-sum(weights[at] * value for at, value in inputs.items()))) - (0 in inputs)
+            for at, value in inputs.items():
+                root, squares[at] = math.sqrt(squares[at]), squares[at] + (error * value) ** 2
+                pulls[at] += error * value - (math.sqrt(squares[at]) - root) / trainer.alpha * weights[at]
+
+    examples = [_Example(np.array([*row]), np.array([*row.values()]), int(0 in row)) for row in rows]
+    found, bias = trainer._follow_the_leader(examples, np.ones(8))
+    assert [*found, bias] == pytest.approx([weight(at, 3) for at in [*range(8), "bias"]]) and 0 in found
