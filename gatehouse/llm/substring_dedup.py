@@ -7,13 +7,13 @@ windows together. Hashes only choose buckets; windows are compared word by word.
 counter in Deorowicz et al., "KMC 2" (Bioinformatics, 2015).
 
 Minimisers are counted before any text moves. One that occurs in a single document cannot belong to a repeat, so its
-super-k-mers stay where they are. A very frequent one is salted over several buckets; the windows that win in each of
-those meet once more, this time spread by their own hash.
+super-k-mers stay where they are. A very frequent one is salted over several buckets. The runs of windows that win there
+stay packed and go through the same steps under a longer minimiser, which tells apart texts that only share a phrase.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +28,13 @@ from gatehouse.sources.scratch import materialize
 
 # A run of `windows` consecutive windows, of which the first starts at the document's word `first`.
 _RUN = "doc_id bigint, text_hash bigint, first int, windows int"
-# A run on its way to a bucket. Once it is known to be a repeat, it goes on without its text.
+# A run on its way to a bucket.
 _PARCEL = f"{_RUN}, bucket bigint, salted boolean, text binary"
+# A stretch of a document that is still to be judged, from its word `offset` on. At first it is the whole document.
+_STRETCH = [*ROW_KEY, "offset"]
 _RESULT = "text binary, n_words bigint, n_removed bigint, removed_spans array<struct<start: bigint, end: bigint>>"
 _LONGEST_RUN = 1024
+_SECOND_MINIMISER_SHARE = 0.86
 
 
 def remove_repeated_passages(
@@ -49,13 +52,20 @@ def remove_repeated_passages(
     if not 1 <= minimiser <= window:
         raise ValueError("A minimiser must have at least one word and fit in a window")
     texts = docs.where(F.col("doc_id").isNotNull()).select(*aliased(row_key()), text_bytes())
+    stretches, judged = texts.withColumn("offset", F.lit(0)), []
+    lengths = sorted({minimiser, max(minimiser, round(window * _SECOND_MINIMISER_SHARE)), window})
     with working_tables(docs.sparkSession) as keep:
-        find = partial(_find_super_kmers, window=window, minimiser=minimiser)
-        runs = keep(map_pieces(texts, find, f"{_RUN}, minimiser bigint"), "super_kmers")
-        routes = keep(_routes(runs, bucket_rows), "routes")
-        parcels = map_pieces(texts.join(routes, ROW_KEY), partial(_pack, window=window), _PARCEL)
-        judge = partial(_judge, window=window)
-        repeats = map_groups(map_groups(parcels, "bucket", judge, _PARCEL), "bucket", judge, _PARCEL)
+        for level, (length, most_rows) in enumerate([*((length, bucket_rows) for length in lengths), (window, None)]):
+            find = partial(_find_super_kmers, window=window, minimiser=length)
+            runs = keep(map_pieces(stretches, find, f"{_RUN}, offset int, minimiser bigint"), f"super_kmers-{level}")
+            routes = keep(_routes(runs, most_rows), f"routes-{level}")
+            parcels = map_pieces(stretches.join(routes, _STRETCH), partial(_pack, window=window), _PARCEL)
+            verdicts = map_groups(parcels, "bucket", partial(_judge, window=window), f"{_RUN}, text binary")
+            judged.append(keep(verdicts, f"judged-{level}"))
+            stretches = judged[-1].where(F.col("text").isNotNull()).withColumnRenamed("first", "offset").drop("windows")
+            if stretches.isEmpty():
+                break
+        repeats = reduce(DataFrame.union, judged).where(F.col("text").isNull())
         per_row = repeats.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("first", "windows")).alias("removed_spans"))
         found = materialize(per_row, "repeats")
 
@@ -65,17 +75,17 @@ def remove_repeated_passages(
     return result.withColumn("text", F.col("text").cast("string"))
 
 
-def _routes(runs: DataFrame, bucket_rows: int) -> DataFrame:
-    """Per document, the super-k-mers whose minimiser another document has too, each with its bucket."""
+def _routes(runs: DataFrame, bucket_rows: int | None) -> DataFrame:
+    """Per stretch, the super-k-mers whose minimiser another document has too, each with its bucket."""
     count = F.count("*")
     # With the square root as the most salts, neither a salted bucket nor the meeting of its winners outgrows that.
-    salts = F.ceil(F.least(count / bucket_rows, F.sqrt(count)))
+    salts = F.ceil(F.least(count / bucket_rows, F.sqrt(count))) if bucket_rows else F.lit(1)
     shared = runs.groupBy("minimiser").agg(F.when(F.min("doc_id") < F.max("doc_id"), salts).alias("salts"))
     is_shared = F.col("salts").isNotNull()
-    bucket = F.xxhash64("minimiser", F.pmod(F.xxhash64("doc_id", "first"), "salts"))
+    bucket = F.xxhash64("minimiser", F.pmod(F.xxhash64("doc_id", "offset", "first"), "salts"))
     route = F.struct("first", "windows", bucket.alias("bucket"), (F.col("salts") > 1).alias("salted"))
     travelling = attach(runs, shared.where(is_shared), ["minimiser"]).where(is_shared)
-    return travelling.groupBy(*ROW_KEY).agg(F.collect_set(route).alias("routes"))
+    return travelling.groupBy(*_STRETCH).agg(F.collect_set(route).alias("routes"))
 
 
 def _find_super_kmers(piece: pa.RecordBatch, window: int, minimiser: int) -> Columns:
@@ -87,7 +97,8 @@ def _find_super_kmers(piece: pa.RecordBatch, window: int, minimiser: int) -> Col
     opens_run[1:] |= least[1:] != least[:-1]
     opening = np.flatnonzero(opens_run)
     windows = np.diff(opening, append=len(starts))
-    return _runs(piece, rows[opening], positions[opening], windows) | {"minimiser": least[opening].view(np.int64)}
+    found = {"offset": piece["offset"].take(rows[opening]), "minimiser": least[opening].view(np.int64)}
+    return _runs(piece, rows[opening], positions[opening], windows) | found
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -102,29 +113,24 @@ def _pack(piece: pa.RecordBatch, window: int) -> Columns:
     words = Words.split(piece["text"], AS_WRITTEN)
     rows, first, windows, bucket, salted = flatten(piece["routes"], "first", "windows", "bucket", "salted")
     texts = _excerpts(words, words.first[rows] + first, windows + window - 1)
+    first = first + piece["offset"].to_numpy()[rows]
     return _runs(piece, rows, first, windows) | {"bucket": bucket, "salted": salted, "text": texts}
 
 
-def _judge(piece: pa.RecordBatch, window: int) -> Columns:
-    """Of whole buckets: the runs of windows that are repeats, and singly the other windows of salted buckets."""
-    settled, parcels = piece.filter(piece["text"].is_null()), piece.filter(piece["text"].is_valid())
+def _judge(parcels: pa.RecordBatch, window: int) -> Columns:
+    """Of whole buckets: the runs of windows that are repeats, and with their text the other runs of salted buckets."""
     words = Words.split(parcels["text"], AS_WRITTEN)
     rows, starts = words.windows(window)
     doc_ids = parcels["doc_id"].to_numpy()[rows]
     positions = parcels["first"].to_numpy()[rows] + starts - words.first[rows]
     repeated = doc_ids > _earliest(rows_of_runs(words.ids, starts, window), doc_ids)
+    undecided = ~repeated & parcels["salted"].to_numpy(zero_copy_only=False)[rows]
 
-    runs = Words.from_runs(repeated, np.searchsorted(starts, words.first), repeated)
-    repeats = _runs(parcels, rows[runs.starts], positions[runs.starts], runs.ends - runs.starts)
-    repeats |= {"bucket": doc_ids[runs.starts], "salted": np.zeros(len(runs), bool), "text": [None] * len(runs)}
-
-    won = np.flatnonzero(~repeated & parcels["salted"].to_numpy(zero_copy_only=False)[rows])
-    winners = _runs(parcels, rows[won], positions[won], np.ones(len(won), np.int32))
-    buckets = hash_runs(words.hashes(), window)[starts[won]].view(np.int64) if len(won) else []
-    winners |= {"bucket": buckets, "salted": np.zeros(len(won), bool), "text": _excerpts(words, starts[won], window)}
-
-    judged = pa.concat_batches([settled, *(pa.record_batch(part, piece.schema) for part in (repeats, winners))])
-    return dict(zip(judged.column_names, judged.columns, strict=True))
+    runs = Words.from_runs(repeated, np.searchsorted(starts, words.first), repeated + 2 * undecided)
+    windows, goes_on = runs.ends - runs.starts, undecided[runs.starts]
+    excerpts = iter(_excerpts(words, starts[runs.starts[goes_on]], windows[goes_on] + window - 1))
+    texts = [next(excerpts) if has_text else None for has_text in goes_on.tolist()]
+    return _runs(parcels, rows[runs.starts], positions[runs.starts], windows) | {"text": texts}
 
 
 def _earliest(windows: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:

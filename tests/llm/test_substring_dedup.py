@@ -6,7 +6,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from gatehouse.llm import pieces, substring_dedup
 from gatehouse.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpus import documents, findings, odd_rows, prose
 
@@ -67,5 +69,19 @@ def test_salting_and_minimiser_length_do_not_change_the_result(strained, minimis
     assert_like_brute_force(strained, rows + rows[:5], 7, minimiser=minimiser, bucket_rows=bucket_rows)
 
 
+def test_texts_that_only_share_phrases_are_not_sent_window_by_window(spark, monkeypatch):
+    phrases, sent = [prose(f"phrase{number}", 40) for number in range(3)], []
+    texts = [[word for at in range(3) for word in prose((number, at), 60) + phrases[at]] for number in range(1_000)]
+    rows = [(number, " ".join(words)) for number, words in enumerate([*texts, texts[7][30:]])]
+
+    def measuring(parcels, *arguments):
+        sent.append(parcels.agg(F.sum(F.length("text"))).first()[0] or 0)
+        return pieces.map_groups(parcels, *arguments)
+
+    monkeypatch.setattr(substring_dedup, "map_groups", measuring)
+    assert_like_brute_force(spark, rows, 50)
+    assert len(sent) > 1 and sum(sent) < 1.5 * sum(len(text) for _, text in rows)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert_like_brute_force(spark, [], 50)
