@@ -19,14 +19,23 @@ _LOSSLESS_JSON = {"timeZone": "UTC", "timestampFormat": _MICROSECONDS, "timestam
 def tell_apart(docs: DataFrame, name: str) -> DataFrame:
     """Add a column `name` that makes a unique key with `doc_id`, the same on any cluster.
 
-    Unless ids repeat, only they are read for that. No column of `docs` may start with `name`.
+    It is empty for a row whose id is unique, whatever other rows there are, and only the id of such a row is read.
+    Columns may be of any type, but none may start with `name`.
     """
-    if docs.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+    sharing, repeat = f"{name}sharing", f"{name}repeat"
+    counts = docs.groupBy("doc_id").agg(F.count("*").alias(sharing))
+    repeated = materialize(counts.where(F.col(sharing) > 1), "repeated_ids")
+    if repeated.isEmpty():
         return docs.withColumn(name, F.lit(""))
-    repeat = f"{name}repeat"
-    distinct = fold_repeats(docs, repeat).withColumn(name, F.md5(F.to_json(F.struct("*"), _LOSSLESS_JSON)))
-    rows = unfold_repeats(materialize(distinct, "distinct_rows"), repeat)
-    return rows.withColumn(name, F.concat_ws("-", name, repeat)).drop(repeat)
+
+    their_id = f"{name}id"
+    marked = docs.join(repeated.withColumnRenamed("doc_id", their_id), F.equal_null("doc_id", their_id), "left")
+    unique, others = (marked.where(is_kept(sharing)).drop(their_id, sharing) for is_kept in (F.isnull, F.isnotnull))
+    digest = F.sha2(F.to_json("row", _LOSSLESS_JSON), 256).alias(name)
+    distinct = others.select(F.struct("*").alias("row")).groupBy(digest)
+    distinct = materialize(distinct.agg(F.first("row").alias("row"), F.count("*").alias(repeat)), "distinct_rows")
+    numbered = unfold_repeats(distinct, repeat).select("row.*", F.concat_ws("-", name, repeat))
+    return unique.withColumn(name, F.lit("")).union(numbered)
 
 
 def fold_repeats(rows: DataFrame, name: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from gatehouse.sources.scratch import materialize
@@ -40,12 +41,15 @@ def test_the_shards_hold_a_weighted_mix_of_the_clean_documents(spark, corpus_dir
 
 
 def test_each_stage_drops_only_its_own_cases_and_keeps_all_columns(spark, corpus_dir):
-    docs, dropped = documents(spark, ROWS + odd_rows(200)), {}
+    unordered = {"meta": F.parse_json(F.lit('{"a": [1]}')), "tags": F.create_map(F.lit("a"), "doc_id")}
+    docs, dropped = documents(spark, ROWS + odd_rows(200)).withColumns(unordered), {}
     before = Counter(row[0] for row in ROWS + odd_rows(200))
     for name, stage in corpus_pipeline.STAGES:
         columns, docs = docs.columns, materialize(stage(spark, docs, corpus_dir), name)
         assert docs.columns == columns or name == "sharding"
-        after = Counter(row["doc_id"] for row in findings(docs, *(["shard", "slot"] if name == "sharding" else [])))
+        rows = findings(docs.withColumn("meta", F.to_json("meta")), *(["shard", "slot"] if name == "sharding" else []))
+        assert all(row["meta"] == '{"a":[1]}' and row["tags"] == [("a", row["doc_id"])] for row in rows)
+        after = Counter(row["doc_id"] for row in rows)
         dropped[name], before = set(before - after), after
     del dropped["mixing"]
     assert not dropped.pop("sharding")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.llm.mixing import mix_sources
 from gatehouse.llm.repeats import tell_apart
+from gatehouse.llm.sharding import assign_shards
 from gatehouse.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpus import DOCUMENTS, table
 from tests.support.rows import mapping, tuples
@@ -29,6 +30,16 @@ def test_every_row_gets_a_key_of_its_own(spark):
     found = tuples(tell_apart(docs, "variant"))
     assert [row[:-1] for row in found] == tuples(docs)
     assert len({(row[0], row[-1]) for row in found}) == len(rows)
+    assert [row[0] for row in found if row[-1] == ""] == [2]
+
+
+def test_one_repeated_id_leaves_the_order_of_the_other_rows_alone(spark):
+    rows = [(doc_id, "text") for doc_id in range(60)]
+    plain, burdened = (
+        [doc_id for *_, doc_id in tuples(assign_shards(table(spark, DOCUMENTS, docs), 2), "shard", "slot", "doc_id")]
+        for docs in (rows, rows + rows[:1])
+    )
+    assert list(filter(None, plain)) == list(filter(None, burdened))
 
 
 def test_each_text_is_mixed_by_its_own_size(spark, look_alikes):
