@@ -18,7 +18,7 @@ from pyspark.sql.types import DataType, LongType, StructType
 
 from gatehouse.functions.clock import DAY
 from gatehouse.functions.rows import no_rows
-from gatehouse.sources import commits
+from gatehouse.sources import commits, files
 from gatehouse.sources.covers import Cover, as_number
 
 # The set of partitions that readers of a table get. Its other sets, such as a quarantine, change along with that.
@@ -105,7 +105,11 @@ class Partitions:
         else:
             writer = rows.hint("rebalance", *order).write
         writer.partitionBy(*layout.by).parquet(f"{self.table.path}/{write}")
-        return replace(self, parts=(*self.parts, *self._described(write, layout)))
+        added = self._described(write, layout)
+        if not added:
+            files.remove_own(self.table.spark, f"{self.table.path}/{write}")
+            commits.made_here(self.table.path).names.discard(write)
+        return replace(self, parts=(*self.parts, *added))
 
     def merged(self, layout: Layout) -> Partitions:
         """These rows, with the small folders of each partition rewritten as one.

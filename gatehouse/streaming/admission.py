@@ -41,9 +41,10 @@ class UnreadFiles:
         )
         present = keep(present.where(F.col("modified").isNotNull()), "files")
 
-        new = present.where("is_new")
-        since = new.agg(F.unix_micros(F.min("modified"))).first()[0]
-        if since is not None:
-            scanned = new.drop("earliest").join(self.feed.earliest(self.clock, since), "file", "left")
-            present = present.where(~F.col("is_new")).unionByName(scanned)
-        return ledger.add(present, batch).agg(F.unix_micros(F.min(earliest))).first()[0]
+        is_new, frontier = F.col("is_new"), F.unix_micros(F.min(earliest))
+        since, known = present.agg(F.unix_micros(F.min(F.when(is_new, F.col("modified")))), frontier).first()
+        if since is None:
+            ledger.add(present, batch)
+            return known
+        scanned = present.where(is_new).drop("earliest").join(self.feed.earliest(self.clock, since), "file", "left")
+        return ledger.add(present.where(~is_new).unionByName(scanned), batch).agg(frontier).first()[0]
