@@ -197,8 +197,9 @@ class PartitionedTable:
         """
         listed = {name: {"schema": each.schema.jsonValue(), "parts": each.parts} for name, each in changed.items()}
         notes = {**self.notes, **notes, "partitions": {**self.notes.get("partitions", {}), **listed}}
-        writes = {part.folder.partition("/")[0] for part in changed[MAIN].parts} if MAIN in changed else set()
-        notes["folder"] = writes.pop() if len(writes) == 1 and not self.notes else None
+        # A version that was written in one go can also be read, or streamed, as a plain folder.
+        writes = list({part.folder.partition("/")[0] for part in changed[MAIN].parts}) if MAIN in changed else []
+        notes["folder"] = writes[0] if [*map(commits.number_in, writes)] == [self.version + 1] else None
         commits.publish_next(self.spark, self.path, self.version + 1, **notes)
         return replace(self, version=self.version + 1, notes=notes)
 
