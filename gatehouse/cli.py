@@ -157,8 +157,8 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--release", action="store_true", help="unpin it instead")
 
     sub = command("leftovers", _leftovers, _leftovers)
-    sub.add_argument("table", help="a table in the target")
-    sub.add_argument("--keep", type=int, default=2, help="how many of the last versions are still wanted")
+    sub.add_argument("table", nargs="?", default="", help="a table in the target; by default all of them")
+    sub.add_argument("--keep", type=int, default=2, help="how many last versions are wanted; a live job needs two")
 
     sub = command("audit-trail", _audit_trail, decisions.export_audit_trail)
     _add_period(sub)
@@ -192,7 +192,7 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--checkpoint", help="where progress is kept; by default in the target")
     sub.add_argument("--every", help='keep running, with a micro-batch every so often, as in "1 minute"')
     sub.add_argument("--batch-bytes", help="the most input that one micro-batch takes, in bytes; by default 4 GiB")
-    sub.add_argument("--archive", help="for ingest: folder to move files to once they are read")
+    sub.add_argument("--archive", help="folder to move files to once they are read, if no other job needs them")
     sub.add_argument("--close", action="store_true", help="the stream has ended for good: release what is held back")
 
     command("query", _query, _query, all_queries())
@@ -246,9 +246,10 @@ def _pin(tables: Tables, args: Namespace) -> None:
 
 
 def _leftovers(tables: Tables, args: Namespace) -> None:
-    """Print the files and folders of a table that no recent or pinned version needs. Nothing is deleted."""
-    for path in expiry.leftovers(tables.spark, f"{args.target}/{args.table}", args.keep):
-        print(path)
+    """Print the files and folders that no recent or pinned version of their table needs. Nothing is deleted."""
+    for table in expiry.tables_in(tables.spark, f"{args.target}/{args.table}".rstrip("/")):
+        for path in expiry.leftovers(tables.spark, table, args.keep):
+            print(path)
 
 
 def _audit_trail(tables: Tables, args: Namespace) -> DataFrame:
@@ -280,10 +281,11 @@ def _live(tables: Tables, args: Namespace) -> DataFrame:
     kind, followed, consulted = _LIVE_JOBS[args.name]
     job = kind(tables.spark, args.target, args.checkpoint, args.every)
     options = {"maxBytesPerTrigger": args.batch_bytes} if args.batch_bytes else {}
-    if args.archive and kind is not SwipeIngest:
-        raise SystemExit("only ingest can archive the files that it reads")
+    takes_feeds = isinstance(job, InOrderJob | SwipeIngest)
+    if args.archive and not takes_feeds:
+        raise SystemExit("only ingest, access and overstays can archive the files that they read")
     feeds = [replace(tables.feed(name, **options), archive=args.archive) for name in followed]
-    inputs = feeds if isinstance(job, InOrderJob | SwipeIngest) else [feed.stream() for feed in feeds]
+    inputs = feeds if takes_feeds else [feed.stream() for feed in feeds]
     job.start(*inputs, *map(tables.following, consulted)).awaitTermination()
     if args.close and isinstance(job, InOrderJob):
         job.close()

@@ -19,8 +19,8 @@ from pyspark.sql import SparkSession
 from gatehouse.sources import files
 
 LAST_NUMBER = 9_999_999_999
+MARKERS = "_commits"
 
-_MARKERS = "_commits"
 _ATTEMPT = re.compile(r"(?:\w+=)?(\d{10})-[0-9a-f]{8}(?:\.\w+)?")
 
 
@@ -92,13 +92,13 @@ def last(spark: SparkSession, table: str, before: int | None = None) -> Commit |
         return None
     if commit := find(spark, table, limit):
         return commit
-    digits = _greatest(spark, f"{table}/{_MARKERS}", "", f"{limit:010d}")
+    digits = _greatest(spark, f"{table}/{MARKERS}", "", f"{limit:010d}")
     return find(spark, table, int(digits)) if digits else None
 
 
 def marker(table: str, number: int) -> str:
     """The path of the marker of commit `number`."""
-    return "/".join([table, _MARKERS, *textwrap.wrap(f"{number:010d}", 2)])
+    return "/".join([table, MARKERS, *textwrap.wrap(f"{number:010d}", 2)])
 
 
 def _greatest(spark: SparkSession, folder: str, digits: str, limit: str) -> str | None:

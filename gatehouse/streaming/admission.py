@@ -12,22 +12,26 @@ from gatehouse.sources.feeds import FileFeed
 from gatehouse.sources.increments import StateTable
 from gatehouse.sources.scratch import Materializer
 
+# Every file that is there. `earliest` is null for one that was read or has no rows.
+LEDGER_DDL = "file string, earliest timestamp"
+
 
 @dataclass(frozen=True)
 class UnreadFiles:
-    """Keeps, in the table at `path`, the earliest `clock` in each file of a `feed` that has arrived but was not read.
+    """Keeps, in a `ledger`, the earliest `clock` in each file of a `feed` that has arrived but was not read.
 
     Spark picks the files of a batch by their dates and sizes, so one that it leaves for later may hold rows of any
     age. Such a file has that one column scanned when it is first seen. A job that keeps up scans nothing twice.
     """
 
     feed: FileFeed
-    path: str
+    ledger: StateTable
     clock: str
 
     def frontier(self, taken: DataFrame, batch: int, keep: Materializer) -> int | None:
         """The earliest microsecond in the files that are left once a batch has `taken` rows, each with its `file`."""
-        ledger, earliest = StateTable(self.feed.spark, self.path, "file string, earliest timestamp"), F.col("earliest")
+        ledger, earliest = self.ledger, F.col("earliest")
+        self.feed.revive_old_files()
         sightings = (
             self.feed.listing()
             .unionByName(ledger.latest(before=batch).withColumn("is_known", F.lit(True)), allowMissingColumns=True)

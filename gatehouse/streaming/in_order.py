@@ -41,7 +41,7 @@ from gatehouse.sources.covers import Cover
 from gatehouse.sources.feeds import FileFeed, file_of_row
 from gatehouse.sources.increments import EventLog, KeyedTable, StateTable, WaitingRoom
 from gatehouse.sources.scratch import Materializer
-from gatehouse.streaming.admission import UnreadFiles
+from gatehouse.streaming.admission import LEDGER_DDL, UnreadFiles
 from gatehouse.streaming.base import Consulted, LiveJob
 
 OUT_OF_TIME, MISSED_TURN = "OUT_OF_TIME", "MISSED_TURN"
@@ -88,7 +88,8 @@ class InOrderJob(LiveJob):
             raise RuntimeError(f"The job in {self.target} was closed and cannot take more swipes")
         columns, unread = [*SWIPE_COLUMNS, "queued_at"], None
         if isinstance(swipes, FileFeed):
-            unread = UnreadFiles(swipes, self._own("unread_files"), "queued_at")
+            swipes.revive_old_files()
+            unread = UnreadFiles(swipes, self._files, "queued_at")
             stream = swipes.stream().select(*columns, file_of_row())
         elif _is_from_files(swipes):
             raise TypeError("Spark takes files in no useful order, so pass their FileFeed rather than its stream")
@@ -105,6 +106,10 @@ class InOrderJob(LiveJob):
         """Declare the stream ended for good, once the query has caught up and stopped, and release what still waits."""
         self._advance(self._waiting(None).latest(before=0), _CLOSING_BATCH, lambda: None)
 
+    def unread_files(self) -> DataFrame:
+        """Each `file` that the last micro-batch left for later, with the `earliest` swipe that holds the mark back."""
+        return self._files.latest().where(F.col("earliest").isNotNull())
+
     @abstractmethod
     def missed_turns(self) -> DataFrame:
         """Each timely swipe that was first delivered behind the mark. Under the broker's order there is none."""
@@ -182,6 +187,10 @@ class InOrderJob(LiveJob):
     def _is_timely(self) -> Column:
         return F.abs(elapsed("ts", "queued_at")) <= self.tolerance
 
+    @cached_property
+    def _files(self) -> StateTable:
+        return StateTable(self.spark, self._own("files"), LEDGER_DDL)
+
     def _waiting(self, mark: int | None) -> WaitingRoom:
         passed = None if mark is None else mark - self.tolerance
         return WaitingRoom(self.spark, self._own("waiting"), QUEUED_SWIPE_DDL, "queued_at", passed)

@@ -14,6 +14,7 @@ from gatehouse.functions.rows import drop_copies
 from gatehouse.operators.skew import lookup
 from gatehouse.operators.swipes import QUEUED_SWIPE_DDL, SWIPE_COLUMNS, UNKNOWN_EMPLOYEE, reject_reason
 from gatehouse.sources.covers import Cover
+from gatehouse.sources.expiry import pin
 from gatehouse.sources.increments import EventLog, KeyedTable
 from gatehouse.sources.scratch import Materializer
 from gatehouse.sources.snapshots import find_version, read_snapshot, write_snapshot
@@ -25,9 +26,15 @@ _JUDGED_DDL = f"{QUEUED_SWIPE_DDL}, roster_version int"
 
 
 def publish_roster(employees: DataFrame, target: str, effective_from: datetime | None = None) -> DataFrame:
-    """Publish a version of `roster` that applies to swipes queued from `effective_from` on, by default to all."""
+    """Publish a version of `roster` that applies to swipes queued from `effective_from` on, by default to all.
+
+    The version is pinned, since a late swipe is judged by the roster of its own time.
+    """
     since = -END_OF_TIME if effective_from is None else micros_of(effective_from)
-    return write_snapshot(employees, f"{target}/roster", effective_from=since)
+    spark, table = employees.sparkSession, f"{target}/roster"
+    written = write_snapshot(employees, table, effective_from=since)
+    pin(spark, table, find_version(spark, table).number)
+    return written
 
 
 class RosterFeed(LiveJob):

@@ -78,6 +78,9 @@ def test_a_backlog_is_released_in_bounded_steps_that_survive_a_crash(spark, tmp_
     monkeypatch.setattr(InOrderJob, "least_step_rows", 1)
 
     job = LiveAccess(spark, target)
+    with failing_commit("/inside/_commits/00/00/00/00/01"):
+        main(command)
+    assert job.result().isEmpty() and tuples(job.unread_files(), "earliest") == [(swipes[0]["queued_at"],)]
     with failing_commit("/inside/_commits/00/00/00/00/03"):
         main(command)
     assert 6 < job.result().count() <= 12
