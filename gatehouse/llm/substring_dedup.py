@@ -13,6 +13,7 @@ stay packed and go through the same steps under a longer minimiser, which tells
 
 from __future__ import annotations
 
+import math
 from functools import partial, reduce
 
 import numpy as np
@@ -35,6 +36,7 @@ _STRETCH = [*ROW_KEY, "offset"]
 _RESULT = "text binary, n_words bigint, n_removed bigint, removed_spans array<struct<start: bigint, end: bigint>>"
 _LONGEST_RUN = 1024
 _SECOND_MINIMISER_SHARE = 0.86
+_LATER_BUCKET_SHARE = 1 / 16
 
 
 def remove_repeated_passages(
@@ -53,9 +55,11 @@ def remove_repeated_passages(
         raise ValueError("A minimiser must have at least one word and fit in a window")
     texts = docs.where(F.col("doc_id").isNotNull()).select(*aliased(row_key()), text_bytes())
     stretches, judged = texts.withColumn("offset", F.lit(0)), []
-    lengths = sorted({minimiser, max(minimiser, round(window * _SECOND_MINIMISER_SHARE)), window})
+    longer = sorted({max(minimiser, round(window * _SECOND_MINIMISER_SHARE)), window} - {minimiser})
+    # Salting has left far fewer runs for the later levels, so their buckets must be smaller to spread as evenly.
+    later = [(length, math.ceil(bucket_rows * _LATER_BUCKET_SHARE)) for length in longer]
     with working_tables(docs.sparkSession) as keep:
-        for level, (length, most_rows) in enumerate([*((length, bucket_rows) for length in lengths), (window, None)]):
+        for level, (length, most_rows) in enumerate([(minimiser, bucket_rows), *later, (window, None)]):
             find = partial(_find_super_kmers, window=window, minimiser=length)
             runs = keep(map_pieces(stretches, find, f"{_RUN}, offset int, minimiser bigint"), f"super_kmers-{level}")
             routes = keep(_routes(runs, most_rows), f"routes-{level}")
