@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatehouse.functions.rows import no_rows
 from gatehouse.sources import files
+from gatehouse.sources.schemas import SCHEMAS
 
 
 def read_seed(spark: SparkSession, path: str) -> DataFrame:
@@ -16,10 +21,14 @@ def read_seed(spark: SparkSession, path: str) -> DataFrame:
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"No baseline documents at {path}")
-    context, pattern = spark.sparkContext, path if files.is_file(spark, path) else f"{path}/*.json"
-    # The DataFrame readers give no row for an empty file; this one does, and reads names and contents on the executors.
-    found = context.binaryFiles(pattern) if files.any_match(spark, pattern) else context.emptyRDD()
-    return spark.createDataFrame(found, "path string, content binary").select(
+    pattern = "*" if files.is_file(spark, path) else "*.json"
+    found = spark.read.load(path, format="binaryFile", pathGlobFilter=pattern)
+    # A scan gives no row for an empty file, so the names come from the listing that Spark has made for it.
+    names = [unquote(uri.rpartition("/")[2]) for uri in found.inputFiles()]
+    if not names:
+        return no_rows(spark, SCHEMAS["baseline_files"])
+    contents = found.select(
         F.substring_index("path", "/", -1).alias("file_name"),
         F.nullif(F.try_validate_utf8(F.col("content").cast("string")), F.lit("")).alias("content"),
     )
+    return spark.createDataFrame(pa.table({"file_name": names})).join(contents, "file_name", "left")

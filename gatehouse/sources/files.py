@@ -35,12 +35,6 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in store.listStatus(location))
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path matches the glob `pattern`."""
-    store, location = _locate(spark, pattern)
-    return bool(store.globStatus(location))
-
-
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files below a folder."""
     store, location = _locate(spark, path)

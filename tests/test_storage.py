@@ -102,6 +102,19 @@ def test_a_folder_without_documents_is_an_empty_table(spark, tmp_path):
     assert read_seed(spark, str(tmp_path)).isEmpty()
 
 
+def test_every_document_gets_a_row_without_a_python_worker(spark, tmp_path):
+    # The third file is made up not to be UTF-8.
+    contents = {"a b+é%20.json": b"{}", "empty.json": b"", "latin.json": b"\xe9", "notes.txt": b"[]"}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    (tmp_path / "old").mkdir()
+    (tmp_path / "old/empty.json").write_text("{}")
+    found = read_seed(spark, str(tmp_path))
+    assert tuples(found) == [("a b+é%20.json", "{}"), ("empty.json", None), ("latin.json", None)]
+    assert "ExistingRDD" not in found._jdf.queryExecution().executedPlan().toString()
+    assert tuples(read_seed(spark, str(tmp_path / "notes.txt"))) == [("notes.txt", "[]")]
+
+
 def test_an_increment_is_written_once_and_can_be_left_out_of_a_read(spark, target):
     table = EventLog(spark, target, "id bigint")
     assert tuples(table.read()) == tuples(table.latest()) == []
