@@ -23,6 +23,7 @@ from gatehouse.jobs import (
     retention,
     seeding,
     swipe_log,
+    terms,
     upkeep,
 )
 from gatehouse.jobs.stored_days import report_periods
@@ -146,6 +147,12 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("inbox", help="folder in which deliveries arrive")
     sub.add_argument("--archive", help="folder to move them to once they are taken in")
 
+    sub = command("close-terms", _close_terms, terms.close_terms)
+    sub.add_argument("--term-days", type=int, default=terms.TERM_DAYS, help="the length of a term")
+
+    sub = command("presence", _presence, decisions.publish_presence)
+    sub.add_argument("as_of", type=datetime.fromisoformat, help="the instant, in UTC unless it has an offset")
+
     sub = command("activity", _activity, activity.activity_of)
     sub.add_argument("--employee", help="show only this person")
     sub.add_argument("--start", type=datetime.fromisoformat, help="first instant, in UTC unless it has an offset")
@@ -236,6 +243,14 @@ def _keep_log(tables: Tables, args: Namespace) -> DataFrame:
     return upkeep.keep_log(tables.spark, args.inbox, args.target, args.archive).orderBy("delivery_no", ascending=False)
 
 
+def _close_terms(tables: Tables, args: Namespace) -> DataFrame:
+    return terms.close_terms(tables, args.target, args.term_days)
+
+
+def _presence(tables: Tables, args: Namespace) -> DataFrame:
+    return decisions.publish_presence(tables, args.target, args.as_of)
+
+
 def _activity(tables: Tables, args: Namespace) -> DataFrame:
     records = activity.activity_of(tables.spark, args.target, args.employee, args.start, args.end)
     return records.orderBy("user_id", "seq_no")

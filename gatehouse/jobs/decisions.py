@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.functions.columns import is_true
+from gatehouse.jobs.terms import history
 from gatehouse.operators.access import (
     DENIED_PASSBACK,
     GRANTED,
@@ -16,6 +17,7 @@ from gatehouse.operators.access import (
     anti_passback,
     decide_or_reject,
     headcount_change,
+    presence,
 )
 from gatehouse.operators.audit import audit_trail
 from gatehouse.operators.period import Period
@@ -48,15 +50,16 @@ def export_audit_trail(
     """Publish `audit_trail`, the numbered history of everyone or of one employee, for all time or for a period.
 
     If `store_audit_trail` has run on the very same tables, the rows are looked up there. Otherwise they are worked out
-    from the log up to the period's end; of a log that is kept by day, only the employee's own pages are read for that.
+    from the log up to the period's end. Of a log that is kept by day, only the employee's own pages are read for that,
+    and no earlier term that `close_terms` has closed.
     """
     start, end = period.instants()
     stored = PersonRecords.find(tables.spark, f"{target}/stored_trail")
     if stored and stored.table.notes["sources"] == tables.stamp(*_TRAIL_SOURCES):
         trail = stored.request(employee_id, start, end)
     else:
-        swipes = tables.swipes if end is None else tables.within("swipes", "ts", Cover.between(None, end))
-        trail = audit_trail(swipes, tables.employees, tables.auth_users, period, employee_id)
+        swipes, opening = history(tables, target, start, end)
+        trail = audit_trail(swipes, tables.employees, tables.auth_users, period, employee_id, opening)
     return write_snapshot(trail, f"{target}/audit_trail")
 
 
@@ -66,6 +69,16 @@ def store_audit_trail(tables: Tables, target: str) -> DataFrame:
     return PersonRecords.publish(trail, f"{target}/stored_trail", sources=sources).request()
 
 
+def publish_presence(tables: Tables, target: str, as_of: datetime) -> DataFrame:
+    """Publish `presence`: who is inside or outside at `as_of`, to rebuild the doors' anti-passback cache.
+
+    Of the terms that `close_terms` has closed before that instant, only the balances are read.
+    """
+    swipes, opening = history(tables, target, as_of, as_of + timedelta.resolution)
+    known = swipes if opening is None else swipes.unionByName(opening, allowMissingColumns=True)
+    return write_snapshot(presence(known, tables.employees, as_of), f"{target}/presence")
+
+
 @dataclass(frozen=True)
 class ScheduledDecisions:
     """Anti-passback in successive runs, each of which reads only its own swipes and the state left by the last."""

@@ -27,10 +27,12 @@ def audit_trail(
     users: DataFrame,
     period: Period = Period(),
     employee_id: str | None = None,
+    opening: DataFrame | None = None,
 ) -> DataFrame:
     """Every valid swipe with its `seq_no` in the employee's history, its decision and the employee's name.
 
     Swipes before `period` (UTC days) are still read, so it changes no decision or number. Later ones are skipped.
+    If `swipes` lacks the beginning of the log, `opening` must have each badge's balance of that.
     """
     if period.last:
         swipes = swipes.where(F.col("ts") < midnight(F.date_add(period.last_day, 1)))
@@ -38,16 +40,21 @@ def audit_trail(
     if employee_id is not None:
         swipes, roster = (table.where(F.col("employee_id") == employee_id) for table in (swipes, roster))
     named = roster.join(accounts_by_badge(users, "first_name", "last_name"), "employee_id", "left")
+    seq_no, was_inside = F.col("seq_no"), F.col("was_inside")
+    if opening is not None:
+        carried = opening.select("employee_id", "swipe_count", is_entry().alias("began_inside"))
+        named = named.join(carried, "employee_id", "left")
+        seq_no, was_inside = seq_no + or_zero("swipe_count"), F.coalesce(was_inside, "began_inside")
     timeline = badge_timeline(swipes, named).distinct()
     ordered = timeline.scan(was_inside=Previous(is_entry()), seq_no=RunningSum(F.lit(1)))
     return ordered.where(period.holds(day_of("ts"))).select(
         "employee_id",
-        "seq_no",
+        seq_no.alias("seq_no"),
         "event_id",
         "ts",
         "direction",
         "gate_id",
-        decision(F.col("was_inside")).alias("decision"),
+        decision(was_inside).alias("decision"),
         "first_name",
         "last_name",
     )

@@ -8,13 +8,17 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from gatehouse.jobs.decisions import ScheduledDecisions, decide_access, export_audit_trail
+from gatehouse.jobs.swipe_log import compact_log
+from gatehouse.jobs.terms import close_terms
 from gatehouse.operators import access, audit, companions
+from gatehouse.operators.swipes import swipe_period
 from gatehouse.plans.shared_sql import DECIDED, VALID, decision_sql
 from gatehouse.sources.scratch import scratch_folder
 from gatehouse.sources.tables import Tables
 
 PRESENCE_INSTANT = datetime(2025, 3, 18, 14, tzinfo=UTC)
 RUN_BOUNDARIES = (datetime(2025, 3, 10, tzinfo=UTC), datetime(2025, 3, 24, tzinfo=UTC))
+AUDITED_DAYS = 7
 
 
 def access_decision_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +74,19 @@ SELECT employee_id, row_number() OVER (PARTITION BY employee_id ORDER BY ts, eve
 FROM decided LEFT JOIN auth_users ON username = employee_id"""
 
 
+def weekly_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit trail of the log's last week, numbered and decided from the balances of the terms before it."""
+    source, target = Tables(spark, data_dir), scratch_folder(spark, "weekly-audit")
+    compact_log(source, target)
+    kept = Tables(spark, target, data_dir)
+    close_terms(kept, target)
+    _, last_week = swipe_period(source.swipes, source.employees).split_off(AUDITED_DAYS)
+    return export_audit_trail(kept, target, last_week)
+
+
+WEEKLY_AUDIT_SQL = f"FROM ({AUDIT_TRAIL_SQL}) QUALIFY ts::DATE > max(ts::DATE) OVER () - {AUDITED_DAYS}"
+
+
 def top_violators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty employees with the most anti-passback violations."""
     return audit.top_violators(_decisions(spark, data_dir), 50)
