@@ -145,6 +145,38 @@ class Manifest:
         recorded = self._leaves.select("doc_id", F.col("hash").alias("leaf"))
         return recorded.exceptAll(docs.select("doc_id", leaf_hash(self.fields)))
 
+    def changes_since(self, earlier: Manifest) -> DataFrame:
+        """Each `doc_id` whose rows differ from an `earlier` release, with `rows_added`, `rows_removed` and `change`.
+
+        That is `altered` if the id has both, and otherwise `added` or `removed`. Repeated rows count each, and null is
+        an id like any other. No text is needed, and the leaves of runs whose hashes agree are not compared.
+        """
+        if (earlier.arity, list(earlier.fields)) != (self.arity, list(self.fields)) or "doc_id" not in self.fields:
+            raise ValueError("Manifests can be compared only if they have the same arity and fields, doc_id included")
+        gained, lost = self._leaves_unlike(earlier), earlier._leaves_unlike(self)
+        signed = gained.withColumn("sign", F.lit(1)).union(lost.withColumn("sign", F.lit(-1)))
+        net, added, removed = F.col("net"), F.col("rows_added"), F.col("rows_removed")
+        differing = signed.groupBy("doc_id", "hash").agg(F.sum("sign").alias("net")).where(net != 0)
+        counted = differing.groupBy("doc_id").agg(
+            F.sum(F.greatest(net, F.lit(0))).alias("rows_added"),
+            F.sum(F.greatest(-net, F.lit(0))).alias("rows_removed"),
+        )
+        change = F.when(removed == 0, "added").when(added == 0, "removed").otherwise("altered")
+        return counted.withColumn("change", change)
+
+    def _leaves_unlike(self, other: Manifest) -> DataFrame:
+        """The `doc_id` and `hash` of the leaves in runs that `other` does not have in the same place."""
+        unmatched = self._runs.join(other._runs, ["origin", "run", "hash"], "left_anti").select("tree", "run")
+        leaves = self._leaves.withColumn("run", _run_of(self.arity))
+        return leaves.join(unmatched, ["tree", "run"], "left_semi").select("doc_id", "hash")
+
+    @property
+    def _runs(self) -> DataFrame:
+        """The `hash` of each `run` of leaves. Its source is in the struct `origin`, in which null equals null."""
+        named = self._leaves.where(F.col("index") == 0).select("tree", F.struct("source").alias("origin"))
+        runs = _read_level(self.spark, self.folder, 1).select("tree", F.col("index").alias("run"), "hash")
+        return attach(runs, named, ["tree"])
+
     @property
     def _leaves(self) -> DataFrame:
         return self.spark.read.parquet(_level_path(self.folder, 0))
