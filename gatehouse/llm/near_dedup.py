@@ -4,10 +4,12 @@
 2. Representatives that agree in a band of their signatures share a bucket. The *pivot* of a bucket is its member with
    the most bucket mates, and all buckets of one pivot make up its *circle*.
 3. A circle is cut into blocks of bounded size. Each block, with the pivot, is a *tile*: one task compares its texts on
-   their full shingle sets and passes on one link per document. That settles every circle of a single block.
-4. In a larger circle, only links between its components can still matter, and the smaller component looks for them.
-   The shingles that a document shares with larger components bound how similar it can be to any of their members, so
-   it meets only the size classes within its reach, in further tiles. Texts that merely share boilerplate reach none.
+   their full shingle sets and passes on one link per document. That settles every circle of a single block. A member
+   of larger circles is *crowded*, and joins only that of its nearest pivot, which finds most of a group of copies.
+4. Among crowded documents, only links between components can still matter, and the smaller component looks for them.
+   Two similar documents agree in one of their rarest shingles, and the place of the first such shingle bounds their
+   similarity (the prefix and positional filters of Xiao et al., WWW 2008). They meet there, in further tiles. Texts
+   that merely share boilerplate meet nobody, and form letters only those that have a field in common.
 
 No bucket is capped and no pair is ever listed, so a group of copies may be as large as the corpus.
 """
@@ -22,6 +24,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from gatehouse.functions.columns import or_zero
@@ -35,6 +38,8 @@ from gatehouse.operators.skew import attach
 from gatehouse.sources.scratch import Materializer, materialize
 
 _SIGNED = "doc_id bigint, text_hash bigint, fingerprint binary, n_shingles bigint, buckets array<bigint>"
+_SHINGLES = "doc_id bigint, label bigint, count bigint, shingle bigint"
+_MEMBER = ("doc_id", "label", "n_shingles")
 # What a document weighs in a block besides its shingles, which bounds the number of short documents in one.
 _DOCUMENT_WEIGHT = 128
 _SIZE_CLASS_WIDTH = 0.03
@@ -89,34 +94,48 @@ class NearDedup:
 
     def _components(self, candidates: DataFrame, keep: Materializer) -> list[DataFrame]:
         """Tables of `node` and `component` that, applied in turn, lead from a candidate to its component."""
-        circles, is_pivot = keep(_circles(candidates), "circles"), F.col("doc_id") == F.col("pivot")
-        around_pivots = self._compare(circles.withColumn("is_probe", is_pivot), ["pivot"], candidates)
-        first = connected_components(keep(around_pivots, "links"), "label", "root")
-
-        large = keep(_relabel(_in_circles_where(circles, self._blocks(~is_pivot) > 1), first), "large_circles")
-        divided = keep(_in_circles_where(large, F.min("label") < F.max("label")), "divided_circles")
-        if divided.isEmpty():
+        circles = keep(self._with_crowding(keep(_circles(candidates), "circles"), keep), "crowding")
+        is_pivot, is_at_home = F.col("doc_id") == F.col("pivot"), F.col("home") == F.col("pivot")
+        seated = circles.where(~F.col("is_crowded") | is_pivot | is_at_home).withColumn("is_probe", is_pivot)
+        first = connected_components(keep(self._compare(seated, "pivot", candidates), "links"), "label", "root")
+
+        crowded = keep(_relabel(circles.where("is_crowded"), first), "crowded_circles")
+        divided = _with_circle(crowded, is_divided=F.min("label") < F.max("label")).where("is_divided")
+        undecided = keep(divided.select(*_MEMBER).distinct(), "undecided")
+        if undecided.isEmpty():
             return [first]
-        meetings = keep(self._meetings(keep(self._with_shares(divided, candidates), "shares")), "meetings")
-        with_outsiders = self._compare(meetings, ["pivot", "size_class"], candidates)
+        seats = self._seats(keep(self._rarest_shingles(undecided, candidates), "rarest"), keep)
+        with_outsiders = self._compare(keep(self._meetings(seats), "meetings"), "meeting", candidates)
         return [first, connected_components(keep(with_outsiders, "late_links"), "label", "root")]
 
-    def _compare(self, members: DataFrame, group: list[str], candidates: DataFrame) -> DataFrame:
+    def _with_crowding(self, circles: DataFrame, keep: Materializer) -> DataFrame:
+        """Add `home`, the pivot with most of a crowded member's buckets, and `is_crowded`: all members have a home."""
+        sized = _with_circle(circles, blocks=self._blocks(F.col("doc_id") != F.col("pivot")))
+        nearest = F.max_by("pivot", F.struct("in_common", "blocks", "pivot")).alias("home")
+        homes = sized.where(F.col("blocks") > 1).groupBy("doc_id").agg(nearest)
+        housed = keep(circles.join(homes, "doc_id", "left"), "housed")
+        return _with_circle(housed, is_crowded=F.every(F.col("home").isNotNull()))
+
+    def _compare(self, members: DataFrame, group: str, candidates: DataFrame) -> DataFrame:
         """Links between labels, from tiles in which each member that `is_probe` meets all others of its `group`."""
         is_probe, probe_blocks, other_blocks = F.col("is_probe"), F.col("probe_blocks"), F.col("other_blocks")
-        sizes = members.groupBy(*group).agg(
+        sizes = members.groupBy(group).agg(
             self._blocks(is_probe).alias("probe_blocks"), self._blocks(~is_probe).alias("other_blocks")
         )
         own = F.pmod(F.xxhash64("doc_id"), F.when(is_probe, probe_blocks).otherwise(other_blocks))
         partners = F.sequence(F.lit(0), F.when(is_probe, other_blocks).otherwise(probe_blocks) - 1)
-        blocks = F.when(is_probe, F.array(own, "partner")).otherwise(F.array("partner", own))
-        tiles = (
-            attach(members, sizes, group)
+        # Mirrored pairs of blocks are one tile, so a document that both probes and is sought travels there once.
+        # Blocks of the same number meet in any such tile, and then need none of their own.
+        seats = (
+            attach(members, sizes, [group])
             .where(F.least(probe_blocks, other_blocks) > 0)
-            .join(candidates.select("doc_id", "text"), "doc_id")
             .withColumn("partner", F.explode(partners))
-            .select(F.xxhash64(*group, blocks).alias("tile"), "label", "text")
+            .where((F.col("partner") != own) | (F.least(probe_blocks, other_blocks) == 1))
+            .select(F.xxhash64(group, F.sort_array(F.array(own, "partner"))).alias("tile"), "doc_id", "label")
+            .repartition("doc_id")
+            .distinct()
         )
+        tiles = seats.join(candidates.select("doc_id", "text"), "doc_id").select("tile", "label", "text")
         return map_groups(tiles, "tile", self._link, "label bigint, root bigint").distinct()
 
     def _blocks(self, counted: Column) -> Column:
@@ -124,37 +143,63 @@ class NearDedup:
         weight = or_zero(F.sum(F.when(counted, F.col("n_shingles") + _DOCUMENT_WEIGHT)))
         return F.least(F.count_if(counted), F.ceil(weight / self.block_shingles))
 
-    def _with_shares(self, members: DataFrame, candidates: DataFrame) -> DataFrame:
-        """Add how many shingles of each member occur in larger components, `upward`, and in smaller, `downward`."""
-        labelled = members.select("doc_id", "label").distinct()
-        ranked = attach(labelled, labelled.groupBy("label").count(), ["label"])
+    def _rarest_shingles(self, members: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Each member with every `shingle` that can be the rarest it shares with a near copy in another component.
+
+        `upward` counts its shingles that are at least as frequent and occur in larger components, and `downward` those
+        that occur in smaller ones. Either is null unless this shingle is among them.
+        """
+        ranked = attach(members, members.groupBy("label").count(), ["label"])
         texts = ranked.join(candidates.select("doc_id", "text"), "doc_id")
-        shingles = map_pieces(texts, self._shingles, "doc_id bigint, label bigint, count bigint, shingle bigint")
+        shingles = map_pieces(texts, self._shingles, _SHINGLES)
         rank = F.struct("count", "label")
-        holders = shingles.groupBy("shingle").agg(F.max(rank).alias("largest"), F.min(rank).alias("smallest"))
-        shares = attach(shingles, holders, ["shingle"]).groupBy("doc_id").agg(
-            F.count_if(F.col("largest") > rank).alias("upward"), F.count_if(F.col("smallest") < rank).alias("downward")
+        holders = shingles.groupBy("shingle").agg(
+            F.count("*").alias("frequency"), F.max(rank).alias("largest"), F.min(rank).alias("smallest")
         )
-        return members.join(shares, "doc_id")
-
-    def _meetings(self, members: DataFrame) -> DataFrame:
-        """The members that may be matched, each in its `size_class`, and as probes there those that may match one."""
+        shared = attach(shingles, holders, ["shingle"]).where(F.col("smallest") < F.col("largest"))
+        commoner = W.partitionBy("doc_id").orderBy(F.desc("frequency"), "shingle").rowsBetween(W.unboundedPreceding, 0)
+        sides = {"upward": F.col("largest") > rank, "downward": F.col("smallest") < rank}
+        shares = [F.when(counts, F.count_if(counts).over(commoner)).alias(side) for side, counts in sides.items()]
+        counted = shared.select("doc_id", "shingle", *shares).join(members, "doc_id")
+        return counted.where(self._is_similar(F.greatest(*sides), F.col("n_shingles")))
+
+    def _seats(self, rarest: DataFrame, keep: Materializer) -> DataFrame:
+        """Per `shingle` and `size_class`, the members that may be matched, and as probes those that may match one."""
         size, upward, downward = F.col("n_shingles"), F.col("upward"), F.col("downward")
-        sought = members.where(self._is_similar(downward, size)).withColumns(
+        place = ["shingle", "size_class"]
+        sought = rarest.where(self._is_similar(downward, size)).withColumns(
             {"size_class": F.floor(F.log(size) / _SIZE_CLASS_WIDTH), "is_probe": F.lit(False)}
         )
-        limits = sought.groupBy("pivot", "size_class").agg(
-            F.max(downward).alias("most_shared"), F.min(size - downward).alias("least_own"), F.min(size).alias("least")
-        )
-        classes = limits.groupBy("pivot").agg(F.collect_list(F.struct(*limits.columns[1:])).alias("classes"))
 
-        def within_reach(theirs: Column) -> Column:
-            common = F.least(upward, theirs["most_shared"])
+        def limits_of(members: DataFrame, shared: Column) -> DataFrame:
+            ends = {"most_shared": F.max(shared), "least_own": F.min(size - shared), "least": F.min(size)}
+            return members.groupBy(*place).agg(F.struct("size_class", *aliased(ends)).alias("limits"))
+
+        def within_reach(shared: Column, theirs: Column) -> Column:
+            common = F.least(shared, theirs["most_shared"])
             return self._is_similar(common, size + F.greatest(theirs["least_own"], theirs["least"] - common))
 
-        seeking = attach(members.where(self._is_similar(upward, size)), classes, ["pivot"])
-        probes = seeking.withColumn("size_class", F.explode(F.filter("classes", within_reach)["size_class"]))
-        return sought.unionByName(probes.drop("classes").withColumn("is_probe", F.lit(True)))
+        classes = limits_of(sought, downward).groupBy("shingle").agg(F.collect_list("limits").alias("classes"))
+        seeking = attach(rarest.where(self._is_similar(upward, size)), classes, ["shingle"])
+        reached = F.explode(F.filter("classes", lambda theirs: within_reach(upward, theirs))["size_class"])
+        probes = seeking.withColumn("size_class", reached).withColumn("is_probe", F.lit(True))
+        probes = keep(probes.drop("classes"), "probes")
+        visited = attach(sought, limits_of(probes, upward), place).where(within_reach(downward, F.col("limits")))
+        return keep(visited.drop("limits").unionByName(probes).select(*place, *_MEMBER, "is_probe"), "seats")
+
+    def _meetings(self, seats: DataFrame) -> DataFrame:
+        """Merge the seats of shingles that gather much the same documents, as those of one passage do.
+
+        A `meeting` is named after one probe and one other member, both drawn by hash. Size classes stay apart only
+        where they fill more than a block.
+        """
+        is_probe, lot = F.col("is_probe"), F.xxhash64("doc_id")
+        parties = seats.groupBy("shingle").agg(
+            F.xxhash64(F.min(F.when(is_probe, lot)), F.max(F.when(~is_probe, lot))).alias("party"),
+            self._blocks(~is_probe).alias("blocks"),
+        )
+        meeting = F.xxhash64("party", F.when(F.col("blocks") > 1, F.col("size_class"))).alias("meeting")
+        return attach(seats, parties, ["shingle"]).select(meeting, *_MEMBER, "is_probe").distinct()
 
     def _is_similar(self, intersection: Column | np.ndarray, union: Column | np.ndarray) -> Column | np.ndarray:
         least = Fraction(self.threshold).limit_denominator(1_000_000)
@@ -220,16 +265,16 @@ def _shared_buckets(representatives: DataFrame) -> DataFrame:
 
 
 def _circles(candidates: DataFrame) -> DataFrame:
-    """Each `pivot` with every document in one of its buckets, itself included. A document is its own `label`."""
+    """Each `pivot` with every document that has some of its buckets `in_common`. A document is its own `label`."""
     members = candidates.select("doc_id", "n_shingles", "mates", F.explode("buckets").alias("bucket"))
     pivots = members.groupBy("bucket").agg(F.min_by("doc_id", F.struct(-F.col("mates"), "doc_id")).alias("pivot"))
-    circles = attach(members, pivots, ["bucket"]).select("pivot", "doc_id", "n_shingles").distinct()
-    return circles.withColumn("label", F.col("doc_id"))
+    circles = attach(members, pivots, ["bucket"]).groupBy("pivot", "doc_id", "n_shingles")
+    return circles.agg(F.count("*").alias("in_common")).withColumn("label", F.col("doc_id"))
 
 
-def _in_circles_where(members: DataFrame, aggregate: Column) -> DataFrame:
-    chosen = members.groupBy("pivot").agg(aggregate.alias("is_chosen"))
-    return attach(members, chosen, ["pivot"]).where("is_chosen").drop("is_chosen")
+def _with_circle(members: DataFrame, **aggregates: Column) -> DataFrame:
+    """Add `aggregates` over each member's circle."""
+    return attach(members, members.groupBy("pivot").agg(*aliased(aggregates)), ["pivot"])
 
 
 def _relabel(rows: DataFrame, *components: DataFrame) -> DataFrame:

@@ -39,6 +39,27 @@ def grouped(spark, rows, **tuning):
     return {row["doc_id"]: tuple(row[name] for name in ADDED) for row in result}
 
 
+def form_letters(count, values):
+    """Letters of 200 words that differ in eight fields. Two are near copies if they agree in three of them."""
+    chance, letters = random.Random(count), [prose("letter", 200, 10**9) for _ in range(count)]
+    for letter in letters:
+        letter[12::24] = [f"field{field}value{chance.randrange(values)}" for field in range(8)]
+    return list(enumerate(map(" ".join, letters)))
+
+
+@pytest.fixture
+def seats(monkeypatch):
+    """How many texts each round of comparisons sends to its tiles."""
+    counts = []
+
+    def counting(tiles, *arguments):
+        counts.append(tiles.count())
+        return pieces.map_groups(tiles, *arguments)
+
+    monkeypatch.setattr(near_dedup, "map_groups", counting)
+    return counts
+
+
 def test_links_start_exactly_at_the_threshold_and_chain(spark):
     base, chain = prose("base", 104), prose("chain", 400)
     rows = [(1, " ".join(base)), (2, " ".join(base[:79])), (3, "\n".join(base).upper()), (4, " ".join(base[26:]))]
@@ -61,21 +82,28 @@ def test_large_groups_and_boilerplate_lose_no_link_when_cut_into_blocks(strained
     assert grouped(strained, rows, block_shingles=2_000) == brute_force(rows)
 
 
-def test_a_shared_template_or_two_similar_groups_are_not_compared_all_with_all(spark, monkeypatch):
-    template, opening, seats = prose("template", 104), prose("opening", 170), []
+def test_a_shared_template_or_two_similar_groups_are_not_compared_all_with_all(spark, seats):
+    template, opening = prose("template", 104), prose("opening", 170)
     texts = [template + prose(number, 18 + number % 12, 10**9) for number in range(1_000)]
     texts += [[*opening, *prose(f"ending{number % 2}", 32), f"page{number}"] for number in range(600)]
-
-    def counting(tiles, *arguments):
-        seats.append(tiles.count())
-        return pieces.map_groups(tiles, *arguments)
-
-    monkeypatch.setattr(near_dedup, "map_groups", counting)
     found = grouped(spark, list(enumerate(map(" ".join, texts))))
     assert [found[doc_id][1] for doc_id in range(len(texts))] == [*range(1_000), *[1_000, 1_001] * 300]
     assert len(texts) < seats[0] < 10 * len(texts) and seats[1:] == [0]
 
 
+def test_form_letters_are_linked_through_their_rare_fields(spark):
+    rows = form_letters(500, values=25)
+    expected = brute_force(rows)
+    assert 50 < sum(kept for _, _, kept in expected.values()) < 450
+    assert grouped(spark, rows, block_shingles=2_000) == expected
+
+
+@pytest.mark.parametrize("count", [2_000, 8_000])
+def test_a_form_letter_travels_about_once_per_field_however_many_there_are(spark, seats, count):
+    grouped(spark, form_letters(count, values=100))
+    assert seats[0] < 2 * count and seats[1] < 10 * count
+
+
 def test_one_row_of_each_group_and_id_is_kept(spark):
     text = " ".join(prose("text", 50))
     rows = [(1, text), (1, text), (2, text + " more"), (3, "one"), (3, "other"), (4, None), (None, text), (None, text)]
