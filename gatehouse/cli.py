@@ -26,6 +26,7 @@ from gatehouse.jobs import (
     terms,
     upkeep,
 )
+from gatehouse.jobs.current_reports import current_reports, refresh_reports
 from gatehouse.jobs.stored_days import report_periods
 from gatehouse.operators.directory import NEWEST_FIRST, PAGE_SIZE, UserFilter
 from gatehouse.operators.period import GRAINS, Period
@@ -120,10 +121,14 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--zone", default="UTC", help="time zone whose days are reported")
 
     sub = command("period-report", _period_report, report_periods)
-    _add_period(sub)
-    sub.add_argument("--grain", action="append", choices=GRAINS, help="may be repeated; by default all three")
-    sub.add_argument("--manager", help="report only on this manager's people")
+    _add_report_choices(sub)
+    sub.add_argument("--zone", default="UTC", help="time zone of the stored days")
+
+    sub = command("refresh-reports", _refresh_reports, refresh_reports)
     sub.add_argument("--zone", default="UTC", help="time zone of the stored days")
+    sub.add_argument("--restate", action="store_true", help="also redo what was reported with another roster or tree")
+
+    _add_report_choices(command("reports", _reports, current_reports))
 
     sub = command("expire-swipes", _expire_swipes, retention.expire_swipes)
     sub.add_argument("cut", type=datetime.fromisoformat, help="the first instant to keep")
@@ -219,6 +224,15 @@ def _period_report(tables: Tables, args: Namespace) -> DataFrame:
     return report_periods(tables, args.target, Period(args.first_day, args.last_day), grains, args.manager, args.zone)
 
 
+def _refresh_reports(tables: Tables, args: Namespace) -> DataFrame:
+    return refresh_reports(tables, args.target, args.zone, args.restate)
+
+
+def _reports(tables: Tables, args: Namespace) -> DataFrame:
+    period = Period(args.first_day, args.last_day)
+    return current_reports(tables.spark, args.target, period, args.grain or GRAINS, args.manager)
+
+
 def _expire_swipes(tables: Tables, args: Namespace) -> DataFrame:
     return retention.expire_swipes(tables, args.target, args.cut)
 
@@ -319,5 +333,11 @@ def _add_period(parser: ArgumentParser) -> None:
     parser.add_argument("--last-day", type=date.fromisoformat, help="inclusive; by default the last day of the log")
 
 
+def _add_report_choices(parser: ArgumentParser) -> None:
+    _add_period(parser)
+    parser.add_argument("--grain", action="append", choices=GRAINS, help="may be repeated; by default all three")
+    parser.add_argument("--manager", help="report only on this manager's people")
+
+
 def _summary(documented: object) -> str:
     return inspect.getdoc(documented).partition("\n")[0]

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -17,7 +17,7 @@ from gatehouse.functions.clock import HOUR, day_of, elapsed, midnight, monday_of
 from gatehouse.functions.columns import any_of, is_true, or_zero, sums
 from gatehouse.operators.access import GRANTED, decide_or_reject
 from gatehouse.operators.hierarchy import headcounts, manager_reach, org_closure, roll_up
-from gatehouse.operators.period import Period, start_of
+from gatehouse.operators.period import GRAINS, Period, start_of
 from gatehouse.operators.sessions import sessions
 from gatehouse.operators.skew import attach
 from gatehouse.operators.swipes import SWIPE_COLUMNS, is_entry, is_well_formed
@@ -132,13 +132,23 @@ def scope_report(
     A scope is the subtree of a `unit_id`, or all subtrees of a `manager_id`; the other of the two is null. With a
     `manager_id` given, only that scope is reported. People count by their unit on the present roster, once per scope.
     """
+    wanted = daily.where(any_of(period.rounded_out(grain).holds(F.col("work_date")) for grain in grains))
+    return scope_figures(wanted, employees, tree, period.starts(grains), manager_id)
+
+
+def scope_figures(
+    daily: DataFrame, employees: DataFrame, tree: DataFrame, periods: Column, manager_id: str | None = None
+) -> DataFrame:
+    """`scope_report` for `periods` that need not be adjacent: a constant array of `grain` and `period_start`."""
     day, figures = F.col("work_date"), ["people", "person_days", "onsite_us"]
-    starts = [F.struct(F.lit(grain).alias("grain"), start_of(day, grain).alias("period_start")) for grain in grains]
-    wanted = daily.where(any_of(period.rounded_out(grain).holds(day) for grain in grains))
+    starts = [F.struct(F.lit(grain).alias("grain"), start_of(day, grain).alias("period_start")) for grain in GRAINS]
+    # The calendar bounds this at about 430 rows a year.
+    listed = F.broadcast(daily.sparkSession.range(1).select(F.inline(periods)))
     own_staff = (
-        wanted.select("employee_id", "work_date", "onsite_us")
+        daily.select("employee_id", "work_date", "onsite_us")
         .join(employees, "employee_id")
         .select("employee_id", "unit_id", "onsite_us", F.inline(F.array(*starts)))
+        .join(listed, ["grain", "period_start"], "left_semi")
         .groupBy("unit_id", "grain", "period_start")
         .agg(F.count_distinct("employee_id").alias("people"), F.count("*").alias("person_days"), *sums("onsite_us"))
     )
@@ -150,7 +160,7 @@ def scope_report(
     turnout = scopes.join(own_staff, "unit_id").groupBy(*scope, "grain", "period_start").agg(*sums(*figures))
     staffed = scopes.join(employees.groupBy("unit_id").count(), "unit_id", "left")
     heads = staffed.groupBy(*scope).agg(or_zero(F.sum("count")).alias("headcount"))
-    every_period = heads.select("*", F.inline(period.starts(grains)))
+    every_period = heads.select("*", F.inline(periods))
     return attach(every_period, turnout, SCOPE_KEY).fillna(0, figures).select(*SCOPE_KEY, "headcount", *figures)
 
 
