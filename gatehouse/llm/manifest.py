@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -164,6 +165,24 @@ class Manifest:
         change = F.when(removed == 0, "added").when(added == 0, "removed").otherwise("altered")
         return counted.withColumn("change", change)
 
+    def faults(self, root: str | None) -> DataFrame:
+        """The `level`, `tree` and `index` of each place where the stored manifest does not lead to a trusted `root`.
+
+        `missing_from` and `changes_since` believe the stored leaves, so whoever removes a document could remove its
+        leaf too. Here every node is hashed anew from the level below, and one that differs, is missing or has no
+        children is a fault. With no fault, the hashes of the leaves are those that `root` vouches for, in their order.
+        """
+        top = self.spark.createDataFrame([] if root is None else [(_TOP_TREE, 0, root, None)], _NODES)
+        levels = [_read_level(self.spark, self.folder, level) for level in range(self.levels + 1)]
+        found = [_unequal(top.drop("children"), levels[-1].drop("children"), self.levels)]
+        for level, stored in enumerate(levels[1:], 1):
+            below = _as_children(levels[level - 1], level - 1 == self.source_levels)
+            found.append(_unequal(_parents(below, self.arity), stored, level))
+            # A run without a node in slot zero emits no parent, so nodes slipped in there must be sought apart.
+            claimed = below.select(F.lit(level), "tree", _run_of(self.arity).alias("index"))
+            found.append(claimed.subtract(stored.select(F.lit(level), "tree", "index")))
+        return reduce(DataFrame.union, found).distinct()
+
     def _leaves_unlike(self, other: Manifest) -> DataFrame:
         """The `doc_id` and `hash` of the leaves in runs that `other` does not have in the same place."""
         unmatched = self._runs.join(other._runs, ["origin", "run", "hash"], "left_anti").select("tree", "run")
@@ -233,6 +252,13 @@ def _parents(nodes: DataFrame, arity: int) -> DataFrame:
     )
 
 
+def _unequal(nodes: DataFrame, others: DataFrame, level: int) -> DataFrame:
+    """The places on `level` of the nodes that one table holds more often than the other."""
+    signed = nodes.withColumn("sign", F.lit(1)).unionByName(others.withColumn("sign", F.lit(-1)))
+    differing = signed.groupBy(*nodes.columns).agg(F.sum("sign").alias("net")).where(F.col("net") != 0)
+    return differing.select(F.lit(level).alias("level"), "tree", "index")
+
+
 def _as_children(nodes: DataFrame, are_subroots: bool) -> DataFrame:
     """Subroots move to the top tree, where the number of their own tree is their index."""
     in_top_tree = {"tree": F.lit(_TOP_TREE).cast("bigint"), "index": F.col("tree")}
