@@ -10,6 +10,7 @@ search among the ordered parts of a scope. Nothing is shuffled, and a text of a
 
 from __future__ import annotations
 
+import hmac
 import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
@@ -21,7 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.llm.frames import spare_name
@@ -36,6 +37,7 @@ _RESULT = (
     f"secret_spans array<{_SPAN}>, "
     f"credentials array<struct<{SECRET}: {_SPAN}, {IDENTIFIER}: {_SPAN}, {ENDPOINT}: {_SPAN}>>"
 )
+_LEAKS = "leaks array<struct<fingerprint: string, kinds: array<string>, places: bigint, linked: array<string>>>"
 _START, _END = attrgetter("start"), attrgetter("end")
 
 
@@ -93,6 +95,47 @@ class SecretScanner:
 
         return annotate(docs, step, f"{masked} string").withColumn("text", F.coalesce(masked, "text")).drop(masked)
 
+    def inventory(self, docs: DataFrame, key: bytes) -> DataFrame:
+        """Each distinct reported secret of the corpus once, as the list of what has to be revoked.
+
+        Its `fingerprint` is the HMAC-SHA256 of its value under `key`, so owners who are given the key can look theirs
+        up, and nobody else can try out passwords against the list. Beside it are the `kinds` that found it, the rows
+        that hold it as `documents`, their `first_doc_id`, its `places` in them, and the roles that it is `linked` with
+        anywhere. Repeated rows and rows without an id count; null and empty texts add nothing.
+
+        Values never leave the task that reads them, and a secret in any share of the corpus is reduced before the
+        shuffle.
+        """
+        if not key:
+            raise ValueError("Without a key, short secrets could be guessed from their fingerprints")
+
+        def step(piece: pa.RecordBatch) -> Columns:
+            leaks = [[]] * piece.num_rows
+            for row, text, parts in self._findings(piece["text"]):
+                leaks[row] = list(self._leaks(text, parts, key))
+            return {"leaks": leaks}
+
+        def united(name: str) -> Column:
+            return F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name)
+
+        found = annotate(docs.select("doc_id", "text"), step, _LEAKS).select("doc_id", F.inline("leaks"))
+        return found.groupBy("fingerprint").agg(
+            united("kinds"),
+            F.count("*").alias("documents"),
+            F.min("doc_id").alias("first_doc_id"),
+            F.sum("places").alias("places"),
+            united("linked"),
+        )
+
+    def _leaks(self, text: str, parts: list[_Part], key: bytes) -> Iterator[tuple]:
+        reported, by_value = _Intervals(parts, self.reach), defaultdict(list)
+        for secret in (part for part in parts if part.detector.role == SECRET):
+            by_value[text[secret.start : secret.end]].append(secret)
+        for value, theirs in by_value.items():
+            kinds, places = {part.detector.kind for part in theirs}, {part.start for part in theirs}
+            linked = [role for role in (IDENTIFIER, ENDPOINT) if any(reported.nearest(part, role) for part in theirs)]
+            yield hmac.digest(key, value.encode(), "sha256").hex(), sorted(kinds), len(places), linked
+
     def _findings(self, texts: pa.BinaryArray) -> Iterator[tuple[int, str, list[_Part]]]:
         """The row, the text and the reported parts of each text that has any."""
         # One automaton rules out the texts that hold neither a secret nor a strong part, which are nearly all.
