@@ -19,6 +19,7 @@ from gatehouse.jobs import (
     decisions,
     directory,
     logins,
+    nightly,
     refresh,
     retention,
     seeding,
@@ -148,12 +149,20 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--cut", type=datetime.fromisoformat, help="take swipes queued before this; by default all")
     sub.add_argument("--zone", default="UTC", help="time zone of the stored days")
 
+    sub = command("release-hires", _release_hires, refresh.release_hires)
+    sub.add_argument("--zone", default="UTC", help="time zone of the stored days")
+
+    sub = command("night", _night, nightly.run_night)
+    sub.add_argument("inbox", help="folder in which deliveries arrive")
+    sub.add_argument("--archive", help="folder to move them to once they are taken in")
+    sub.add_argument("--zone", default="UTC", help="time zone of the stored days")
+
     sub = command("keep-log", _keep_log, upkeep.keep_log)
     sub.add_argument("inbox", help="folder in which deliveries arrive")
     sub.add_argument("--archive", help="folder to move them to once they are taken in")
 
     sub = command("close-terms", _close_terms, terms.close_terms)
-    sub.add_argument("--term-days", type=int, default=terms.TERM_DAYS, help="the length of a term")
+    sub.add_argument("--term-days", type=int, help="the length of a term; by default as before, at first 14")
 
     sub = command("presence", _presence, decisions.publish_presence)
     sub.add_argument("as_of", type=datetime.fromisoformat, help="the instant, in UTC unless it has an offset")
@@ -253,6 +262,14 @@ def _refresh_attendance(tables: Tables, args: Namespace) -> DataFrame:
     return refresh.refresh_attendance(tables, args.target, args.cut, args.zone).orderBy("work_date")
 
 
+def _release_hires(tables: Tables, args: Namespace) -> DataFrame:
+    return refresh.release_hires(tables, args.target, args.zone).orderBy("work_date")
+
+
+def _night(tables: Tables, args: Namespace) -> DataFrame:
+    return nightly.run_night(tables, args.inbox, args.target, args.archive, args.zone)
+
+
 def _keep_log(tables: Tables, args: Namespace) -> DataFrame:
     return upkeep.keep_log(tables.spark, args.inbox, args.target, args.archive).orderBy("delivery_no", ascending=False)
 

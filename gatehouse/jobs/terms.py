@@ -35,13 +35,16 @@ class History(NamedTuple):
     opening: DataFrame | None = None
 
 
-def close_terms(tables: Tables, target: str, term_days: int = TERM_DAYS) -> DataFrame:
+def close_terms(tables: Tables, target: str, term_days: int | None = None) -> DataFrame:
     """Publish `balances` for all terms of the log but the running one, to speed up `audit-trail` and `presence`.
 
     The log must be kept by day. Only terms that have ended or changed since the last run are read, and a run that finds
     none writes nothing. Longer terms make fewer balances, but leave more swipes for each question to read.
+    Without `term_days`, terms keep the length that they were closed with, and have `TERM_DAYS` at first.
     """
     log, stored = tables.version("swipes"), PartitionedTable.open(tables.spark, f"{target}/balances")
+    if term_days is None:
+        term_days = stored.notes.get("term_days", TERM_DAYS)
     if term_days < 1:
         raise ValueError("A term must have at least one day")
     if not log.is_partitioned:
