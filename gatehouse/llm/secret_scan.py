@@ -32,7 +32,7 @@ from gatehouse.llm.secret_detectors import DETECTORS, ENDPOINT, IDENTIFIER, SECR
 # A blank line; a line that is a section header, a rule or a code fence; the gap between two objects.
 SCOPE_BREAK = r"\n[ \t\r]*\n|^[ \t]*(?:\[[^\]\n{:=]{1,80}\]|-{3,}|```\w*)[ \t\r]*$|\}\s*+,?\s*+\{"
 
-_SPAN = "struct<kind: string, role: string, start: bigint, end: bigint, is_weak: boolean>"
+_SPAN = "struct<kind: string, role: string, start: bigint, end: bigint, is_weak: boolean, match_start: bigint>"
 _RESULT = (
     f"secret_spans array<{_SPAN}>, "
     f"credentials array<struct<{SECRET}: {_SPAN}, {IDENTIFIER}: {_SPAN}, {ENDPOINT}: {_SPAN}>>"
@@ -49,9 +49,10 @@ class _Part(NamedTuple):
     end: int
     scope: int
     detector: Detector
+    match_start: int
 
     def span(self) -> tuple:
-        return self.detector.kind, self.detector.role, self.start, self.end, bool(self.detector.needs)
+        return self.detector.kind, self.detector.role, self.start, self.end, bool(self.detector.needs), self.match_start
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,8 @@ class SecretScanner:
         Spans are half-open ranges of code points, ordered by start and then by detector, and may overlap. No value is
         copied into the result. A weak secret needs any complementary candidate, and a weak identifier or endpoint a
         secret that is reported. A part is no partner of one that it overlaps; of two equally near, the earlier wins.
-        A weak candidate that lies within a strong part of its role adds nothing and is left out.
+        A weak candidate that lies within a strong part of its role adds nothing and is left out. A span covers the
+        value alone; `match_start` is where its pattern began to match, such as at the key of an assignment.
 
         Null and empty texts have no spans. Only the text is read, so ids may be null or repeat.
         """
@@ -152,7 +154,7 @@ class SecretScanner:
             for found in re.finditer(detector.pattern, text, re.ASCII):
                 start, end = found.span(found.lastindex or 0)
                 if detector.plausible(text[start:end]):
-                    parts.append(_Part(start, rank, end, bisect_right(breaks, start), detector))
+                    parts.append(_Part(start, rank, end, bisect_right(breaks, start), detector, found.start()))
         return _without_covered(parts)
 
     def _reported(self, parts: list[_Part]) -> list[_Part]:
