@@ -7,12 +7,14 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from gatehouse.functions.clock import DAY, HOUR, day_of, elapsed, floor_time, slot_of_day
-from gatehouse.functions.columns import or_zero, sums
+from gatehouse.functions.columns import or_zero
 from gatehouse.operators.access import headcount_change, is_violation
 from gatehouse.operators.skew import attach
 from gatehouse.sources.scratch import materialize
 
 _TEAM_WEIGHT_DAYS = 3
+_DAY_COLUMNS = ("employee_id", "unit_id", "work_date", "swipe_count", "violations", "onsite_hours")
+_HOURS = range(DAY // HOUR)
 
 
 def anomaly_scores(decisions: DataFrame) -> DataFrame:
@@ -23,13 +25,12 @@ def anomaly_scores(decisions: DataFrame) -> DataFrame:
     (upwards only). `score` is their sum and `main_reason` the largest. A day is compared with the person's *other*
     days, so it cannot mask itself, and the unit counts as a few more of those, so newcomers are judged fairly.
     """
-    uses = materialize(_uses(decisions), "badge-uses")
-    days = materialize(_days(uses), "badge-days")
+    days = materialize(_days(decisions), "badge-days")
     people = materialize(_baselines(days), "badge-habits")
 
     scores = {
-        "hour_score": F.col("hour_score"),
-        "gate_score": or_zero("gate_score"),
+        "hour_score": F.log(1 / _least_hour_chance()),
+        "gate_score": or_zero(F.log(1 / _least_gate_chance())),
         "length_score": F.abs(_standard_score("onsite_hours")),
         "violation_score": F.greatest(_standard_score("violations"), F.lit(0.0)),
     }
@@ -38,44 +39,48 @@ def anomaly_scores(decisions: DataFrame) -> DataFrame:
         for name in scores
     ]
     return (
-        days.join(_surprises(uses, people), ["employee_id", "work_date"])
-        .join(people.drop("unit_id"), "employee_id")
-        .select(*days.columns, *[value.alias(name) for name, value in scores.items()])
+        days.join(people.drop("unit_id"), "employee_id")
+        .join(_gate_habits(days, people), "employee_id", "left")
+        .select(*_DAY_COLUMNS, *[value.alias(name) for name, value in scores.items()])
         .withColumns({"score": sum(map(F.col, scores)), "main_reason": F.greatest(*reasons)["reason"]})
     )
 
 
-def _uses(decisions: DataFrame) -> DataFrame:
-    """Swipes added up per employee, day, hour and gate. `gained_us` is their effect on that day's time on site."""
-    rest_of_day = DAY - elapsed(floor_time("ts", DAY), "ts")
-    when = [day_of("ts").alias("work_date"), slot_of_day("ts", HOUR).alias("hour")]
-    return decisions.groupBy("employee_id", "unit_id", *when, "gate_id").agg(
-        F.count("*").alias("swipe_count"),
-        F.count_if(is_violation()).alias("violations"),
-        F.sum(headcount_change()).alias("change"),
-        F.sum(headcount_change() * rest_of_day).alias("gained_us"),
-    )
+def _days(decisions: DataFrame) -> DataFrame:
+    """Per employee-day: swipes, violations, the `hours` and `gates` used, and hours on site.
 
-
-def _days(uses: DataFrame) -> DataFrame:
-    """Per employee-day: swipes, violations and hours on site, in which a visit still open counts until midnight."""
+    A visit that is still open counts until midnight.
+    """
+    rest_of_day = DAY - elapsed(floor_time("ts", DAY), "ts")
     inside_at_midnight = F.sum("change").over(W.partitionBy("employee_id").orderBy("work_date")) - F.col("change")
     return (
-        uses.groupBy("employee_id", "unit_id", "work_date")
-        .agg(*sums("swipe_count", "violations", "change", "gained_us"))
+        decisions.groupBy("employee_id", "unit_id", day_of("ts").alias("work_date"))
+        .agg(
+            F.count("*").alias("swipe_count"),
+            F.count_if(is_violation()).alias("violations"),
+            F.sum(headcount_change()).alias("change"),
+            F.sum(headcount_change() * rest_of_day).alias("gained_us"),
+            F.collect_set(slot_of_day("ts", HOUR).cast("tinyint")).alias("hours"),
+            F.collect_set("gate_id").alias("gates"),
+        )
         .withColumn("onsite_hours", (inside_at_midnight * DAY + F.col("gained_us")) / HOUR)
         .drop("change", "gained_us")
     )
 
 
 def _baselines(days: DataFrame) -> DataFrame:
-    """Per employee, structs `own` and `team` with the number of days, and sums and sums of squares over them."""
+    """Per employee, structs `own` and `team` with the number of days, and sums and sums of squares over them.
+
+    Their `hours` count, for each hour of the day, the days with a swipe in it.
+    """
     moments = {"days": F.lit(1)}
     for measure in ("onsite_hours", "violations"):
         moments |= {measure: F.col(measure), f"{measure}_squared": F.pow(measure, 2)}
-    own = F.struct(*[F.sum(value).alias(name) for name, value in moments.items()])
+    own_hours = F.array(*[F.count_if(F.array_contains("hours", F.lit(hour).cast("tinyint"))) for hour in _HOURS])
+    own = F.struct(*[F.sum(value).alias(name) for name, value in moments.items()], own_hours.alias("hours"))
     people = days.groupBy("employee_id", "unit_id").agg(own.alias("own"))
-    team = F.struct(*[F.sum(F.col("own")[name]).alias(name) for name in moments])
+    team_hours = F.array(*[F.sum(F.col("own.hours")[hour]) for hour in _HOURS])
+    team = F.struct(*[F.sum(F.col("own")[name]).alias(name) for name in moments], team_hours.alias("hours"))
     return attach(people, people.groupBy("unit_id").agg(team.alias("team")), ["unit_id"])
 
 
@@ -93,26 +98,30 @@ def _standard_score(measure: str) -> Column:
     return (today - mean) / F.sqrt(F.greatest(mean_square - mean * mean, F.lit(0.0)) + 1)
 
 
-def _surprises(uses: DataFrame, people: DataFrame) -> DataFrame:
-    """Per employee-day, minus the log of the chance of using its least usual hour, and gate, on a day of theirs."""
-    trait = ["trait", "value"]
-    own = materialize(
-        uses.withColumn("hour", F.col("hour").cast("string"))
-        .unpivot(["employee_id", "unit_id", "work_date"], ["hour", "gate_id"], *trait)
-        .where(F.col("value").isNotNull())
-        .groupBy("employee_id", "unit_id", *trait)
-        .agg(F.collect_set("work_date").alias("used_on")),
-        "badge-traits",
-    )
-    in_team = own.groupBy("unit_id", *trait).agg(F.sum(F.size("used_on")).alias("team_uses"))
+def _least_hour_chance() -> Column:
+    """The chance that the least usual of a day's hours is used on a day of that person."""
+    own, team = F.col("own.hours"), F.col("team.hours")
+    return F.array_min(F.transform("hours", lambda hour: _expected(own[hour] - 1, team[hour])))
+
+
+def _least_gate_chance() -> Column:
+    """The same for the day's gates; null without any. The cost is linear in the gates of a badge that uses them all."""
+    # An intersection keeps the order of its first array.
+    rarest = F.get(F.array_intersect("known_gates", "gates"), 0)
+    return F.get("gate_chances", F.array_position("known_gates", rarest).cast("int") - 1)
+
+
+def _gate_habits(days: DataFrame, people: DataFrame) -> DataFrame:
+    """Per employee, the `known_gates` from the least usual on, and the `gate_chances` of using each on a day."""
+    used = days.select("employee_id", "unit_id", F.explode("gates").alias("gate_id"))
+    own = materialize(used.groupBy(*used.columns).agg(F.count("*").alias("uses")), "badge-gates")
+    in_team = own.groupBy("unit_id", "gate_id").agg(F.sum("uses").alias("team_uses"))
+    chance = _expected(F.col("uses") - 1, F.col("team_uses")).alias("chance")
     return (
-        attach(own, in_team, ["unit_id", *trait])
+        attach(own, in_team, ["unit_id", "gate_id"])
         .join(people.drop("unit_id"), "employee_id")
-        .withColumn("surprise", F.log(1 / _expected(F.size("used_on") - 1, F.col("team_uses"))))
-        .withColumn("work_date", F.explode("used_on"))
-        .groupBy("employee_id", "work_date")
-        .agg(
-            F.max(F.when(F.col("trait") == "hour", F.col("surprise"))).alias("hour_score"),
-            F.max(F.when(F.col("trait") == "gate_id", F.col("surprise"))).alias("gate_score"),
-        )
+        .groupBy("employee_id")
+        .agg(F.sort_array(F.collect_list(F.struct(chance, "gate_id"))).alias("ranked"))
+        .withColumns({"known_gates": F.col("ranked.gate_id"), "gate_chances": F.col("ranked.chance")})
+        .drop("ranked")
     )
