@@ -21,6 +21,7 @@ from gatehouse.concurrency import together
 from gatehouse.functions.clock import day_of
 from gatehouse.jobs.swipe_log import LOG_LAYOUT, LOG_SCHEMA, by_log_date
 from gatehouse.operators.backlog import first_messages, message_fault, parse_messages, unstored
+from gatehouse.operators.skew import Slicing
 from gatehouse.operators.swipes import dedupe_swipes
 from gatehouse.sources.covers import Cover
 from gatehouse.sources.expiry import expire
@@ -116,11 +117,12 @@ class KeptLog:
         with short_lived_scratch(spark) as keep:
             (events, quarantine), ids, (received, first_queued) = together(
                 spark,
-                lambda: (dedupe_swipes(rows), self._quarantine) if source == "swipes" else self._decode(rows, keep),
+                lambda: (_without_floods(rows), self._quarantine) if source == "swipes" else self._decode(rows, keep),
                 lambda: Cover.of_ids(rows, "event_id"),
                 rows.agg(F.count("*"), F.unix_micros(F.min("queued_at"))).first,
             )
-            after = before.plus(by_log_date(unstored(events, before.within("event_id", ids))), LOG_LAYOUT)
+            new = unstored(events, before.within("event_id", ids))
+            after = before.plus(by_log_date(new), LOG_LAYOUT, thin_out=dedupe_swipes)
 
         added, unusable = after.rows - before.rows, quarantine.rows - self._quarantine.rows
         account = {
@@ -177,3 +179,8 @@ class KeptLog:
     @property
     def _filed(self) -> Partitions:
         return self.table.partitions("accounts", f"{_ACCOUNT_DDL}, month date")
+
+
+def _without_floods(swipes: DataFrame) -> DataFrame:
+    """Drop copies ahead of the log's own shuffle if one event has so many that they would swamp a task of it."""
+    return dedupe_swipes(swipes) if Slicing.measure(swipes, ["event_id"], ["event_id"]).flooded else swipes
