Size the peak occupancy sort by the moves that it unpacks

Symptom: One stage of unit_peak_occupancy held 373 MB in a task on a 0.1 GB log, close to the memory at which a task spills.
Evidence: Its 12 tasks were sized by the packed moves, but each unpacks them and sorts a row per move and ancestor.
Fix: The moves are counted once per ancestor, and the shuffle gets a task for every 500,000 of them, so a longer log or a deeper tree adds tasks instead of enlarging them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2268 -> 2329 s, shuffle 6.31 -> 6.34 GB, spill 1.28 -> 0.16 GB, read 6.20 -> 6.28 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 776 -> 671 MB; at 6 GB of input CPU 11501 -> 11252 s, shuffle 39.38 -> 39.91 GB, spill 35.03 -> 3.37 GB, read 37.48 -> 37.98 GB, longest task 130 -> 60 s, peak JVM execution memory of a task 914 -> 973 MB; with hot keys, at 1 GB of input CPU 1859 -> 1929 s, shuffle 5.81 -> 5.80 GB, spill 1.26 -> 0.36 GB, read 5.12 -> 5.20 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 847 -> 537 MB.

@@ -6,6 +6,8 @@ together, and nobody leaves without swiping.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -21,6 +23,8 @@ from gatehouse.sources.scratch import materialize
 
 _UNIT_DAY = ["unit_id", "work_date"]
 _MOVES_PER_PACK = 1024
+# A move takes about 100 bytes while it is sorted.
+_MOVES_PER_TASK = 500_000
 
 
 def occupancy_timeline(decisions: DataFrame, step: int = QUARTER_HOUR) -> DataFrame:
@@ -57,13 +61,13 @@ def peak_occupancy(swipes: DataFrame, employees: DataFrame, tree: DataFrame) ->
     moves = materialize(decisions.select("unit_id", "ancestors", *order), "moves").withColumn("work_date", day_of("ts"))
     singly, packed = (rows.withColumn("unit_id", F.explode("ancestors")) for rows in (moves, _packs(moves)))
     # With exits first, the count rises to its true value for an instant and never overshoots it.
-    slicing = Slicing.measure(singly, unit_day, order)
+    slicing, tasks = Slicing.measure(singly, unit_day, order), _tasks_to_sort(moves)
     if slicing.cuts is None:
-        gains = _unpacked_gains(packed)
+        gains = _unpacked_gains(packed, tasks)
     else:
         hot = F.broadcast(slicing.cuts.select(*unit_day))
         sliced = Timeline(slicing.assign(singly.join(hot, unit_day, "left_semi")), slicing)
-        gains = _unpacked_gains(packed.join(hot, unit_day, "left_anti"))
+        gains = _unpacked_gains(packed.join(hot, unit_day, "left_anti"), tasks)
         gains = gains.union(sliced.scan(gain=RunningSum(change)).select(*gains.columns))
 
     opening = midnight("work_date")
@@ -91,10 +95,16 @@ def _packs(moves: DataFrame) -> DataFrame:
     return numbered.groupBy(*_UNIT_DAY, "ancestors", pack_no).agg(F.collect_list(code).alias("codes"))
 
 
-def _unpacked_gains(packs: DataFrame) -> DataFrame:
+def _tasks_to_sort(moves: DataFrame) -> int:
+    """How many tasks share the moves, counted once per ancestor. Spark would go by the size of the packs."""
+    unpacked = moves.agg(or_zero(F.sum(F.size("ancestors")))).first()[0]
+    return max(int(moves.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(unpacked / _MOVES_PER_TASK))
+
+
+def _unpacked_gains(packs: DataFrame, tasks: int) -> DataFrame:
     """The `ts` and `change` of every move, and the `gain` of its unit and day so far. An empty pack changes nothing."""
     code = F.col("code")
-    moves = packs.repartition(*_UNIT_DAY).select(*_UNIT_DAY, F.explode_outer("codes").alias("code"))
+    moves = packs.repartition(tasks, *_UNIT_DAY).select(*_UNIT_DAY, F.explode_outer("codes").alias("code"))
     change = or_zero(code % 2 * 2 - 1)
     gain = F.sum(change).over(W.partitionBy(*_UNIT_DAY).orderBy(code).rowsBetween(W.unboundedPreceding, W.currentRow))
     ts = shifted(midnight("work_date"), F.shiftright(code, 1))
